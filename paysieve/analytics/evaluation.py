@@ -96,8 +96,9 @@ def model_metrics(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
-    """The exact area under the ROC curve, to four places."""
-    return model_metrics(scored, by).select(*by, "positives", "negatives", "roc_auc")
+    """The exact area under the ROC curve, to four places; it needs no decisions."""
+    undecided = scored.withColumn("predicted_fraud", F.lit(0))
+    return model_metrics(undecided, by).select(*by, "positives", "negatives", "roc_auc")
 
 
 def with_best(metrics: DataFrame, name: str, score: str, preferred: Sequence[str]) -> DataFrame:

@@ -1,0 +1 @@
+SELECT * FROM payments ORDER BY transaction_id LIMIT 5

@@ -66,6 +66,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.select(*lines.columns, F.expr(status).alias("status"), *PAYMENTS.names)
 
 
+def well_shaped_lines(lines: DataFrame) -> DataFrame:
+    """The parsed lines that have all their fields, whatever those hold."""
+    return parse_lines(lines).where(F.col("status") != BAD_SHAPE)
+
+
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """CSV files as a table of lines; ``line_id`` counts within a file, and its last change is its delivery."""
     lines = spark.read.text(path).select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from paysieve.sources import files
 
 FULL = "full"
+KEYS_FILE = "_keys.json"
 
 
 class Commit(NamedTuple):
@@ -28,6 +29,11 @@ class Commit(NamedTuple):
     label: str
     path: str
 
+    @property
+    def is_full(self) -> bool:
+        """Whether the write replaces all earlier ones, rather than adding to them."""
+        return self.label.split(".")[0] == FULL
+
 
 class Versions:
     """The finished writes to one location, oldest first."""
@@ -58,7 +64,7 @@ class Versions:
         commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
-        return commits[max((at for at, commit in enumerate(commits) if commit.label == FULL), default=0) :]
+        return commits[max((at for at, commit in enumerate(commits) if commit.is_full), default=0) :]
 
     @contextmanager
     def new_version(self, label: str = FULL) -> Iterator[str]:
@@ -129,7 +135,9 @@ class KeyedTable(Table):
 
     def append(self, rows: DataFrame, label: str = "changed") -> None:
         """Offer ``rows`` whose keys are unique."""
-        super().append(rows, label)
+        with self.new_version(label) as folder:
+            rows.write.parquet(folder)
+            files.write_json(self.spark, f"{folder}/{KEYS_FILE}", {"keys": self.keys, "precedence": self.precedence})
         if len(self.live()) > self.compact_after:
             self.compact()
 
@@ -138,7 +146,7 @@ class KeyedTable(Table):
         first, *later = self.live()
         if not later:
             return self.scan([first])
-        if first.label != FULL:
+        if not first.is_full:
             return self._winners(self.scan([first, *later]))
         base, changes = self.scan([first]), self.scan(later)
         changed_keys = changes.select(*self.keys).distinct()
@@ -150,3 +158,10 @@ class KeyedTable(Table):
         others = [name for name in rows.columns if name not in (*self.keys, *self.precedence)]
         best = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.precedence, *others)).alias("_winner"))
         return best.select(*self.keys, "_winner.*").select(*rows.columns)
+
+
+def open_table(spark: SparkSession, location: str) -> Table:
+    """The existing table at a location, keyed if it was written that way."""
+    table = Table(spark, location)
+    keys_file = f"{table.latest().path}/{KEYS_FILE}"
+    return KeyedTable(spark, location, **files.read_json(spark, keys_file)) if files.exists(spark, keys_file) else table

@@ -1,0 +1,56 @@
+from __future__ import annotations
+
+from datetime import date, datetime
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from paysieve.ml.experiments import CANDIDATES, backtest_by_quarter
+from paysieve.plans import models
+from paysieve.sources.tables import read_table
+from tests.support import as_pandas, assert_same_rows, auc, expected, frame, payment
+
+
+def test_corrections_for_imbalance_miss_fewer_frauds(spark, small_dir):
+    variants = as_pandas(models.smote_benefit(spark, small_dir)).set_index("variant")
+    assert variants[["tn", "fp", "fn", "tp"]].sum(axis=1).equals(variants.test_rows)
+    assert (variants.fn + variants.tp).equals(variants.test_frauds)
+    assert (variants.fn[["class_weights", "smote"]] < variants.fn["baseline"]).all()
+    np.testing.assert_allclose(variants.fn_reduction_pct, 100 - 100 * variants.fn / variants.fn["baseline"])
+    assert (variants.roc_auc > 0.9).all()
+
+
+def test_tuning_validates_each_training_row_once(spark, small_dir, training_set):
+    tuned = as_pandas(models.tune_classifiers(spark, small_dir)).set_index("candidate").loc[list(CANDIDATES)]
+    assert set(tuned.validated_rows) == {training_set.train.real_counts.total}
+    np.testing.assert_allclose(tuned.mean_f1, np.stack(tuned.fold_f1).mean(axis=1), atol=5e-5)
+    assert tuned.index[tuned.is_best].tolist() == [tuned.mean_f1.idxmax()]
+    assert (tuned.mean_auc > 0.9).all()
+
+
+def test_backtest_scores_every_quarter_that_has_a_past(spark, small_dir):
+    ledger = expected(small_dir, "payment_rule_features").to_pandas()
+    scored = as_pandas(models.backtest_by_quarter(spark, small_dir)).merge(ledger, on=["transaction_id", "is_fraud"])
+    assert len(scored) == (ledger.txn_ts >= "2025-04-01").sum()
+    for (start, train_rows), quarter in scored.groupby(["quarter_start", "train_rows"]):
+        assert train_rows == (ledger.txn_ts < str(start)).sum()
+        assert set(quarter.txn_ts.dt.to_period("Q").dt.start_time.dt.date) == {start}
+    assert auc(scored.is_fraud, scored.fraud_probability) > auc(scored.is_fraud, scored.risk_score)
+
+
+def test_backtest_scores_ignore_their_own_quarter_and_the_future(spark, small_dir):
+    payments = read_table(spark, small_dir, "payments").where(F.month("txn_ts") <= 7)
+    in_the_past = F.month("txn_ts") <= 3
+    altered = payments.where(in_the_past | (F.month("txn_ts") == 5)).withColumn(
+        "is_fraud", F.when(in_the_past, F.col("is_fraud")).otherwise(1 - F.col("is_fraud"))
+    )
+    after = backtest_by_quarter(altered).drop("is_fraud")
+    before = backtest_by_quarter(payments).drop("is_fraud").join(after, "transaction_id", "left_semi")
+    assert after.first().quarter_start == date(2025, 4, 1)
+    assert_same_rows(after, before)
+
+
+@pytest.mark.parametrize("rows", [[], [payment(1), payment(2, txn_ts=datetime(2025, 8, 1), is_fraud=1)]])
+def test_backtest_is_empty_without_enough_history(spark, rows):
+    assert backtest_by_quarter(frame(spark, "payments", rows)).isEmpty()
