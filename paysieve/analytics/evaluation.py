@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.numbers import cents, flag, from_cents, rounded_ratio, share, total, wide
 from paysieve.functions.risk import banded, label_counts, names_a_payment
 from paysieve.functions.times import period_start
+from paysieve.operators.lookup import salted_join
 from paysieve.operators.ordering import running_sum, with_running
 from paysieve.schemas import MODEL_NAMES
 from paysieve.session import materialize
@@ -27,7 +28,7 @@ RATES = ("accuracy", "precision", "recall", "f1_score", "false_negative_rate", "
 
 def with_labels(predictions: DataFrame, payments: DataFrame) -> DataFrame:
     """Pair each prediction with its payment; repeats each count, and unmatched ones drop out."""
-    return predictions.where(names_a_payment()).join(payments, "transaction_id")
+    return salted_join(predictions.where(names_a_payment()), payments, "transaction_id")
 
 
 def risk_bands(predictions: DataFrame) -> DataFrame:
@@ -169,10 +170,10 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
 def monthly_missed_fraud(payments: DataFrame, predictions: DataFrame) -> DataFrame:
     """Misses and false alarms by model, month and bank, by each model's latest decision on a payment."""
     decision = F.max(F.struct("scored_at", "predicted_fraud"))["predicted_fraud"].alias("predicted_fraud")
-    latest = predictions.groupBy("transaction_id", "model_used").agg(decision)
+    latest = predictions.where(names_a_payment()).groupBy("transaction_id", "model_used").agg(decision)
     missed = F.expr("is_fraud = 1 AND predicted_fraud = 0")
     return (
-        with_labels(latest, payments)
+        latest.join(payments, "transaction_id")
         .groupBy("model_used", period_start("txn_ts", "month").alias("month_start"), "bank")
         .agg(
             F.count("*").alias("scored_count"),

@@ -84,16 +84,30 @@ def correlation_matrix(payments: DataFrame, columns: tuple[str, ...] = CORRELATE
 
     A pair with a constant column gets null, where Spark's ``corr`` would raise.
     """
-    pairs = array_of(
-        f"named_struct('x', '{x}', 'y', '{y}', 'pair_count', regr_count({y}, {x}),"
-        f" 'correlation', try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))))"
-        for x, y in combinations_with_replacement(columns, 2)
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    # One narrow aggregate over a row per pair compiles well; one with columns for every pair does not.
+    every_pair = F.inline(array_of(f"struct({pair} AS pair, {x} AS x, {y} AS y)" for pair, (x, y) in enumerate(pairs)))
+    triangle = (
+        payments.select(array_of(f"double({name})" for name in columns).alias("values"))
+        .select("values", every_pair)
+        .selectExpr("pair", "get(values, x) AS x", "get(values, y) AS y")
+        .groupBy("pair")
+        .agg(
+            F.expr("regr_count(y, x) AS pair_count"),
+            F.expr("try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x) * regr_syy(y, x))) AS correlation"),
+        )
+    )
+    cells = array_of(
+        f"struct({pair} AS pair, '{columns[x]}' AS column_x, '{columns[y]}' AS column_y)"
+        for pair, places in enumerate(pairs)
+        for x, y in sorted({places, places[::-1]})
     )
-    triangle = payments.agg(pairs.alias("pairs")).select(F.inline("pairs"))
-    return triangle.selectExpr(
-        "inline(array_distinct(array(struct(x AS column_x, y AS column_y), struct(y AS column_x, x AS column_y))))",
-        "pair_count",
-        "IF(x = y OR abs(correlation) > 1, sign(correlation), correlation) AS correlation",
+    matrix = payments.sparkSession.tvf.inline(cells).join(triangle, "pair", "left")
+    return matrix.selectExpr(
+        "column_x",
+        "column_y",
+        "zeroifnull(pair_count) AS pair_count",
+        "IF(column_x = column_y OR abs(correlation) > 1, sign(correlation), correlation) AS correlation",
     )
 
 

@@ -9,6 +9,7 @@ from paysieve.analytics.senders import SCORES, payment_totals, sender_activity,
 from paysieve.functions.addresses import contains_throwaway, is_all_digits
 from paysieve.functions.numbers import from_cents, mean_amount, percentage, share
 from paysieve.functions.risk import names_a_payment
+from paysieve.operators.lookup import salted_join
 from paysieve.operators.ordering import with_rank
 from paysieve.session import materialize
 
@@ -31,7 +32,8 @@ def fraud_by_hour(payments: DataFrame) -> DataFrame:
     """The fraud rate of each hour of the day, worst first."""
     hours = payments.groupBy("hour_of_day").agg(*payment_totals())
     rate = percentage("fraud_count", "txn_count").alias("fraud_rate_pct")
-    return hours.select("hour_of_day", "txn_count", "fraud_count", rate).orderBy(F.desc("fraud_rate_pct"), "hour_of_day")
+    rates = hours.select("hour_of_day", "txn_count", "fraud_count", rate)
+    return rates.orderBy(F.desc("fraud_rate_pct"), "hour_of_day")
 
 
 def high_risk_senders(payments: DataFrame, top: int = 50, min_percentile: float = 0.95) -> DataFrame:
@@ -132,8 +134,8 @@ def anomalies(payments: DataFrame) -> DataFrame:
         "suspicious_upi_pattern": contains_throwaway("sender_upi") | is_all_digits("sender_upi"),
         "high_velocity": (F.col("velocity_1hr") >= ALERT_VELOCITY) & (F.col("is_fraud") == 0),
     }
-    reason = F.explode(F.array(*(F.when(holds, name) for name, holds in rules.items())))
-    tagged = payments.select("transaction_id", "sender_upi", "amount", "txn_ts", "is_fraud", reason.alias("flag_reason"))
+    reason = F.explode(F.array(*(F.when(holds, name) for name, holds in rules.items()))).alias("flag_reason")
+    tagged = payments.select("transaction_id", "sender_upi", "amount", "txn_ts", "is_fraud", reason)
     return tagged.where(F.col("flag_reason").isNotNull())
 
 
@@ -149,8 +151,9 @@ def cleared_predictions(predictions: DataFrame) -> DataFrame:
 
 def false_negatives(payments: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every pair of a fraud and a prediction that cleared it, largest amounts first."""
-    missed = payments.where(F.col("is_fraud") == 1).join(cleared_predictions(predictions), "transaction_id")
-    return missed.select(
+    missed = salted_join(cleared_predictions(predictions), payments.where(F.col("is_fraud") == 1), "transaction_id")
+    # The last key lets the sort divide the rows of one much-scored payment between tasks.
+    return missed.orderBy(F.desc("amount"), "transaction_id", "scored_at").select(
         "transaction_id",
         "amount",
         "sender_upi",
@@ -159,7 +162,7 @@ def false_negatives(payments: DataFrame, predictions: DataFrame) -> DataFrame:
         F.col("is_fraud").alias("actual_label"),
         F.col("predicted_fraud").alias("predicted_label"),
         "fraud_probability",
-    ).orderBy(F.desc("amount"), "transaction_id")
+    )
 
 
 def bank_fraud_ranking(payments: DataFrame) -> DataFrame:

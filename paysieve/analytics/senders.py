@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.numbers import cents, flag, from_cents, total
 from paysieve.functions.times import micros, whole_days
-from paysieve.operators.ordering import nulls_last, with_row_number
+from paysieve.operators.ordering import nulls_last, rows_at
 from paysieve.operators.quantiles import OrderStatistics
 from paysieve.session import materialize
 
@@ -135,8 +135,8 @@ def approx_rfm_segments(payments: DataFrame, accuracy: int = 10_000) -> tuple[Da
 def tile_profiles(totals: DataFrame) -> DataFrame:
     """Segment all senders into equal-count quarters, keeping the columns of ``totals``.
 
-    Ties go by address, null last. Only the nine senders who close a quarter are taken from the three
-    rankings; everybody is then scored by comparison with them, which saves joining the rankings back.
+    Ties go by address, null last. Only the nine senders who close a quarter are looked up in the three
+    orders; everybody is then scored by comparison with them, so the senders are never sorted as a whole.
     """
     last_day = F.unix_date(F.to_date("last_txn_ts"))
     senders, latest_day = totals.agg(F.count("*"), F.max(last_day)).first()
@@ -150,13 +150,12 @@ def tile_profiles(totals: DataFrame) -> DataFrame:
     rising = dict(zip(SCORES, [last_day.cast("long"), F.col("txn_count"), F.col("total_cents")]))
 
     stacked = measured.unpivot("sender_upi", [value.alias(name) for name, value in rising.items()], "score", "value")
-    ranked = with_row_number(stacked, "place", group_by=["score"], order_by=["value", *nulls_last("sender_upi")])
     quarter_ends = [quarter * (senders // 4) + min(quarter, senders % 4) for quarter in (1, 2, 3)]
-    closing = ranked.where(F.col("place").isin(quarter_ends)).collect()
+    closing = rows_at(stacked, quarter_ends, group_by=["score"], order_by=["value", *nulls_last("sender_upi")])
 
     scores = dict.fromkeys(SCORES, F.lit(1))
     sender = F.col("sender_upi")
-    for last in closing:
+    for last in closing.collect():
         behind = rising[last.score] > last.value
         if last.sender_upi is not None:
             behind |= (rising[last.score] == last.value) & (sender.isNull() | (sender > last.sender_upi))

@@ -21,6 +21,7 @@ from paysieve.sources.locations import read_input
 from paysieve.sources.payment_csv import well_shaped_lines
 from paysieve.sources.tables import stream_table
 from paysieve.streaming.alerts import AnomalyAlerts, MissedFraudAlerts, VelocityAlerts
+from paysieve.streaming.retraining import Retrainer
 from paysieve.streaming.scoring import LiveScorer
 from paysieve.streaming.totals import FraudTrend, RiskLabelCounts, SenderTotals
 
@@ -157,6 +158,12 @@ def score_stream(spark: SparkSession, args: Arguments) -> None:
     LiveScorer(spark, args.model, args.output).start(requests, args.interval).awaitTermination()
 
 
+def retrain(spark: SparkSession, args: Arguments) -> None:
+    """Publish a new best model whenever enough new labelled payments have arrived."""
+    payments = stream_table(spark, args.data, "payments")
+    Retrainer(spark, args.model, args.output, args.min_growth).start(payments, args.interval).awaitTermination()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(
@@ -196,10 +203,12 @@ def build_parser() -> argparse.ArgumentParser:
     requests.add_argument("--json", help="one request as a JSON object")
     add("backfill", backfill, "payments", "model", "output")
     add("chain", run_chain, "payments", "output")
-    following = [add("stream", stream, "data", "output"), add("score-stream", score_stream, "data", "model", "output")]
-    following[0].add_argument("job", choices=list(STREAMS))
-    for command in following:
-        command.add_argument("--interval", help="such as '30 seconds'; without it, catch up and stop")
+    add("stream", stream, "data", "output").add_argument("job", choices=list(STREAMS))
+    add("score-stream", score_stream, "data", "model", "output")
+    command = add("retrain", retrain, "data", "model", "output")
+    command.add_argument("--min-growth", type=float, default=0.05, help="share by which the payments must have grown")
+    for name in ("stream", "score-stream", "retrain"):
+        commands.choices[name].add_argument("--interval", help="such as '30 seconds'; without it, catch up and stop")
     return parser
 
 

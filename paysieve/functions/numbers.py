@@ -6,6 +6,8 @@ rounded in integers. Results are then the same however the data is partitioned.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def has_hash_in(expression: str, hashes: Iterable[int]) -> Column:
+    """Whether the ``xxhash64`` of a SQL expression is among ``hashes``: a compact test for a set of keys."""
+    listed = ", ".join(f"{value}L" for value in sorted(set(hashes)))
+    return F.expr(f"xxhash64({expression}) IN ({listed})") if listed else F.lit(False)
+
+
 def cents(amount: Column | str) -> Column:
     """An amount as a whole number of hundredths."""
     return F.rint(as_column(amount) * 100).cast("long")

@@ -70,17 +70,15 @@ class Ledger:
         parsed = materialize(parse_lines(spread(lines)))
         opening = self._rows.scan(self._rows.live()[:1]).where("merge_action != 'inserted'")
         good = parsed.where(F.col("status") == OK)
+        latest = self._rows.winners(good.selectExpr(*PAYMENTS.names, "delivered_at", "line_id AS source_line_id"))
         # The ledger is the probing side here, so a small delivery does not make it shuffle.
-        restated = opening.join(good.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        changes = good.join(restated.selectExpr("transaction_id", "true AS known"), "transaction_id", "left").selectExpr(
-            *PAYMENTS.names,
-            "delivered_at",
-            "line_id AS source_line_id",
-            "IF(known, 'updated', 'inserted') AS merge_action",
+        restated = opening.join(latest, "transaction_id", "left_semi").selectExpr("transaction_id", "true AS known")
+        changes = latest.join(restated, "transaction_id", "left").selectExpr(
+            *latest.columns, "IF(known, 'updated', 'inserted') AS merge_action"
         )
         concurrently(
             lines.sparkSession,
-            [lambda: self._rows.upsert(changes), lambda: self.quarantine.append_missing(_bad_lines(parsed), LINE_KEY)],
+            [lambda: self._rows.append(changes), lambda: self.quarantine.append_missing(_bad_lines(parsed), LINE_KEY)],
         )
 
     def read(self) -> DataFrame:

@@ -68,7 +68,9 @@ def _publish(spark: SparkSession, publications: Mapping[str, Publication], locat
         table = Table(spark, f"{location}/{name}")
         table.replace(publication.compute())
         return table.read().agg(
-            F.lit(name).alias("name"), F.count("*").alias("row_count"), total(publication.control).alias("control_total")
+            F.lit(name).alias("name"),
+            F.count("*").alias("row_count"),
+            total(publication.control).alias("control_total"),
         )
 
     return union_all(concurrently(spark, [partial(write, *entry) for entry in publications.items()]))

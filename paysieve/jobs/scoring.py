@@ -60,7 +60,8 @@ def _run(parsed: DataFrame, keys: Sequence[str], bundle: Bundle, location: str)
             write_lines(rows, f"{folder}/{name}")
             return read_lines(spark, f"{folder}/{name}", rows.schema)
 
-        results, quarantine = concurrently(spark, [lambda: write(scored, "results"), lambda: write(refused, "quarantine")])
+        writes = [lambda: write(scored, "results"), lambda: write(refused, "quarantine")]
+        results, quarantine = concurrently(spark, writes)
         summary = {"scored_at": audit_stamp(now), **results.agg(*label_counts()).first().asDict()}
         files.write_json(spark, f"{folder}/summary.json", summary)
     logger.info("Scored with %s: %s", bundle.name, summary)

@@ -23,11 +23,14 @@ from paysieve.functions.vectors import VECTOR, sigmoid
 from paysieve.ml.calibration import platt_scaling
 from paysieve.ml.smote import ClassCounts
 from paysieve.ml.training_set import Examples
-from paysieve.operators.sampling import SEED, draw, stratified_split
+from paysieve.operators.sampling import SEED, sample_of, stratified_split
 from paysieve.schemas import SVM
 from paysieve.session import concurrently
 from paysieve.sources import files
 
+# The solver only creeps on the hinge's kink: as many iterations again gain under 0.5% of the objective.
+MAX_ITERATIONS = 50
+
 # Directions of the landmarks' kernel matrix below this share of its largest eigenvalue are noise.
 MIN_EIGENVALUE_SHARE = 1e-9
 
@@ -47,7 +50,7 @@ class KernelMargin:
     @classmethod
     def fit(cls, examples: Examples, gamma: float, c: float, landmarks: int, seed: int) -> KernelMargin:
         """Minimise half the squared norm plus ``c`` times the weighted hinge loss."""
-        drawn = examples.rows.orderBy(draw("row_id", seed, "landmarks"), "row_id").limit(landmarks)
+        drawn = sample_of(examples.rows, "row_id", landmarks, examples.counts.total, seed)
         points = [row[VECTOR] for row in drawn.collect()]
         kernel = _kernel_against(points, gamma)
         eigenvalues, eigenvectors = np.linalg.eigh(kernel(np.array(points)))
@@ -58,7 +61,8 @@ class KernelMargin:
         def embedded(vectors: pa.Array) -> pa.Array:
             return as_vectors(kernel(as_matrix(vectors)) @ whitening)
 
-        estimator = LinearSVC(weightCol="weight", regParam=1 / (c * examples.counts.total), standardization=False)
+        penalty = 1 / (c * examples.counts.total)
+        estimator = LinearSVC(weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS)
         fitted = estimator.fit(examples.for_mllib(embedded(VECTOR)))
         return cls(gamma, points, (whitening @ fitted.coefficients.toArray()).tolist(), fitted.intercept)
 

@@ -16,10 +16,12 @@ from paysieve.functions.vectors import array_of, double_literal
 from paysieve.schemas import FEATURES
 
 
-def feature_moments(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """``feature, mean, std`` from one scan; both are null without rows."""
-    moments = (f"named_struct('feature', '{name}', 'mean', avg({name}), 'std', stddev_pop({name}))" for name in features)
-    return rows.agg(array_of(moments).alias("moments")).select(F.inline("moments"))
+def _moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``position, mean, std`` per feature, from one scan. A constant's mean is its exact value."""
+    values = rows.select(F.posexplode(array_of(f"double({name})" for name in features)).alias("position", "value"))
+    return values.groupBy("position").agg(
+        F.expr("IF(stddev_pop(value) > 0, avg(value), min(value)) AS mean"), F.stddev_pop("value").alias("std")
+    )
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,10 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
-        """Measure the features; a constant one is centred on its exact value and divided by 1."""
-        means, divisors = rows.agg(
-            array_of(f"IF(stddev_pop({name}) > 0, avg({name}), coalesce(min({name}), 0))" for name in features),
-            array_of(f"IF(stddev_pop({name}) > 0, stddev_pop({name}), 1)" for name in features),
-        ).first()
+        """Measure the features; a constant one is divided by 1."""
+        means, divisors = [0.0] * len(features), [1.0] * len(features)
+        for position, mean, std in _moments(rows, features).collect():
+            means[position], divisors[position] = mean, std or 1.0
         return cls(list(features), means, divisors)
 
     def vector(self) -> Column:
@@ -49,7 +50,8 @@ class Scaler:
 
 def feature_skew(training: DataFrame, serving: DataFrame) -> DataFrame:
     """Each feature's moments on both sides, and how many training deviations its mean has moved."""
-    trained = feature_moments(training).toDF("feature", "train_mean", "train_std")
-    served = feature_moments(serving).toDF("feature", "serving_mean", "serving_std")
-    shift = F.expr("(serving_mean - train_mean) / IF(train_std > 0, train_std, 1)")
-    return trained.join(served, "feature").withColumn("mean_shift", shift)
+    names = training.sparkSession.tvf.posexplode(F.lit(list(FEATURES))).toDF("position", "feature")
+    trained = _moments(training, FEATURES).toDF("position", "train_mean", "train_std")
+    served = _moments(serving, FEATURES).toDF("position", "serving_mean", "serving_std")
+    both = names.join(trained, "position", "left").join(served, "position", "left").drop("position")
+    return both.withColumn("mean_shift", F.expr("(serving_mean - train_mean) / IF(train_std > 0, train_std, 1)"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.session import byte_size, shuffle_partitions
+from paysieve.functions.numbers import has_hash_in
+from paysieve.session import byte_size, salt, shuffle_partitions
 
 HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
@@ -35,27 +36,30 @@ def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int | None = None) -> DataFrame:
-    """Left-join ``lookup``, which has one row per ``key``, to ``facts``, however often a key repeats there.
+    """Left-join ``lookup``, which has one row per ``key``: broadcast within the limit, salted beyond it.
 
-    A lookup within the broadcast limit is broadcast. Beyond it both sides are shuffled, and the most common
-    keys of the facts, null included, are salted: their rows are scattered and their lookup row is repeated.
     ``lookup_bytes`` is a known upper bound on the lookup's size; without one the lookup is measured.
     """
-    spark = facts.sparkSession
-    if fits_broadcast(spark, table_bytes(lookup) if lookup_bytes is None else lookup_bytes):
+    if fits_broadcast(facts.sparkSession, table_bytes(lookup) if lookup_bytes is None else lookup_bytes):
         return facts.join(F.broadcast(lookup), key, "left")
+    return salted_join(facts, lookup, key, "left")
 
-    salts = min(MAX_SALTS, 4 * shuffle_partitions(spark))
+
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``lookup``, which has one row per ``key``, to ``facts``, however often a key repeats there.
+
+    The rows of the most common keys, null included, are scattered, and their lookup row is repeated to
+    match. Filters cannot move below the salt, so apply them to ``facts`` first.
+    """
+    salts = min(MAX_SALTS, 4 * shuffle_partitions(facts.sparkSession))
     is_hot = _is_hot_key(facts, key)
-    scattered = facts.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0))
+    scattered = facts.withColumn("_salt", F.when(is_hot, salt(salts)).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return scattered.join(repeated, [key, "_salt"], "left").drop("_salt")
+    return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def _is_hot_key(facts: DataFrame, key: str) -> Column:
     """A test for the keys that a sample of the facts shows to be the most common."""
-    key_hash = f"xxhash64(`{key}`)"
-    sampled = facts.selectExpr(f"{key_hash} AS key_hash").sample(HOT_KEY_SAMPLE, seed=0)
+    sampled = facts.select(F.xxhash64(key).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
     common = sampled.groupBy("key_hash").count().where("count > 1").orderBy(F.desc("count")).limit(HOT_KEYS)
-    hashes = ", ".join(f"{row.key_hash}L" for row in common.collect())
-    return F.expr(f"{key_hash} IN ({hashes})") if hashes else F.lit(False)
+    return has_hash_in(key, (row.key_hash for row in common.collect()))

@@ -99,7 +99,9 @@ def _deal_into_shards(points: DataFrame, count: int, seed: int) -> tuple[DataFra
     return located.select("id", VECTOR, shard.alias("shard")), tree, first_shards
 
 
-def _home_search(tree: BoxTree, first_shards: np.ndarray, k: int, thoroughness: float) -> Callable[[pa.Table], pa.Table]:
+def _home_search(
+    tree: BoxTree, first_shards: np.ndarray, k: int, thoroughness: float
+) -> Callable[[pa.Table], pa.Table]:
     def search_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
         points, home = as_matrix(shard[VECTOR]), shard["shard"][0].as_py()

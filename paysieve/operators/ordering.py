@@ -6,7 +6,8 @@ then adds what the earlier slices of its group carry over. Small groups get no s
 
 The splitters are literals, so a row's slice depends on the row alone and retried tasks agree. They only
 balance the work: any splitters give the same result. The rows are shuffled once but scanned several times,
-so pass a table scan or a materialized frame.
+so pass a table scan or a materialized frame. Orders are ascending with nulls first; negate a number to
+reverse one.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from paysieve.functions.numbers import as_column
-from paysieve.session import computed_once, shuffle_partitions
+from paysieve.functions.numbers import as_column, has_hash_in
+from paysieve.session import computed_once, salt, shuffle_partitions
 
 MAX_UNSLICED_ROWS = 1000
 SLICES_PER_PARTITION = 8
@@ -27,8 +28,11 @@ MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
 # Where a row lies relative to the splitters around it; with the splitter's index this names its slice.
+# There are thus at most three slices per splitter, which bounds every table that has a row per slice.
 _AFTER_SPLITTER, _BEFORE_SPLITTER, _ON_SPLITTER = _PLACES = range(3)
 
+Order = Sequence[Column | str]
+
 
 class Running(NamedTuple):
     """A value to accumulate, the aggregate that does it, and how two partial results combine."""
@@ -66,18 +70,17 @@ def with_running(
     frame: DataFrame,
     totals: Mapping[str, Running],
     *,
-    order_by: Sequence[Column | str],
+    order_by: Order,
     group_by: Sequence[str] = (),
     strictly_earlier: bool = False,
 ) -> DataFrame:
     """Add ``totals`` over the rows of the same group that sort up to each row, its ties included.
 
-    The order is ascending with nulls first; negate a number to reverse it. With ``strictly_earlier``
-    the row and its ties are left out, and ``order_by`` must be one integer column without nulls.
+    With ``strictly_earlier`` the row and its ties are left out, and ``order_by`` must be one integer column
+    without nulls.
     """
-    so_far = Window.orderBy(*order_by).rangeBetween(
-        Window.unboundedPreceding, -1 if strictly_earlier else Window.currentRow
-    )
+    last = -1 if strictly_earlier else Window.currentRow
+    so_far = Window.orderBy(*order_by).rangeBetween(Window.unboundedPreceding, last)
     rows = frame.count()
     if rows <= MAX_UNSLICED_ROWS:
         whole_group = so_far.partitionBy(*group_by)
@@ -85,41 +88,30 @@ def with_running(
             {name: total.combine(F.lit(None), total.over(whole_group)) for name, total in totals.items()}
         )
 
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession))
-    sliced = _with_slice(frame, group_by, order_by, min(1.0, slices * SAMPLES_PER_SLICE / rows))
-    on_splitter = F.col("_slice") % len(_PLACES) == _ON_SPLITTER
-
-    # At most three rows per splitter, which bounds both the window over them and the broadcast.
-    by_slice = Window.partitionBy(*group_by).orderBy("_slice")
-    earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
-    slice_totals = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*group_by, "_slice")
-        .agg(*(total.aggregate(total.value).alias(f"_own_{name}") for name, total in totals.items()))
-    )
-
     # Rows on a splitter all tie, so the carry is their whole result and they may be scattered freely.
-    scatter = F.when(on_splitter, F.pmod(F.xxhash64(*frame.columns), F.lit(slices)))
-    in_slice = so_far.partitionBy(*group_by, "_slice", "_scatter")
+    sliced = _with_slice(frame, rows, group_by, order_by)
+    on_splitter = F.col("_slice") % len(_PLACES) == _ON_SPLITTER
+    scattered = sliced.withColumn("_salt", F.when(on_splitter, salt(MAX_SLICES, *frame.columns)))
+    in_slice = so_far.partitionBy(*group_by, "_slice", "_salt")
+    through_slice = Window.partitionBy(*group_by).orderBy("_slice")
+    before_slice = through_slice.rowsBetween(Window.unboundedPreceding, -1)
 
-    carried, local, combined = [], {}, []
+    own, carried, local, combined = [], [], {}, []
     for name, total in totals.items():
+        own.append(total.aggregate(total.value).alias(f"_own_{name}"))
         across = total.aggregate(F.col(f"_own_{name}"))
-        carry = across.over(earlier_slices)
+        carry = across.over(before_slice)
         if not strictly_earlier:
-            carry = F.when(on_splitter, across.over(by_slice)).otherwise(carry)
+            carry = F.when(on_splitter, across.over(through_slice)).otherwise(carry)
         carried.append(carry.alias(f"_carry_{name}"))
         local[f"_local_{name}"] = F.when(on_splitter, None).otherwise(total.over(in_slice))
         combined.append(total.combine(F.col(f"_carry_{name}"), F.col(f"_local_{name}")).alias(name))
 
-    carries = slice_totals.select("_slice", *carried)
-    windowed = sliced.withColumn("_scatter", scatter).withColumns(local)
-    return windowed.join(F.broadcast(carries), "_slice", "left").select(*frame.columns, *combined)
+    carries = sliced.where("_slice IS NOT NULL").groupBy(*group_by, "_slice").agg(*own).select("_slice", *carried)
+    return scattered.withColumns(local).join(F.broadcast(carries), "_slice", "left").select(*frame.columns, *combined)
 
 
-def with_row_number(
-    frame: DataFrame, name: str, *, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
-) -> DataFrame:
+def with_row_number(frame: DataFrame, name: str, *, order_by: Order, group_by: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1; ``order_by`` must tell the rows of a group apart."""
     return with_running(frame, {name: running_count()}, order_by=order_by, group_by=group_by)
 
@@ -130,44 +122,58 @@ def with_rank(frame: DataFrame, name: str, *, order_by: Column | str) -> DataFra
     return counted.withColumn(name, F.col(name) + 1)
 
 
-def _tuple_of(columns: Sequence[Column | str]) -> Column:
+def rows_at(frame: DataFrame, numbers: Sequence[int], *, order_by: Order, group_by: Sequence[str] = ()) -> DataFrame:
+    """The rows that :func:`with_row_number` would give one of ``numbers``; only their slices are sorted."""
+    rows = frame.count()
+    if rows <= MAX_UNSLICED_ROWS:
+        candidates = frame.withColumn("_before", F.lit(0))
+    else:
+        sliced = _with_slice(frame, rows, group_by, order_by)
+        sizes = sliced.where("_slice IS NOT NULL").groupBy(*group_by, "_slice").count()
+        before = F.sum("count").over(Window.partitionBy(*group_by).orderBy("_slice")) - F.col("count")
+        holds_one = " OR ".join(f"{number} - _before BETWEEN 1 AND count" for number in numbers)
+        wanted = sizes.withColumn("_before", before).where(holds_one).select("_slice", "_before")
+        candidates = sliced.join(F.broadcast(wanted), "_slice", "left").where("_slice IS NULL OR _before IS NOT NULL")
+    in_slice = F.row_number().over(Window.partitionBy(*group_by, "_before").orderBy(*order_by))
+    numbered = candidates.withColumn("_number", F.zeroifnull("_before") + in_slice)
+    return numbered.where(F.col("_number").isin(list(numbers))).select(*frame.columns)
+
+
+def _tuple_of(columns: Order) -> Column:
     return F.struct(*(as_column(column).alias(f"k{position}") for position, column in enumerate(columns)))
 
 
-def _with_slice(
-    frame: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], sampled_share: float
-) -> DataFrame:
+def _with_slice(frame: DataFrame, rows: int, group_by: Sequence[str], order_by: Order) -> DataFrame:
     """Add ``_slice``: rising within a split group, shared with no other group, null in whole groups."""
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession))
     key = F.struct(_tuple_of(group_by or [F.lit(0)]).alias("group"), _tuple_of(order_by).alias("order"))
     keyed = frame.withColumn("_key", key)
-    splitters, count = _splitters(keyed.select("_key"), sampled_share)
-
-    key, below = F.col("_key"), F.col("_below")
-    halving_steps = F.lit([1 << power for power in range(count.bit_length(), -1, -1)])
-    binary_search = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(splitters, passed + step - 1) < key, passed + step).otherwise(passed),
-    )
-    following, preceding = F.get(splitters, below), F.get(splitters, below - 1)
-    place = (
-        F.when(following == key, _ON_SPLITTER)
-        .when(following["group"] == key["group"], _BEFORE_SPLITTER)
-        .when(preceding["group"] == key["group"], _AFTER_SPLITTER)
-    )
-    searched = computed_once(keyed, {"_below": binary_search})
-    return searched.select(*frame.columns, (below * len(_PLACES) + place).alias("_slice"))
+    splitters, group_hashes = _splitters(keyed.select("_key").sample(min(1.0, slices * SAMPLES_PER_SLICE / rows), 0))
+
+    # A binary search for the number of splitters below the key, one column per step so that it is compiled.
+    # It starts from null, and so is skipped, in groups that have no splitter.
+    depth = len(group_hashes).bit_length()
+    start = F.when(has_hash_in("_key.group", group_hashes), 0)
+    steps = [
+        f"_below{bit + 1} | IF(get(_splitters, _below{bit + 1} | {2**bit - 1}) < _key, {2**bit}, 0) AS _below{bit}"
+        for bit in reversed(range(depth))
+    ]
+    searched = keyed.withColumns({"_splitters": splitters, f"_below{depth}": start}).selectExpr("*", *steps)
+    slice_no = f"""
+        _below0 * {len(_PLACES)} + CASE WHEN get(_splitters, _below0) = _key THEN {_ON_SPLITTER}
+                                        WHEN get(_splitters, _below0).group = _key.group THEN {_BEFORE_SPLITTER}
+                                        WHEN get(_splitters, _below0 - 1).group = _key.group THEN {_AFTER_SPLITTER} END
+    """
+    return computed_once(searched, {"_slice": F.expr(slice_no)}).select(*frame.columns, "_slice")
 
 
-def _splitters(keys: DataFrame, sampled_share: float) -> tuple[Column, int]:
-    """A sorted literal array of evenly spaced sampled keys, all from large groups, and its length."""
-    step = SAMPLES_PER_SLICE
-    sample = F.col("sample")
+def _splitters(sampled_keys: DataFrame) -> tuple[Column, list[int]]:
+    """A sorted literal array of evenly spaced keys of the large groups, and the hash of each one's group."""
+    sample, step = F.col("sample"), SAMPLES_PER_SLICE
     chosen = F.filter(sample, lambda key, at: (at % step == 0) & (F.get(sample, at - step)["group"] == key["group"]))
-    found = (
-        keys.sample(sampled_share, seed=0)
-        .agg(F.sort_array(F.collect_list("_key")).alias("sample"))
-        .select(F.to_json(chosen).alias("json"), F.size(chosen).alias("size"))
+    as_json, group_hashes = (
+        sampled_keys.agg(F.sort_array(F.collect_list("_key")).alias("sample"))
+        .select(F.to_json(chosen), F.transform(chosen, lambda key: F.xxhash64(key["group"])))
         .first()
     )
-    return F.sort_array(F.from_json(F.lit(found.json), ArrayType(keys.schema["_key"].dataType))), found.size
+    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(sampled_keys.schema["_key"].dataType))), group_hashes

@@ -7,6 +7,7 @@ them plain column expressions: no row is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -90,10 +91,22 @@ def stratified_folds(frame: DataFrame, key: str, label: str, folds: int, seed: i
     )
 
 
+def sample_of(frame: DataFrame, key: str, size: int, population: int, seed: int = SEED) -> DataFrame:
+    """``size`` of the ``population`` rows of ``frame``, without replacement: those with the lowest draws.
+
+    Rows whose draw lies over ten deviations beyond the expected cut-off cannot be among them, and are
+    dropped at the scan. Otherwise every task would send ``size`` rows to the final one.
+    """
+    luck = uniform(key, seed, "sample")
+    cut_off = (size + 10 * math.sqrt(size) + 100) / max(population, 1)
+    return frame.where(luck < cut_off).orderBy(luck, key).limit(size)
+
+
 def balanced_sample(frame: DataFrame, key: str, label: str, size: int, seed: int = SEED) -> DataFrame:
     """Draw ``size // 2`` rows of each class, or all of a smaller one, shuffled and numbered as ``sample_no``."""
+    sizes = frame.agg(*(F.count_if(F.col(label) == value) for value in CLASSES)).first()
     negatives, positives = (
-        frame.where(F.col(label) == value).orderBy(draw(key, seed, "sample"), key).limit(size // 2) for value in CLASSES
+        sample_of(frame.where(F.col(label) == value), key, size // 2, sizes[value], seed) for value in CLASSES
     )
     # The window sees only the sample.
     shuffled = Window.orderBy(draw(key, seed, "shuffle"), key)

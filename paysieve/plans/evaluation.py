@@ -18,6 +18,11 @@ def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.risk_bands(read_table(spark, data_dir, "predictions"))
 
 
+def risk_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of all logged probabilities fall in each risk band."""
+    return evaluation.risk_label_counts(read_table(spark, data_dir, "predictions"))
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorer's confusion matrix and the rates that follow from it."""
     return evaluation.classification_metrics(_scored(spark, data_dir))

@@ -11,6 +11,11 @@ from paysieve.session import scratch_folder
 from paysieve.sources.tables import read_table
 
 
+def transactions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's first five payments by id."""
+    return exploration.preview(read_table(spark, data_dir, "payments"))
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the two classes and the weights that even them out."""
     return exploration.class_balance(read_table(spark, data_dir, "payments"))

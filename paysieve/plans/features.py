@@ -43,6 +43,13 @@ def enrich_from_earlier_profiles(spark: SparkSession, data_dir: str, profile_dat
     return enriched.select("transaction_id", "has_profile", "rfm_total", "risk_segment", "risk_segment_enc")
 
 
+def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments with every derived feature beside the columns it comes from, for ad-hoc analysis."""
+    payments = read_table(spark, data_dir, "payments")
+    derived = [name for name in FEATURES if name not in payments.columns]
+    return features.Lookups.fit(payments).engineer(payments).select(*payments.columns, *derived, "risk_segment")
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment's 21 features and label."""
     return features.feature_matrix(read_table(spark, data_dir, "payments"))

@@ -10,7 +10,10 @@ WITH requests AS (
         if(json_type(request, '$.category') = 'VARCHAR', request ->> '$.category', NULL) AS category
     FROM requests
 ), profiles AS (
-    SELECT sender_upi AS sender, rfm_total AS total, list_position(['Low', 'Medium', 'High'], risk_segment) - 1 AS segment
+    SELECT
+        sender_upi AS sender,
+        rfm_total AS total,
+        list_position(['Low', 'Medium', 'High'], risk_segment) - 1 AS segment
     FROM {rfm_segments}
 ), codes AS (
     SELECT * FROM {encode_categoricals}
@@ -25,4 +28,5 @@ SELECT
 FROM keyed
 LEFT JOIN profiles USING (sender)
 LEFT JOIN (SELECT DISTINCT coalesce(bank, 'nan') AS bank, bank_enc AS bank_code FROM codes) USING (bank)
-LEFT JOIN (SELECT DISTINCT coalesce(category, 'nan') AS category, category_enc AS category_code FROM codes) USING (category)
+LEFT JOIN (SELECT DISTINCT coalesce(category, 'nan') AS category, category_enc AS category_code FROM codes)
+    USING (category)

@@ -1,7 +1,9 @@
 WITH latest AS (
     SELECT *
     FROM {labelled_predictions}
-    QUALIFY row_number() OVER (PARTITION BY transaction_id, model_used ORDER BY scored_at DESC, predicted_fraud DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id, model_used ORDER BY scored_at DESC, predicted_fraud DESC
+    ) = 1
 )
 SELECT
     model_used,

@@ -7,7 +7,8 @@ WITH cut AS (
 ), unquoted AS (
     SELECT *, [nullif(if(p LIKE '"%', replace(p[2:-2], '""', '"'), p), '') FOR p IN pieces] AS texts FROM cut
 ), counted AS (
-    SELECT *, [if(regexp_full_match(t, '[0-9]+'), TRY_CAST(t AS INTEGER), NULL) FOR t IN texts] AS integers FROM unquoted
+    SELECT *, [if(regexp_full_match(t, '[0-9]+'), TRY_CAST(t AS INTEGER), NULL) FOR t IN texts] AS integers
+    FROM unquoted
 )
 SELECT
     line_id,

@@ -1,5 +1,5 @@
 WITH totals (section, row_count, total) AS (
-    SELECT 'preview', count(*), sum(amount) FROM {payment_preview}
+    SELECT 'preview', count(*), sum(amount) FROM {transactions_preview}
     UNION ALL SELECT 'class_balance', count(*), sum(txn_count) FROM {class_balance}
     UNION ALL SELECT 'amount_histogram', count(*), sum(txn_count) FROM {amount_histogram}
     UNION ALL SELECT 'hourly_rate_vs_overall', count(*), sum(fraud_pct) FROM {hourly_rate_vs_overall}

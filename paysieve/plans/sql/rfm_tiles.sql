@@ -13,5 +13,6 @@ SELECT
     CAST(ntile(4) OVER (ORDER BY frequency, sender_upi NULLS LAST) AS INTEGER) AS f_score,
     CAST(ntile(4) OVER (ORDER BY monetary, sender_upi NULLS LAST) AS INTEGER) AS m_score,
     r_score + f_score + m_score AS rfm_total,
-    CASE WHEN rfm_total >= 10 THEN 'High Risk' WHEN rfm_total >= 6 THEN 'Medium Risk' ELSE 'Low Risk' END AS risk_segment
+    CASE WHEN rfm_total >= 10 THEN 'High Risk' WHEN rfm_total >= 6 THEN 'Medium Risk' ELSE 'Low Risk' END
+        AS risk_segment
 FROM senders

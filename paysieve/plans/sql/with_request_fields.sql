@@ -2,7 +2,8 @@
 WITH extracted AS (
     SELECT *, json_extract(request, [
         '$.amount', '$.hour_of_day', '$.is_weekend', '$.new_device', '$.location_mismatch', '$.velocity_1hr',
-        '$.prior_fraud_flag', '$.failure_count_24hr', '$.rfm_total', '$.risk_segment_enc', '$.bank_enc', '$.category_enc'
+        '$.prior_fraud_flag', '$.failure_count_24hr', '$.rfm_total', '$.risk_segment_enc', '$.bank_enc',
+        '$.category_enc'
     ]) AS members
     FROM raw_requests
 ), converted AS (

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +25,24 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs run best under; no result depends on them."""
-    builder = SparkSession.builder.appName("paysieve").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    """A session with the settings that the jobs run best under; no result depends on them.
+
+    ``settings``, and whatever the cluster or ``spark-submit`` has set, take precedence.
+    """
+    chosen = dict(settings or {})
+    # The submitted settings become visible only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    submitted = SparkConf()
+    unset = {name: value for name, value in DEFAULT_SETTINGS.items() if not submitted.contains(name)}
+    builder = SparkSession.builder.appName("paysieve").config(map=unset | chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -78,6 +88,14 @@ def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
+def salt(salts: int, *columns: str) -> Column:
+    """A number below ``salts`` that scatters a hot key's rows by ``columns`` and by the task that holds them.
+
+    The task's part spreads even exact copies, and unlike a random number it is the same on a retry.
+    """
+    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(salts))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -58,5 +58,8 @@ def read_sample_document(spark: SparkSession, path: str) -> DataFrame:
     return document.select("record_count", F.posexplode("transactions").alias("position", "record")).select(
         (F.col("position") + 1).alias("sample_no"),
         "record_count",
-        *(F.col("record")[file_name_of(field.name)].cast(field.dataType).alias(field.name) for field in PAYMENT_DATASET),
+        *(
+            F.col("record")[file_name_of(field.name)].cast(field.dataType).alias(field.name)
+            for field in PAYMENT_DATASET
+        ),
     )

@@ -131,7 +131,7 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> None:
         """Offer ``rows``, which may repeat keys."""
-        self.append(self._winners(rows))
+        self.append(self.winners(rows))
 
     def append(self, rows: DataFrame, label: str = "changed") -> None:
         """Offer ``rows`` whose keys are unique."""
@@ -147,14 +147,15 @@ class KeyedTable(Table):
         if not later:
             return self.scan([first])
         if not first.is_full:
-            return self._winners(self.scan([first, *later]))
+            return self.winners(self.scan([first, *later]))
         base, changes = self.scan([first]), self.scan(later)
         changed_keys = changes.select(*self.keys).distinct()
         same_key = [base[key].eqNullSafe(changed_keys[key]) for key in self.keys]
         contested = base.join(changed_keys, same_key, "left_semi").unionByName(changes)
-        return base.join(changed_keys, same_key, "left_anti").unionByName(self._winners(contested))
+        return base.join(changed_keys, same_key, "left_anti").unionByName(self.winners(contested))
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The greatest of ``rows`` for each key, pre-aggregated so that a much-repeated key costs little."""
         others = [name for name in rows.columns if name not in (*self.keys, *self.precedence)]
         best = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.precedence, *others)).alias("_winner"))
         return best.select(*self.keys, "_winner.*").select(*rows.columns)

@@ -9,11 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from paysieve.analytics.history import with_history
 from paysieve.analytics.reports import ALERT_VELOCITY, anomalies, cleared_predictions
 from paysieve.functions.times import DAY_MICROS, HOUR_MICROS, at_micros, micros
-from paysieve.session import concurrently, materialize
+from paysieve.operators.lookup import salted_join
+from paysieve.session import concurrently, materialize, salt
 from paysieve.sources.store import KeyedTable, Table
-from paysieve.streaming.runner import AppendingJob, batch_label, random_salt, start_stream, write_once
+from paysieve.streaming.runner import AppendingJob, batch_label, start_stream, write_once
 
+# Part of the join's stored state: a job that changes it needs a new location.
 JOIN_SALTS = 16
+
 MAX_LATENESS_MICROS = DAY_MICROS
 
 
@@ -37,7 +40,7 @@ class MissedFraudAlerts(AppendingJob):
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))).alias("salt")
         frauds = payments.where(F.col("is_fraud") == 1).select("transaction_id", "amount", "sender_upi", every_salt)
         cleared = cleared_predictions(predictions).select(
-            "transaction_id", "model_used", "scored_at", "fraud_probability", random_salt(JOIN_SALTS).alias("salt")
+            "transaction_id", "model_used", "scored_at", "fraud_probability", salt(JOIN_SALTS).alias("salt")
         )
         return self._start(frauds.join(cleared, ["transaction_id", "salt"]).drop("salt"), interval)
 
@@ -78,14 +81,13 @@ class VelocityAlerts:
 
     def _recount(self, arrived: DataFrame, label: str) -> None:
         attempted = F.col("attempted_at")
-        first, last = arrived.agg(F.zeroifnull(micros(F.min(attempted))), F.zeroifnull(micros(F.max(attempted)))).first()
+        first, last = arrived.agg(*(F.zeroifnull(micros(end(attempted))) for end in (F.min, F.max))).first()
+        since, until = first - HOUR_MICROS, last + HOUR_MICROS
         # A stored batch's label ends in its latest time, so that older ones are skipped without being opened.
         write_once(self._history, arrived, f"{label}_{last}")
-        recent = [commit for commit in self._history.commits() if int(commit.label.split("_")[1]) >= first - HOUR_MICROS]
-        around = self._history.scan(recent).where(
-            attempted.between(at_micros(first - HOUR_MICROS), at_micros(last + HOUR_MICROS))
-        )
-        affected = around.join(arrived.select("sender_upi").distinct(), "sender_upi", "left_semi")
+        recent = [commit for commit in self._history.commits() if int(commit.label.split("_")[1]) >= since]
+        around = self._history.scan(recent).where(attempted.between(at_micros(since), at_micros(until)))
+        affected = salted_join(around, arrived.select("sender_upi").distinct(), "sender_upi")
         counted = with_history(affected, "velocity_1hr")
         alerts = counted.where((attempted >= at_micros(first)) & (F.col("velocity_1hr") >= ALERT_VELOCITY))
         write_once(self._alerts, alerts, label)

@@ -8,12 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.sources.store import KeyedTable, Table
 
+# State here never expires, so it is kept on disk rather than on the heap, unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     stream: DataFrame,
@@ -23,16 +31,14 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run a micro-batch every ``interval``, such as ``30 seconds``; without one, catch up and then stop."""
+    conf = stream.sparkSession.conf
+    for name, value in STATE_SETTINGS.items():
+        conf.set(name, conf.get(name, value))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{location}/_checkpoint")
     return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
-def random_salt(salts: int) -> Column:
-    """A number below ``salts`` that differs even between exact copies. Right after a file scan, retries repeat it."""
-    return (F.rand(0) * salts).cast("int")
-
-
 def batch_label(batch_id: int) -> str:
     """The label of a micro-batch's writes."""
     return f"batch{batch_id}"

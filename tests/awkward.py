@@ -66,8 +66,10 @@ def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
 def _payment(random: Random, number: int) -> dict:
     fraud = int(random.random() < 0.3)
     signals = {name: random.choices([None, 0, 1], weights=[1, 12, 1 + 9 * fraud])[0] for name in SIGNALS}
-    signals |= {"velocity_1hr": random.choice([None, 1, 2, 9, 10, 15]), "failure_count_24hr": random.randrange(3 + fraud)}
-    late_in_the_year = datetime(2025, 12, 31) - timedelta(hours=int(8700 * random.random() ** 3), microseconds=number % 2)
+    signals["velocity_1hr"] = random.choice([None, 1, 2, 9, 10, 15])
+    signals["failure_count_24hr"] = random.randrange(3 + fraud)
+    age = timedelta(hours=int(8700 * random.random() ** 3), microseconds=number % 2)
+    late_in_the_year = datetime(2025, 12, 31) - age
     return payment(
         number,
         txn_ts=_skewed(random, CLOCK_CHANGE, [datetime(2025, 4, 1), datetime(2025, 12, 1)], late_in_the_year),
@@ -83,7 +85,8 @@ def _payment(random: Random, number: int) -> dict:
 
 
 def _attempt(random: Random, number: int) -> dict:
-    on_the_grid = CLOCK_CHANGE + timedelta(minutes=30 * random.randrange(-60, 60), microseconds=random.choice([0, 0, 1]))
+    offset = timedelta(minutes=30 * random.randrange(-60, 60), microseconds=random.choice([0, 0, 1]))
+    on_the_grid = CLOCK_CHANGE + offset
     attempted_at = _skewed(random, CLOCK_CHANGE, [datetime(1969, 12, 31, 23, 30), datetime(1970, 1, 1)], on_the_grid)
     lateness = random.choice([timedelta(0), timedelta(seconds=5), timedelta(days=1), timedelta(days=1, microseconds=1)])
     return {
@@ -119,7 +122,8 @@ def csv_line(values: list, quoting: int = csv.QUOTE_MINIMAL) -> str:
 
 
 def _lines(random: Random) -> list[dict]:
-    junk = ["", " 1", "-1", "+1", "1.005", "1e3", "0", "24", "2147483648", "१", "2025-02-30 10:00:00", "2025-1-5 1:00:00"]
+    junk = ["", " 1", "-1", "+1", "1.005", "1e3", "0", "24", "2147483648", "१"]
+    junk += ["2025-02-30 10:00:00", "2025-1-5 1:00:00"]
     texts = [None, "", HEADER, HEADER, 'TXN1,"open', "," * 14, "," * 15]
     for _ in range(600):
         values = list(_payment(random, _skewed(random, 5, [9999], random.randrange(2800, 3200))).values())
@@ -158,5 +162,6 @@ def _documents(requests: list[dict]) -> list[dict]:
         {"transactions": {}},
         17,
     ]
-    texts = [*(json.dumps(document, indent=at % 2 or None) for at, document in enumerate(documents)), None, "[{}", "[] x"]
+    texts = [json.dumps(document, indent=at % 2 or None) for at, document in enumerate(documents)]
+    texts += [None, "[{}", "[] x"]
     return [{"file_id": at, "received_at": CLOCK_CHANGE, "json_text": text} for at, text in enumerate(texts)]

@@ -21,7 +21,16 @@ def test_query_agrees_with_its_sql(spark, request, tables, name):
 @pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize(
     "name",
-    ["feature_matrix", "enrich_requests", "review_queue", "fraud_rings", "amount_histogram", "merge_payment_deliveries"],
+    [
+        "feature_matrix",
+        "enrich_requests",
+        "review_queue",
+        "fraud_rings",
+        "amount_histogram",
+        "merge_payment_deliveries",
+        "false_negatives",
+        "model_comparison",
+    ],
 )
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, name):
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected(awkward_dir, name))

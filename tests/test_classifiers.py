@@ -60,11 +60,10 @@ def test_extreme_requests_still_get_a_probability(spark, bundles, name):
 def test_a_bundle_loads_in_a_new_process(spark, tmp_path, bundles):
     bundles[FOREST].save(spark, str(tmp_path / "model"))
     command = ["score", "--json", '{"amount": 90000}', "--model", tmp_path / "model", "--output", tmp_path / "out"]
-    printed = subprocess.run(
-        [sys.executable, "-m", "paysieve", *command], cwd=Path(__file__).parents[1], capture_output=True, timeout=300, check=True
-    )
+    project = Path(__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-m", "paysieve", *command], cwd=project, timeout=300)
     here = bundles[FOREST].score(spark.sql("SELECT 90000D AS amount")).first()
-    assert json.loads(printed.stdout.splitlines()[0])["fraud_probability"] == here.fraud_probability
+    assert json.loads(printed.splitlines()[0])["fraud_probability"] == here.fraud_probability
 
 
 def test_the_kernel_separates_what_a_linear_model_cannot(rings):

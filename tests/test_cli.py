@@ -30,13 +30,16 @@ def run(spark, tiny_dir, tmp_path, capsys):
 def test_from_the_csv_data_set_to_scores(spark, run, tmp_path):
     run("export-dataset --payments {data}/payments.parquet --output {out}/dataset")
     run("export-sample --payments csv:{out}/dataset --output {out}/sample --size 20")
-    assert "Logistic Regression" in run("train --payments csv:{out}/dataset --model {out}/model --only 'Logistic Regression'")
-    assert json.loads(run("score --requests json:{out}/sample --model {out}/model --output {out}/scores"))["total"] == 20
+    trained = run("train --payments csv:{out}/dataset --model {out}/model --only 'Logistic Regression'")
+    assert "Logistic Regression" in trained
+    sample = json.loads(run("score --requests json:{out}/sample --model {out}/model --output {out}/scores"))
+    assert sample["total"] == 20
     batch = json.loads(run("score --requests table:score_requests --model {out}/model --output {out}/scores"))
     run("score-stream --data {data} --model {out}/model --output {out}/live")
     assert read_input(spark, f"{tmp_path}/live/results").count() == batch["total"]
     run("backfill --payments table:payments --model {out}/model --output {out}/predictions")
-    report = run("reports --payments table:payments --predictions {out}/predictions --output {out}/r --only false_negatives")
+    inputs = "--payments table:payments --predictions {out}/predictions"
+    report = run("reports --output {out}/reports --only false_negatives " + inputs)
     assert "false_negatives" in report
     assert "Logistic Regression" in run("export-predictions --predictions {out}/predictions --output {out}/json")
 

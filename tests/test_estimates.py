@@ -19,7 +19,8 @@ both_ledgers = pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 
 def is_near_quantile(estimate, values, level, rank_error):
     ordered, last = np.sort(values), len(values) - 1
-    return ordered[math.floor(last * (level - rank_error))] <= estimate <= ordered[math.ceil(last * (level + rank_error))]
+    lowest, highest = math.floor(last * (level - rank_error)), math.ceil(last * (level + rank_error))
+    return ordered[lowest] <= estimate <= ordered[highest]
 
 
 @both_ledgers
@@ -50,7 +51,8 @@ def test_bank_month_profile_is_close_to_the_exact_one(spark, request, tables):
         assert found.txn_count == len(rows)
         assert found.sender_count == pytest.approx(rows.sender_upi.nunique(), rel=0.03)
         assert found.receiver_count == pytest.approx(rows.receiver_upi.nunique(), rel=0.03)
-        assert all(is_near_quantile(found[f"amount_p{level}"], rows.amount, level / 100, 0.005) for level in (50, 95, 99))
+        for level in (50, 95, 99):
+            assert is_near_quantile(found[f"amount_p{level}"], rows.amount, level / 100, 0.005)
 
 
 @both_ledgers

@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import json
 import re
-from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -68,7 +67,8 @@ def troublesome_payments(count):
 
 def test_payload_statuses_and_conversions(spark):
     messages = frame(spark, "score_requests", [{"request_id": at, "payload": text} for at, text in enumerate(PAYLOADS)])
-    for row, (text, (status, fields)) in zip(parse_payloads(messages).orderBy("request_id").collect(), PAYLOADS.items()):
+    parsed = parse_payloads(messages).orderBy("request_id").collect()
+    for row, (text, (status, fields)) in zip(parsed, PAYLOADS.items(), strict=True):
         assert (row.status, {name: row[name] for name in fields}) == (status, fields), text
 
 
@@ -124,7 +124,8 @@ def test_the_sample_document_holds_whole_unchanged_records(spark, awkward_dir, t
     assert list(document) == ["schema_version", "generated_at", "record_count", "transactions"]
     assert (document["schema_version"], document["record_count"]) == ("1.0", 1000)
     assert re.fullmatch(UTC_STAMP, document["generated_at"])
-    assert {",".join(record) for record in document["transactions"]} == {f"{HEADER},sender_upi_valid,receiver_upi_valid"}
+    layouts = {",".join(record) for record in document["transactions"]}
+    assert layouts == {f"{HEADER},sender_upi_valid,receiver_upi_valid"}
     assert sum(record["is_fraud"] for record in document["transactions"]) == 500
 
     sample = read_sample_document(spark, path)

@@ -83,7 +83,8 @@ def test_publishing_a_named_report_again_replaces_it(spark, tiny_dir, tmp_path):
 
 def test_training_publishes_the_best_model_with_its_report(spark, tiny_dir, tmp_path):
     payments, location = read_table(spark, tiny_dir, "payments"), str(tmp_path)
-    training.train_and_select(payments, location, {LOGISTIC: LogisticModel.fit, FOREST: partial(ForestModel.fit, trees=5)})
+    recipes = {LOGISTIC: LogisticModel.fit, FOREST: partial(ForestModel.fit, trees=5)}
+    training.train_and_select(payments, location, recipes)
     with stopping_before_commit(""), pytest.raises(Stopped):
         training.train_and_select(payments, location, {LOGISTIC: LogisticModel.fit})
 

@@ -19,7 +19,7 @@ def clouds():
         "blobs and a far outlier": np.vstack([blobs, np.full((1, 6), 1e4)]),
         "a third are copies": np.vstack([blobs, np.tile(blobs[0], (900, 1))]),
         "lattice full of ties": random.integers(0, 4, size=(1500, 5)).astype(float),
-        "tiny gaps far from the origin": 1e3 * random.integers(0, 2, (900, 3)) + 1e-7 * random.integers(0, 90, (900, 3)),
+        "tiny gaps far out": 1e3 * random.integers(0, 2, (900, 3)) + 1e-7 * random.integers(0, 90, (900, 3)),
         "all equal": np.ones((700, 2)),
         "fewer than six": blobs[:3],
         "one point": blobs[:1],
@@ -27,7 +27,8 @@ def clouds():
 
 
 def as_frame(spark, points):
-    return spark.createDataFrame([(str(at), point.tolist()) for at, point in enumerate(points)], "id string, features array<double>")
+    rows = [(str(at), point.tolist()) for at, point in enumerate(points)]
+    return spark.createDataFrame(rows, "id string, features array<double>")
 
 
 def distances_by_rank(found, key, ids, points):
@@ -66,9 +67,12 @@ def test_approximate_search_keeps_its_bound_and_ignores_the_layout(spark):
     assert set(found.collect()) == set(nearest_neighbours(rows.repartition(3), "id", 5, APPROXIMATE).collect())
 
 
-@pytest.mark.parametrize(("query", "recall"), [(features.minority_neighbours, 1.0), (features.approx_minority_neighbours, 0.9)])
+@pytest.mark.parametrize(
+    ("query", "recall"), [(features.minority_neighbours, 1.0), (features.approx_minority_neighbours, 0.9)]
+)
 def test_neighbours_among_the_ledgers_frauds(spark, small_dir, query, recall):
     frauds = expected(small_dir, "standard_scale").to_pandas().query("is_fraud == 1")
     found = as_pandas(query(spark, small_dir))
-    distances, truth = distances_by_rank(found, "transaction_id", frauds.transaction_id, frauds[list(FEATURES)].to_numpy())
+    points = frauds[list(FEATURES)].to_numpy()
+    distances, truth = distances_by_rank(found, "transaction_id", frauds.transaction_id, points)
     assert (distances <= truth[:, -1:] + 1e-9).mean() >= recall

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from paysieve.operators import quantiles
 from paysieve.operators.lookback import Lookback, with_lookback_counts
-from paysieve.operators.ordering import nulls_last, running_max, running_sum, with_rank, with_row_number, with_running
+from paysieve.operators.ordering import (
+    nulls_last,
+    rows_at,
+    running_max,
+    running_sum,
+    with_rank,
+    with_row_number,
+    with_running,
+)
 from paysieve.operators.quantiles import OrderStatistics
 from tests.support import assert_same_rows, largest_partition_share
 
@@ -49,6 +57,14 @@ def test_row_numbers_follow_a_mixed_order(spark):
     assert_same_rows(numbered, rows.withColumn("n", plain.cast("long")))
 
 
+@pytest.mark.parametrize("count", [300, 6000])
+def test_rows_are_picked_by_their_number_in_split_and_whole_groups(spark, count):
+    rows, numbers = skewed_rows(spark, count), [1, 2, 100, 101, count // 2, count]
+    plain = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("at", "id")))
+    picked = rows_at(rows, numbers, group_by=["key"], order_by=["at", "id"])
+    assert_same_rows(picked, plain.where(F.col("n").isin(numbers)).drop("n"))
+
+
 def test_ties_share_a_rank(spark):
     rows = skewed_rows(spark, 6000)
     plain = F.rank().over(Window.orderBy("at")).cast("long")
@@ -88,6 +104,10 @@ def test_lookback_bounds_are_exact_to_the_microsecond(spark):
         "id int, key string, time timestamp_ntz",
     )
     always = F.lit(True)
-    lookbacks = {"through": Lookback(always, hour, True), "before": Lookback(always, hour), "ever": Lookback(always, None)}
+    lookbacks = {
+        "through": Lookback(always, hour, includes_present=True),
+        "before": Lookback(always, hour),
+        "ever": Lookback(always, None),
+    }
     counted = with_lookback_counts(events, "key", "time", lookbacks).orderBy("id").select(*lookbacks)
     assert counted.collect() == [(2, 0, 0), (2, 0, 0), (3, 2, 2), (2, 1, 3), (1, 0, 0), (0, 0, 0), (0, 0, 0)]

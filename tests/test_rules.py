@@ -40,7 +40,12 @@ def ledger(spark, *changes):
 
 
 def test_address_patterns(spark):
-    checks = [addresses.is_well_formed, addresses.starts_as_throwaway, addresses.is_all_digits, addresses.contains_throwaway]
+    checks = [
+        addresses.is_well_formed,
+        addresses.starts_as_throwaway,
+        addresses.is_all_digits,
+        addresses.contains_throwaway,
+    ]
     rows = spark.createDataFrame([(address,) for address in ADDRESSES], "address string")
     flagged = rows.select("address", *(flag(check("address")) for check in checks))
     assert {row[0]: row[1:] for row in flagged.collect()} == ADDRESSES
@@ -155,7 +160,8 @@ def test_constant_series_land_in_the_middle_of_a_widened_range(spark):
     rows = ledger(spark, {}, {})
     amounts = exploration.amount_histogram(rows).where("txn_count > 0")
     assert amounts.select("bin_no", "txn_count").collect() == [(26, 2)]
-    measures = exploration.rfm_histograms(senders.with_measures(senders.sender_activity(rows))).where("sender_count > 0")
+    profiles = senders.with_measures(senders.sender_activity(rows))
+    measures = exploration.rfm_histograms(profiles).where("sender_count > 0")
     assert set(measures.select("measure", "bin_no", "bin_start").collect()) == {
         ("recency", 21, 1.0),
         ("frequency", 21, 2.0),
@@ -172,7 +178,8 @@ def test_a_constant_column_has_no_correlation(spark):
 
 def test_a_scorer_that_never_flags_and_never_tells_apart(spark):
     scored = spark.createDataFrame(
-        [("SVM", label, 0, 0.2) for label in (0, 0, 1)], ["model_used", "is_fraud", "predicted_fraud", "fraud_probability"]
+        [("SVM", label, 0, 0.2) for label in (0, 0, 1)],
+        ["model_used", "is_fraud", "predicted_fraud", "fraud_probability"],
     )
     assert evaluation.model_comparison(scored).collect() == [("SVM", 0.6667, 0.0, 0.0, 0.0, 0.5, True)]
 

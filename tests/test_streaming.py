@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from paysieve.jobs.scoring import score_messages
+from paysieve.jobs.training import read_report
+from paysieve.ml.logistic import LogisticModel
 from paysieve.plans import streams
 from paysieve.schemas import LOGISTIC, SVM
+from paysieve.sources.store import Versions
 from paysieve.sources.tables import read_table, stream_table
 from paysieve.streaming.alerts import AnomalyAlerts, MissedFraudAlerts, VelocityAlerts
+from paysieve.streaming.retraining import Retrainer
 from paysieve.streaming.scoring import LiveScorer
 from paysieve.streaming.totals import FraudTrend, RiskLabelCounts, SenderTotals
 from tests.support import assert_same_rows, expected, run_sql, stopping_before_commit
@@ -71,7 +77,9 @@ def test_restarts_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, job, tab
     assert_same_rows(finished.trend() if job is FraudTrend else finished.read(), expected(awkward_dir, result))
 
 
-@pytest.mark.parametrize(("tables", "order_by"), [("small_dir", "received_at"), ("awkward_dir", "received_at"), ("awkward_dir", None)])
+@pytest.mark.parametrize(
+    ("tables", "order_by"), [("small_dir", "received_at"), ("awkward_dir", "received_at"), ("awkward_dir", None)]
+)
 def test_late_attempts_raise_earlier_alerts_and_stale_ones_are_set_aside(spark, request, tmp_path, tables, order_by):
     data_dir = request.getfixturevalue(tables)
     inbox = Inbox(spark, data_dir, tmp_path, order_by)
@@ -83,7 +91,8 @@ def test_late_attempts_raise_earlier_alerts_and_stale_ones_are_set_aside(spark,
 
 def test_the_live_scorer_equals_the_batch_scorer(spark, awkward_dir, model_location, tmp_path):
     inbox = Inbox(spark, awkward_dir, tmp_path)
-    live = run_in_pieces(inbox, lambda: LiveScorer(spark, model_location, f"{tmp_path}/out"), ["score_requests"], "results")
+    new_job = partial(LiveScorer, spark, model_location, f"{tmp_path}/out")
+    live = run_in_pieces(inbox, new_job, ["score_requests"], "results")
     batch = score_messages(read_table(spark, awkward_dir, "score_requests"), model_location, f"{tmp_path}/batch")
     assert_same_rows(live.results.read().drop("scored_at", "model_version"), batch.results.drop("scored_at"))
     assert_same_rows(live.quarantine.read().select(batch.quarantine.columns), batch.quarantine)
@@ -105,9 +114,22 @@ def test_a_running_scorer_picks_up_a_newly_published_model(spark, tiny_dir, bund
         query.stop()
     results = scorer.results.read()
     assert set(results.select("model_version", "model_used").collect()) == {(1, LOGISTIC), (2, SVM)}
-    assert_same_rows(results.select("request_id", "transaction_id", "explanation"), expected(tiny_dir, "explain_requests"))
+    wanted = expected(tiny_dir, "explain_requests")
+    assert_same_rows(results.select(wanted.column_names), wanted)
+
+
+def test_retraining_waits_for_growth_and_is_due_again_after_a_stop(spark, awkward_dir, tmp_path):
+    inbox, models = Inbox(spark, awkward_dir, tmp_path), f"{tmp_path}/models"
+
+    def new_job():
+        return Retrainer(spark, models, f"{tmp_path}/out", min_growth=0.6, recipes={LOGISTIC: LogisticModel.fit})
+
+    run_in_pieces(inbox, new_job, ["payments"], "models")
+    assert len(Versions(spark, models).commits()) == 2
+    assert read_report(spark, models).first().dataset_size == 2000
 
 
 def test_the_scoring_stream_query_covers_every_readable_request(spark, tiny_dir):
     results = streams.stream_score_requests(spark, tiny_dir)
-    assert_same_rows(results.select("request_id", "transaction_id", "explanation"), expected(tiny_dir, "explain_requests"))
+    wanted = expected(tiny_dir, "explain_requests")
+    assert_same_rows(results.select(wanted.column_names), wanted)

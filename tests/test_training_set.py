@@ -34,7 +34,8 @@ def test_synthetic_rows_lie_between_a_payment_and_one_of_its_five_nearest(spark,
 
     points = frauds.to_numpy()
     base, other = frauds.index.get_indexer(made.base_id), frauds.index.get_indexer(made.neighbour_id)
-    np.testing.assert_allclose(made[COLUMNS], points[base] + made[["gap"]].to_numpy() * (points[other] - points[base]), atol=1e-9)
+    between = points[base] + made[["gap"]].to_numpy() * (points[other] - points[base])
+    np.testing.assert_allclose(made[COLUMNS], between, atol=1e-9)
 
     distances = all_distances(points)
     nearer = (distances[base] < distances[base, other][:, None] - 1e-6).sum(axis=1)
