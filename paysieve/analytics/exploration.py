@@ -12,9 +12,10 @@ from paysieve.functions.numbers import flag, from_cents, percentage, share
 from paysieve.functions.risk import explanation_rules
 from paysieve.functions.times import period_start
 from paysieve.functions.vectors import array_of
+from paysieve.operators.frames import computed_once
 from paysieve.operators.histogram import histogram
 from paysieve.operators.quantiles import OrderStatistics
-from paysieve.session import computed_once, materialize
+from paysieve.session import materialize
 
 CORRELATED_COLUMNS = (
     "amount",

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.addresses import validity_flags
+from paysieve.operators.frames import spread
 from paysieve.schemas import PAYMENT_DATASET, PAYMENTS
-from paysieve.session import concurrently, materialize, spread
+from paysieve.session import concurrently, materialize
 from paysieve.sources.payment_csv import OK, parse_lines
 from paysieve.sources.store import KeyedTable, Table
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from paysieve.analytics import exploration, reports
 from paysieve.analytics.senders import quartile_profiles, sender_activity
 from paysieve.functions.numbers import total
-from paysieve.session import concurrently, union_all
+from paysieve.operators.frames import union_all
+from paysieve.session import concurrently
 from paysieve.sources.store import Table
 
 

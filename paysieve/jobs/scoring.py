@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.functions.risk import label_counts
 from paysieve.functions.times import audit_stamp, period_start, utc_now, within_months
 from paysieve.ml.bundle import Bundle
-from paysieve.session import concurrently, materialize, spread, stage_table
+from paysieve.operators.frames import spread
+from paysieve.session import concurrently, materialize, stage_table
 from paysieve.sources import files
 from paysieve.sources.json_output import read_lines, write_lines
 from paysieve.sources.request_json import accepted, parse_documents, parse_messages, rejected

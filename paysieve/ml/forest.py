@@ -22,9 +22,10 @@ from paysieve.functions.arrow import as_matrix
 from paysieve.functions.numbers import flag, share
 from paysieve.functions.vectors import VECTOR
 from paysieve.ml.training_set import Examples
+from paysieve.operators.frames import union_all
 from paysieve.operators.sampling import SEED
 from paysieve.schemas import FEATURES, FOREST
-from paysieve.session import concurrently, scratch_folder, union_all
+from paysieve.session import concurrently, scratch_folder
 
 TREES_PER_GROVE = 25
 

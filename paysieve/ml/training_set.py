@@ -17,8 +17,9 @@ from paysieve.functions.vectors import VECTOR
 from paysieve.ml.features import Lookups, feature_matrix
 from paysieve.ml.scaling import Scaler
 from paysieve.ml.smote import ClassCounts, synthetic_rows
+from paysieve.operators.frames import spread
 from paysieve.operators.sampling import SEED, stratified_split
-from paysieve.session import concurrently, materialize, spread, stage_table
+from paysieve.session import concurrently, materialize, stage_table
 
 MAX_ROWS_PER_TASK = 1_000_000
 

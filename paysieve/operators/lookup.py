@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.numbers import has_hash_in
-from paysieve.session import byte_size, salt, shuffle_partitions
+from paysieve.operators.frames import salt
+from paysieve.session import byte_size, shuffle_partitions
 
 HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from paysieve.functions.numbers import as_column, has_hash_in
-from paysieve.session import computed_once, salt, shuffle_partitions
+from paysieve.functions.numbers import as_column, flag, has_hash_in
+from paysieve.operators.frames import computed_once, salt
+from paysieve.session import shuffle_partitions
 
 MAX_UNSLICED_ROWS = 1000
 SLICES_PER_PARTITION = 8
@@ -150,30 +151,35 @@ def _with_slice(frame: DataFrame, rows: int, group_by: Sequence[str], order_by:
     keyed = frame.withColumn("_key", key)
     splitters, group_hashes = _splitters(keyed.select("_key").sample(min(1.0, slices * SAMPLES_PER_SLICE / rows), 0))
 
-    # A binary search for the number of splitters below the key, one column per step so that it is compiled.
-    # It starts from null, and so is skipped, in groups that have no splitter.
-    depth = len(group_hashes).bit_length()
-    start = F.when(has_hash_in("_key.group", group_hashes), 0)
-    steps = [
-        f"_below{bit + 1} | IF(get(_splitters, _below{bit + 1} | {2**bit - 1}) < _key, {2**bit}, 0) AS _below{bit}"
-        for bit in reversed(range(depth))
-    ]
-    searched = keyed.withColumns({"_splitters": splitters, f"_below{depth}": start}).selectExpr("*", *steps)
-    slice_no = f"""
-        _below0 * {len(_PLACES)} + CASE WHEN get(_splitters, _below0) = _key THEN {_ON_SPLITTER}
-                                        WHEN get(_splitters, _below0).group = _key.group THEN {_BEFORE_SPLITTER}
-                                        WHEN get(_splitters, _below0 - 1).group = _key.group THEN {_AFTER_SPLITTER} END
-    """
-    return computed_once(searched, {"_slice": F.expr(slice_no)}).select(*frame.columns, "_slice")
+    def pick(some_splitters: list[str], index: Column) -> Column:
+        as_json = F.lit(f"[{','.join(some_splitters)}]")
+        return F.get(F.from_json(as_json, ArrayType(keyed.schema["_key"].dataType)), index)
+
+    # A binary search for the number of splitters below the key, skipped in groups that have none. Each step
+    # is a column of its own, so that it is compiled, and holds only the splitters that it can come upon.
+    key, below = F.col("_key"), F.col("_below")
+    searched = keyed.withColumn("_below", F.when(has_hash_in("_key.group", group_hashes), 0))
+    for bit in reversed(range(len(splitters).bit_length())):
+        middle = pick(splitters[2**bit - 1 :: 2 ** (bit + 1)], below)
+        searched = searched.withColumn("_below", F.shiftleft(below, 1).bitwiseOR(flag(middle < key)))
+
+    searched = searched.withColumn("_following", pick(splitters, below))
+    place = (
+        F.when(F.col("_following") == key, _ON_SPLITTER)
+        .when(F.col("_following.group") == key["group"], _BEFORE_SPLITTER)
+        .when(pick(splitters, below - 1)["group"] == key["group"], _AFTER_SPLITTER)
+    )
+    return computed_once(searched, {"_slice": below * len(_PLACES) + place}).select(*frame.columns, "_slice")
 
 
-def _splitters(sampled_keys: DataFrame) -> tuple[Column, list[int]]:
-    """A sorted literal array of evenly spaced keys of the large groups, and the hash of each one's group."""
-    sample, step = F.col("sample"), SAMPLES_PER_SLICE
+def _splitters(sampled_keys: DataFrame) -> tuple[list[str], list[int]]:
+    """Evenly spaced keys of the large groups, in order and as JSON, and the hash of each one's group."""
+    sample, step, key_type = F.col("sample"), SAMPLES_PER_SLICE, sampled_keys.schema["_key"].dataType
     chosen = F.filter(sample, lambda key, at: (at % step == 0) & (F.get(sample, at - step)["group"] == key["group"]))
-    as_json, group_hashes = (
-        sampled_keys.agg(F.sort_array(F.collect_list("_key")).alias("sample"))
-        .select(F.to_json(chosen), F.transform(chosen, lambda key: F.xxhash64(key["group"])))
+    # JSON alters text that is not valid UTF-8, so the keys are sorted as they will read back.
+    as_read_back = F.from_json(F.to_json("_key"), key_type, {"mode": "FAILFAST"})
+    return (
+        sampled_keys.agg(F.sort_array(F.collect_list(as_read_back)).alias("sample"))
+        .select(F.transform(chosen, lambda key: F.to_json(key)), F.transform(chosen, lambda key: F.xxhash64(key.group)))
         .first()
     )
-    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(sampled_keys.schema["_key"].dataType))), group_hashes

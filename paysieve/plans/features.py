@@ -44,7 +44,7 @@ def enrich_from_earlier_profiles(spark: SparkSession, data_dir: str, profile_dat
 
 
 def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments with every derived feature beside the columns it comes from, for ad-hoc analysis."""
+    """The payments, defaults applied, with every derived feature beside the columns it comes from."""
     payments = read_table(spark, data_dir, "payments")
     derived = [name for name in FEATURES if name not in payments.columns]
     return features.Lookups.fit(payments).engineer(payments).select(*payments.columns, *derived, "risk_segment")

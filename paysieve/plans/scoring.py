@@ -11,8 +11,9 @@ from paysieve.ml.bundle import Bundle
 from paysieve.ml.features import Lookups, feature_columns, feature_matrix
 from paysieve.ml.scaling import feature_skew
 from paysieve.ml.training_set import TrainingSet
+from paysieve.operators.frames import spread
 from paysieve.schemas import FEATURES, LOGISTIC
-from paysieve.session import scratch_folder, spread
+from paysieve.session import scratch_folder
 from paysieve.sources.request_json import accepted, blank_unless_ok, parse_documents, parse_messages
 from paysieve.sources.tables import read_table
 

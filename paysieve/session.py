@@ -1,4 +1,4 @@
-"""The Spark session, shared scratch space and a few helpers for shaping work."""
+"""The Spark session, its shared scratch space, and running actions side by side."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -79,39 +77,11 @@ def stage_table(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns so that each row computes them once.
-
-    The optimizer copies a column's whole expression into every filter that mentions it, but it leaves the
-    output of a generator alone.
-    """
-    return frame.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
-
-
-def salt(salts: int, *columns: str) -> Column:
-    """A number below ``salts`` that scatters a hot key's rows by ``columns`` and by the task that holds them.
-
-    The task's part spreads even exact copies, and unlike a random number it is the same on a retry.
-    """
-    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(salts))
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; a wide scan is left alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
-
-
 def byte_size(text: str) -> int:
     """The bytes meant by a Spark size setting such as ``10485760b``, ``64MB`` or ``-1``."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text.strip().lower()).groups()

@@ -8,9 +8,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from paysieve.functions.addresses import validity_flags
 from paysieve.functions.times import at_micros
+from paysieve.operators.frames import computed_once
 from paysieve.operators.ordering import with_row_number
 from paysieve.schemas import INT, PAYMENT_DATASET, PAYMENT_LINES, PAYMENTS, SIGNALS
-from paysieve.session import computed_once, materialize
+from paysieve.session import materialize
 
 OK = "ok"
 BAD_SHAPE = "bad_shape"

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from paysieve.analytics.history import with_history
 from paysieve.analytics.reports import ALERT_VELOCITY, anomalies, cleared_predictions
 from paysieve.functions.times import DAY_MICROS, HOUR_MICROS, at_micros, micros
+from paysieve.operators.frames import salt
 from paysieve.operators.lookup import salted_join
-from paysieve.session import concurrently, materialize, salt
+from paysieve.session import concurrently, materialize
 from paysieve.sources.store import KeyedTable, Table
 from paysieve.streaming.runner import AppendingJob, batch_label, start_stream, write_once
 
@@ -87,7 +88,12 @@ class VelocityAlerts:
         write_once(self._history, arrived, f"{label}_{last}")
         recent = [commit for commit in self._history.commits() if int(commit.label.split("_")[1]) >= since]
         around = self._history.scan(recent).where(attempted.between(at_micros(since), at_micros(until)))
-        affected = salted_join(around, arrived.select("sender_upi").distinct(), "sender_upi")
-        counted = with_history(affected, "velocity_1hr")
-        alerts = counted.where((attempted >= at_micros(first)) & (F.col("velocity_1hr") >= ALERT_VELOCITY))
+
+        # A sender's counts can change from its first new attempt until an hour after its last.
+        spans = arrived.groupBy("sender_upi").agg(F.min(attempted).alias("first"), F.max(attempted).alias("last"))
+        affected = salted_join(around, spans, "sender_upi").where(
+            "attempted_at BETWEEN first - INTERVAL 1 HOUR AND last + INTERVAL 1 HOUR"
+        )
+        counted = with_history(affected, "velocity_1hr", keep=("first",))
+        alerts = counted.where(f"attempted_at >= first AND velocity_1hr >= {ALERT_VELOCITY}").drop("first")
         write_once(self._alerts, alerts, label)
