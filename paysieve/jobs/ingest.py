@@ -12,7 +12,8 @@ from paysieve.session import concurrently, materialize
 from paysieve.sources.payment_csv import OK, parse_lines
 from paysieve.sources.store import KeyedTable, Table
 
-LINE_KEY = ["file_name", "line_id"]
+# A file that comes again under an old name is a new delivery.
+LINE_KEY = ["file_name", "delivered_at", "line_id"]
 
 
 def _bad_lines(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The trees are grown as a few independent *groves* side by side, which keeps the cluster busy between the
 levels of any one grove. Scoring walks NumPy arrays, because MLlib's own model is a graph of several hundred
-thousand objects that every task would have to deserialize. Tree count and depth bound the table's size.
+thousand objects that every task would have to deserialize. Tree count and depth bound the table's size,
+whatever the data: 200 full trees of depth 15 take 370 MB.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,10 +78,11 @@ class ForestModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``fraud_probability``, the mean fraud share of a row's leaves, and ``predicted_fraud``."""
-        roots, feature, threshold, children, fraud_share = self._arrays
+        arrays = self._arrays
 
         @F.arrow_udf("double")
         def mean_leaf_share(vectors: pa.Array) -> pa.Array:
+            roots, feature, threshold, children, fraud_share = arrays.value
             matrix = as_matrix(vectors)
             values, starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
             shares = np.zeros(len(matrix))
@@ -94,13 +97,14 @@ class ForestModel:
         return scored.withColumn("predicted_fraud", flag(F.col("fraud_probability") > 0.5))
 
     @cached_property
-    def _arrays(self) -> tuple[np.ndarray, ...]:
+    def _arrays(self) -> Broadcast[tuple[np.ndarray, ...]]:
         """The node table as arrays that index one another; a node's two children lie side by side."""
-        table = self.nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+        table = self.nodes.drop("gain").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
         column = {name: table[name].to_numpy() for name in table.column_names}
         own_root = np.arange(len(table)) - column["node"]
-        children = np.column_stack([own_root + column["left"], own_root + column["right"]]).ravel()
-        return np.unique(own_root), column["feature"], column["threshold"], children, column["fraud_share"]
+        children = np.column_stack([own_root + column["left"], own_root + column["right"]]).astype(np.int32)
+        arrays = np.unique(own_root), column["feature"], column["threshold"], children.ravel(), column["fraud_share"]
+        return self.nodes.sparkSession.sparkContext.broadcast(arrays)
 
     def importances(self, features: Sequence[str] = FEATURES) -> DataFrame:
         """``feature, importance, importance_rank``: shares of the fall in impurity, each tree weighing the same."""

@@ -45,7 +45,7 @@ class Examples:
         own_class = F.when(F.col("is_fraud") == 1, counts.fraud).otherwise(counts.legit)
         weight = counts.total / 2 / own_class if class_weights else F.lit(1.0)
         # Every iteration of a fit pays per task, so their number grows slowly until the tasks are full.
-        tasks = max(2, math.ceil(math.sqrt(counts.total) / 100), counts.total // MAX_ROWS_PER_TASK)
+        tasks = max(2, math.ceil(math.sqrt(counts.total) / 200), counts.total // MAX_ROWS_PER_TASK)
         weighted = rows.select("row_id", "is_fraud", weight.alias("weight"), VECTOR)
         # Trees grow markedly faster when consecutive rows take the same branches.
         alike_together = ["is_fraud", F.col(VECTOR).try_cast("array<int>"), "row_id"]

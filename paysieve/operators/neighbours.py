@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.arrow import as_matrix, lists_by_row
@@ -36,10 +36,8 @@ _FOUND = "id string, neighbour_ids array<string>, squared array<double>"
 _SEARCHED_AT_HOME = f"{_FOUND}, {VECTOR} array<double>, reach double, probes array<int>"
 
 
-def nearest_neighbours(
-    frame: DataFrame, key: str, k: int, thoroughness: float = EXACT, seed: int = SEED
-) -> DataFrame:
-    """``key, neighbour_rank, neighbour_id, distance``: each row's ``k`` nearest other rows, by Euclid.
+def nearest_neighbours(frame: DataFrame, key: str, k: int, thoroughness: float = EXACT, seed: int = SEED) -> DataFrame:
+    """``key, neighbour_rank, neighbour_id, distance``: each row's ``k`` nearest others by Euclidean distance.
 
     ``frame`` has a unique text ``key`` and the vector column; pass a table scan or a materialized frame.
     The result depends on the rows and the seed only, not on their order or on the size of the cluster.
@@ -52,13 +50,16 @@ def nearest_neighbours(
 
     sharded, tree, first_shards = _deal_into_shards(points, count, seed)
     tasks = min(int(first_shards[-1]), max(shuffle_partitions(spark), count // MAX_SHARD_POINTS))
-    shards = sharded.repartition(tasks, "shard").groupBy("shard")
+
+    def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(tasks, *keys).groupBy(*keys)
 
     # One more than k is searched for, because every point also finds itself.
     home_search = _home_search(tree, first_shards, k + 1, thoroughness)
-    at_home = materialize(shards.applyInArrow(home_search, _SEARCHED_AT_HOME))
+    at_home = materialize(grouped(sharded, "shard").applyInArrow(home_search, _SEARCHED_AT_HOME))
     visitors = at_home.select("id", VECTOR, "reach", F.explode("probes").alias("shard"))
-    visits = visitors.repartition(tasks, "shard").groupBy("shard").cogroup(shards)
+    visitors, hosts = _in_waves(visitors, sharded, count)
+    visits = grouped(visitors, "shard", "wave").cogroup(grouped(hosts, "shard", "wave"))
     elsewhere = visits.applyInArrow(_visit_search(k), _FOUND)
     return _ranked(at_home.select(*elsewhere.columns).unionByName(elsewhere), key, k)
 
@@ -99,6 +100,18 @@ def _deal_into_shards(points: DataFrame, count: int, seed: int) -> tuple[DataFra
     return located.select("id", VECTOR, shard.alias("shard")), tree, first_shards
 
 
+def _in_waves(visitors: DataFrame, hosts: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``wave`` to both sides, so that a popular shard meets its visitors in groups of bounded size."""
+    if count <= MAX_SHARD_POINTS:
+        return visitors.withColumn("wave", F.lit(0)), hosts.withColumn("wave", F.lit(0))
+    # One row per shard.
+    waves = F.broadcast(visitors.groupBy("shard").agg(F.ceil(F.count("*") / MAX_SHARD_POINTS).alias("waves")))
+    return (
+        visitors.join(waves, "shard").selectExpr(*visitors.columns, "pmod(xxhash64(id), waves) AS wave"),
+        hosts.join(waves, "shard").selectExpr(*hosts.columns, "explode(sequence(0, waves - 1)) AS wave"),
+    )
+
+
 def _home_search(
     tree: BoxTree, first_shards: np.ndarray, k: int, thoroughness: float
 ) -> Callable[[pa.Table], pa.Table]:

@@ -23,7 +23,9 @@ from paysieve.functions.numbers import as_column, flag, has_hash_in
 from paysieve.operators.frames import computed_once, salt
 from paysieve.session import shuffle_partitions
 
-MAX_UNSLICED_ROWS = 1000
+# Up to this many rows, a plain window is done before the slices could be planned.
+MAX_UNSLICED_ROWS = 50_000
+
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16

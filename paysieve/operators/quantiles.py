@@ -24,22 +24,23 @@ class _Bracket(NamedTuple):
     """The values of a column strictly between two bounds, and whether they are few enough to list."""
 
     column: str
-    low: int | None = None
-    high: int | None = None
+    low: int = -(2**63)
+    high: int = 2**63 - 1
     listed: bool = False
 
     def summary(self) -> str:
-        """SQL for the rows up to the low bound, the rows inside, and the inside's list or sketch."""
-        above = f"`{self.column}` IS NOT NULL" if self.low is None else f"`{self.column}` > {self.low}"
-        passed = "false" if self.low is None else f"`{self.column}` <= {self.low}"
-        below = "true" if self.high is None else f"`{self.column}` < {self.high}"
-        inside = f"IF({above} AND {below}, `{self.column}`, NULL)"
+        """SQL for the rows below, on and between the bounds, and for the list or sketch of those between."""
+        value, low, high = f"`{self.column}`", f"{self.low}L", f"{self.high}L"
+        inside = f"IF({value} > {low} AND {value} < {high}, {value}, NULL)"
         if self.listed:
             ladder = f"sort_array(collect_list({inside}))"
         else:
             steps = [step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)]
             ladder = f"percentile_approx({inside}, from_json('{steps}', 'array<double>'), {SKETCH_ACCURACY})"
-        return f"struct(count_if({passed}) AS passed, count({inside}) AS inside, {ladder} AS ladder)"
+        return (
+            f"struct(count_if({value} < {low}) AS below, count_if({value} = {low}) AS on_low,"
+            f" count({inside}) AS inside, count_if({value} = {high}) AS on_high, {ladder} AS ladder)"
+        )
 
     def narrowed(self, summary: Row, offset: int) -> _Bracket:
         """A tighter bracket that is sure to hold, or end on, the value at ``offset`` inside this one."""
@@ -74,7 +75,9 @@ class OrderStatistics:
             unsettled = {}
             for target, bracket in searching.items():
                 summary = summaries[bracket]
-                offset = target[1] - summary.passed
+                offset = target[1] - summary.below - summary.on_low
+                if not -summary.on_low <= offset < summary.inside + summary.on_high:
+                    raise ValueError(f"Position {target} does not lie in {bracket}.")
                 if offset < 0:
                     values[target] = bracket.low
                 elif offset >= summary.inside:

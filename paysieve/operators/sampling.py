@@ -94,8 +94,8 @@ def stratified_folds(frame: DataFrame, key: str, label: str, folds: int, seed: i
 def sample_of(frame: DataFrame, key: str, size: int, population: int, seed: int = SEED) -> DataFrame:
     """``size`` of the ``population`` rows of ``frame``, without replacement: those with the lowest draws.
 
-    Rows whose draw lies over ten deviations beyond the expected cut-off cannot be among them, and are
-    dropped at the scan. Otherwise every task would send ``size`` rows to the final one.
+    Rows whose draw lies over ten deviations beyond the expected cut-off have no real chance of that, and
+    are dropped at the scan. Otherwise every task would send ``size`` rows to the final one.
     """
     luck = uniform(key, seed, "sample")
     cut_off = (size + 10 * math.sqrt(size) + 100) / max(population, 1)

@@ -31,12 +31,17 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run a micro-batch every ``interval``, such as ``30 seconds``; without one, catch up and then stop."""
-    conf = stream.sparkSession.conf
-    for name, value in STATE_SETTINGS.items():
-        conf.set(name, conf.get(name, value))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{location}/_checkpoint")
-    return writer.trigger(**trigger).foreachBatch(handle_batch).start()
+    conf = stream.sparkSession.conf
+    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+    try:
+        for name in unset:
+            conf.set(name, STATE_SETTINGS[name])
+        return writer.trigger(**trigger).foreachBatch(handle_batch).start()
+    finally:
+        for name in unset:
+            conf.unset(name)
 
 
 def batch_label(batch_id: int) -> str:

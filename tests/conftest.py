@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from paysieve.jobs.training import STANDARD_RECIPES
 from paysieve.ml.bundle import Bundle
 from paysieve.ml.experiments import fit_all
 from paysieve.ml.training_set import TrainingSet
+from paysieve.operators import ordering
 from paysieve.schemas import LOGISTIC
 from paysieve.session import build_session
 from paysieve.sources.tables import read_table
@@ -55,6 +57,13 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def slice_small_tables() -> Iterator[None]:
+    """Send the tests' small tables down the path that large ones take; only the tiniest stay unsliced."""
+    with mock.patch.object(ordering, "MAX_UNSLICED_ROWS", 500):
+        yield
+
+
 @pytest.fixture
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make every lookup table count as too large to broadcast."""

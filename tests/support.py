@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -18,8 +19,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from paysieve.plans import sql
+from paysieve.plans import catalog, sql
 from paysieve.schemas import TABLES
+from paysieve.session import scratch_root
 from paysieve.sources import files
 
 
@@ -73,6 +75,21 @@ def expected(data_dir: str, name: str) -> pa.Table:
     return run_sql(data_dir, sql.statement(name))
 
 
+class QueryResults:
+    """Runs several ready-made queries side by side, which saves minutes; a failure surfaces where it is read."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, names: Sequence[str]) -> None:
+        self.data_dir, queries = data_dir, catalog.queries()
+        scratch_root(spark)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            self._results = {
+                name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name]) for name in names
+            }
+
+    def __getitem__(self, name: str) -> pa.Table:
+        return self._results[name].result()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Equal column names and equal rows in any order, doubles to nine digits."""
     actual, wanted = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted))
@@ -122,6 +139,15 @@ def largest_partition_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def lose_executor_state(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as the death of the only executor would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

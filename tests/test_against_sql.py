@@ -5,17 +5,20 @@ from __future__ import annotations
 import pytest
 
 from paysieve.plans import catalog, sql
-from tests.support import assert_same_rows, column, expected
+from tests.support import QueryResults, assert_same_rows, column, expected, lose_executor_state
 
 QUERIES = catalog.queries()
 STATED = [name for name in QUERIES if name in sql.names()]
 
 
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def results(spark, request):
+    return QueryResults(spark, request.getfixturevalue(request.param), STATED)
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_query_agrees_with_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, data_dir), expected(data_dir, name))
+def test_query_agrees_with_its_sql(results, name):
+    assert_same_rows(results[name], expected(results.data_dir, name))
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -36,6 +39,14 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, na
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected(awkward_dir, name))
 
 
+@pytest.mark.parametrize("name", ["attempt_risk_signals", "fraud_rings", "review_queue", "standard_scale"])
+def test_result_survives_the_loss_of_everything_an_executor_held(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    result.collect()
+    lose_executor_state(spark)
+    assert_same_rows(result, expected(awkward_dir, name))
+
+
 @pytest.mark.parametrize(
     ("name", "sorted_by", "descending"),
     [

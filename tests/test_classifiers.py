@@ -17,7 +17,7 @@ from paysieve.ml.logistic import LogisticModel
 from paysieve.ml.smote import ClassCounts
 from paysieve.ml.training_set import Examples
 from paysieve.plans import models
-from paysieve.schemas import FEATURES, FOREST, LOGISTIC, MODEL_NAMES, SVM
+from paysieve.schemas import FEATURES, FOREST, MODEL_NAMES, SVM
 from tests.support import as_pandas, auc, column, expected
 
 
@@ -92,15 +92,6 @@ def test_the_standard_forest_has_200_different_trees(bundles):
     assert trees.is_unique
 
 
-def test_importances_rank_all_features(spark, tiny_dir):
-    ranked = as_pandas(models.feature_importance(spark, tiny_dir))
-    assert sorted(ranked.feature) == sorted(FEATURES)
-    assert ranked.importance_rank.tolist() == list(range(1, 22))
-    assert ranked.importance.is_monotonic_decreasing
-    assert ranked.importance.sum() == pytest.approx(1, abs=2e-4)
-    assert "risk_score" in set(ranked.feature[:5])
-
-
 @pytest.mark.parametrize("tables", ["tiny_dir", "small_dir", "awkward_dir"])
 def test_logistic_coefficients_reach_the_minimum_that_newtons_method_finds(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -122,17 +113,3 @@ def test_logistic_coefficients_reach_the_minimum_that_newtons_method_finds(spark
     reached = objective(found.coefficient[x.columns].to_numpy())
     np.testing.assert_allclose(found.objective, reached, rtol=1e-9)
     assert reached == pytest.approx(objective(best), rel=1e-5)
-
-
-@pytest.mark.parametrize("query", [models.train_logistic, models.train_forest, models.train_kernel_svm])
-def test_training_queries_return_every_payment_once(spark, tiny_dir, query):
-    scored = as_pandas(query(spark, tiny_dir))
-    assert sorted(scored.transaction_id) == sorted(expected(tiny_dir, "address_flags")["transaction_id"].to_pylist())
-    assert scored.split.eq("test").mean() == pytest.approx(0.2, abs=0.001)
-    assert auc(scored.is_fraud, scored.fraud_probability) > 0.9
-
-
-def test_reload_query_shows_equal_probabilities(spark, tiny_dir):
-    scored = as_pandas(models.reload_model_bundle(spark, tiny_dir))
-    assert set(scored.model_name) == {LOGISTIC}
-    assert scored.probability_before.equals(scored.probability_after)

@@ -15,12 +15,10 @@ from paysieve.jobs.upkeep import LatestPredictions, SenderProfiles
 from paysieve.ml.bundle import Bundle
 from paysieve.ml.forest import ForestModel
 from paysieve.ml.logistic import LogisticModel
-from paysieve.plans import models
-from paysieve.plans import scoring as scoring_queries
-from paysieve.schemas import FOREST, LOGISTIC, MODEL_NAMES, PAYMENT_DATASET
+from paysieve.schemas import FOREST, LOGISTIC, PAYMENT_DATASET
 from paysieve.sources.store import Table, Versions
 from paysieve.sources.tables import read_table
-from tests.support import Stopped, as_pandas, assert_same_rows, auc, expected, stopping_before_commit
+from tests.support import Stopped, as_pandas, assert_same_rows, expected, stopping_before_commit
 
 
 def test_ingestion_resumes_without_loading_a_line_twice(spark, awkward_dir, tmp_path):
@@ -97,14 +95,6 @@ def test_training_publishes_the_best_model_with_its_report(spark, tiny_dir, tmp_
     assert report["best_model"] == best["model"] == Bundle.load(spark, location).name
 
 
-def test_the_training_query_reports_all_three_models_consistently(spark, tiny_dir):
-    rows = as_pandas(models.train_and_select_model(spark, tiny_dir))
-    assert tuple(rows.model) == MODEL_NAMES
-    assert (rows.test_rows == -(-rows.dataset_size // 5)).all()
-    assert (rows.f1_score - 2 * rows.tp / (2 * rows.tp + rows.fp + rows.fn)).abs().max() <= 5e-5
-    assert rows.index[rows.is_best].tolist() == [rows.f1_score.idxmax()]
-
-
 def test_batch_scoring_writes_results_quarantine_and_summary(spark, awkward_dir, model_location, tmp_path):
     run = scoring.score_documents(read_table(spark, awkward_dir, "request_files"), model_location, str(tmp_path))
     requests = spark.createDataFrame(expected(awkward_dir, "read_request_files"))
@@ -129,17 +119,6 @@ def test_one_json_string_is_scored_on_defaults(spark, model_location, tmp_path):
     assert scoring.score_payload(spark, "[]", model_location, str(tmp_path)).summary["total"] == 0
 
 
-@pytest.mark.parametrize(
-    "query",
-    [scoring_queries.score_request_files, scoring_queries.score_single_requests, scoring_queries.backfill_predictions],
-)
-def test_scoring_queries_rank_the_ledgers_frauds_high(spark, small_dir, query):
-    ledger = expected(small_dir, "payment_rule_features").to_pandas()
-    scored = as_pandas(query(spark, small_dir)).merge(ledger, on="transaction_id")
-    assert scored.predicted_fraud.eq(scored.risk_label == "HIGH").all()
-    assert auc(scored.is_fraud, scored.fraud_probability) > auc(scored.is_fraud, scored.risk_score) - 0.02
-
-
 def test_a_stopped_backfill_scores_only_what_is_missing(spark, awkward_dir, model_location, tmp_path):
     payments, location = read_table(spark, awkward_dir, "payments"), str(tmp_path)
     with stopping_before_commit("", number=3), pytest.raises(Stopped):
@@ -161,11 +140,3 @@ def test_the_chain_resumes_without_redoing_finished_stages(spark, awkward_dir, t
     assert sorted(outcome.sample_no) == list(range(1, 1001))
     missed = as_pandas(Table(spark, f"{tmp_path}/missed_fraud").read())
     assert set(missed.transaction_id) == set(outcome.transaction_id[outcome.missed]) != set()
-
-
-def test_the_chain_query_scores_the_sample_with_the_best_model(spark, tiny_dir):
-    outcome = as_pandas(models.train_score_review(spark, tiny_dir))
-    assert outcome.transaction_id.is_unique
-    assert set(outcome.record_count) == {len(outcome)}
-    assert outcome.model_used.nunique() == 1
-    assert auc(outcome.is_fraud, outcome.fraud_probability) > 0.85

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from paysieve.operators import neighbours
 from paysieve.operators.boxtree import NearestSearch
 from paysieve.operators.neighbours import APPROXIMATE, nearest_neighbours
 from paysieve.plans import features
@@ -50,6 +51,13 @@ def test_exact_search_misses_nothing(spark, shape):
     np.testing.assert_allclose(*distances_by_rank(found, "id", map(str, range(len(points))), points), rtol=1e-12)
 
 
+def test_search_stays_exact_when_cells_and_their_visitors_are_too_many_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_SHARD_POINTS", 100)
+    points = clouds()["a third are copies"]
+    found = as_pandas(nearest_neighbours(as_frame(spark, points), "id", 5))
+    np.testing.assert_allclose(*distances_by_rank(found, "id", map(str, range(len(points))), points), rtol=1e-12)
+
+
 @pytest.mark.parametrize("shape", clouds())
 def test_search_within_one_task_misses_nothing(shape):
     points = clouds()[shape]

@@ -12,7 +12,6 @@ from pyspark.errors import StreamingQueryException
 from paysieve.jobs.scoring import score_messages
 from paysieve.jobs.training import read_report
 from paysieve.ml.logistic import LogisticModel
-from paysieve.plans import streams
 from paysieve.schemas import LOGISTIC, SVM
 from paysieve.sources.store import Versions
 from paysieve.sources.tables import read_table, stream_table
@@ -127,9 +126,3 @@ def test_retraining_waits_for_growth_and_is_due_again_after_a_stop(spark, awkwar
     run_in_pieces(inbox, new_job, ["payments"], "models")
     assert len(Versions(spark, models).commits()) == 2
     assert read_report(spark, models).first().dataset_size == 2000
-
-
-def test_the_scoring_stream_query_covers_every_readable_request(spark, tiny_dir):
-    results = streams.stream_score_requests(spark, tiny_dir)
-    wanted = expected(tiny_dir, "explain_requests")
-    assert_same_rows(results.select(wanted.column_names), wanted)
