@@ -27,7 +27,7 @@ def with_history(attempts: DataFrame, *signals: str, keep: tuple[str, ...] = ())
     lookbacks = {
         "velocity_1hr": Lookback(F.lit(True), HOUR_MICROS, includes_present=True),
         "prior_fraud_flag": Lookback(F.col("is_fraud") == 1, None),
-        "failure_count_24hr": Lookback(F.lower("outcome") == "failed", DAY_MICROS),
+        "failure_count_24hr": Lookback(F.col("outcome").rlike(r"(?i)^failed\z"), DAY_MICROS),
     }
     finished = {
         "velocity_1hr": F.greatest("velocity_1hr", F.lit(1)),

@@ -9,7 +9,8 @@ from paysieve.analytics.senders import SCORES, payment_totals, sender_activity,
 from paysieve.functions.addresses import contains_throwaway, is_all_digits
 from paysieve.functions.numbers import from_cents, mean_amount, percentage, share
 from paysieve.functions.risk import names_a_payment
-from paysieve.operators.lookup import salted_join
+from paysieve.operators.frames import salt
+from paysieve.operators.lookup import MAX_SALTS, salted_join
 from paysieve.operators.ordering import with_rank
 from paysieve.session import materialize
 
@@ -153,7 +154,7 @@ def false_negatives(payments: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every pair of a fraud and a prediction that cleared it, largest amounts first."""
     missed = salted_join(cleared_predictions(predictions), payments.where(F.col("is_fraud") == 1), "transaction_id")
     # The last key lets the sort divide the rows of one much-scored payment between tasks.
-    return missed.orderBy(F.desc("amount"), "transaction_id", "scored_at").select(
+    return missed.orderBy(F.desc("amount"), "transaction_id", salt(MAX_SALTS, "scored_at")).select(
         "transaction_id",
         "amount",
         "sender_upi",

@@ -131,6 +131,8 @@ def score(spark: SparkSession, args: Arguments) -> None:
         requests = read_input(spark, args.requests)
         job = scoring.score_documents if "json_text" in requests.columns else scoring.score_messages
         run = job(requests, args.model, args.output)
+    if args.document:
+        run.write_document(f"{run.folder}/predictions.json")
     print(json.dumps({"folder": run.folder, **run.summary}))
 
 
@@ -198,7 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("export-predictions", export_predictions, "predictions", "output")
     command = add("train", train, "payments", "model")
     command.add_argument("--only", nargs="+", choices=list(training.STANDARD_RECIPES), help="fit just these")
-    requests = add("score", score, "model", "output").add_mutually_exclusive_group(required=True)
+    command = add("score", score, "model", "output")
+    command.add_argument("--document", action="store_true", help="also write a small run as one predictions.json")
+    requests = command.add_mutually_exclusive_group(required=True)
     requests.add_argument("--requests", help="input: request documents or single requests")
     requests.add_argument("--json", help="one request as a JSON object")
     add("backfill", backfill, "payments", "model", "output")

@@ -9,7 +9,7 @@ from paysieve.analytics.evaluation import risk_bands
 from paysieve.functions.risk import label_counts
 from paysieve.functions.times import audit_stamp
 from paysieve.operators.sampling import SEED, balanced_sample
-from paysieve.sources.json_output import read_lines, write_lines, write_sample_document
+from paysieve.sources.json_output import check_document_size, read_lines, write_lines, write_sample_document
 from paysieve.sources.payment_csv import as_dataset, write_dataset
 from paysieve.sources.store import Versions
 
@@ -25,6 +25,7 @@ def export_dataset(payments: DataFrame, location: str) -> str:
 
 def export_sample(payments: DataFrame, location: str, size: int = 1000, seed: int = SEED) -> str:
     """Publish a shuffled half-fraud, half-legitimate sample as one JSON document, and return its path."""
+    check_document_size(size)
     sample = balanced_sample(as_dataset(payments), "transaction_id", "is_fraud", size, seed)
     with Versions(payments.sparkSession, location).new_version() as folder:
         write_sample_document(sample, f"{folder}/{SAMPLE_FILE}")
@@ -55,5 +56,5 @@ def export_predictions(predictions: DataFrame, location: str) -> DataFrame:
 
 def _folder_name(text: str) -> Column:
     """A readable name that any file system accepts; the hash keeps similar texts apart."""
-    readable = F.substring(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), 1, 40)
-    return F.concat_ws("_", readable, F.lower(F.hex(F.xxhash64(text))))
+    readable = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "_"), 1, 40)
+    return F.concat_ws("_", readable, F.hex(F.xxhash64(text)))

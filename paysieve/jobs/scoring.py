@@ -14,7 +14,7 @@ from paysieve.ml.bundle import Bundle
 from paysieve.operators.frames import spread
 from paysieve.session import concurrently, materialize, stage_table
 from paysieve.sources import files
-from paysieve.sources.json_output import read_lines, write_lines
+from paysieve.sources.json_output import check_document_size, read_lines, write_document, write_lines
 from paysieve.sources.request_json import accepted, parse_documents, parse_messages, rejected
 from paysieve.sources.store import Table, Versions
 
@@ -31,6 +31,12 @@ class ScoringRun:
     results: DataFrame
     quarantine: DataFrame
     summary: dict[str, str | int]
+    keys: Sequence[str]
+
+    def write_document(self, path: str) -> None:
+        """Also write a small run as one JSON document, the summary followed by the ``results`` in request order."""
+        check_document_size(self.summary["total"])
+        write_document(self.results, path, self.summary, "results", self.keys)
 
 
 def score_documents(documents: DataFrame, model_location: str, location: str) -> ScoringRun:
@@ -66,7 +72,7 @@ def _run(parsed: DataFrame, keys: Sequence[str], bundle: Bundle, location: str)
         summary = {"scored_at": audit_stamp(now), **results.agg(*label_counts()).first().asDict()}
         files.write_json(spark, f"{folder}/summary.json", summary)
     logger.info("Scored with %s: %s", bundle.name, summary)
-    return ScoringRun(folder, results, quarantine, summary)
+    return ScoringRun(folder, results, quarantine, summary, keys)
 
 
 def backfill(

@@ -1,8 +1,10 @@
-"""JSON for downstream systems: the sample document, and scoring results as JSON Lines."""
+"""JSON for downstream systems: JSON Lines for any amount of rows, and single documents for few."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -12,37 +14,44 @@ from paysieve.sources import files
 from paysieve.sources.payment_csv import file_name_of
 
 SAMPLE_SCHEMA_VERSION = "1.0"
+MAX_DOCUMENT_ROWS = 100_000
 
 # Null fields are written too, and times, which are all in UTC here, end in Z.
-_LINES_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
+_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
 def write_lines(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write one JSON object per row, in as many files as there are partitions."""
-    writer = rows.write.options(**_LINES_OPTIONS)
+    writer = rows.write.options(**_OPTIONS)
     (writer.partitionBy(partition_by) if partition_by else writer).json(folder)
 
 
 def read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_lines` wrote."""
-    return spark.read.schema(schema).options(**_LINES_OPTIONS, mode="FAILFAST").json(folder).select(schema.names)
+    return spark.read.schema(schema).options(**_OPTIONS, mode="FAILFAST").json(folder).select(schema.names)
+
+
+def check_document_size(rows: int) -> None:
+    """Refuse more rows than one document, which is assembled in one place, should hold."""
+    if rows > MAX_DOCUMENT_ROWS:
+        raise ValueError(f"One JSON document holds at most {MAX_DOCUMENT_ROWS} rows, not {rows}.")
+
+
+def write_document(
+    rows: DataFrame, path: str, header: Mapping[str, Column | str | int], array: str, order_by: Sequence[str]
+) -> None:
+    """Write one JSON object: the ``header``, then as ``array`` the other columns of the rows, in order."""
+    record = F.struct(*rows.drop(*order_by).columns).alias("record")
+    records = F.sort_array(F.collect_list(F.struct(*order_by, record)))["record"].alias(array)
+    document = F.struct(*(F.lit(value).alias(name) for name, value in header.items()), records)
+    files.write_text(rows.sparkSession, path, rows.agg(F.to_json(document, _OPTIONS)).first()[0] + "\n")
 
 
 def write_sample_document(sample: DataFrame, path: str) -> None:
-    """Write a sample's data set columns as one JSON document, in the order of ``sample_no``.
-
-    The document is assembled in one place, so this is for samples and not for whole tables.
-    """
-    spelled = sample.withColumn("txn_ts", F.col("txn_ts").cast("string"))
-    record = F.struct(*(F.col(name).alias(file_name_of(name)) for name in PAYMENT_DATASET.names))
-    document = F.struct(
-        F.lit(SAMPLE_SCHEMA_VERSION).alias("schema_version"),
-        F.lit(audit_stamp()).alias("generated_at"),
-        F.count("*").alias("record_count"),
-        F.sort_array(F.collect_list(F.struct("sample_no", record.alias("record"))))["record"].alias("transactions"),
-    )
-    text = spelled.agg(F.to_json(document, {"ignoreNullFields": "false"})).first()[0]
-    files.write_text(sample.sparkSession, path, text + "\n")
+    """Write a sample of the data set as one JSON document, in the order of ``sample_no``."""
+    spelled = sample.withColumn("txn_ts", F.col("txn_ts").cast("string")).toDF(*map(file_name_of, sample.columns))
+    header = {"schema_version": SAMPLE_SCHEMA_VERSION, "generated_at": audit_stamp(), "record_count": F.count("*")}
+    write_document(spelled, path, header, "transactions", ["sample_no"])
 
 
 def read_sample_document(spark: SparkSession, path: str) -> DataFrame:

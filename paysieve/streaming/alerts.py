@@ -16,7 +16,7 @@ from paysieve.sources.store import KeyedTable, Table
 from paysieve.streaming.runner import AppendingJob, batch_label, start_stream, write_once
 
 # Part of the join's stored state: a job that changes it needs a new location.
-JOIN_SALTS = 16
+JOIN_SALTS = 8
 
 MAX_LATENESS_MICROS = DAY_MICROS
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -32,8 +33,12 @@ def test_from_the_csv_data_set_to_scores(spark, run, tmp_path):
     run("export-sample --payments csv:{out}/dataset --output {out}/sample --size 20")
     trained = run("train --payments csv:{out}/dataset --model {out}/model --only 'Logistic Regression'")
     assert "Logistic Regression" in trained
-    sample = json.loads(run("score --requests json:{out}/sample --model {out}/model --output {out}/scores"))
+    sample = json.loads(run("score --requests json:{out}/sample --model {out}/model --output {out}/scores --document"))
     assert sample["total"] == 20
+    sent = json.loads(next(tmp_path.glob("sample/*/sample.json")).read_text())["transactions"]
+    document = json.loads(Path(sample["folder"], "predictions.json").read_text())
+    assert [result["transaction_id"] for result in document["results"]] == [record["transaction_id"] for record in sent]
+    assert document["high_risk_count"] == sum(result["predicted_fraud"] for result in document["results"])
     batch = json.loads(run("score --requests table:score_requests --model {out}/model --output {out}/scores"))
     run("score-stream --data {data} --model {out}/model --output {out}/live")
     assert read_input(spark, f"{tmp_path}/live/results").count() == batch["total"]
@@ -78,8 +83,9 @@ def test_profiles_are_refreshed_period_by_period(spark, run, tiny_dir, tmp_path)
     assert_same_rows(stored.select(wanted.column_names), wanted)
 
 
-def test_missing_inputs_fail_clearly(run):
+def test_bad_inputs_fail_clearly(run):
     assert "no input at" in run("score --requests json:{out}/nowhere --model {out}/m --output {out}/o", exit_code=2)
     assert "Nothing has been written" in run("score --json {} --model {out}/m --output {out}/o", exit_code=2)
+    assert "at most" in run("export-sample --payments table:payments --output {out}/o --size 999999", exit_code=2)
     with pytest.raises(SystemExit):
         run("score --model {out}/m --output {out}/o")
