@@ -44,6 +44,7 @@ _OPTION_HELP = {
     "lines": "input: the delivered CSV lines",
     "model": "location of the model versions",
     "output": "location to write to",
+    "name": "DATABASE.NAME under which to enter the table in the catalog",
     "period": "name of the period that the payments cover, such as 2025-12",
 }
 
@@ -68,7 +69,7 @@ def validate(spark: SparkSession, args: Arguments) -> int:
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load delivered CSV lines into a typed table, and quarantine the bad ones."""
-    Landing(spark, args.output).ingest(read_input(spark, args.lines))
+    Landing(spark, args.output).ingest(read_input(spark, args.lines), args.name)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -138,7 +139,7 @@ def score(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Score the payments that a predictions table does not hold yet."""
-    scoring.backfill(read_input(spark, args.payments), args.model, args.output)
+    scoring.backfill(read_input(spark, args.payments), args.model, args.output, name=args.name)
 
 
 def run_chain(spark: SparkSession, args: Arguments) -> None:
@@ -188,7 +189,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--output", help="new folder for the result")
     command.add_argument("--rows", type=int, default=20, help="rows to show when there is no --output")
     add("validate", validate).add_argument("input", help="input: payments or delivered lines")
-    add("ingest", ingest, "lines", "output")
+    command = add("ingest", ingest, "lines", "output")
+    command.add_argument("--name", default="delivered_payments", help=_OPTION_HELP["name"])
     add("merge", merge, "payments", "lines", "output")
     add("upsert-predictions", upsert_predictions, "predictions", "output")
     add("refresh-profiles", refresh_profiles, "payments", "period", "output")
@@ -205,7 +207,8 @@ def build_parser() -> argparse.ArgumentParser:
     requests = command.add_mutually_exclusive_group(required=True)
     requests.add_argument("--requests", help="input: request documents or single requests")
     requests.add_argument("--json", help="one request as a JSON object")
-    add("backfill", backfill, "payments", "model", "output")
+    command = add("backfill", backfill, "payments", "model", "output")
+    command.add_argument("--name", default="scored_payments", help=_OPTION_HELP["name"])
     add("chain", run_chain, "payments", "output")
     add("stream", stream, "data", "output").add_argument("job", choices=list(STREAMS))
     add("score-stream", score_stream, "data", "model", "output")

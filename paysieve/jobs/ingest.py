@@ -10,7 +10,7 @@ from paysieve.operators.frames import spread
 from paysieve.schemas import PAYMENT_DATASET, PAYMENTS
 from paysieve.session import concurrently, materialize
 from paysieve.sources.payment_csv import OK, parse_lines
-from paysieve.sources.store import KeyedTable, Table
+from paysieve.sources.store import KeyedTable, Table, register
 
 # A file that comes again under an old name is a new delivery.
 LINE_KEY = ["file_name", "delivered_at", "line_id"]
@@ -28,7 +28,7 @@ class Landing:
         self.quarantine = Table(spark, f"{location}/quarantine")
 
     def ingest(self, lines: DataFrame, name: str = "delivered_payments") -> None:
-        """Load the lines not loaded before, and offer :meth:`payments` to SQL under ``name``."""
+        """Load the lines not loaded before, and offer all loaded payments to SQL as the 17-column ``name``."""
         parsed = materialize(parse_lines(spread(lines)))
         good = parsed.where(F.col("status") == OK).select(*PAYMENTS.names, *LINE_KEY).withColumns(validity_flags())
         concurrently(
@@ -38,11 +38,7 @@ class Landing:
                 lambda: self.quarantine.append_missing(_bad_lines(parsed), LINE_KEY),
             ],
         )
-        self.payments().createOrReplaceTempView(name)
-
-    def payments(self) -> DataFrame:
-        """The loaded payments in the 17 data set columns."""
-        return self._loaded.read().select(PAYMENT_DATASET.names)
+        register(self._loaded, name, PAYMENT_DATASET.names)
 
     def outcomes(self) -> DataFrame:
         """Each line's ``line_id`` and ``status``, with its payment if it was loaded."""

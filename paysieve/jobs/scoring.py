@@ -16,7 +16,7 @@ from paysieve.session import concurrently, materialize, stage_table
 from paysieve.sources import files
 from paysieve.sources.json_output import check_document_size, read_lines, write_document, write_lines
 from paysieve.sources.request_json import accepted, parse_documents, parse_messages, rejected
-from paysieve.sources.store import Table, Versions
+from paysieve.sources.store import Table, Versions, register
 
 logger = logging.getLogger(__name__)
 
@@ -90,6 +90,5 @@ def backfill(
         table.append(bundle.score(pending.where(within_months("txn_ts", start, MONTHS_PER_PERIOD[period]))))
     if not table.exists():
         table.append(bundle.score(pending))
-    predictions = table.read()
-    predictions.createOrReplaceTempView(name)
-    return predictions
+    register(table, name)
+    return table.read()

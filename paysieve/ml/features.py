@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,9 +113,9 @@ class Lookups:
     def save(self, location: str) -> None:
         """Store the tables ``sender_profiles``, ``bank_codes`` and ``category_codes``."""
         spark = self.senders.table.sparkSession
-        Table(spark, f"{location}/sender_profiles").replace(self.senders.table)
-        for field in CODED_FIELDS:
-            Table(spark, f"{location}/{field}_codes").replace(self.codes.table.where(F.col("field") == field))
+        tables = {f"{field}_codes": self.codes.table.where(F.col("field") == field) for field in CODED_FIELDS}
+        tables["sender_profiles"] = self.senders.table
+        concurrently(spark, [partial(Table(spark, f"{location}/{name}").replace, tables[name]) for name in tables])
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Lookups:

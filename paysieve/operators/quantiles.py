@@ -29,14 +29,18 @@ class _Bracket(NamedTuple):
     listed: bool = False
 
     def summary(self) -> str:
-        """SQL for the rows below, on and between the bounds, and for the list or sketch of those between."""
+        """SQL for the rows below, on and between the bounds, and for a ``ladder`` of those between.
+
+        The ladder is their sorted list, or else sketched quantiles between their exact extremes.
+        """
         value, low, high = f"`{self.column}`", f"{self.low}L", f"{self.high}L"
         inside = f"IF({value} > {low} AND {value} < {high}, {value}, NULL)"
         if self.listed:
             ladder = f"sort_array(collect_list({inside}))"
         else:
-            steps = [step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)]
-            ladder = f"percentile_approx({inside}, from_json('{steps}', 'array<double>'), {SKETCH_ACCURACY})"
+            steps = [step / SKETCH_STEPS for step in range(1, SKETCH_STEPS)]
+            sketched = f"percentile_approx({inside}, from_json('{steps}', 'array<double>'), {SKETCH_ACCURACY})"
+            ladder = f"concat(array(min({inside})), {sketched}, array(max({inside})))"
         return (
             f"struct(count_if({value} < {low}) AS below, count_if({value} = {low}) AS on_low,"
             f" count({inside}) AS inside, count_if({value} = {high}) AS on_high, {ladder} AS ladder)"
@@ -82,8 +86,10 @@ class OrderStatistics:
                     values[target] = bracket.low
                 elif offset >= summary.inside:
                     values[target] = bracket.high
-                elif bracket.listed:
+                elif bracket.listed or offset == 0:
                     values[target] = summary.ladder[offset]
+                elif offset == summary.inside - 1:
+                    values[target] = summary.ladder[-1]
                 else:
                     unsettled[target] = bracket.narrowed(summary, offset)
             searching, summaries = unsettled, self._summarize(unsettled.values())

@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return str(system.makeQualified(location))
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or a glob pattern names any file or folder."""
     system, location = _locate(spark, pattern)
@@ -34,7 +40,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     # Joined in the JVM, since fetching a long listing entry by entry is slow.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    names = listing[1:-1].replace(f"{system.makeQualified(location)}/", "")
+    names = listing[1:-1].replace(f"{qualified(spark, folder)}/", "")
     return sorted(names.split(",")) if names else []
 
 

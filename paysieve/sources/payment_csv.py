@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from paysieve.functions.addresses import validity_flags
 from paysieve.functions.times import at_micros
@@ -25,8 +25,16 @@ def file_name_of(column: str) -> str:
 
 HEADER = ",".join(map(file_name_of, PAYMENTS.names))
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_DATASET_OPTIONS = {**_DIALECT, "header": "true", "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_DATASET_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    # Left unset, this makes the reader swallow NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_SHAPED = rf"^{_FIELD}(?:,{_FIELD}){{{len(PAYMENTS) - 1}}}\z"
@@ -35,6 +43,22 @@ _AMOUNT = r"^[0-9]+(\.[0-9]{1,2})?\z"
 _INTEGER = r"^[0-9]+\z"
 
 
+def _with_field_texts(lines: DataFrame) -> DataFrame:
+    """Add ``_fields``: the texts of the declared fields, or null for a line of any other shape.
+
+    ``from_csv`` is no help here: it hides a wrong shape, and some characters spill over into the next line.
+    """
+    raw = F.col("raw_line")
+    pieces = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({_FIELD})"))
+    cut = computed_once(lines, {"_pieces": F.when(raw.rlike(_WELL_SHAPED), pieces)})
+
+    def unquoted(piece: str) -> str:
+        return f"""IF(startswith({piece}, '"'), replace(substr({piece}, 2, length({piece}) - 2), '""', '"'), {piece})"""
+
+    texts = ", ".join(f"{unquoted(f'_pieces[{at}]')} AS {name}" for at, name in enumerate(PAYMENTS.names))
+    return computed_once(cut, {"_fields": F.expr(f"IF(_pieces IS NULL, NULL, struct({texts}))")})
+
+
 def _typed(field: StructField) -> Column:
     """A field's value, or null unless its text has exactly the expected form."""
     text = F.col("_fields")[field.name]
@@ -48,10 +72,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``status`` is ``ok`` or the first check that fails. An empty or unreadable field is null, and the
     readable fields of a failing line are kept. Nothing is trimmed.
     """
-    raw = F.col("raw_line")
-    as_text = StructType([StructField(name, StringType()) for name in PAYMENTS.names]).simpleString()
-    fields = F.when(raw.rlike(_WELL_SHAPED), F.from_csv(raw, as_text, _DIALECT))
-    split = computed_once(lines.where(~raw.eqNullSafe(HEADER)), {"_fields": fields})
+    split = _with_field_texts(lines.where(~F.col("raw_line").eqNullSafe(HEADER)))
     typed = computed_once(split, {field.name: _typed(field) for field in PAYMENTS})
     unreadable_signal = " OR ".join(f"(_fields.{name} != '' AND {name} IS NULL)" for name in SIGNALS)
     status = f"""

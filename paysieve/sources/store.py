@@ -166,3 +166,15 @@ def open_table(spark: SparkSession, location: str) -> Table:
     table = Table(spark, location)
     keys_file = f"{table.latest().path}/{KEYS_FILE}"
     return KeyedTable(spark, location, **files.read_json(spark, keys_file)) if files.exists(spark, keys_file) else table
+
+
+def register(table: Table, name: str, columns: Sequence[str] = ("*",)) -> None:
+    """Name the present rows of a table without keys: in the catalog if ``name`` has a database, else in the session."""
+    if not re.fullmatch(r"\w+(\.\w+)*", name):
+        raise ValueError(f"A table name may hold only letters, digits, underscores and dots: {name!r}.")
+    if "." not in name:
+        table.read().select(*columns).createOrReplaceTempView(name)
+        return
+    folders = ",".join(commit.path.rsplit("/", 1)[1] for commit in table.live())
+    source = f"{files.qualified(table.spark, table.location)}/{{{folders}}}".replace("`", "``")
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{source}`")

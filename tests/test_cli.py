@@ -55,8 +55,11 @@ def test_delivered_files_are_validated_loaded_and_merged(spark, run, tmp_path):
     (tmp_path / "delivery.csv").write_text("\r\n".join([HEADER, new, new, "TXN2,2025"]))
     assert "FAILED repeated_ids: 1.0" in run("validate lines:{out}/delivery.csv", exit_code=1)
     assert "FAILED" not in run("validate table:payments")
+    spark.sql(f"CREATE DATABASE landing LOCATION '{tmp_path}/database'")
     for _ in range(2):
-        run("ingest --lines lines:{out}/*.csv --output {out}/landing")
+        run("ingest --lines lines:{out}/*.csv --output {out}/landing --name landing.payments")
+    named = spark.newSession().table("landing.payments")
+    assert (named.count(), len(named.columns)) == (2, 17)
     assert [read_input(spark, f"{tmp_path}/landing/{name}").count() for name in ("payments", "quarantine")] == [2, 1]
     run("merge --payments table:payments --lines lines:{out}/delivery.csv --output {out}/merged")
     assert read_input(spark, f"{tmp_path}/merged/ledger").count() == spark.table("payments").count() + 1

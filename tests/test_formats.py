@@ -60,7 +60,7 @@ def troublesome_payments(count):
     random = Random(1)
 
     def text():
-        return "".join(random.choices('a ,"\\\n\r\t#é\'', k=random.randint(1, 5)))
+        return "".join(random.choices('a ,"\\\n\r\t#é\'\x00\uffff', k=random.randint(1, 5)))
 
     return [payment(at, transaction_id=text() + str(at), sender_upi=text(), category=text()) for at in range(count)]
 
@@ -72,6 +72,45 @@ def test_payload_statuses_and_conversions(spark):
         assert (row.status, {name: row[name] for name in fields}) == (status, fields), text
 
 
+def status_by_python(text):
+    """A payload's status and amount according to Python's own JSON parser."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        request = json.loads(text, parse_constant=refuse, parse_int=float)
+    except ValueError:
+        return "not_object", None
+    if not isinstance(request, dict):
+        return "not_object", None
+    numbers = {}
+    for key in ("amount", "hour_of_day", "new_device"):
+        value = request.get(key)
+        if isinstance(value, (bool, float)) or isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value):
+            numbers[key] = float(value)
+        elif value is not None:
+            return "bad_number", None
+    amount = numbers.pop("amount", None)
+    in_range = -1 < (amount or 0) < float("inf") and all(-(2**31) - 1 < value < 2**31 for value in numbers.values())
+    return ("ok", amount) if in_range else ("bad_number", None)
+
+
+def test_randomly_damaged_payloads_are_judged_as_python_judges_them(spark):
+    random, texts = Random(2), []
+    whole = '{"transaction_id": 1.5, "amount": 12.25, "hour_of_day": "7", "new_device": true, "x": [{"amount": null}]}'
+    scraps = [*'{}[]",:-+.0 9eE\\\n\x00é', "", "", "e999", "9" * 12, "\\ud800", "//", '"amount":']
+    for _ in range(20_000):
+        text = whole
+        for _ in range(random.randint(1, 2)):
+            at = random.randrange(len(text) + 1)
+            text = text[:at] + random.choice(scraps) + text[at + random.randint(0, 1) :]
+        texts.append(text)
+    messages = frame(spark, "score_requests", [{"request_id": at, "payload": text} for at, text in enumerate(texts)])
+    for at, status, amount in parse_payloads(messages).select("request_id", "status", "amount").collect():
+        assert (status, amount) == status_by_python(texts[at]), texts[at]
+
+
 def test_a_long_document_is_read_to_its_end(spark):
     requests = [{"amount": at, "note": "x" * (500_000 if at == 7 else 10)} for at in range(20_000)]
     parsed = parse_documents(frame(spark, "request_files", [{"file_id": 1, "json_text": json.dumps(requests)}]))
