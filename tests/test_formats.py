@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import re
+from itertools import permutations
 from pathlib import Path
 from random import Random
 
@@ -72,16 +73,32 @@ def test_payload_statuses_and_conversions(spark):
         assert (row.status, {name: row[name] for name in fields}) == (status, fields), text
 
 
-def status_by_python(text):
-    """A payload's status and amount according to Python's own JSON parser."""
+def damaged(whole, count):
+    """Copies of a JSON text with one or two random insertions or replacements."""
+    random, texts = Random(2), []
+    scraps = [*'{}[]",:-+.0 9eE\\\n\x00é', "", "", "e999", "9" * 12, "\\ud800", "//", '"amount":']
+    for _ in range(count):
+        text = whole
+        for _ in range(random.randint(1, 2)):
+            at = random.randrange(len(text) + 1)
+            text = text[:at] + random.choice(scraps) + text[at + random.randint(0, 1) :]
+        texts.append(text)
+    return texts
+
+
+def strict_json(text):
+    """What Python's parser makes of a text; None if it is not standard JSON."""
 
     def refuse(constant):
         raise ValueError(constant)
 
     try:
-        request = json.loads(text, parse_constant=refuse, parse_int=float)
+        return json.loads(text, parse_constant=refuse, parse_int=float)
     except ValueError:
-        return "not_object", None
+        return None
+
+
+def status_and_amount(request):
     if not isinstance(request, dict):
         return "not_object", None
     numbers = {}
@@ -97,18 +114,28 @@ def status_by_python(text):
 
 
 def test_randomly_damaged_payloads_are_judged_as_python_judges_them(spark):
-    random, texts = Random(2), []
     whole = '{"transaction_id": 1.5, "amount": 12.25, "hour_of_day": "7", "new_device": true, "x": [{"amount": null}]}'
-    scraps = [*'{}[]",:-+.0 9eE\\\n\x00é', "", "", "e999", "9" * 12, "\\ud800", "//", '"amount":']
-    for _ in range(20_000):
-        text = whole
-        for _ in range(random.randint(1, 2)):
-            at = random.randrange(len(text) + 1)
-            text = text[:at] + random.choice(scraps) + text[at + random.randint(0, 1) :]
-        texts.append(text)
+    texts = damaged(whole, 20_000)
     messages = frame(spark, "score_requests", [{"request_id": at, "payload": text} for at, text in enumerate(texts)])
     for at, status, amount in parse_payloads(messages).select("request_id", "status", "amount").collect():
-        assert (status, amount) == status_by_python(texts[at]), texts[at]
+        assert (status, amount) == status_and_amount(strict_json(texts[at])), texts[at]
+
+
+def test_nothing_is_salvaged_from_randomly_damaged_documents(spark):
+    array = '[{"amount": 1, "amount": 2.5}, "{}", null, {"hour_of_day": "7"}]'
+    texts = damaged(array, 8000) + damaged(f'{{"n": [1], "transactions": {array}, "seal": "x"}}', 16_000)
+    for first, last in permutations([array, 5, "null"], 2):
+        texts.append(f'{{"transactions": {first}, "transactions": {last}}}')
+    texts += ["[NaN]", "[{'amount': 1}]", '[], "other": []', '{"transactions": ""}']
+    documents = frame(spark, "request_files", [{"file_id": at, "json_text": text} for at, text in enumerate(texts)])
+    found = [[] for _ in texts]
+    for row in parse_documents(documents).orderBy("request_no").select("file_id", "status", "amount").collect():
+        found[row.file_id].append((row.status, row.amount))
+    for text, requests in zip(texts, found):
+        root = strict_json(text)
+        elements = root.get("transactions", [root]) if isinstance(root, dict) else root
+        wanted = list(map(status_and_amount, elements)) if isinstance(elements, list) else [("bad_file", None)]
+        assert requests == wanted, text
 
 
 def test_a_long_document_is_read_to_its_end(spark):
