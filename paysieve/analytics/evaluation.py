@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.numbers import cents, flag, from_cents, rounded_ratio, share, total, wide
 from paysieve.functions.risk import banded, label_counts, names_a_payment
-from paysieve.functions.times import period_start
+from paysieve.functions.times import micros, period_start
 from paysieve.operators.lookup import salted_join
 from paysieve.operators.ordering import running_sum, with_running
 from paysieve.schemas import MODEL_NAMES
@@ -169,7 +169,8 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
 
 def monthly_missed_fraud(payments: DataFrame, predictions: DataFrame) -> DataFrame:
     """Misses and false alarms by model, month and bank, by each model's latest decision on a payment."""
-    decision = F.max(F.struct("scored_at", "predicted_fraud"))["predicted_fraud"].alias("predicted_fraud")
+    # Time and decision share one integer, because the greatest of a struct can only be found by sorting.
+    decision = F.pmod(F.max(2 * micros("scored_at") + F.col("predicted_fraud")), 2).alias("predicted_fraud")
     latest = predictions.where(names_a_payment()).groupBy("transaction_id", "model_used").agg(decision)
     missed = F.expr("is_fraud = 1 AND predicted_fraud = 0")
     return (

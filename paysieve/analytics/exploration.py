@@ -11,7 +11,7 @@ from paysieve.analytics.senders import QUARTILE_LEVELS, payment_totals, quartile
 from paysieve.functions.numbers import flag, from_cents, percentage, share
 from paysieve.functions.risk import explanation_rules
 from paysieve.functions.times import period_start
-from paysieve.functions.vectors import array_of
+from paysieve.functions.vectors import array_of, double_literal
 from paysieve.operators.frames import computed_once
 from paysieve.operators.histogram import histogram
 from paysieve.operators.quantiles import OrderStatistics
@@ -80,30 +80,47 @@ def fraud_by_category(payments: DataFrame) -> DataFrame:
     return categories.select("category", "txn_count", rate).orderBy("fraud_pct", "category")
 
 
+def _sums_by_null_pattern(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """For each set of columns that are null together: its rows, and the columns' sums, extremes and products.
+
+    Values are measured from those of one row, so that large and nearly equal ones keep their precision.
+    """
+    origin = rows.select(*columns).fillna(0).first() or [0] * len(columns)
+    shifted = rows.selectExpr(*(f"{name} - {double_literal(own)} AS {name}" for name, own in zip(columns, origin)))
+    null_pattern = F.expr(" + ".join(f"IF({name} IS NULL, {1 << at}, 0)" for at, name in enumerate(columns)))
+    return shifted.groupBy(null_pattern).agg(
+        F.count("*").alias("rows"),
+        *(array_of(f"{kind}({name})" for name in columns).alias(f"{kind}s") for kind in ("sum", "min", "max")),
+        F.array(*(array_of(f"sum({min(x, y)} * {max(x, y)})" for y in columns) for x in columns)).alias("products"),
+    )
+
+
 def correlation_matrix(payments: DataFrame, columns: tuple[str, ...] = CORRELATED_COLUMNS) -> DataFrame:
     """Pearson correlations of all ordered pairs of columns, nulls dropped pair by pair.
 
-    A pair with a constant column gets null, where Spark's ``corr`` would raise.
+    Each payment is added up once, under its pattern of nulls, and a pair takes the patterns that have both of
+    its columns. A pair with a constant column gets null, where Spark's ``corr`` would raise.
     """
+
+    def co_moment(left: str, right: str) -> str:
+        return f"(sum(products[{left}][{right}]) - sum(sums[{left}]) * sum(sums[{right}]) / sum(rows))"
+
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    # One narrow aggregate over a row per pair compiles well; one with columns for every pair does not.
-    every_pair = F.inline(array_of(f"struct({pair} AS pair, {x} AS x, {y} AS y)" for pair, (x, y) in enumerate(pairs)))
+    both_vary = "min(mins[x]) < max(maxs[x]) AND min(mins[y]) < max(maxs[y])"
+    pearson = f"try_divide({co_moment('x', 'y')}, sqrt({co_moment('x', 'x')} * {co_moment('y', 'y')}))"
     triangle = (
-        payments.select(array_of(f"double({name})" for name in columns).alias("values"))
-        .select("values", every_pair)
-        .selectExpr("pair", "get(values, x) AS x", "get(values, y) AS y")
-        .groupBy("pair")
-        .agg(
-            F.expr("regr_count(y, x) AS pair_count"),
-            F.expr("try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x) * regr_syy(y, x))) AS correlation"),
-        )
+        _sums_by_null_pattern(payments, columns)
+        .select("*", F.inline(array_of(f"struct({x} AS x, {y} AS y)" for x, y in pairs)))
+        .where("sums[x] IS NOT NULL AND sums[y] IS NOT NULL")
+        .groupBy("x", "y")
+        .agg(F.sum("rows").alias("pair_count"), F.expr(f"IF({both_vary}, {pearson}, NULL) AS correlation"))
     )
     cells = array_of(
-        f"struct({pair} AS pair, '{columns[x]}' AS column_x, '{columns[y]}' AS column_y)"
-        for pair, places in enumerate(pairs)
-        for x, y in sorted({places, places[::-1]})
+        f"struct({x} AS x, {y} AS y, '{columns[row]}' AS column_x, '{columns[column]}' AS column_y)"
+        for x, y in pairs
+        for row, column in sorted({(x, y), (y, x)})
     )
-    matrix = payments.sparkSession.tvf.inline(cells).join(triangle, "pair", "left")
+    matrix = payments.sparkSession.tvf.inline(cells).join(triangle, ["x", "y"], "left")
     return matrix.selectExpr(
         "column_x",
         "column_y",

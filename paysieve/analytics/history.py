@@ -9,6 +9,7 @@ from paysieve.functions.numbers import cents, flag, from_cents
 from paysieve.functions.signals import clock_signals, with_rule_features
 from paysieve.functions.times import DAY_MICROS, HOUR_MICROS, micros, whole_days
 from paysieve.operators.lookback import Lookback, with_lookback_counts
+from paysieve.operators.lookup import join_lookup
 from paysieve.operators.ordering import running_count, running_max, running_sum, with_running
 from paysieve.schemas import SIGNALS
 from paysieve.session import materialize
@@ -44,6 +45,14 @@ def history_signal(attempts: DataFrame, signal: str) -> DataFrame:
     return with_history(attempts, signal).select("attempt_id", signal)
 
 
+def prior_fraud_flags(attempts: DataFrame) -> DataFrame:
+    """``attempt_id`` and ``prior_fraud_flag``. On its own the flag needs no sort, only each sender's first fraud."""
+    frauds = attempts.where(F.col("is_fraud") == 1)
+    first_frauds = materialize(frauds.groupBy("sender_upi").agg(F.min("attempted_at").alias("first_fraud_at")))
+    comes_after = flag(F.col("attempted_at") > F.col("first_fraud_at")).alias("prior_fraud_flag")
+    return join_lookup(attempts, first_frauds, "sender_upi").select("attempt_id", comes_after).distinct()
+
+
 def attempt_risk_signals(attempts: DataFrame) -> DataFrame:
     """Each attempt's hour, six signals and rule-based risk score, all derived from the log itself."""
     signals = with_history(attempts, *HISTORY_INPUTS, keep=("new_device", "location_mismatch"))

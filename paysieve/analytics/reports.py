@@ -38,11 +38,15 @@ def fraud_by_hour(payments: DataFrame) -> DataFrame:
 
 
 def high_risk_senders(payments: DataFrame, top: int = 50, min_percentile: float = 0.95) -> DataFrame:
-    """The senders with the largest fraud amounts, ranked against all senders.
+    """The senders with the largest fraud amounts, ranked against all senders."""
+    return riskiest_of(materialize(sender_totals(payments).drop("last_txn_ts")), top, min_percentile)
+
+
+def riskiest_of(senders: DataFrame, top: int = 50, min_percentile: float = 0.95) -> DataFrame:
+    """:func:`high_risk_senders` from materialized sender totals.
 
     The percentile rises with the amount, so the leaders are picked first and only they are ranked.
     """
-    senders = materialize(sender_totals(payments).drop("last_txn_ts"))
     by_amount = [F.desc("fraud_cents"), F.asc_nulls_last("sender_upi")]
     leaders = materialize(senders.orderBy(*by_amount).limit(top))
 
@@ -124,7 +128,12 @@ def category_bank_heatmap(payments: DataFrame, top: int = 30) -> DataFrame:
 
 def rfm_tile_leaders(payments: DataFrame, top: int = 100) -> DataFrame:
     """The senders with the highest totals by the tile method of segmentation."""
-    profiles = tile_profiles(sender_activity(payments))
+    return tile_leaders_of(sender_activity(payments), top)
+
+
+def tile_leaders_of(senders: DataFrame, top: int = 100) -> DataFrame:
+    """:func:`rfm_tile_leaders` from materialized sender totals."""
+    profiles = tile_profiles(senders)
     columns = ["sender_upi", "recency_days", "frequency", "monetary", *SCORES, "rfm_total", "risk_segment"]
     return profiles.select(columns).orderBy(F.desc("rfm_total"), F.asc_nulls_last("sender_upi")).limit(top)
 

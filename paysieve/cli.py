@@ -9,17 +9,18 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.analytics.quality import acceptance_checks
-from paysieve.jobs import chain, exports, publish, scoring, training
+from paysieve.jobs import chain, exports, preparation, publish, scoring, training
 from paysieve.jobs.ingest import Landing, Ledger
 from paysieve.jobs.upkeep import LatestPredictions, SenderProfiles
+from paysieve.ml.features import Lookups
 from paysieve.plans import catalog
 from paysieve.session import build_session
-from paysieve.sources.locations import read_input
+from paysieve.sources.locations import read_for_many_passes, read_input
 from paysieve.sources.payment_csv import well_shaped_lines
-from paysieve.sources.tables import stream_table
+from paysieve.sources.tables import register_tables, stream_table
 from paysieve.streaming.alerts import AnomalyAlerts, MissedFraudAlerts, VelocityAlerts
 from paysieve.streaming.retraining import Retrainer
 from paysieve.streaming.scoring import LiveScorer
@@ -49,15 +50,24 @@ _OPTION_HELP = {
 }
 
 
-def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query, and show its result or write it as Parquet."""
-    result = catalog.queries()[args.name](spark, args.data)
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 
 
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query, and show its result or write it as Parquet."""
+    _deliver(catalog.queries()[args.name](spark, args.data), args)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a Spark SQL statement of your own, in which the data folder's tables go by their names."""
+    register_tables(spark, args.data)
+    _deliver(spark.sql(args.statement), args)
+
+
 def validate(spark: SparkSession, args: Arguments) -> int:
     """Run the acceptance checks on payments or delivered lines; exits with 1 if any fails."""
     rows = read_input(spark, args.input)
@@ -91,13 +101,13 @@ def refresh_profiles(spark: SparkSession, args: Arguments) -> None:
 
 def reports(spark: SparkSession, args: Arguments) -> None:
     """Publish the fraud reports."""
-    payments, predictions = read_input(spark, args.payments), read_input(spark, args.predictions)
+    payments, predictions = read_for_many_passes(spark, args.payments), read_input(spark, args.predictions)
     publish.publish_reports(payments, predictions, args.output, args.only).show(truncate=False)
 
 
 def explore(spark: SparkSession, args: Arguments) -> None:
     """Publish the tables behind the exploratory charts."""
-    publish.publish_exploration(read_input(spark, args.payments), args.output).show(truncate=False)
+    publish.publish_exploration(read_for_many_passes(spark, args.payments), args.output).show(truncate=False)
 
 
 def export_dataset(spark: SparkSession, args: Arguments) -> None:
@@ -115,23 +125,34 @@ def export_predictions(spark: SparkSession, args: Arguments) -> None:
     exports.export_predictions(read_input(spark, args.predictions), args.output).show(truncate=False)
 
 
+def prepare(spark: SparkSession, args: Arguments) -> None:
+    """Publish the scaled, balanced training set and the test set, with the scaler's constants."""
+    print(preparation.publish_training_set(read_for_many_passes(spark, args.payments), args.output))
+
+
+def publish_lookups(spark: SparkSession, args: Arguments) -> None:
+    """Publish the sender profiles and the bank and category codes, for scoring with --lookups."""
+    Lookups.fit(read_for_many_passes(spark, args.payments)).save(args.output)
+
+
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit the classifiers and publish the best one with a report."""
     recipes = {name: training.STANDARD_RECIPES[name] for name in args.only or training.STANDARD_RECIPES}
-    training.train_and_select(read_input(spark, args.payments), args.model, recipes)
+    training.train_and_select(read_for_many_passes(spark, args.payments), args.model, recipes)
     training.report_by_model(training.read_report(spark, args.model)).show(truncate=False)
 
 
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score request files, a table of single requests, or one JSON string."""
+    lookups = Lookups.load(spark, args.lookups) if args.lookups else None
     if args.json is not None:
-        run = scoring.score_payload(spark, args.json, args.model, args.output)
+        run = scoring.score_payload(spark, args.json, args.model, args.output, lookups)
         for row in run.results.collect() + run.quarantine.collect():
             print(json.dumps(row.asDict(), default=str, ensure_ascii=False))
     else:
         requests = read_input(spark, args.requests)
         job = scoring.score_documents if "json_text" in requests.columns else scoring.score_messages
-        run = job(requests, args.model, args.output)
+        run = job(requests, args.model, args.output, lookups)
     if args.document:
         run.write_document(f"{run.folder}/predictions.json")
     print(json.dumps({"folder": run.folder, **run.summary}))
@@ -186,8 +207,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("query", query, "data")
     command.add_argument("name", choices=list(catalog.queries()), metavar="NAME", help="one of: %(choices)s")
-    command.add_argument("--output", help="new folder for the result")
-    command.add_argument("--rows", type=int, default=20, help="rows to show when there is no --output")
+    add("sql", sql, "data").add_argument("statement", help="such as 'SELECT count(*) FROM payments'")
+    for command in (commands.choices["query"], commands.choices["sql"]):
+        command.add_argument("--output", help="new folder for the result")
+        command.add_argument("--rows", type=int, default=20, help="rows to show when there is no --output")
     add("validate", validate).add_argument("input", help="input: payments or delivered lines")
     command = add("ingest", ingest, "lines", "output")
     command.add_argument("--name", default="delivered_payments", help=_OPTION_HELP["name"])
@@ -200,10 +223,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("export-dataset", export_dataset, "payments", "output")
     add("export-sample", export_sample, "payments", "output").add_argument("--size", type=int, default=1000)
     add("export-predictions", export_predictions, "predictions", "output")
+    add("prepare", prepare, "payments", "output")
+    add("lookups", publish_lookups, "payments", "output")
     command = add("train", train, "payments", "model")
     command.add_argument("--only", nargs="+", choices=list(training.STANDARD_RECIPES), help="fit just these")
     command = add("score", score, "model", "output")
     command.add_argument("--document", action="store_true", help="also write a small run as one predictions.json")
+    command.add_argument("--lookups", help="location of the lookups of the payments that the model was trained on")
     requests = command.add_mutually_exclusive_group(required=True)
     requests.add_argument("--requests", help="input: request documents or single requests")
     requests.add_argument("--json", help="one request as a JSON object")

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.analytics import exploration, reports
-from paysieve.analytics.senders import quartile_profiles, sender_activity
+from paysieve.analytics.senders import quartile_profiles, sender_activity, sender_totals
 from paysieve.functions.numbers import total
 from paysieve.operators.frames import union_all
-from paysieve.session import concurrently
+from paysieve.session import concurrently, materialize, shared
 from paysieve.sources.store import Table
 
 
@@ -28,14 +28,16 @@ def publish_reports(payments: DataFrame, predictions: DataFrame, location: str,
     """Publish all nine reports, or ``only`` some, and return ``report, row_count, control_total``.
 
     A DataFrame keeps the file listing it was created with, so all reports see one state of the inputs.
+    The two sender reports share their totals, which are the only large shuffle of the ledger.
     """
+    senders = shared(lambda: materialize(sender_totals(payments)))
     available = {
         "fraud_summary": Publication(partial(reports.fraud_summary, payments), "total_fraud"),
         "fraud_by_hour": Publication(partial(reports.fraud_by_hour, payments), "fraud_count"),
-        "high_risk_senders": Publication(partial(reports.high_risk_senders, payments), "fraud_count"),
+        "high_risk_senders": Publication(lambda: reports.riskiest_of(senders()), "fraud_count"),
         "rolling_fraud_rate": Publication(partial(reports.rolling_fraud_rate, payments), "daily_fraud"),
         "category_bank_heatmap": Publication(partial(reports.category_bank_heatmap, payments), "fraud_txns"),
-        "rfm_tile_leaders": Publication(partial(reports.rfm_tile_leaders, payments), "frequency"),
+        "rfm_tile_leaders": Publication(lambda: reports.tile_leaders_of(senders()), "frequency"),
         "anomaly_flags": Publication(partial(reports.anomaly_flags, payments), "is_fraud"),
         "false_negatives": Publication(partial(reports.false_negatives, payments, predictions), "actual_label"),
         "bank_fraud_ranking": Publication(partial(reports.bank_fraud_ranking, payments), "fraud_count"),

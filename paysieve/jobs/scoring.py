@@ -1,4 +1,8 @@
-"""Batch scoring with a saved model. Nothing here fits anything."""
+"""Batch scoring with a saved model. Nothing here fits anything.
+
+A request is taken at its word. Given ``lookups``, a job first fills in the sender's profile and the bank and
+category codes that the request leaves out, so that the model sees what it saw in training.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.functions.risk import label_counts
 from paysieve.functions.times import audit_stamp, period_start, utc_now, within_months
 from paysieve.ml.bundle import Bundle
+from paysieve.ml.features import Lookups
 from paysieve.operators.frames import spread
 from paysieve.session import concurrently, materialize, stage_table
 from paysieve.sources import files
@@ -39,28 +44,35 @@ class ScoringRun:
         write_document(self.results, path, self.summary, "results", self.keys)
 
 
-def score_documents(documents: DataFrame, model_location: str, location: str) -> ScoringRun:
+def score_documents(
+    documents: DataFrame, model_location: str, location: str, lookups: Lookups | None = None
+) -> ScoringRun:
     """Score every request of JSON documents, given as ``file_id`` and ``json_text``."""
     bundle = Bundle.load(documents.sparkSession, model_location)
-    return _run(parse_documents(spread(documents)), ["file_id", "request_no"], bundle, location)
+    return _run(parse_documents(spread(documents)), ["file_id", "request_no"], bundle, location, lookups)
 
 
-def score_messages(messages: DataFrame, model_location: str, location: str) -> ScoringRun:
+def score_messages(
+    messages: DataFrame, model_location: str, location: str, lookups: Lookups | None = None
+) -> ScoringRun:
     """Score single requests, given as ``request_id`` and ``payload``, once each."""
     bundle = Bundle.load(messages.sparkSession, model_location)
-    return _run(parse_messages(messages), ["request_id"], bundle, location)
+    return _run(parse_messages(messages), ["request_id"], bundle, location, lookups)
 
 
-def score_payload(spark: SparkSession, payload: str, model_location: str, location: str) -> ScoringRun:
+def score_payload(
+    spark: SparkSession, payload: str, model_location: str, location: str, lookups: Lookups | None = None
+) -> ScoringRun:
     """Score one request given as a JSON string."""
     message = spark.sql("SELECT 1L AS request_id, :payload AS payload", {"payload": payload})
-    return score_messages(message, model_location, location)
+    return score_messages(message, model_location, location, lookups)
 
 
-def _run(parsed: DataFrame, keys: Sequence[str], bundle: Bundle, location: str) -> ScoringRun:
+def _run(parsed: DataFrame, keys: Sequence[str], bundle: Bundle, location: str, lookups: Lookups | None) -> ScoringRun:
     spark, now = parsed.sparkSession, utc_now()
     parsed = materialize(parsed)
-    scored, refused = bundle.score(accepted(parsed), keys, now), rejected(parsed)
+    requests = lookups.enrich(accepted(parsed)) if lookups else accepted(parsed)
+    scored, refused = bundle.score(requests, keys, now), rejected(parsed)
     with Versions(spark, location).new_version() as folder:
 
         def write(rows: DataFrame, name: str) -> DataFrame:

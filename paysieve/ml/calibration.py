@@ -1,11 +1,13 @@
 """Platt scaling (Platt, 1999): the sigmoid of a score that best predicts the label.
 
-All scorers are fitted together by Newton's method with step halving. An iteration is one grouped aggregate
-over the distinct scores, and the parameters stay in a DataFrame.
+MLlib fits a single scorer. Any number of scorers are fitted together by Newton's method with step halving: an
+iteration is one grouped aggregate over the distinct scores, and the parameters stay in a DataFrame.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,15 @@ MAX_ITERATIONS = 200
 RELATIVE_TOLERANCE = 1e-7
 
 
+def fit_sigmoid(scored: DataFrame, score: str, frauds: int, legits: int) -> tuple[float, float]:
+    """The slope and intercept of :func:`platt_scaling` for one scorer, whose classes have the given sizes."""
+    target = F.when(F.col("is_fraud") == 1, (frauds + 1) / (frauds + 2)).otherwise(1 / (legits + 2))
+    as_both_classes = F.stack(F.lit(2), F.lit(1), target, F.lit(0), 1 - target).alias("label", "weight")
+    examples = scored.select(array_to_vector(F.array(score)).alias("features"), as_both_classes)
+    fitted = LogisticRegression(weightCol="weight", tol=RELATIVE_TOLERANCE).fit(examples)
+    return float(fitted.coefficients[0]), fitted.intercept
+
+
 def platt_scaling(scored: DataFrame, by: str = "model_used", score: str = "fraud_probability") -> DataFrame:
     """``by, positives, negatives, slope, intercept, log_loss`` for each scorer that can be calibrated.
 

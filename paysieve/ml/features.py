@@ -15,7 +15,7 @@ from paysieve.operators.lookup import join_lookup, row_bytes, table_bytes
 from paysieve.operators.ordering import with_row_number
 from paysieve.schemas import FEATURES
 from paysieve.session import concurrently, materialize
-from paysieve.sources.store import Table
+from paysieve.sources.store import Versions
 
 CODED_FIELDS = ("bank", "category")
 
@@ -111,19 +111,24 @@ class Lookups:
         return cls(*concurrently(payments.sparkSession, steps))
 
     def save(self, location: str) -> None:
-        """Store the tables ``sender_profiles``, ``bank_codes`` and ``category_codes``."""
+        """Publish the tables ``sender_profiles``, ``bank_codes`` and ``category_codes``, all or none."""
         spark = self.senders.table.sparkSession
         tables = {f"{field}_codes": self.codes.table.where(F.col("field") == field) for field in CODED_FIELDS}
         tables["sender_profiles"] = self.senders.table
-        concurrently(spark, [partial(Table(spark, f"{location}/{name}").replace, tables[name]) for name in tables])
+        with Versions(spark, location).new_version() as folder:
+            concurrently(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Lookups:
-        """Read the tables that :meth:`save` stored."""
-        banks, categories = (Table(spark, f"{location}/{field}_codes").read() for field in CODED_FIELDS)
-        codes = banks.unionByName(categories)
-        profiles = Table(spark, f"{location}/sender_profiles").read()
-        return cls(SenderLookup.of(profiles), CodeLookup(codes, table_bytes(codes)))
+        """The newest tables that :meth:`save` published."""
+        folder = Versions(spark, location).latest().path
+
+        def codes() -> CodeLookup:
+            table = spark.read.parquet(*(f"{folder}/{field}_codes" for field in CODED_FIELDS))
+            return CodeLookup(table, table_bytes(table))
+
+        steps = [lambda: SenderLookup.of(spark.read.parquet(f"{folder}/sender_profiles")), codes]
+        return cls(*concurrently(spark, steps))
 
     def engineer(self, payments: DataFrame) -> DataFrame:
         """The payments with all features added; an unknown bank or category gets code 0."""

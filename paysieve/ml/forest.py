@@ -29,7 +29,7 @@ from paysieve.operators.sampling import SEED
 from paysieve.schemas import FEATURES, FOREST
 from paysieve.session import concurrently, scratch_folder
 
-TREES_PER_GROVE = 25
+TREES_PER_GROVE = 50
 
 # MLlib seeds a partition's bootstrap with the seed plus the partition's number, so groves keep well apart.
 GROVE_SEED_STRIDE = 1 << 32

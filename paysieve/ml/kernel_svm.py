@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from paysieve.functions.arrow import as_matrix, as_vectors
 from paysieve.functions.numbers import flag
 from paysieve.functions.vectors import VECTOR, sigmoid
-from paysieve.ml.calibration import platt_scaling
+from paysieve.ml.calibration import fit_sigmoid
 from paysieve.ml.smote import ClassCounts
 from paysieve.ml.training_set import Examples
 from paysieve.operators.sampling import SEED, sample_of, stratified_split
 from paysieve.schemas import SVM
-from paysieve.session import concurrently
+from paysieve.session import concurrently, materialize
 from paysieve.sources import files
 
 # The solver only creeps on the hinge's kink: as many iterations again gain under 0.5% of the objective.
@@ -140,8 +140,6 @@ def _held_out_sigmoid(
     split = stratified_split(examples.rows, "row_id", "is_fraud", seed=seed + 1)
     remaining = ClassCounts(examples.counts.legit - split.test_rows[0], examples.counts.fraud - split.test_rows[1])
     margin = fit_margin(Examples(examples.rows.where(split.side == "train"), remaining))
-    held_out = examples.rows.where(split.side == "test").select(
-        F.lit(SVM).alias("model_used"), "is_fraud", margin.column().alias("margin")
-    )
-    fitted = platt_scaling(held_out, score="margin").first()
-    return (fitted.slope, fitted.intercept) if fitted and fitted.slope > MIN_SLOPE else (MIN_SLOPE, 0.0)
+    held_out = examples.rows.where(split.side == "test").select("is_fraud", margin.column().alias("margin"))
+    slope, intercept = fit_sigmoid(materialize(held_out), "margin", split.test_rows[1], split.test_rows[0])
+    return (slope, intercept) if slope > MIN_SLOPE else (MIN_SLOPE, 0.0)

@@ -7,21 +7,24 @@ training, which would hide a new value of that feature at scoring time.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.vectors import array_of, double_literal
 from paysieve.schemas import FEATURES
+from paysieve.sources import files
 
 
 def _moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``position, mean, std`` per feature, from one scan. A constant's mean is its exact value."""
-    values = rows.select(F.posexplode(array_of(f"double({name})" for name in features)).alias("position", "value"))
-    return values.groupBy("position").agg(
-        F.expr("IF(stddev_pop(value) > 0, avg(value), min(value)) AS mean"), F.stddev_pop("value").alias("std")
+    """``feature, mean, std`` for each feature, from one scan; both are null without rows."""
+    # A shared count keeps the aggregate within the 100 fields that Spark will compile.
+    moments = array_of(
+        f"struct('{name}' AS feature, try_divide(sum(double({name})), count(*)) AS mean, stddev_pop({name}) AS std)"
+        for name in features
     )
+    return rows.agg(moments.alias("moments")).select(F.inline("moments"))
 
 
 @dataclass(frozen=True)
@@ -34,11 +37,22 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
-        """Measure the features; a constant one is divided by 1."""
-        means, divisors = [0.0] * len(features), [1.0] * len(features)
-        for position, mean, std in _moments(rows, features).collect():
-            means[position], divisors[position] = mean, std or 1.0
-        return cls(list(features), means, divisors)
+        """Measure features that hold no null; a constant one is divided by 1."""
+        moments = _moments(rows, features).collect()
+        means = {row.feature: row.mean or 0.0 for row in moments}
+        if constants := [row.feature for row in moments if row.std == 0]:
+            # Their sums are rounded, so only the value itself scales to exactly 0.
+            means |= rows.select(constants).first().asDict()
+        return cls(list(features), list(means.values()), [row.std or 1.0 for row in moments])
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Write the constants as a new JSON file, for scaling other rows later."""
+        files.write_json(spark, path, asdict(self))
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Scaler:
+        """Read the file that :meth:`write` wrote."""
+        return cls(**files.read_json(spark, path))
 
     def vector(self) -> Column:
         """The scaled features of a row as one array, picked by name from its columns."""
@@ -50,8 +64,7 @@ class Scaler:
 
 def feature_skew(training: DataFrame, serving: DataFrame) -> DataFrame:
     """Each feature's moments on both sides, and how many training deviations its mean has moved."""
-    names = training.sparkSession.tvf.posexplode(F.lit(list(FEATURES))).toDF("position", "feature")
-    trained = _moments(training, FEATURES).toDF("position", "train_mean", "train_std")
-    served = _moments(serving, FEATURES).toDF("position", "serving_mean", "serving_std")
-    both = names.join(trained, "position", "left").join(served, "position", "left").drop("position")
+    trained = _moments(training, FEATURES).toDF("feature", "train_mean", "train_std")
+    served = _moments(serving, FEATURES).toDF("feature", "serving_mean", "serving_std")
+    both = trained.join(served, "feature")
     return both.withColumn("mean_shift", F.expr("(serving_mean - train_mean) / IF(train_std > 0, train_std, 1)"))

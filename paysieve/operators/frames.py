@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Each generator becomes one JVM method, and the JVM only ever interprets a method of over 8,000 bytes.
+COLUMNS_PER_GENERATOR = 6
+
 
 def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each row computes them once.
@@ -15,7 +18,10 @@ def computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     The optimizer copies a column's whole expression into every filter that mentions it, but it leaves the
     output of a generator alone.
     """
-    return frame.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    named = [column.alias(name) for name, column in columns.items()]
+    for first in range(0, len(named), COLUMNS_PER_GENERATOR):
+        frame = frame.select("*", F.inline(F.array(F.struct(*named[first : first + COLUMNS_PER_GENERATOR]))))
+    return frame
 
 
 def salt(salts: int, *columns: str) -> Column:

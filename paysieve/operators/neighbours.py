@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.arrow import as_matrix, lists_by_row
 from paysieve.functions.vectors import VECTOR, array_of
 from paysieve.operators.boxtree import BoxTree, NearestSearch
+from paysieve.operators.lookup import join_lookup
 from paysieve.operators.sampling import SEED, uniform
 from paysieve.session import materialize, shuffle_partitions
 
@@ -104,11 +105,11 @@ def _in_waves(visitors: DataFrame, hosts: DataFrame, count: int) -> tuple[DataFr
     """Add ``wave`` to both sides, so that a popular shard meets its visitors in groups of bounded size."""
     if count <= MAX_SHARD_POINTS:
         return visitors.withColumn("wave", F.lit(0)), hosts.withColumn("wave", F.lit(0))
-    # One row per shard.
-    waves = F.broadcast(visitors.groupBy("shard").agg(F.ceil(F.count("*") / MAX_SHARD_POINTS).alias("waves")))
+    waves = materialize(visitors.groupBy("shard").agg(F.ceil(F.count("*") / MAX_SHARD_POINTS).alias("waves")))
+    visited = join_lookup(hosts, waves, "shard").where("waves IS NOT NULL")
     return (
-        visitors.join(waves, "shard").selectExpr(*visitors.columns, "pmod(xxhash64(id), waves) AS wave"),
-        hosts.join(waves, "shard").selectExpr(*hosts.columns, "explode(sequence(0, waves - 1)) AS wave"),
+        join_lookup(visitors, waves, "shard").selectExpr(*visitors.columns, "pmod(xxhash64(id), waves) AS wave"),
+        visited.selectExpr(*hosts.columns, "explode(sequence(0, waves - 1)) AS wave"),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,17 @@ from paysieve.functions import addresses
 from paysieve.functions.signals import with_rule_features
 from paysieve.functions.times import moment
 from paysieve.functions.vectors import unpacked
+from paysieve.jobs.preparation import SCALER_FILE, PreparedSet, publish_training_set
 from paysieve.ml import features, smote
-from paysieve.ml.training_set import TrainingSet, scaled_ledger
+from paysieve.ml.training_set import scaled_ledger
 from paysieve.operators import sampling
 from paysieve.operators.neighbours import APPROXIMATE
 from paysieve.schemas import FEATURES
+from paysieve.session import scratch_folder
 from paysieve.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def address_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payment's addresses are well formed, and whether its sender looks disposable."""
@@ -64,8 +70,11 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature matrix with every feature at mean 0 and deviation 1."""
-    rows, _ = scaled_ledger(read_table(spark, data_dir, "payments"))
+    """The feature matrix with every feature at mean 0 and deviation 1; the constants go to a file, which is logged."""
+    rows, scaler = scaled_ledger(read_table(spark, data_dir, "payments"))
+    path = f"{scratch_folder(spark, 'scaler')}/{SCALER_FILE}"
+    scaler.write(spark, path)
+    logger.info("Means and divisors are in %s", path)
     return rows.select("transaction_id", *unpacked(FEATURES), "is_fraud")
 
 
@@ -89,6 +98,8 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaled train, test and synthetic rows that the classifiers learn from and are judged on."""
-    rows = TrainingSet.of(read_table(spark, data_dir, "payments")).scaled_rows()
-    return rows.select("row_id", "origin", "is_fraud", "base_id", "neighbour_id", *unpacked(FEATURES))
+    """Publish the training set and return its scaled train, synthetic and test rows."""
+    location = scratch_folder(spark, "training-set")
+    publish_training_set(read_table(spark, data_dir, "payments"), location)
+    prepared = PreparedSet.load(spark, location)
+    return prepared.train.unionByName(prepared.test)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.risk import explanation
@@ -13,7 +15,7 @@ from paysieve.ml.scaling import feature_skew
 from paysieve.ml.training_set import TrainingSet
 from paysieve.operators.frames import spread
 from paysieve.schemas import FEATURES, LOGISTIC
-from paysieve.session import scratch_folder
+from paysieve.session import concurrently, scratch_folder
 from paysieve.sources.request_json import accepted, blank_unless_ok, parse_documents, parse_messages
 from paysieve.sources.tables import read_table
 
@@ -25,6 +27,12 @@ def published_model(spark: SparkSession, data_dir: str) -> str:
     return location
 
 
+def _published_lookups(spark: SparkSession, data_dir: str) -> Lookups:
+    location = scratch_folder(spark, "lookups")
+    Lookups.fit(read_table(spark, data_dir, "payments")).save(location)
+    return Lookups.load(spark, location)
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_messages(read_table(spark, data_dir, "score_requests"))
 
@@ -50,9 +58,7 @@ def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger's profiles and codes as lookup tables, and fill the requests' gaps from them."""
-    location = scratch_folder(spark, "lookups")
-    Lookups.fit(read_table(spark, data_dir, "payments")).save(location)
-    enriched = Lookups.load(spark, location).enrich(accepted(_requests(spark, data_dir)))
+    enriched = _published_lookups(spark, data_dir).enrich(accepted(_requests(spark, data_dir)))
     return enriched.select("request_id", "known_sender", "rfm_total", "risk_segment_enc", "bank_enc", "category_enc")
 
 
@@ -76,6 +82,14 @@ def score_single_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.results.drop("scored_at")
 
 
+def score_enriched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the single requests with their senders' real profiles and their real codes in place of the defaults."""
+    steps = [partial(publish, spark, data_dir) for publish in (published_model, _published_lookups)]
+    model, lookups = concurrently(spark, steps)
+    messages = read_table(spark, data_dir, "score_requests")
+    return scoring.score_messages(messages, model, scratch_folder(spark, "scores"), lookups).results.drop("scored_at")
+
+
 def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole ledger into a predictions table and return that table."""
     payments = read_table(spark, data_dir, "payments")

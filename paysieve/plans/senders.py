@@ -57,7 +57,7 @@ def sender_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_prior_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each attempt, whether its sender had a fraud before it."""
-    return history.history_signal(read_table(spark, data_dir, "payment_attempts"), "prior_fraud_flag")
+    return history.prior_fraud_flags(read_table(spark, data_dir, "payment_attempts"))
 
 
 def attempt_risk_signals(spark: SparkSession, data_dir: str) -> DataFrame:

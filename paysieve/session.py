@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
@@ -94,3 +96,14 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]], lim
     with ThreadPoolExecutor(max_workers=limit) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def shared(step: Callable[[], Result]) -> Callable[[], Result]:
+    """``step``, run only when first asked for; concurrent callers wait for that one result."""
+    remembered, lock = cache(step), Lock()
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.session import stage_table
 from paysieve.sources import files
 from paysieve.sources.payment_csv import read_dataset, read_delivered_files
 from paysieve.sources.request_json import read_documents
@@ -34,3 +35,9 @@ def read_input(spark: SparkSession, source: str) -> DataFrame:
     if kind in _FILE_READERS:
         return _FILE_READERS[kind](spark, versions.latest().path if versions.exists() else path)
     return open_table(spark, path).read() if versions.exists() else spark.read.parquet(path)
+
+
+def read_for_many_passes(spark: SparkSession, source: str) -> DataFrame:
+    """:func:`read_input` for a job that scans its input repeatedly: the CSV data set is parsed only once."""
+    rows = read_input(spark, source)
+    return stage_table(rows, "dataset") if source.startswith("csv:") else rows

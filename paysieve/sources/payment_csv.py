@@ -49,14 +49,18 @@ def _with_field_texts(lines: DataFrame) -> DataFrame:
     ``from_csv`` is no help here: it hides a wrong shape, and some characters spill over into the next line.
     """
     raw = F.col("raw_line")
-    pieces = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({_FIELD})"))
-    cut = computed_once(lines, {"_pieces": F.when(raw.rlike(_WELL_SHAPED), pieces)})
 
-    def unquoted(piece: str) -> str:
-        return f"""IF(startswith({piece}, '"'), replace(substr({piece}, 2, length({piece}) - 2), '""', '"'), {piece})"""
+    def unquoted(piece: Column) -> Column:
+        inner = F.replace(piece.substr(F.lit(2), F.length(piece) - 2), F.lit('""'), F.lit('"'))
+        return F.when(piece.startswith('"'), inner).otherwise(piece)
 
-    texts = ", ".join(f"{unquoted(f'_pieces[{at}]')} AS {name}" for at, name in enumerate(PAYMENTS.names))
-    return computed_once(cut, {"_fields": F.expr(f"IF(_pieces IS NULL, NULL, struct({texts}))")})
+    # Most lines hold no quote, and are simply cut at their commas.
+    pieces = F.when(~raw.contains('"'), F.split(raw, ",")).when(
+        raw.rlike(_WELL_SHAPED), F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(f",({_FIELD})"))
+    )
+    texts = F.struct(*(unquoted(F.get("_pieces", at)).alias(name) for at, name in enumerate(PAYMENTS.names)))
+    cut = computed_once(lines, {"_pieces": pieces})
+    return computed_once(cut, {"_fields": F.when(F.array_size("_pieces") == len(PAYMENTS), texts)})
 
 
 def _typed(field: StructField) -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -171,6 +173,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_generated_method(rows: DataFrame) -> int:
+    """The bytecode size of the longest method that Spark generates for a plan."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}), redirect_stdout(io.StringIO()) as text:
+        rows.select("*").explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text.getvalue())))
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changes}

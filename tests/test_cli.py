@@ -40,6 +40,9 @@ def test_from_the_csv_data_set_to_scores(spark, run, tmp_path):
     assert [result["transaction_id"] for result in document["results"]] == [record["transaction_id"] for record in sent]
     assert document["high_risk_count"] == sum(result["predicted_fraud"] for result in document["results"])
     batch = json.loads(run("score --requests table:score_requests --model {out}/model --output {out}/scores"))
+    run("lookups --payments csv:{out}/dataset --output {out}/lookups")
+    enriched = run("score --requests table:score_requests --lookups {out}/lookups --model {out}/model --output {out}/e")
+    assert json.loads(enriched)["total"] == batch["total"]
     run("score-stream --data {data} --model {out}/model --output {out}/live")
     assert read_input(spark, f"{tmp_path}/live/results").count() == batch["total"]
     run("backfill --payments table:payments --model {out}/model --output {out}/predictions")
@@ -69,6 +72,10 @@ def test_queries_streams_and_upkeep(spark, run, tiny_dir, tmp_path):
     assert "total_transactions" in run("query fraud_summary --data {data}")
     run("query fraud_by_hour --data {data} --output {out}/hours")
     assert_same_rows(read_input(spark, f"{tmp_path}/hours"), expected(tiny_dir, "fraud_by_hour"))
+    run("sql 'SELECT count(*) AS total_transactions FROM payments' --data {data} --output {out}/own")
+    assert_same_rows(read_input(spark, f"{tmp_path}/own"), expected(tiny_dir, "fraud_summary").select([0]))
+    prepared = Path(run("prepare --payments table:payments --output {out}/prepared").strip())
+    assert {entry.name for entry in prepared.glob("[!.]*")} == {"train", "test", "scaler.json", "class_counts.json"}
     run("stream anomaly-alerts --data {data} --output {out}/alerts")
     assert_same_rows(read_input(spark, f"{tmp_path}/alerts"), expected(tiny_dir, "stream_anomaly_flags"))
     for _ in range(2):

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from paysieve.analytics.evaluation import approx_monthly_auc
+from paysieve.analytics.exploration import correlation_matrix
 from paysieve.analytics.senders import approx_rfm_segments
-from paysieve.ml.calibration import platt_scaling
+from paysieve.ml.calibration import fit_sigmoid, platt_scaling
 from paysieve.plans import evaluation, exploration, senders
 from paysieve.sources.tables import read_table
 from tests.support import as_pandas, auc, expected
@@ -120,3 +121,24 @@ def test_calibration_copes_with_hard_scorers_and_skips_hopeless_ones(spark):
     for fit in fits:
         own = rows.loc[fit.model_used]
         assert_is_the_platt_optimum(fit, own.is_fraud.to_numpy(), own.fraud_probability.to_numpy())
+
+
+@pytest.mark.parametrize("label", ["id >= 1990", "id > 1500 + 400 * sin(id)"])
+def test_a_single_scorers_sigmoid_is_the_one_fitted_among_many(spark, label):
+    scored = spark.range(2000).selectExpr("'SVM' AS model_used", f"int({label}) AS is_fraud", "id / 500 - 2 AS margin")
+    among_many = platt_scaling(scored, score="margin").first()
+    alone = fit_sigmoid(scored, "margin", among_many.positives, among_many.negatives)
+    assert alone == pytest.approx((among_many.slope, among_many.intercept), rel=1e-3)
+
+
+def test_correlations_keep_their_precision_on_large_and_nearly_equal_values(spark):
+    rows = spark.range(5000).selectExpr(
+        "1e9D + id % 7 / 64 AS large",
+        "IF(id % 5 = 0, NULL, id % 7 + id % 3) AS gappy",
+        "IF(id % 5 = 0, 3.3D, 0.1D) AS constant_beside_gappy",
+    )
+    found = as_pandas(correlation_matrix(rows, tuple(rows.columns)))
+    wanted = as_pandas(rows).assign(large=lambda frame: frame.large - 1e9).corr()
+    matrix = found.pivot(index="column_x", columns="column_y", values="correlation")
+    np.testing.assert_allclose(matrix.loc[rows.columns, rows.columns], wanted, atol=1e-9)
+    assert np.isnan(matrix.gappy["constant_beside_gappy"])

@@ -9,13 +9,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.functions.vectors import VECTOR, unpacked
 from paysieve.jobs import chain, publish, scoring, training
 from paysieve.jobs.ingest import Landing, Ledger
+from paysieve.jobs.preparation import PreparedSet, publish_training_set
 from paysieve.jobs.upkeep import LatestPredictions, SenderProfiles
 from paysieve.ml.bundle import Bundle
 from paysieve.ml.forest import ForestModel
 from paysieve.ml.logistic import LogisticModel
-from paysieve.schemas import FOREST, LOGISTIC, PAYMENT_DATASET
+from paysieve.ml.smote import ClassCounts
+from paysieve.schemas import FEATURES, FOREST, LOGISTIC, PAYMENT_DATASET
 from paysieve.sources.store import Table, Versions
 from paysieve.sources.tables import read_table
 from tests.support import Stopped, as_pandas, assert_same_rows, expected, stopping_before_commit
@@ -79,6 +82,18 @@ def test_publishing_a_named_report_again_replaces_it(spark, tiny_dir, tmp_path):
         publish.publish_reports(*inputs, str(tmp_path), only=["nonsense"])
 
 
+def test_a_published_training_set_carries_what_it_takes_to_scale_other_rows(spark, awkward_dir, tmp_path):
+    publish_training_set(read_table(spark, awkward_dir, "payments"), str(tmp_path))
+    prepared = PreparedSet.load(spark, str(tmp_path))
+    assert ClassCounts.of(prepared.train.where("origin = 'train'")) == prepared.before_balancing
+    assert ClassCounts.of(prepared.train) == prepared.after_balancing == prepared.before_balancing.balanced()
+
+    unscaled = spark.createDataFrame(expected(awkward_dir, "feature_matrix"))
+    held_out = unscaled.withColumnRenamed("transaction_id", "row_id").join(prepared.train, "row_id", "left_anti")
+    rescaled = held_out.withColumn(VECTOR, prepared.scaler.vector()).select("row_id", *unpacked(FEATURES))
+    assert_same_rows(prepared.test.select(rescaled.columns), rescaled)
+
+
 def test_training_publishes_the_best_model_with_its_report(spark, tiny_dir, tmp_path):
     payments, location = read_table(spark, tiny_dir, "payments"), str(tmp_path)
     recipes = {LOGISTIC: LogisticModel.fit, FOREST: partial(ForestModel.fit, trees=5)}

@@ -8,11 +8,15 @@ import pytest
 
 from paysieve.ml.bundle import Bundle
 from paysieve.plans import catalog
+from paysieve.sources.payment_csv import parse_lines
 from paysieve.sources.tables import read_table
-from tests.support import physical_plan, settings
+from tests.support import largest_generated_method, physical_plan, settings
 
 QUERIES = catalog.queries()
 
+# The JVM never compiles a longer method.
+MAX_METHOD_BYTES = 8000
+
 
 @pytest.fixture
 def plan_of(spark, small_dir):
@@ -69,3 +73,21 @@ def test_json_is_parsed_once_and_in_the_jvm(plan_of, name):
 def test_scoring_with_the_logistic_model_is_a_plain_projection(spark, small_dir, model_location):
     scored = Bundle.load(spark, model_location).score(read_table(spark, small_dir, "payments"))
     assert not re.search("Exchange|Python|UDF", physical_plan(scored))
+
+
+@pytest.mark.parametrize(
+    "name", ["request_features", "read_request_files", "correlation_matrix", "serving_feature_skew", "feature_matrix"]
+)
+def test_generated_code_is_short_enough_to_be_compiled(spark, small_dir, name):
+    assert largest_generated_method(QUERIES[name](spark, small_dir)) <= MAX_METHOD_BYTES
+
+
+def test_the_line_parser_and_the_scorer_are_short_enough_to_be_compiled(spark, small_dir, model_location):
+    parsed = parse_lines(read_table(spark, small_dir, "payment_lines"))
+    scored = Bundle.load(spark, model_location).score(read_table(spark, small_dir, "payments"))
+    assert max(map(largest_generated_method, (parsed, scored))) <= MAX_METHOD_BYTES
+
+
+@pytest.mark.parametrize("name", ["monthly_missed_fraud", "sender_prior_fraud", "correlation_matrix"])
+def test_aggregates_that_can_be_hashed_sort_nothing(plan_of, name):
+    assert not re.search("SortAggregate|Window", plan_of(name))
