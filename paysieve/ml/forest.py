@@ -29,7 +29,10 @@ from paysieve.operators.sampling import SEED
 from paysieve.schemas import FEATURES, FOREST
 from paysieve.session import concurrently, scratch_folder
 
-TREES_PER_GROVE = 50
+TREES_PER_GROVE = 25
+
+# The most nodes a forest may be able to grow; at 28 bytes each they are still a broadcast of under 1 GB.
+MAX_NODES = 1 << 25
 
 # MLlib seeds a partition's bootstrap with the seed plus the partition's number, so groves keep well apart.
 GROVE_SEED_STRIDE = 1 << 32
@@ -57,6 +60,8 @@ class ForestModel:
         seed: int = SEED,
     ) -> ForestModel:
         """Grow every tree on its own bootstrap of all the examples."""
+        if trees * 2 ** (max_depth + 1) > MAX_NODES:
+            raise ValueError(f"{trees} trees of depth {max_depth} could outgrow the {MAX_NODES} nodes a scorer holds.")
         spark, rows = examples.rows.sparkSession, examples.for_mllib()
 
         def grow(first_tree: int) -> DataFrame:

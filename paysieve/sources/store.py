@@ -76,6 +76,11 @@ class Versions:
         yield f"{self.location}/{name}"
         files.write_text(self.spark, f"{self.location}/_commits/{name}", "")
 
+    def mark(self, label: str) -> None:
+        """Commit a label alone, for a fact that must outlive a restart."""
+        with self.new_version(label):
+            pass
+
 
 class Table(Versions):
     """A Parquet table that can be replaced or added to."""

@@ -12,12 +12,10 @@ from paysieve.functions.times import DAY_MICROS, HOUR_MICROS, at_micros, micros
 from paysieve.operators.frames import salt
 from paysieve.operators.lookup import salted_join
 from paysieve.session import concurrently, materialize
-from paysieve.sources.store import KeyedTable, Table
+from paysieve.sources.store import KeyedTable, Table, Versions
 from paysieve.streaming.runner import AppendingJob, batch_label, start_stream, write_once
 
-# Part of the join's stored state: a job that changes it needs a new location.
 JOIN_SALTS = 8
-
 MAX_LATENESS_MICROS = DAY_MICROS
 
 
@@ -34,14 +32,23 @@ class MissedFraudAlerts(AppendingJob):
 
     Any time may pass between the two, so the join's state never expires; only frauds and cleared predictions
     enter it. The frauds, which are few, are repeated per salt, so that one much-scored payment is spread out.
+    More ``salts`` spread it further and store the frauds more often. The state is laid out by their number, so
+    a location keeps the one that it was first given.
     """
 
+    def __init__(self, spark: SparkSession, location: str, salts: int = JOIN_SALTS) -> None:
+        super().__init__(spark, location)
+        chosen = Versions(spark, f"{location}/_salts")
+        if not chosen.exists():
+            chosen.mark(str(salts))
+        self._salts = int(chosen.latest().label)
+
     def start(self, payments: DataFrame, predictions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of payments and one of predictions."""
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))).alias("salt")
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))).alias("salt")
         frauds = payments.where(F.col("is_fraud") == 1).select("transaction_id", "amount", "sender_upi", every_salt)
         cleared = cleared_predictions(predictions).select(
-            "transaction_id", "model_used", "scored_at", "fraud_probability", salt(JOIN_SALTS).alias("salt")
+            "transaction_id", "model_used", "scored_at", "fraud_probability", salt(self._salts).alias("salt")
         )
         return self._start(frauds.join(cleared, ["transaction_id", "salt"]).drop("salt"), interval)
 

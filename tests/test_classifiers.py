@@ -86,6 +86,11 @@ def test_the_node_table_scores_and_weighs_like_mllib(rings):
     np.testing.assert_allclose(importances, theirs.featureImportances.toArray(), atol=1e-5)
 
 
+def test_a_forest_that_could_outgrow_a_broadcast_is_refused_before_it_is_fitted(rings):
+    with pytest.raises(ValueError, match="could outgrow"):
+        ForestModel.fit(rings, max_depth=25)
+
+
 def test_the_standard_forest_has_200_different_trees(bundles):
     trees = as_pandas(bundles[FOREST].classifier.nodes).groupby("tree").gain.sum()
     assert trees.index.tolist() == list(range(200))

@@ -76,6 +76,16 @@ def test_restarts_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, job, tab
     assert_same_rows(finished.trend() if job is FraudTrend else finished.read(), expected(awkward_dir, result))
 
 
+def test_a_restart_with_other_salts_still_finds_the_stored_partners(spark, tiny_dir, tmp_path):
+    inbox, tables = Inbox(spark, tiny_dir, tmp_path), ["payments", "predictions"]
+    for piece, salts in enumerate([3, 16, 1]):
+        inbox.deliver("payments", piece)
+        inbox.deliver("predictions", PIECES - 1 - piece)
+        job = MissedFraudAlerts(spark, f"{tmp_path}/out", salts)
+        job.start(*map(inbox.stream, tables)).awaitTermination()
+    assert_same_rows(job.read(), expected(tiny_dir, "stream_missed_fraud"))
+
+
 @pytest.mark.parametrize(
     ("tables", "order_by"), [("small_dir", "received_at"), ("awkward_dir", "received_at"), ("awkward_dir", None)]
 )
