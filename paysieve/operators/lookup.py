@@ -9,8 +9,9 @@ from paysieve.functions.numbers import has_hash_in
 from paysieve.operators.frames import salt
 from paysieve.session import byte_size, shuffle_partitions
 
-HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
+# Fewer sampled rows than this say nothing about a key's share.
+MIN_HOT_SAMPLES = 10
 MAX_SALTS = 1024
 FIELD_BYTES = 8
 
@@ -49,18 +50,28 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``lookup``, which has one row per ``key``, to ``facts``, however often a key repeats there.
 
-    The rows of the most common keys, null included, are scattered, and their lookup row is repeated to
-    match. Filters cannot move below the salt, so apply them to ``facts`` first.
+    The rows of hot keys, null included, are scattered, and their lookup row is repeated to match. Filters
+    cannot move below the salt, so apply them to ``facts`` first. The keys of ``facts`` are read twice, so pass
+    a scan or a materialized frame.
     """
+    hot = hot_key_hashes(facts, key)
+    if not hot:
+        return facts.join(lookup, key, how)
     salts = min(MAX_SALTS, 4 * shuffle_partitions(facts.sparkSession))
-    is_hot = _is_hot_key(facts, key)
+    is_hot = has_hash_in(key, hot)
     scattered = facts.withColumn("_salt", F.when(is_hot, salt(salts)).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def _is_hot_key(facts: DataFrame, key: str) -> Column:
-    """A test for the keys that a sample of the facts shows to be the most common."""
+def hot_key_hashes(facts: DataFrame, key: str) -> list[int]:
+    """The ``xxhash64`` of each key that alone would fill over half a shuffle partition, judged by a sample.
+
+    There are thus fewer than two such keys per partition.
+    """
+    most = 2 * shuffle_partitions(facts.sparkSession)
     sampled = facts.select(F.xxhash64(key).alias("key_hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    common = sampled.groupBy("key_hash").count().where("count > 1").orderBy(F.desc("count")).limit(HOT_KEYS)
-    return has_hash_in(key, (row.key_hash for row in common.collect()))
+    # The grand total of the rollup is the largest count and the only row without a hash.
+    counts = dict(sampled.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").limit(most + 1).collect())
+    total = counts.pop(None, 0)
+    return [key_hash for key_hash, count in counts.items() if count >= MIN_HOT_SAMPLES and count * most > total]

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from threading import Lock
 from typing import TypeVar
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -71,12 +73,51 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class Workspace:
+    """A new folder in the shared scratch space for the intermediate tables of one piece of work.
+
+    The folder goes when the application ends, or earlier at the end of a ``with`` block.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = spark._jvm.org.apache.hadoop.fs.Path(scratch_folder(spark, purpose))
+        self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._system.cancelDeleteOnExit(self._folder)
+        self._system.delete(self._folder, True)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once into a Parquet table, which outlives any executor, and read it back."""
+        path = self.new_path()
+        frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+
 def stage_table(frame: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: for wide tables whose readers need few columns."""
-    spark = frame.sparkSession
-    path = scratch_folder(spark, purpose)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return Workspace(frame.sparkSession, purpose).stage(frame)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, so that successive passes reuse the disk."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
