@@ -10,7 +10,7 @@ class Template(NamedTuple):
 
     :param license: The licence's SPDX identifier, or another name.
     :param text: The wording; case, punctuation and line breaks do not matter.
-    :param required: Words of the text that tell this licence from its relatives, and must all be aligned.
+    :param required: Words of the text that tell this licence from its relatives; each must be aligned in a phrase.
     """
 
     license: str

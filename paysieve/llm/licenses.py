@@ -106,7 +106,7 @@ class Scanner:
             places = known_places[np.isin(known_numbers, template, kind="table")]
             for stretch in _dense_stretches(places, words.texts[places], needed, width):
                 for pairs in _alignments(numbers, stretch, template, needed, width):
-                    if set(required) <= {template[place] for _, place in pairs}:
+                    if set(required) <= {template[place] for place in _in_phrases(pairs)}:
                         first, last, aligned = pairs[0][0], pairs[-1][0], len(pairs)
                         offsets = int(words.starts[first]), int(words.ends[last])
                         match = Match(name, aligned / len(template), *offsets, aligned, last + 1 - first - aligned)
@@ -163,6 +163,12 @@ def _densest(pairs: list[Pair], width: int) -> list[Pair]:
     return max(runs, key=len, default=[])
 
 
+def _in_phrases(pairs: list[Pair]) -> list[int]:
+    """The template's aligned places, less those whose word stands apart from all other aligned words."""
+    aligned = {here for here, _ in pairs}
+    return [there for here, there in pairs if len(pairs) == 1 or aligned & {here - 1, here + 1}]
+
+
 def _without_overlaps(matches: list[Match]) -> list[Match]:
     kept: list[Match] = []
     for match in sorted(matches, key=lambda match: -round(match.strength())):

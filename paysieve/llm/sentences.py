@@ -1,4 +1,4 @@
-"""Cutting texts into short sentences of normalised words, with the common disguises of a word undone."""
+"""Cutting texts into sentences of normalised words, with the common disguises of a word undone."""
 
 from __future__ import annotations
 
@@ -11,27 +11,20 @@ import pyarrow.compute as pc
 from paysieve.functions.arrow import as_lists
 from paysieve.llm.batches import run_sums, split_words, starts_of
 
-# A longer sentence is read as several, so that length alone adds up to nothing.
-SENTENCE_WORDS = 12
 MIN_SPACED_LETTERS = 3
 
 
 class Sentences(NamedTuple):
-    """Consecutive sentences: the distinct words, an index into them per word, words per sentence, sentences per text."""
+    """The distinct words of some texts, an index into them per word, words per sentence and sentences per text."""
 
     vocabulary: pa.Array
     codes: np.ndarray
     lengths: np.ndarray
     per_text: np.ndarray
 
-    def pick(self, numbers: np.ndarray) -> pa.ListArray:
-        """The words of some of the sentences."""
-        codes = as_lists(self.lengths, self.codes).take(numbers).flatten()
-        return as_lists(self.lengths[numbers], self.vocabulary.take(codes))
-
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """All words of the texts, cut after ``.``, ``!``, ``?``, a line feed, or :data:`SENTENCE_WORDS` words.
+    """All words of the texts, cut after ``.``, ``!``, ``?`` or a line feed.
 
     Words are lower-cased and keep only letters and digits, so ``I.d.i.o.t`` is one word; so are letters that
     stand alone in a row, as in ``i d i o t``.
@@ -44,9 +37,6 @@ def split_sentences(texts: pa.Array) -> Sentences:
     cleaned = _letters_and_digits(tokens).dictionary_encode()
     words, codes, kept = _join_spaced_letters(cleaned.dictionary, cleaned.indices.to_numpy()[codes], opens)
     codes, opens, lengths = codes[kept], opens[kept], run_sums(kept, lengths)
-
-    places = np.arange(len(codes), dtype=np.int32)
-    opens = (places - np.maximum.accumulate(places * opens)) % SENTENCE_WORDS == 0
     return Sentences(words, codes, np.diff(np.flatnonzero(opens), append=len(codes)), run_sums(opens, lengths))
 
 
@@ -56,7 +46,9 @@ def _letters_and_digits(tokens: pa.Array) -> pa.Array:
     return pc.replace_with_mask(trimmed, mixed, pc.replace_substring_regex(trimmed.filter(mixed), r"[^\pL\pN]+", ""))
 
 
-def _join_spaced_letters(words: pa.Array, codes: np.ndarray, opens: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _join_spaced_letters(
+    words: pa.Array, codes: np.ndarray, opens: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Put each run of single letters in the place of its first, and tell which places remain."""
     single = (pc.utf8_length(words).to_numpy() == 1)[codes]
     letters = np.flatnonzero(single)

@@ -1,18 +1,21 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel and Nyström landmarks.
 
-The kernel of two sentences is the sum of :mod:`~paysieve.llm.string_kernel` over their pairs of words. A few
-hundred landmark words turn it into explicit features (Williams and Seeger, 2001), on which a linear machine is
-fitted. A text is as toxic as its worst sentence.
-
-The machine learns from labelled sentences. Where a label belongs to a longer text, all sentences of a clean text
-are clean, and at least one of a toxic text is toxic. So, as in Andrews et al. (2002), executors pick each text's
-worst sentence under the model so far and give it the text's label, and the machine is fitted again.
+The machine learns from labelled sentences as bags of words (Andrews et al., 2002): a sentence stands or falls with
+its worst word, and a text with its worst sentence. Words are compared by :mod:`~paysieve.llm.string_kernel`, which
+still knows an insult when characters are inserted, and a few hundred landmark words turn that kernel into explicit
+features (Williams and Seeger, 2001).
+
+Where a label belongs to a longer text, all sentences of a clean text are clean. Of a toxic text, the worst sentence
+is toxic, and so is any other that the model already rejects. Each round, executors pick the worst word of every
+labelled sentence under the model so far, and the machine is fitted to those words again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,119 +23,120 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.batches import map_column, runs_within, sizes_of, starts_of
+from paysieve.llm.batches import hash_words, map_column, run_sums, runs_within, sizes_of, starts_of
 from paysieve.llm.corpus import whole_text
 from paysieve.llm.sentences import Sentences, split_sentences
 from paysieve.llm.string_kernel import Landmarks
 from paysieve.operators.frames import union_all
 from paysieve.session import Workspace
 
-BYTES_PER_BATCH = 8 << 20
-SENTENCES_AT_ONCE = 500
-# Landmarks are chosen among this many of the commonest clean words, and no longer word than this is learnt from.
-CLEAN_CANDIDATES = 20_000
+BYTES_PER_BATCH = 12 << 20
+# The most words of either label that one round fetches, and the longest word that is learnt from.
+WORDS_PER_ROUND = 2000
 LONGEST_TRAINING_WORD = 64
-# The slope of the score at margin 0; it gives about 0.95 to a sentence on the toxic margin.
+# The first clean examples are the commonest words, and those among this many that look most like the toxic ones.
+COMMON_WORDS = 20_000
+# A word can be a toxic example only if it is this many times as frequent in toxic texts as in clean ones.
+MIN_ODDS = 30
+# Each toxic word is also shown with a foreign character inserted, at this share of its weight.
+DISGUISED_WEIGHT = 0.1
+# The slope of the score at margin 0; it gives about 0.95 to a word on the toxic margin.
 SLOPE = 3.0
 MAX_NEWTON_STEPS = 200
 
+WeightedWords = dict[str, float]
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of a fit.
 
     :param max_documents: At most this many labelled ids are learnt from, half per label, chosen by a hash.
-    :param landmarks: Words that span the feature space.
-    :param rounds: How often the worst sentences are picked and the machine is fitted.
+    :param landmarks: Words that span the feature space: toxic ones, and the clean ones that look most like them.
+    :param rounds: How often the worst words are picked and the machine is fitted.
     :param cost: The machine's penalty for margin violations.
     """
 
     max_documents: int = 8000
     landmarks: int = 600
     rounds: int = 3
-    cost: float = 3.0
+    cost: float = 2.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel with each landmark times that one's coefficient."""
+    """A word's margin is ``bias`` plus its kernel with each landmark times that one's coefficient."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
 
+    def margins(self, words: pa.Array) -> np.ndarray:
+        """The margin of each normalised word; toxic ones lie above 0."""
+        return self.landmarks.expansion(words, self.coefficients) + self.bias
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``toxicity``, from 0 to 1; a text is toxic from 0.5.
 
-        Every sentence of a text of any length is read, and nothing but the text. A null or blank text gets the
-        score of the bias alone. Nothing is shuffled, equal texts score alike, and an empty table stays empty.
+        Every word of a text of any length is read, and nothing but the text. A null or blank text gets the score
+        of the bias alone. Nothing is shuffled, equal texts score alike, and an empty table stays empty.
         """
 
         def convert(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in pieces:
-                margins, _ = self._worst(split_sentences(texts))
-                yield pa.array((1 + np.tanh(SLOPE * margins / 2)) / 2)
+                words, codes, lengths, per_text = split_sentences(texts)
+                margins, counts = self.margins(words)[codes], run_sums(lengths, per_text)
+                highest = np.full(len(texts), self.bias)
+                highest[counts > 0] = np.maximum.reduceat(margins, starts_of(counts)[counts > 0])
+                yield pa.array((1 + np.tanh(SLOPE * highest / 2)) / 2)
 
         return docs.withColumn("toxicity", map_column(whole_text(), convert, "double", BYTES_PER_BATCH))
 
-    def _worst(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
-        """The highest margin of each text, and the number of that sentence for each text that has any."""
-        of_words = self.landmarks.expansion(sentences.vocabulary, self.coefficients)
-        margins = np.add.reduceat(of_words[sentences.codes], starts_of(sentences.lengths))
-        filled = sentences.per_text > 0
-        highest, firsts = np.zeros(len(filled)), starts_of(sentences.per_text)[filled]
-        highest[filled] = np.maximum.reduceat(margins, firsts)
-        attained = np.flatnonzero(margins == np.repeat(highest, sentences.per_text))
-        return highest + self.bias, attained[np.searchsorted(attained, firsts)]
-
-    def _worst_sentences(self, sample: DataFrame) -> list:
-        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for toxic, sentences in _labelled_sentences(batches):
-                words = sentences.pick(self._worst(sentences)[1])
-                learnable = pc.if_else(_is_learnable(words.values), words.values, "")
-                joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, learnable), " ")
-                yield pa.record_batch({"toxic": toxic[sentences.per_text > 0], "sentence": joined})
-
-        return sample.mapInArrow(pick, "toxic boolean, sentence string").collect()
-
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the sentences or texts of ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
-    Other labels, and null ids, are ignored. An id with both labels is toxic, and one with several rows counts
-    once, with its greatest text. Unless both labels occur on texts with words, the model calls nothing toxic.
+    Other labels, and null ids, are ignored. An id with both labels is toxic, and one with several rows counts once,
+    with its greatest text. If no word sets the toxic texts apart from clean ones, the model calls nothing toxic.
     """
+    model = ToxicityModel(Landmarks(pa.array([], pa.string())), np.zeros(0), -1.0)
     with Workspace(docs.sparkSession, "toxicity") as workspace:
         sample = workspace.stage(_sample(docs, labels, training.max_documents))
-        model = _first_guess(workspace.stage(_word_counts(sample)), training.landmarks)
-        if not model.coefficients.any():
+        counts = workspace.stage(_word_counts(sample))
+        in_toxic, in_clean, vocabulary = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+        if not in_toxic or not in_clean:
             return model
-        # Nyström: in these coordinates the dot product is the kernel, as far as the landmarks span it.
-        strengths, directions = np.linalg.eigh(model.landmarks.similarities(model.landmarks.words))
-        whitening = directions[:, strengths > 1e-6] / np.sqrt(strengths[strengths > 1e-6])
-        clean: set[str] = set()
+        # Copies of a text are no further evidence, so a word counts no more often than it has different contexts.
+        words = counts.select(
+            "*",
+            (F.col("toxic") / in_toxic >= MIN_ODDS * F.col("clean") / in_clean).alias("leans"),
+            F.least(F.col("toxic") + F.col("clean"), "contexts").alias("support"),
+        )
+        # With more support than this, chance alone would make less than one word of the vocabulary lean.
+        convincing = math.log(vocabulary) / math.log(1 + in_clean / in_toxic)
+        margins, clean = _by_support(words, convincing), {}
         for _ in range(training.rounds):
-            worst = model._worst_sentences(sample)
-            toxic = sorted({row.sentence for row in worst if row.toxic})
-            clean |= {row.sentence for row in worst if not row.toxic}
-            features = _features([*toxic, *sorted(clean)], model.landmarks, whitening)
-            weights = fit_linear_svm(features, np.repeat([1.0, -1.0], [len(toxic), len(clean)]), training.cost)
-            model = ToxicityModel(model.landmarks, whitening @ weights[:-1], float(weights[-1]))
+            toxic, hardest = _worst_words(sample, words, margins)
+            if not toxic:
+                break
+            clean = hardest | clean if clean else _look_alikes(words, toxic)
+            model = _fit(toxic, clean, training)
+            margins = model.margins
     return model
 
 
-def fit_linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The weights that minimise half their square plus ``cost`` times the squared hinge losses, by Newton's method."""
+def fit_linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The weights that minimise half their square plus ``costs`` times the squared hinge losses, by Newton's method."""
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * np.square(np.maximum(0, 1 - signs * (features @ weights))).sum()
+        return weights @ weights / 2 + costs @ np.square(np.maximum(0, 1 - signs * (features @ weights)))
 
     weights = np.zeros(features.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
         violating = signs * (features @ weights) < 1
-        support = features if violating.all() else features[violating]
-        curvature = support.T @ support + np.eye(len(weights)) / (2 * cost)
-        step, before = np.linalg.solve(curvature, support.T @ signs[violating]) - weights, objective(weights)
+        weighted = features[violating].T * costs[violating]
+        optimum = np.linalg.solve(weighted @ features[violating] + np.eye(len(weights)) / 2, weighted @ signs[violating])
+        step, before = optimum - weights, objective(weights)
         while objective(weights + step) > before:
             step /= 2
         weights += step
@@ -141,75 +145,103 @@ def fit_linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.n
     raise RuntimeError(f"The support vector machine did not converge in {MAX_NEWTON_STEPS} steps.")
 
 
+def _fit(toxic: WeightedWords, clean: WeightedWords, training: Training) -> ToxicityModel:
+    """Fit the machine; the words that come first on either side become the landmarks."""
+    landmarks = Landmarks(pa.array([*islice(toxic, training.landmarks // 2), *clean][: training.landmarks]))
+    # In these coordinates the dot product is the kernel, as far as the landmarks span it.
+    strengths, directions = np.linalg.eigh(landmarks.similarities(landmarks.words))
+    whitening = directions[:, strengths > 1e-6] / np.sqrt(strengths[strengths > 1e-6])
+
+    disguised = {f"{word[: len(word) // 2]}*{word[len(word) // 2 :]}": weight for word, weight in toxic.items()}
+    examples = toxic | {word: weight * DISGUISED_WEIGHT for word, weight in disguised.items()} | clean
+    features = landmarks.similarities(pa.array(list(examples))) @ whitening
+    signs = np.array([-1.0 if word in clean else 1.0 for word in examples])
+    costs = training.cost * np.array(list(examples.values()))
+    weights = fit_linear_svm(np.column_stack([features, np.ones(len(features))]), signs, costs)
+    return ToxicityModel(landmarks, whitening @ weights[:-1], float(weights[-1]))
+
+
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     toxic = F.col("toxic").cast("int")
-    usable = labels.where(F.col("doc_id").isNotNull() & toxic.isin(0, 1))
-    present = usable.groupBy("doc_id").agg((F.max(toxic) == 1).alias("toxic")).join(docs.select("doc_id").distinct(), "doc_id")
+    usable = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg((F.max(toxic) == 1).alias("toxic"))
+    present = usable.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = union_all(
         present.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(size // 2) for label in (False, True)
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    once_each = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    return once_each.drop("doc_id").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).drop("doc_id")
 
 
 def _labelled_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Sentences]]:
     for batch in batches:
-        for run in runs_within(sizes_of(batch["text"]), BYTES_PER_BATCH):
+        for run in runs_within(sizes_of(batch["text"]), BYTES_PER_BATCH // 2):
             yield batch["toxic"][run].to_numpy(zero_copy_only=False), split_sentences(batch["text"][run])
 
 
-def _is_learnable(words: pa.Array) -> np.ndarray:
-    lengths = pc.utf8_length(words).to_numpy()
-    return (lengths > 0) & (lengths <= LONGEST_TRAINING_WORD)
-
-
 def _word_counts(sample: DataFrame) -> DataFrame:
-    """``word, toxic, clean``: in how many texts of each label a word occurs."""
+    """Per ``word``: the ``toxic`` and ``clean`` texts that hold it, and roughly how many different words precede it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for toxic, (words, codes, lengths, per_text) in _labelled_sentences(batches):
-            texts = np.repeat(np.repeat(np.arange(len(toxic)), per_text), lengths)
+        for is_toxic, (words, codes, lengths, per_text) in _labelled_sentences(batches):
+            texts = np.repeat(np.arange(len(is_toxic)), run_sums(lengths, per_text))
             text, word = np.divmod(pc.unique(texts * len(words) + codes).to_numpy(), len(words))
-            in_toxic, in_clean = (np.bincount(word[toxic[text] == label], minlength=len(words)) for label in (True, False))
-            yield pa.record_batch({"word": words, "toxic": in_toxic, "clean": in_clean}).filter(_is_learnable(words))
+            toxic, clean = (np.bincount(word[is_toxic[text] == label], minlength=len(words)) for label in (True, False))
+            contexts = np.zeros(len(words), np.uint64)
+            np.bitwise_or.at(contexts, codes, (1 << hash_words(words) % 64)[np.roll(codes, 1)])
+            yield pa.record_batch({"word": words, "toxic": toxic, "clean": clean, "contexts": contexts.view(np.int64)})
+
+    partial = sample.mapInArrow(count, "word string, toxic long, clean long, contexts long")
+    learnable = partial.where(F.length("word").between(1, LONGEST_TRAINING_WORD))
+    return learnable.groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("contexts")).alias("contexts")
+    )
 
-    partial = sample.mapInArrow(count, "word string, toxic long, clean long")
-    return partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
+def _by_support(words: DataFrame, convincing: float) -> Callable[[pa.Array], np.ndarray]:
+    """Margins to start from: by how much a leaning word's support exceeds what is convincing."""
+    leaning = words.where("leans AND support > 1").orderBy(F.desc("support"), "word").limit(WORDS_PER_ROUND).toArrow()
+    known, margins = leaning["word"].combine_chunks(), np.append(leaning["support"].to_numpy() - convincing, -np.inf)
+    return lambda asked: margins[pc.index_in(asked, known).fill_null(len(known)).to_numpy()]
 
-def _first_guess(counts: DataFrame, size: int) -> ToxicityModel:
-    """Choose the landmarks, and weigh them by how strongly they go with the toxic label.
 
-    A third are the words most tied to that label, a third the clean words that look most like those, and a third
-    the commonest words.
-    """
-    toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not toxic or not clean:
-        return ToxicityModel(Landmarks(pa.array([], pa.string())), np.zeros(0), -1.0)
-    share, seen = toxic / (toxic + clean), F.col("toxic") + F.col("clean")
-    excess = (F.col("toxic") - share * seen) / F.sqrt(seen)
-    # Weighed by purity, so that a common word with a slight lean, such as one of another language, ranks low.
-    tie = (excess * (F.col("toxic") / seen - share)).alias("tie")
-    suspects = counts.where(excess > 0).select("word", tie).orderBy(F.desc("tie"), "word").limit(size // 3).toArrow()
-    common = counts.where("clean > 0").orderBy(F.desc("clean"), "word").select("word").limit(CLEAN_CANDIDATES).toArrow()
-
-    leading, ties = suspects["word"].combine_chunks(), suspects["tie"].to_numpy() ** 2
-    others = common["word"].combine_chunks()
-    likeness = Landmarks(leading).expansion(others, ties)
-    alike = others.take(np.argsort(-likeness, kind="stable")[: size // 3])
-    words = pc.unique(pa.concat_arrays([leading, alike, others[: size // 3]]))
-    landmarks = Landmarks(words)
-    wanted = np.pad(ties, (0, len(words) - len(ties)))
-    return ToxicityModel(landmarks, np.linalg.solve(landmarks.similarities(words) + np.eye(len(words)), wanted), -1.0)
-
-
-def _features(sentences: list[str], landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
-    """The Nyström features of each sentence, and a constant 1 for the bias."""
-    features = np.ones((len(sentences), whitening.shape[1] + 1))
-    for first in range(0, len(sentences), SENTENCES_AT_ONCE):
-        rows = slice(first, first + SENTENCES_AT_ONCE)
-        words = pc.split_pattern(pa.array(sentences[rows]), " ")
-        kernels = np.add.reduceat(landmarks.similarities(words.flatten()), starts_of(sizes_of(words)))
-        features[rows, :-1] = kernels @ whitening
-    return features
+def _worst_words(
+    sample: DataFrame, words: DataFrame, margins: Callable[[pa.Array], np.ndarray]
+) -> tuple[WeightedWords, WeightedWords]:
+    """The worst words of toxic sentences, the best supported first, and of clean sentences, the worst first."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for is_toxic, (vocabulary, codes, lengths, per_text) in _labelled_sentences(batches):
+            of_words = margins(vocabulary)
+            worst = codes[_first_maxima(of_words[codes], lengths)]
+            in_toxic_text, blamed = np.repeat(is_toxic, per_text), of_words[worst] > 0
+            blamed[_first_maxima(of_words[worst], per_text[per_text > 0])] = True
+            for label, sentences in ((True, in_toxic_text & blamed), (False, ~in_toxic_text)):
+                picked = np.unique(worst[sentences & np.isfinite(of_words[worst])])
+                labels = np.full(len(picked), label)
+                yield pa.record_batch({"word": vocabulary.take(picked), "leans": labels, "margin": of_words[picked]})
+
+    picks = sample.mapInArrow(pick, "word string, leans boolean, margin double").dropDuplicates(["word", "leans"])
+    with Workspace(sample.sparkSession, "worst-words") as workspace:
+        found = workspace.stage(picks.join(words, ["word", "leans"]))
+        toxic = found.where("leans").orderBy(F.desc("support"), "word")
+        clean = found.where("NOT leans").orderBy(F.desc(F.round("margin", 6)), "word")
+        return _weighted(toxic, WORDS_PER_ROUND), _weighted(clean, WORDS_PER_ROUND)
+
+
+def _look_alikes(words: DataFrame, toxic: WeightedWords) -> WeightedWords:
+    common = _weighted(words.where("NOT leans").orderBy(F.desc("clean"), "word"), COMMON_WORDS)
+    spelt = list(common)
+    likeness = Landmarks(pa.array(list(toxic))).expansion(pa.array(spelt, pa.string()), np.ones(len(toxic)))
+    places = [*np.argsort(-likeness, kind="stable")[: WORDS_PER_ROUND // 2], *range(len(spelt))[: WORDS_PER_ROUND // 2]]
+    return {spelt[place]: common[spelt[place]] for place in places}
+
+
+def _weighted(ordered_words: DataFrame, limit: int) -> WeightedWords:
+    return dict(ordered_words.select("word", F.sqrt("support")).limit(limit).collect())
+
+
+def _first_maxima(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The place of the first greatest value in each of consecutive, non-empty runs."""
+    firsts = starts_of(lengths)
+    attained = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, firsts), lengths))
+    return attained[np.searchsorted(attained, firsts)]
