@@ -120,7 +120,8 @@ def find_candidates(sets: DataFrame, search: Search, workspace: Workspace) -> Ca
     def search_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         searcher = BucketSearcher(search)
         for batch in batches:
-            yield from (searcher.candidates(batch[run]) for run in runs_within(sizes_of(batch["sets"]), MEMBERS_AT_ONCE))
+            for run in runs_within(sizes_of(batch["sets"]), MEMBERS_AT_ONCE):
+                yield searcher.candidates(batch[run])
 
     contents = F.sort_array(F.collect_list(F.struct("set_id", "weight", "sketch"))).alias("sets")
     buckets = union_all(searched).repartition("path").groupBy("path", "size").agg(contents)
@@ -181,13 +182,15 @@ class BucketSearcher:
         fan_out, pending = self._search.fan_out, [np.arange(len(sketches))]
         while pending:
             bucket = pending.pop()
-            if len(bucket) <= self._search.small_bucket or is_alike(sketches[random.permutation(bucket)[:PROBES]], fan_out):
+            is_small = len(bucket) <= self._search.small_bucket
+            if is_small or is_alike(sketches[random.permutation(bucket)[:PROBES]], fan_out):
                 yield bucket
                 continue
             for token in random.integers(SKETCH_TOKENS, size=int(fan_out + random.random())):
                 ordered = bucket[np.argsort(sketches[bucket, token], kind="stable")]
                 sizes = np.bincount(sketches[bucket, token])
-                pending += [ordered[end - size : end] for end, size in zip(np.cumsum(sizes)[sizes > 1], sizes[sizes > 1])]
+                ends = np.cumsum(sizes)
+                pending += [ordered[end - size : end] for end, size in zip(ends[sizes > 1], sizes[sizes > 1])]
 
 
 def _agreements(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -207,7 +210,8 @@ def _judge(large: DataFrame, search: Search) -> DataFrame:
 
     lot = F.xxhash64("path", "set_id")
     probes = large.groupBy("path", "size", F.pmod(lot, F.lit(PROBES))).agg(F.min_by("sketch", lot).alias("sketch"))
-    return probes.select("path", "size", "sketch").groupBy("path").applyInArrow(judge, "path long, size long, alike boolean")
+    by_bucket = probes.select("path", "size", "sketch").groupBy("path")
+    return by_bucket.applyInArrow(judge, "path long, size long, alike boolean")
 
 
 def _split(large: DataFrame, search: Search) -> DataFrame:

@@ -31,7 +31,7 @@ TOLERANCE = 1e-7
 
 
 class ScoredCorpus(NamedTuple):
-    """The scores of all rows, and the learnt ``weights[order - 1][bucket]``; a context count's bucket is its bit length.
+    """The scores of all rows, and the learnt ``weights[order - 1][bit length of the context's count]``.
 
     ``scores`` has ``doc_id``, ``n_tokens``, ``n_known`` (tokens that training saw), ``train_tokens``, ``score`` (the
     model's log10 probability of the text) and ``base_score`` (that of unigrams with 1 added to every count).

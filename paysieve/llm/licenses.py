@@ -134,7 +134,9 @@ def _dense_stretches(places: np.ndarray, texts: np.ndarray, needed: int, width:
     return map(range, firsts[opens].tolist(), (lasts[np.roll(opens, -1)] + 1).tolist())
 
 
-def _alignments(numbers: np.ndarray, stretch: range, template: list[int], needed: int, width: int) -> Iterator[list[Pair]]:
+def _alignments(
+    numbers: np.ndarray, stretch: range, template: list[int], needed: int, width: int
+) -> Iterator[list[Pair]]:
     """The alignments of ``needed`` words or more in a stretch, from left to right.
 
     The stretch is read through a window of twice the ``width``, moved on by one width, so some window holds any match.

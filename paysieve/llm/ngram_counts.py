@@ -59,8 +59,9 @@ class NgramCounts:
 
     def __init__(self, docs: DataFrame, order: int, workspace: Workspace) -> None:
         """Count ``doc_id, role, text``. The tables last as long as the ``workspace``."""
-        fields = f"doc_ids array<{dict(docs.dtypes)['doc_id']}>, role int, tokens long, lengths array<long>, words binary, codes binary"
-        self._blocks = workspace.stage(docs.mapInArrow(_tokenise, fields).withColumn("block", F.monotonically_increasing_id()))
+        fields = "role int, tokens long, lengths array<long>, words binary, codes binary"
+        blocks = docs.mapInArrow(_tokenise, f"doc_ids array<{dict(docs.dtypes)['doc_id']}>, {fields}")
+        self._blocks = workspace.stage(blocks.withColumn("block", F.monotonically_increasing_id()))
         sizes = self._blocks.groupBy("role").agg(F.sum(F.array_size("lengths")), F.sum("tokens")).collect()
         tokens = sum(tokens for *_, tokens in sizes)
         shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(tokens / TOKENS_PER_SHARD))

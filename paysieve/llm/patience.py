@@ -58,6 +58,7 @@ def _places(words: Sequence[Hashable], among: range) -> dict[Hashable, list[int]
 
 
 def _anchors(here: dict[Hashable, list[int]], there: dict[Hashable, list[int]]) -> list[Pair]:
-    shared = [(len(places) * len(there[word]), places[0], there[word][0]) for word, places in here.items() if word in there]
+    both = ((places, there[word]) for word, places in here.items() if word in there)
+    shared = [(len(ours) * len(theirs), ours[0], theirs[0]) for ours, theirs in both]
     unique = [(first, second) for ways, first, second in shared if ways == 1]
     return longest_increasing(unique) if unique or not shared else [min(shared)[1:]]

@@ -62,17 +62,14 @@ def tokenised(docs: DataFrame) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's identifiers by kind, a digest of their spans, and all spans including revealing terms."""
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
-
     def count_of(kind: str) -> Column:
         return F.array_size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return sanitise(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         *(count_of(kind.name) for kind in KINDS),
-        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != "term")), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(_listed(F.filter("spans", lambda span: span["kind"] != "term")), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
         count_of("term"),
     )
 
@@ -99,14 +96,13 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best-attested licence and its coverage (null and 0 without one), and all matches with offsets."""
     scanned = scan_licenses(spread(read(spark, data_dir, "documents").select("doc_id", "text")))
-    best = F.array_max(F.transform("licenses", lambda match: F.struct(*(match[name].alias(name) for name in ("aligned", "coverage", "license")))))
-    matches = F.transform("licenses", lambda match: F.concat_ws(":", match["license"], match["start"], match["end"]))
+    best = F.array_max(F.arrays_zip("licenses.aligned", "licenses.coverage", "licenses.license"))
     return scanned.select(
         "doc_id",
         best["license"].alias("license"),
         F.zeroifnull(best["coverage"]).alias("coverage"),
         F.array_size("licenses").cast("long").alias("n_matches"),
-        F.array_join(matches, ",").alias("matches"),
+        _listed(F.col("licenses"), "license").alias("matches"),
     )
 
 
@@ -124,9 +120,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix by :func:`rotating_weights` takes of each document, beside its source's size and target."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs, rotating_weights).ledger.select("doc_id", "size", "source_size", "target", "taken", "source")
+    ledger = mix_sources(docs, rotating_weights).ledger
+    return ledger.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def rotating_weights(sources: Sequence[Source]) -> dict[Source, float]:
     """The weights 1, 2, 3, 1, 2, 3 and so on, in the order of the sources."""
     return dict(zip(sources, cycle((1, 2, 3))))
+
+
+def _listed(spans: Column, name: str = "kind") -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"])), ",")

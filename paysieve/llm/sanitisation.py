@@ -147,12 +147,14 @@ def _replacements(contexts: DataFrame, revealing: DataFrame, policy: Policy) ->
     generalises = F.col("stem_is_safe") & (F.length("spelling") > policy.stem_length)
     stem = F.concat(F.substring("spelling", 1, policy.stem_length), F.lit("*"))
     entries = F.collect_set(F.struct("spelling", F.when(generalises, stem).otherwise(REMOVED)))
-    return judged.where("disclosure IS NOT NULL").groupBy("row_key").agg(F.map_from_entries(entries).alias("replacements"))
+    by_document = judged.where("disclosure IS NOT NULL").groupBy("row_key")
+    return by_document.agg(F.map_from_entries(entries).alias("replacements"))
 
 
 def _spans(found: Column, blanked: Column, replacements: Column) -> Column:
     def span(at: Column, order: Column, kind: Column, replacement: Column) -> Column:
-        shown = F.struct(kind.alias("kind"), at["start"].alias("start"), at["end"].alias("end"), replacement.alias("replacement"))
+        place = at["start"].alias("start"), at["end"].alias("end")
+        shown = F.struct(kind.alias("kind"), *place, replacement.alias("replacement"))
         return F.struct(at["start"].alias("start"), order.alias("order"), shown.alias("span"))
 
     choices = F.array_join(F.map_keys(replacements), "|")

@@ -6,14 +6,23 @@ import numpy as np
 import pyarrow as pa
 
 from paysieve.functions.arrow import as_lists
-from paysieve.llm.batches import hash_words, run_indices, run_sums, runs_within, scramble, sizes_of, split_words, starts_of
+from paysieve.llm.batches import (
+    hash_words,
+    run_indices,
+    run_sums,
+    runs_within,
+    scramble,
+    sizes_of,
+    split_words,
+    starts_of,
+)
 
 # Few enough shingles that they stay in the processor's cache while every hash function passes over them.
 SHINGLES_AT_ONCE = 1 << 15
 
 
 def shingle_sets(texts: pa.Array, words: int) -> pa.ListArray:
-    """The sorted, distinct hashes of each text's runs of ``words`` words. A shorter text, even an empty one, is one run."""
+    """The distinct hashes of each text's runs of ``words`` words. A shorter text, even an empty one, is one run."""
     vocabulary, codes, lengths = split_words(texts)
     padded_lengths = np.maximum(lengths, words)
     padded = np.zeros(padded_lengths.sum(), np.uint64)
@@ -47,7 +56,7 @@ def min_hashes(sets: pa.ListArray, functions: int, seed: int) -> np.ndarray:
 
 
 def shared_counts(sets: pa.ListArray, owners: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    """The size of the intersection of ``sets[owner]`` and ``sets[partner]`` for each pair; equal owners are adjacent."""
+    """How many elements ``sets[owner]`` and ``sets[partner]`` share, for each pair; equal owners are adjacent."""
     numbered, sizes = sets.flatten().dictionary_encode(), sizes_of(sets)
     members = as_lists(sizes, numbered.indices)
     counts, marked = np.empty(len(owners), np.int64), np.zeros(len(numbered.dictionary), bool)

@@ -31,7 +31,9 @@ def locate(text: Column, pattern: Column, accept: Callable[[Column], Column] | N
 
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.array_size(values))
-        matches = F.zip_with(values, gaps, lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap")))
+        matches = F.zip_with(
+            values, gaps, lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap"))
+        )
         return F.aggregate(matches, F.struct(F.lit(0).alias("end"), nothing.alias("found")), step)["found"]
 
     return let(

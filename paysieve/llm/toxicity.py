@@ -135,7 +135,8 @@ def fit_linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -
     for _ in range(MAX_NEWTON_STEPS):
         violating = signs * (features @ weights) < 1
         weighted = features[violating].T * costs[violating]
-        optimum = np.linalg.solve(weighted @ features[violating] + np.eye(len(weights)) / 2, weighted @ signs[violating])
+        curvature = weighted @ features[violating] + np.eye(len(weights)) / 2
+        optimum = np.linalg.solve(curvature, weighted @ signs[violating])
         step, before = optimum - weights, objective(weights)
         while objective(weights + step) > before:
             step /= 2
@@ -193,7 +194,9 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     partial = sample.mapInArrow(count, "word string, toxic long, clean long, contexts long")
     learnable = partial.where(F.length("word").between(1, LONGEST_TRAINING_WORD))
     return learnable.groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_count(F.bit_or("contexts")).alias("contexts")
+        F.sum("toxic").alias("toxic"),
+        F.sum("clean").alias("clean"),
+        F.bit_count(F.bit_or("contexts")).alias("contexts"),
     )
 
 

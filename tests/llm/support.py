@@ -52,7 +52,8 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 def with_clashing_columns(docs: DataFrame, *names: str) -> DataFrame:
     """Add columns, each holding its own name, that an operator might want for itself, and two awkward ones."""
     working = ("row_key", "count", "row", "_key_0", "_found_0", "_fields_0", "_place_0", "with.dot")
-    return docs.withColumns({name: F.lit(name) for name in (*working, *names)} | {"tags": F.create_map(F.lit(1), F.lit(2))})
+    named = {name: F.lit(name) for name in (*working, *names)}
+    return docs.withColumns(named | {"tags": F.create_map(F.lit(1), F.lit(2))})
 
 
 def assert_columns_survive(result: DataFrame, given: DataFrame, *replaced: str) -> None:

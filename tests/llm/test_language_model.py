@@ -61,13 +61,14 @@ def test_scores_and_weights_agree_with_a_plain_model(spark, monkeypatch):
     model = PlainModel(text for doc_id, text in rows if doc_id is not None and doc_id % 4)
     wanted = sorted((str(doc_id), *model.row(text, weights)) for doc_id, text in rows)
     for got, want in zip(sorted((str(row[0]), *row[1:]) for row in scores.collect()), wanted, strict=True):
-        assert got == pytest.approx(want, rel=1e-9)
+        assert got[:4] == want[:4] and got[4:] == pytest.approx(want[4:], rel=1e-9)
 
     vocabulary = [gram[0] for gram in model.counts if len(gram) == 1] + ["unknown"]
     for context in ((BEGIN, BEGIN), ("w0", "w1"), ("never", "w5")):
         assert sum(model.probability((*context, word), weights) for word in vocabulary) == pytest.approx(1)
 
-    sides = docs.where("doc_id % 4 != 0").selectExpr("text", "pmod(xxhash64(nvl(text, '')), 1048576) < 262144").collect()
+    in_first_quarter = "pmod(xxhash64(nvl(text, '')), 1048576) < 262144"
+    sides = docs.where("doc_id % 4 != 0").selectExpr("text", in_first_quarter).collect()
     kept = PlainModel(text for text, is_deleted in sides if not is_deleted)
     deleted = [gram for text, is_deleted in sides if is_deleted for gram in trigrams(text)]
 

@@ -84,7 +84,8 @@ def test_odd_rows_and_templates_of_ones_own(spark):
 
 
 def test_the_query_finds_the_declarations_and_nothing_else(spark, small_dir):
-    rows = queries.license_findings(spark, small_dir).join(queries.read(spark, small_dir, "documents"), "doc_id").collect()
+    docs = queries.read(spark, small_dir, "documents")
+    rows = queries.license_findings(spark, small_dir).join(docs, "doc_id").collect()
     assert any(row.n_matches for row in rows)
     for row in rows:
         declared = {name for wording, name in DECLARATIONS.items() if wording in row.text}

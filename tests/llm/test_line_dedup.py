@@ -17,7 +17,8 @@ def test_the_query_agrees_with_sql_and_runs_no_python(spark, small_dir):
 
 
 def test_a_shared_line_stays_only_in_its_last_document(spark):
-    texts = [f"a\n{FOOTER}\nb", f"\t{FOOTER.upper()} \r", f"{FOOTER}\n\n{FOOTER}\n", f"c\n{FOOTER}", f"{FOOTER}\n{FOOTER}"]
+    texts = [f"a\n{FOOTER}\nb", f"\t{FOOTER.upper()} \r", f"{FOOTER}\n\n{FOOTER}\n", f"c\n{FOOTER}"]
+    texts.append(f"{FOOTER}\n{FOOTER}")
     result = drop_repeated_lines(numbered(spark, texts)).orderBy("doc_id").select("text", "n_lines", "n_dropped")
     assert result.collect() == [("a\nb", 3, 1), ("", 1, 1), ("\n", 4, 2), ("c", 2, 1), (texts[4], 2, 0)]
 

@@ -49,7 +49,7 @@ def test_the_kernel_is_the_sum_over_shared_subsequences(monkeypatch, at_once):
     monkeypatch.setattr(string_kernel, "BYTES_AT_ONCE", at_once)
     words = ["banana", "bananna", "", "a", "größe", "grösse", "blockhead", "blo0ckhead", "😀😀😀"]
     plain = list(map(plain_features, words))
-    wanted = np.array([[sum(weight * other.get(key, 0) for key, weight in one.items()) for other in plain] for one in plain])
+    wanted = np.array([[sum(a[key] * b[key] for key in a.keys() & b.keys()) for b in plain] for a in plain])
     landmarks, coefficients = Landmarks(pa.array(words)), np.arange(len(words)) - 3.0
     assert landmarks.similarities(pa.array(words)) == pytest.approx(wanted)
     assert landmarks.expansion(pa.array(words), coefficients) == pytest.approx(wanted @ coefficients)
@@ -71,7 +71,8 @@ def test_the_machine_reaches_the_optimum():
 
 
 def test_disguised_insults_are_caught_anywhere_in_a_long_text(spark, model):
-    insults = ["blockhead", "BLOCKHEAD!", "b l o c k h e a d", "b.l.o.c.k-h*e*a*d", "blocxkhead", "scouundrel", "nin7compoop"]
+    insults = ["blockhead", "BLOCKHEAD!", "b l o c k h e a d", "b.l.o.c.k-h*e*a*d"]
+    insults += ["blocxkhead", "scouundrel", "nin7compoop"]
     texts = [f"{prose(1, 30_000)} {insult} ba." for insult in insults] + [prose(1, 30_000), "a scout on the block"]
     scores = column(model.score(numbered(spark, texts)), "toxicity", "doc_id")
     assert [score >= 0.5 for score in scores] == [True] * len(insults) + [False, False]

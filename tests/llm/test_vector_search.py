@@ -44,7 +44,8 @@ def test_the_queries_agree_with_sql(spark, small_dir, name):
 def test_many_tiles_of_odd_rows_give_the_brute_force_result(spark, search, measure):
     usable = list(enumerate(np.random.default_rng(0).normal(size=(120, 6)).tolist()))
     usable += [(200 + number, usable[0][1]) for number in range(60)]
-    usable += [(300, [1.0, 2.0]), (301, [2.0, -1.0]), (302, [5.0]), (303, [1e9] * 6), (304, [3e9, 1e9, 0.0, 0.0, 0.0, 7.0])]
+    usable += [(300, [1.0, 2.0]), (301, [2.0, -1.0]), (302, [5.0])]
+    usable += [(303, [1e9] * 6), (304, [3e9, 1e9, 0.0, 0.0, 0.0, 7.0])]
     zero = [(400, [0.0] * 6)]
     unusable = [(401, None), (402, []), (None, [1.0] * 6)]
     unusable += [(403 + at, [bad] + [1.0] * 5) for at, bad in enumerate([None, math.nan, math.inf, -math.inf])]
