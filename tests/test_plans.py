@@ -64,10 +64,12 @@ def test_windows_over_growing_data_are_cut_into_slices(plan_of, name):
 
 
 @pytest.mark.parametrize("name", ["request_features", "explain_requests", "read_request_files"])
-def test_json_is_parsed_once_and_in_the_jvm(plan_of, name):
+def test_json_is_parsed_once_in_the_jvm_and_only_unusual_texts_go_to_python(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("parseJson") == 1
-    assert "Python" not in plan
+    (in_python,) = (line for line in plan.splitlines() if "EvalPython" in line)
+    assert "ArrowEvalPython [restate_unusual(CASE WHEN" in in_python
+    # Once for the texts as they came, and once for what Python made of the unusual ones.
+    assert plan.count("parseJson") == 2
 
 
 def test_scoring_with_the_logistic_model_is_a_plain_projection(spark, small_dir, model_location):
