@@ -1,25 +1,31 @@
 """Seeded, exact-size draws from the two classes of a labelled table.
 
 A row's luck is a hash of the seed and its unique id, so a draw is the same however the rows are ordered or
-partitioned and whichever tasks are retried. Splits and folds are found as cut-offs on that hash, which makes
-them plain column expressions: no row is shuffled.
+partitioned and whichever tasks are retried. Splits, folds and samples are found as cut-offs on that hash, which
+makes them plain column expressions: no row is shuffled. The hash is uniform, so counts per range of it, refined only
+where a cut falls, find a cut-off in two or three scans.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.numbers import flag
-from paysieve.operators.quantiles import OrderStatistics
+from paysieve.operators.ordering import with_row_number
+from paysieve.session import materialize
 
 SEED = 42
 CLASSES = (0, 1)
 DRAW_BITS = 53
+# Each scan tells this many more leading bits of a cut-off, until few enough rows share them to be fetched.
+BITS_PER_SCAN = 12
+MAX_FETCHED_ROWS = 10_000
 
 
 def draw(key: Column | str, seed: int, purpose: str) -> Column:
@@ -32,43 +38,77 @@ def uniform(key: Column | str, seed: int, purpose: str) -> Column:
     return draw(key, seed, purpose) / float(1 << DRAW_BITS)
 
 
+class _Range(NamedTuple):
+    """The rows of a class whose draws begin with ``prefix``, and how many of them come before a cut."""
+
+    label: int
+    prefix: int
+    rows: int
+    before_cut: int
+
+    def narrowed(self, counts: Sequence[tuple[int, int, int]], bits: int) -> _Range:
+        """The part that holds the cut, given the sorted counts by class and by a prefix that is ``bits`` longer."""
+        before_cut = self.before_cut
+        for label, prefix, rows in counts:
+            if (label, prefix >> bits) == self[:2]:
+                if before_cut < rows:
+                    return _Range(label, prefix, rows, before_cut)
+                before_cut -= rows
+        raise RuntimeError("The rows changed between two scans.")
+
+
 class _ShuffledClasses:
     """The rows of each class in a seeded random order, which can be cut at exact positions."""
 
     def __init__(self, frame: DataFrame, key: str, label: str, seed: int, purpose: str) -> None:
-        self._frame, self._key, self._label = frame, F.col(key), F.col(label)
-        self._luck = draw(key, seed, purpose)
-        by_class = frame.select(*(F.when(self._label == value, self._luck).alias(str(value)) for value in CLASSES))
-        self._statistics = OrderStatistics(by_class, by_class.columns)
-        self.sizes = {value: self._statistics.counts[str(value)] for value in CLASSES}
-
-    def part(self, cuts: Mapping[int, Sequence[int]]) -> Column:
-        """How many of its class's cuts a row lies behind; cut ``n`` falls after the first ``n`` rows."""
-        inner = [(value, cut) for value in CLASSES for cut in cuts[value] if 0 < cut < self.sizes[value]]
-        luck_at = self._statistics.values_at((str(value), at) for value, cut in inner for at in (cut - 1, cut))
-        behind = [self._label == value for value in CLASSES for cut in cuts[value] if cut == 0]
-        for value, cut in inner:
-            last_before, first_behind = luck_at[str(value), cut - 1], luck_at[str(value), cut]
-            is_behind = self._luck > last_before
-            if last_before == first_behind:
-                is_behind |= (self._luck == last_before) & (self._key >= self._key_at(value, cut, last_before))
-            behind.append((self._label == value) & is_behind)
-        return sum((flag(condition) for condition in behind), F.lit(0))
-
-    def _key_at(self, value: int, position: int, luck: int) -> str:
-        """The id at a position that falls among rows whose hashes collide; ids settle their order."""
-        rows = self._frame.where(self._label == value)
-        ahead, colliding = rows.agg(
-            F.count_if(self._luck < luck), F.sort_array(F.collect_list(F.when(self._luck == luck, self._key)))
-        ).first()
-        return colliding[position - ahead]
+        self._label, self._seed, self._purpose = F.col(label), seed, purpose
+        luck = draw(key, seed, purpose).alias("luck")
+        self._rows = frame.where(self._label.isin(*CLASSES)).select(self._label.alias("label"), luck, F.col(key))
+        self._shift = max(0, DRAW_BITS - BITS_PER_SCAN)
+        self._counts = self._count(self._rows, self._shift)
+        self.sizes = {value: sum(rows for label, _, rows in self._counts if label == value) for value in CLASSES}
+
+    def parts(self, cuts: Mapping[int, Sequence[int]]) -> Callable[[Column], Column]:
+        """For a column of ids: behind how many of its class's cuts each lies; cut ``n`` follows ``n`` rows."""
+        firsts = self._rows_at([(value, cut) for value in CLASSES for cut in cuts[value] if cut < self.sizes[value]])
+
+        def part(key: Column) -> Column:
+            own = draw(key, self._seed, self._purpose)
+            behind = (
+                (self._label == label) & ((own > luck) | ((own == luck) & (key >= first)))
+                for label, luck, first in firsts
+            )
+            return sum(map(flag, behind), F.lit(0))
+
+        return part
+
+    def _rows_at(self, places: Sequence[tuple[int, int]]) -> list[tuple]:
+        """The class, the draw and the id at each place of a class; ids order the rows whose draws collide."""
+        shift = self._shift
+        whole = (_Range(value, 0, self.sizes[value], place) for value, place in places)
+        ranges = [part.narrowed(self._counts, DRAW_BITS - shift) for part in whole]
+        while shift and any(part.rows > MAX_FETCHED_ROWS for part in ranges):
+            bits = min(shift, BITS_PER_SCAN)
+            counts = self._count(self._within(ranges, shift), shift - bits)
+            ranges, shift = [part.narrowed(counts, bits) for part in ranges], shift - bits
+        rows = sorted(map(tuple, self._within(ranges, shift).collect())) if ranges else []
+        return [[row for row in rows if (row[0], row[1] >> shift) == part[:2]][part.before_cut] for part in ranges]
+
+    def _within(self, ranges: Sequence[_Range], shift: int) -> DataFrame:
+        tests = (f"(label = {part.label} AND shiftright(luck, {shift}) = {part.prefix})" for part in ranges)
+        return self._rows.where(" OR ".join(tests))
+
+    @staticmethod
+    def _count(rows: DataFrame, shift: int) -> list[tuple[int, int, int]]:
+        return sorted(zip(*rows.groupBy("label", F.shiftright("luck", shift)).count().toArrow().to_pydict().values()))
 
 
 @dataclass(frozen=True)
 class Split:
-    """A train/test split: the expression naming a row's side, and each class's number of test rows."""
+    """A train/test split: a row's ``side``, the side of another id of its class, and each class's test rows."""
 
     side: Column
+    side_of: Callable[[Column], Column]
     test_rows: dict[int, int]
 
 
@@ -79,20 +119,23 @@ def stratified_split(frame: DataFrame, key: str, label: str, test_percent: int =
     held_out = -(-rows * test_percent // 100)
     positives = (2 * held_out * shuffled.sizes[1] + rows) // (2 * rows) if rows else 0
     quotas = {0: held_out - positives, 1: positives}
-    part = shuffled.part({value: [quota] for value, quota in quotas.items()})
-    return Split(F.when(part == 0, "test").otherwise("train"), quotas)
+    part = shuffled.parts({value: [quota] for value, quota in quotas.items()})
+
+    def side_of(ids: Column) -> Column:
+        return F.when(part(ids) == 0, "test").otherwise("train")
+
+    return Split(side_of(F.col(key)), side_of, quotas)
 
 
 def stratified_folds(frame: DataFrame, key: str, label: str, folds: int, seed: int = SEED) -> Column:
     """A row's fold, from 0; the folds' counts of a class differ by at most one."""
     shuffled = _ShuffledClasses(frame, key, label, seed, "folds")
-    return shuffled.part(
-        {value: [size * fold // folds for fold in range(1, folds)] for value, size in shuffled.sizes.items()}
-    )
+    cuts = {value: [size * fold // folds for fold in range(1, folds)] for value, size in shuffled.sizes.items()}
+    return shuffled.parts(cuts)(F.col(key))
 
 
 def sample_of(frame: DataFrame, key: str, size: int, population: int, seed: int = SEED) -> DataFrame:
-    """``size`` of the ``population`` rows of ``frame``, without replacement: those with the lowest draws.
+    """A few of the ``population`` rows of ``frame``, in one scan: the ``size`` with the lowest draws.
 
     Rows whose draw lies over ten deviations beyond the expected cut-off have no real chance of that, and
     are dropped at the scan. Otherwise every task would send ``size`` rows to the final one.
@@ -104,10 +147,7 @@ def sample_of(frame: DataFrame, key: str, size: int, population: int, seed: int
 
 def balanced_sample(frame: DataFrame, key: str, label: str, size: int, seed: int = SEED) -> DataFrame:
     """Draw ``size // 2`` rows of each class, or all of a smaller one, shuffled and numbered as ``sample_no``."""
-    sizes = frame.agg(*(F.count_if(F.col(label) == value) for value in CLASSES)).first()
-    negatives, positives = (
-        sample_of(frame.where(F.col(label) == value), key, size // 2, sizes[value], seed) for value in CLASSES
-    )
-    # The window sees only the sample.
-    shuffled = Window.orderBy(draw(key, seed, "shuffle"), key)
-    return negatives.unionByName(positives).select(F.row_number().over(shuffled).alias("sample_no"), "*")
+    part = _ShuffledClasses(frame, key, label, seed, "sample").parts(dict.fromkeys(CLASSES, [size // 2]))
+    drawn = materialize(frame.where(F.col(label).isin(*CLASSES) & (part(F.col(key)) == 0)))
+    numbered = with_row_number(drawn, "sample_no", order_by=[draw(key, seed, "shuffle"), key])
+    return numbered.select("sample_no", *frame.columns)

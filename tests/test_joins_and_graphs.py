@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from paysieve.operators.components import component_roots
-from paysieve.operators.lookup import join_lookup
+from paysieve.operators.lookup import hot_key_hashes, join_lookup
 from tests.support import assert_same_rows, largest_partition_share, physical_plan
 
 
@@ -32,6 +32,15 @@ def test_a_large_lookup_is_shuffled_with_hot_and_null_keys_salted(facts, lookup)
     assert_same_rows(joined, facts.join(lookup, "key", "left"))
 
 
+@pytest.mark.usefixtures("without_broadcasts", "wide_shuffles")
+def test_only_a_key_above_a_partitions_share_is_hot(spark, lookup):
+    uniform = spark.range(500_000).selectExpr("concat('k', id % 1000) AS key", "id")
+    assert hot_key_hashes(uniform, "key") == []
+    one_tenth = uniform.selectExpr("IF(id % 10 = 0, 'k0', key) AS key").limit(100_000).repartition(8)
+    assert len(hot_key_hashes(one_tenth, "key")) == 1
+    assert largest_partition_share(join_lookup(one_tenth, lookup, "key")) < 0.08
+
+
 def smallest_reachable(edges):
     groups = {node: {node} for edge in edges for node in edge}
     for left, right in edges:

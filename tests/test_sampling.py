@@ -38,6 +38,14 @@ def test_split_stays_exact_when_hashes_collide(spark, monkeypatch):
     assert (labels.count(1), labels.count(0)) == (20, 180)
 
 
+def test_narrowing_in_many_scans_finds_the_same_split(spark, monkeypatch):
+    rows = labelled(spark, 5000, 200)
+    in_two_scans = held_out(rows)
+    monkeypatch.setattr(sampling, "BITS_PER_SCAN", 2)
+    monkeypatch.setattr(sampling, "MAX_FETCHED_ROWS", 20)
+    assert held_out(rows) == in_two_scans
+
+
 def test_ledger_split_draws_evenly_along_the_ids(spark, small_dir):
     split = as_pandas(features.stratified_split(spark, small_dir)).sort_values("transaction_id")
     is_test = split.split == "test"
