@@ -31,6 +31,16 @@ def with_labels(predictions: DataFrame, payments: DataFrame) -> DataFrame:
     return salted_join(predictions.where(names_a_payment()), payments, "transaction_id")
 
 
+def review(predictions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every prediction beside its payment's facts, null if it names none, and whether it ``missed`` a fraud."""
+    facts = payments.selectExpr(
+        "transaction_id", "amount", "sender_upi", "hour_of_day", "velocity_1hr", "is_fraud AS actual_label"
+    )
+    decided = predictions.withColumnRenamed("predicted_fraud", "predicted_label")
+    paired = salted_join(decided, facts, "transaction_id", "left")
+    return paired.withColumn("missed", F.expr("(actual_label = 1 AND predicted_label = 0) IS TRUE"))
+
+
 def risk_bands(predictions: DataFrame) -> DataFrame:
     """The logged probabilities in risk bands, decided anew at the scoring threshold."""
     bands = (column.alias(name) for name, column in banded().items())
@@ -92,8 +102,10 @@ def model_metrics(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
         *(F.sum(name).alias(name) for name in (*CONFUSION, "positives", "negatives")),
         F.sum(_doubled_wins("so_far")).alias("wins"),
     )
-    auc = rounded_ratio("wins", 2 * wide("positives") * F.col("negatives"), 4)
-    return _with_rates(sums).withColumn("roc_auc", auc).drop("wins")
+    pairs = 2 * wide("positives") * F.col("negatives")
+    unrounded = F.try_divide(F.col("wins").cast("double"), pairs.cast("double"))
+    areas = {"roc_auc": rounded_ratio("wins", pairs, 4), "unrounded_auc": unrounded}
+    return _with_rates(sums).withColumns(areas).drop("wins")
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
@@ -118,6 +130,11 @@ def model_comparison(scored: DataFrame) -> DataFrame:
 
 def classification_report(scored: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support of each class, then the accuracy and the two averages."""
+    return class_report_of(scored.groupBy("model_used").agg(*_confusion_counts()), "model_used")
+
+
+def class_report_of(confusion: DataFrame, *keep: str) -> DataFrame:
+    """The five lines of :func:`classification_report` for each row of confusion counts, after the columns ``keep``."""
     tn, fp, fn, tp = map(F.col, CONFUSION)
     pairs, blank = tn + fp + fn + tp, F.lit(None).cast("double")
     legit = [share(tn, tn + fn), share(tn, tn + fp), share(2 * tn, 2 * tn + fp + fn)]
@@ -131,7 +148,7 @@ def classification_report(scored: DataFrame) -> DataFrame:
     }
     cells = [cell for name, values in lines.items() for cell in (F.lit(name), *values)]
     report = F.stack(F.lit(len(lines)), *cells).alias("report_row", "precision", "recall", "f1_score", "support")
-    return scored.groupBy("model_used").agg(*_confusion_counts()).select("model_used", report)
+    return confusion.select(*keep, report)
 
 
 def threshold_sweep(scored: DataFrame) -> DataFrame:

@@ -9,13 +9,22 @@ from paysieve.functions.numbers import cents, flag, from_cents
 from paysieve.functions.signals import clock_signals, with_rule_features
 from paysieve.functions.times import DAY_MICROS, HOUR_MICROS, micros, whole_days
 from paysieve.operators.lookback import Lookback, with_lookback_counts
-from paysieve.operators.lookup import join_lookup
-from paysieve.operators.ordering import running_count, running_max, running_sum, with_running
+from paysieve.operators.lookup import join_lookup, salted_join
+from paysieve.operators.ordering import running_count, running_max, running_sum, with_row_number, with_running
 from paysieve.schemas import SIGNALS
 from paysieve.session import materialize
 
 # The history signals, with the columns each reads beyond an attempt's id, sender and time.
 HISTORY_INPUTS = {"velocity_1hr": (), "prior_fraud_flag": ("is_fraud",), "failure_count_24hr": ("outcome",)}
+PAST_COLUMNS = ("attempt_id", "sender_upi", "attempted_at", "outcome", "is_fraud")
+
+
+def _lookbacks() -> dict[str, Lookback]:
+    return {
+        "velocity_1hr": Lookback(F.lit(True), HOUR_MICROS, includes_present=True),
+        "prior_fraud_flag": Lookback(F.col("is_fraud") == 1, None),
+        "failure_count_24hr": Lookback(F.col("outcome").rlike(r"(?i)^failed\z"), DAY_MICROS),
+    }
 
 
 def with_history(attempts: DataFrame, *signals: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -25,11 +34,7 @@ def with_history(attempts: DataFrame, *signals: str, keep: tuple[str, ...] = ())
     * ``failure_count_24hr``: its failed attempts from 24 hours ago until just before this instant.
     * ``prior_fraud_flag``: 1 if any strictly earlier attempt of the sender is labelled fraud.
     """
-    lookbacks = {
-        "velocity_1hr": Lookback(F.lit(True), HOUR_MICROS, includes_present=True),
-        "prior_fraud_flag": Lookback(F.col("is_fraud") == 1, None),
-        "failure_count_24hr": Lookback(F.col("outcome").rlike(r"(?i)^failed\z"), DAY_MICROS),
-    }
+    lookbacks = _lookbacks()
     finished = {
         "velocity_1hr": F.greatest("velocity_1hr", F.lit(1)),
         "prior_fraud_flag": flag(F.col("prior_fraud_flag") > 0),
@@ -40,6 +45,39 @@ def with_history(attempts: DataFrame, *signals: str, keep: tuple[str, ...] = ())
     return counted.withColumns({name: finished[name] for name in signals if name in finished})
 
 
+def with_history_on_arrival(arrived: DataFrame, past: DataFrame) -> DataFrame:
+    """The signals of :func:`with_history` as they stood when each attempt came, by ``received_at`` and then by id.
+
+    ``arrived`` is materialized and has no copies; ``past`` has the :data:`PAST_COLUMNS` of all that came before it.
+
+    An attempt counts for another only if it is earlier in two orders, time and arrival. Each sender's arrivals
+    are numbered, and two numbers first differ in exactly one bit. So for each bit, the attempts whose numbers agree
+    above it form a group in which those with a 0 count for those with a 1, and only the order in time is left.
+    """
+    named = arrived.where(F.col("sender_upi").isNotNull())
+    order = with_row_number(named, "number", group_by=["sender_upi"], order_by=["received_at", "attempt_id"])
+    bits = materialize(named.groupBy("sender_upi").agg(F.length(F.bin(F.count("*"))).alias("bits")))
+    # All of the past has the number 0.
+    numbered = materialize(order.select(*PAST_COLUMNS, "number").unionByName(past.withColumn("number", F.lit(0))))
+    by_bit = salted_join(numbered, bits, "sender_upi").withColumn("bit", F.expr("explode(sequence(0, bits - 1))"))
+    grouped = by_bit.selectExpr(
+        *PAST_COLUMNS,
+        "concat_ws(':', bit, shiftright(number, bit + 1), sender_upi) AS peers",
+        "getbit(number, bit) = 1 AS is_later",
+    )
+    is_earlier = ~F.col("is_later")
+    lookbacks = {name: back._replace(counted=back.counted & is_earlier) for name, back in _lookbacks().items()}
+    counted = with_lookback_counts(materialize(grouped.drop("sender_upi")), "peers", "attempted_at", lookbacks)
+    sums = counted.where("is_later").groupBy("attempt_id").agg(*(F.sum(name).alias(name) for name in lookbacks))
+    return arrived.join(sums, "attempt_id", "left").withColumns(
+        {
+            "velocity_1hr": F.zeroifnull("velocity_1hr") + 1,
+            "prior_fraud_flag": flag(F.col("prior_fraud_flag") > 0),
+            "failure_count_24hr": F.zeroifnull("failure_count_24hr"),
+        }
+    )
+
+
 def history_signal(attempts: DataFrame, signal: str) -> DataFrame:
     """``attempt_id`` and one of the signals of :func:`with_history`."""
     return with_history(attempts, signal).select("attempt_id", signal)

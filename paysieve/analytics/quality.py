@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.addresses import is_well_formed
-from paysieve.schemas import PAYMENTS
-
-REQUIRED_COLUMNS = ("transaction_id", "txn_ts", "sender_upi", "receiver_upi", "amount", "hour_of_day", "is_fraud")
+from paysieve.schemas import PAYMENTS, REQUIRED_COLUMNS
+from paysieve.sources.payment_csv import columns_lacking, well_shaped_lines
 
 # The plausible range of the fraud share, and the share of well-formed senders that must be exceeded.
 FRAUD_SHARE_RANGE = (0.02, 0.07)
 MIN_VALID_SENDER_SHARE = 0.60
 
 
-def acceptance_checks(payments: DataFrame, source: str) -> DataFrame:
-    """``source, check_name, observed, passed`` for all eight checks; a missing column reads as nulls."""
+def delivery_checks(lines: DataFrame, source: str) -> DataFrame:
+    """:func:`acceptance_checks` of the delivered lines that have all their fields, and of their files' headers."""
+    return acceptance_checks(well_shaped_lines(lines), source, columns_lacking(lines))
+
+
+def acceptance_checks(payments: DataFrame, source: str, undeclared: Collection[str] = ()) -> DataFrame:
+    """``source, check_name, observed, passed`` for all eight checks; a missing column reads as nulls.
+
+    ``undeclared`` columns count as missing too: the source's own layout lacks them, though ``payments`` has them.
+    """
     missing = [name for name in REQUIRED_COLUMNS if name not in payments.columns]
     complete = payments.withColumns({name: F.lit(None).cast(PAYMENTS[name].dataType) for name in missing})
 
@@ -24,7 +33,7 @@ def acceptance_checks(payments: DataFrame, source: str) -> DataFrame:
     fraud_share = F.try_divide(F.count_if(F.col("is_fraud") == 1), rows)
     valid_share = F.try_divide(F.count_if(is_well_formed("sender_upi")), rows)
     faults = {
-        "missing_columns": F.lit(len(missing)),
+        "missing_columns": F.lit(len({*missing, *undeclared} & set(REQUIRED_COLUMNS))),
         "bad_amounts": rows - F.count_if((F.col("amount") > 0) & ~F.isnan("amount")),
         "bad_hours": rows - F.count_if(F.col("hour_of_day").between(0, 23)),
         "bad_labels": rows - F.count_if(F.col("is_fraud").isin(0, 1)),

@@ -8,20 +8,23 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.analytics.quality import acceptance_checks
+from paysieve.analytics.quality import acceptance_checks, delivery_checks
 from paysieve.jobs import chain, exports, preparation, publish, scoring, training
-from paysieve.jobs.ingest import Landing, Ledger
+from paysieve.jobs.ingest import Landing, Ledger, load_by_header
 from paysieve.jobs.upkeep import LatestPredictions, SenderProfiles
+from paysieve.ml import kernel_svm
 from paysieve.ml.features import Lookups
 from paysieve.plans import catalog
-from paysieve.session import build_session
+from paysieve.schemas import SVM
+from paysieve.session import build_session, byte_size
 from paysieve.sources.locations import read_for_many_passes, read_input
-from paysieve.sources.payment_csv import well_shaped_lines
 from paysieve.sources.tables import register_tables, stream_table
 from paysieve.streaming.alerts import AnomalyAlerts, MissedFraudAlerts, VelocityAlerts
+from paysieve.streaming.attempts import AttemptScorer
 from paysieve.streaming.retraining import Retrainer
 from paysieve.streaming.scoring import LiveScorer
 from paysieve.streaming.totals import FraudTrend, RiskLabelCounts, SenderTotals
@@ -43,6 +46,7 @@ _OPTION_HELP = {
     "payments": "input: the labelled payments",
     "predictions": "input: the logged predictions",
     "lines": "input: the delivered CSV lines",
+    "files": "path or pattern of CSV files with headers",
     "model": "location of the model versions",
     "output": "location to write to",
     "name": "DATABASE.NAME under which to enter the table in the catalog",
@@ -71,7 +75,7 @@ def sql(spark: SparkSession, args: Arguments) -> None:
 def validate(spark: SparkSession, args: Arguments) -> int:
     """Run the acceptance checks on payments or delivered lines; exits with 1 if any fails."""
     rows = read_input(spark, args.input)
-    checks = acceptance_checks(well_shaped_lines(rows) if "raw_line" in rows.columns else rows, args.input).collect()
+    checks = (delivery_checks if "raw_line" in rows.columns else acceptance_checks)(rows, args.input).collect()
     for check in checks:
         print(f"{'ok' if check.passed else 'FAILED':<7}{check.check_name}: {check.observed}")
     return int(not all(check.passed for check in checks))
@@ -82,6 +86,11 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     Landing(spark, args.output).ingest(read_input(spark, args.lines), args.name)
 
 
+def load_dataset(spark: SparkSession, args: Arguments) -> None:
+    """Load CSV files by the names in their headers, and quarantine those that lack a required column."""
+    load_by_header(spark, args.files, args.output).groupBy("status", "absent_columns").count().show(truncate=False)
+
+
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Merge delivered CSV lines into a stored ledger, which starts as a copy of the payments."""
     ledger = Ledger(spark, args.output)
@@ -116,7 +125,7 @@ def export_dataset(spark: SparkSession, args: Arguments) -> None:
 
 
 def export_sample(spark: SparkSession, args: Arguments) -> None:
-    """Export a half-fraud sample as one JSON document."""
+    """Export a half-fraud sample as a JSON document."""
     print(exports.export_sample(read_input(spark, args.payments), args.output, args.size))
 
 
@@ -137,22 +146,27 @@ def publish_lookups(spark: SparkSession, args: Arguments) -> None:
 
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit the classifiers and publish the best one with a report."""
-    recipes = {name: training.STANDARD_RECIPES[name] for name in args.only or training.STANDARD_RECIPES}
-    training.train_and_select(read_for_many_passes(spark, args.payments), args.model, recipes)
-    training.report_by_model(training.read_report(spark, args.model)).show(truncate=False)
+    svm = partial(kernel_svm.KernelSvmModel.fit, landmarks=args.svm_landmarks, max_passes=args.svm_max_passes)
+    available = training.STANDARD_RECIPES | {SVM: svm}
+    recipes = {name: available[name] for name in args.only or available}
+    training.train_and_select(read_for_many_passes(spark, args.payments), args.model, recipes, args.task_size)
+    report = training.read_report(spark, args.model)
+    training.report_by_model(report).show(truncate=False)
+    training.report_by_class(report).show(truncate=False)
 
 
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score request files, a table of single requests, or one JSON string."""
-    lookups = Lookups.load(spark, args.lookups) if args.lookups else None
-    if args.json is not None:
-        run = scoring.score_payload(spark, args.json, args.model, args.output, lookups)
+    profiles = Lookups.load(spark, args.lookups).senders if args.lookups else None
+    requests = None if args.requests is None else read_input(spark, args.requests)
+    model = scoring.load_scorer(spark, args.model, args.enrich, profiles)
+    if requests is None:
+        run = scoring.score_payload(spark, args.json, model, args.output)
         for row in run.results.collect() + run.quarantine.collect():
             print(json.dumps(row.asDict(), default=str, ensure_ascii=False))
     else:
-        requests = read_input(spark, args.requests)
         job = scoring.score_documents if "json_text" in requests.columns else scoring.score_messages
-        run = job(requests, args.model, args.output, lookups)
+        run = job(requests, model, args.output)
     if args.document:
         run.write_document(f"{run.folder}/predictions.json")
     print(json.dumps({"folder": run.folder, **run.summary}))
@@ -179,7 +193,13 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 def score_stream(spark: SparkSession, args: Arguments) -> None:
     """Score requests as they arrive, always with the newest published model."""
     requests = stream_table(spark, args.data, "score_requests")
-    LiveScorer(spark, args.model, args.output).start(requests, args.interval).awaitTermination()
+    LiveScorer(spark, args.model, args.output, args.enrich).start(requests, args.interval).awaitTermination()
+
+
+def score_attempts(spark: SparkSession, args: Arguments) -> None:
+    """Score a gateway's attempts as they arrive, on each sender's history so far."""
+    attempts = stream_table(spark, args.data, "payment_attempts", whole_backlog=True)
+    AttemptScorer(spark, args.model, args.output).start(attempts, args.interval).awaitTermination()
 
 
 def retrain(spark: SparkSession, args: Arguments) -> None:
@@ -214,6 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("validate", validate).add_argument("input", help="input: payments or delivered lines")
     command = add("ingest", ingest, "lines", "output")
     command.add_argument("--name", default="delivered_payments", help=_OPTION_HELP["name"])
+    add("load-dataset", load_dataset, "files", "output")
     add("merge", merge, "payments", "lines", "output")
     add("upsert-predictions", upsert_predictions, "predictions", "output")
     add("refresh-profiles", refresh_profiles, "payments", "period", "output")
@@ -227,9 +248,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("lookups", publish_lookups, "payments", "output")
     command = add("train", train, "payments", "model")
     command.add_argument("--only", nargs="+", choices=list(training.STANDARD_RECIPES), help="fit just these")
+    command.add_argument("--task-size", type=byte_size, help="examples per task, such as 32MB; by default 4 to 128MB")
+    command.add_argument("--svm-landmarks", type=int, default=kernel_svm.LANDMARKS, help="more are slower but closer")
+    command.add_argument("--svm-max-passes", type=int, default=kernel_svm.MAX_PASSES, help="warn and stop after these")
     command = add("score", score, "model", "output")
-    command.add_argument("--document", action="store_true", help="also write a small run as one predictions.json")
-    command.add_argument("--lookups", help="location of the lookups of the payments that the model was trained on")
+    command.add_argument("--document", action="store_true", help="also write predictions.json, in parts if large")
+    command.add_argument("--lookups", help="enrich, but with the newer sender profiles published at this location")
     requests = command.add_mutually_exclusive_group(required=True)
     requests.add_argument("--requests", help="input: request documents or single requests")
     requests.add_argument("--json", help="one request as a JSON object")
@@ -238,9 +262,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("chain", run_chain, "payments", "output")
     add("stream", stream, "data", "output").add_argument("job", choices=list(STREAMS))
     add("score-stream", score_stream, "data", "model", "output")
+    for name in ("score", "score-stream"):
+        commands.choices[name].add_argument("--enrich", action="store_true", help="fill gaps from the model's lookups")
+    add("score-attempts", score_attempts, "data", "model", "output")
     command = add("retrain", retrain, "data", "model", "output")
     command.add_argument("--min-growth", type=float, default=0.05, help="share by which the payments must have grown")
-    for name in ("stream", "score-stream", "retrain"):
+    for name in ("stream", "score-stream", "score-attempts", "retrain"):
         commands.choices[name].add_argument("--interval", help="such as '30 seconds'; without it, catch up and stop")
     return parser
 

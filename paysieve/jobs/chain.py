@@ -15,7 +15,7 @@ from paysieve.jobs.training import STANDARD_RECIPES, train_and_select
 from paysieve.ml.experiments import Recipe
 from paysieve.session import stage_table
 from paysieve.sources.json_output import read_sample_document
-from paysieve.sources.payment_csv import read_dataset
+from paysieve.sources.payment_dataset import read_dataset
 from paysieve.sources.request_json import read_documents
 from paysieve.sources.store import Table
 

@@ -1,4 +1,7 @@
-"""Files for other systems. Each export is a new version of its location, which replaces the earlier one."""
+"""Files for other systems.
+
+Each export is a new version of its location, which replaces the earlier one: ``_current.json`` there names the folder.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +12,8 @@ from paysieve.analytics.evaluation import risk_bands
 from paysieve.functions.risk import label_counts
 from paysieve.functions.times import audit_stamp
 from paysieve.operators.sampling import SEED, balanced_sample
-from paysieve.sources.json_output import check_document_size, read_lines, write_lines, write_sample_document
-from paysieve.sources.payment_csv import as_dataset, write_dataset
+from paysieve.sources.json_output import read_lines, write_lines, write_sample_document
+from paysieve.sources.payment_dataset import as_dataset, write_dataset
 from paysieve.sources.store import Versions
 
 SAMPLE_FILE = "sample.json"
@@ -24,8 +27,7 @@ def export_dataset(payments: DataFrame, location: str) -> str:
 
 
 def export_sample(payments: DataFrame, location: str, size: int = 1000, seed: int = SEED) -> str:
-    """Publish a shuffled half-fraud, half-legitimate sample as one JSON document, and return its path."""
-    check_document_size(size)
+    """Publish a shuffled half-fraud, half-legitimate sample as a JSON document, and return its path."""
     sample = balanced_sample(as_dataset(payments), "transaction_id", "is_fraud", size, seed)
     with Versions(payments.sparkSession, location).new_version() as folder:
         write_sample_document(sample, f"{folder}/{SAMPLE_FILE}")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from paysieve.functions.addresses import validity_flags
 from paysieve.operators.frames import spread
 from paysieve.schemas import PAYMENT_DATASET, PAYMENTS
-from paysieve.session import concurrently, materialize
+from paysieve.session import concurrently, materialize, stage_table
 from paysieve.sources.payment_csv import OK, parse_lines
+from paysieve.sources.payment_dataset import read_by_header, rejected_files
 from paysieve.sources.store import KeyedTable, Table, register
 
 # A file that comes again under an old name is a new delivery.
@@ -20,12 +21,24 @@ def _bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).select(*LINE_KEY, "raw_line", "status")
 
 
+def load_by_header(spark: SparkSession, path: str, location: str) -> DataFrame:
+    """Load CSV files of any column order as ``payments``, and return every record with its file's verdict.
+
+    Files that lack a required column stop no other; ``quarantine`` lists them with the columns that they lack.
+    A second run replaces both tables.
+    """
+    records = stage_table(read_by_header(spark, path), "records")
+    Table(spark, f"{location}/quarantine").replace(rejected_files(records))
+    Table(spark, f"{location}/payments").replace(records.where(F.col("status") == OK).select(PAYMENT_DATASET.names))
+    return records
+
+
 class Landing:
     """Every delivered line exactly once: in ``payments`` if it is good, otherwise in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._loaded = Table(spark, f"{location}/payments")
-        self.quarantine = Table(spark, f"{location}/quarantine")
+        self._loaded = Table(spark, f"{location}/payments", time="delivered_at")
+        self.quarantine = Table(spark, f"{location}/quarantine", time="delivered_at")
 
     def ingest(self, lines: DataFrame, name: str = "delivered_payments") -> None:
         """Load the lines not loaded before, and offer all loaded payments to SQL as the 17-column ``name``."""
@@ -55,7 +68,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._rows = KeyedTable(spark, f"{location}/ledger", ["transaction_id"], ["delivered_at", "source_line_id"])
-        self.quarantine = Table(spark, f"{location}/quarantine")
+        self.quarantine = Table(spark, f"{location}/quarantine", time="delivered_at")
 
     def start_from(self, payments: DataFrame) -> None:
         """Copy ``payments`` as the opening state, unless the ledger exists already."""

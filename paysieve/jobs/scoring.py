@@ -1,26 +1,29 @@
 """Batch scoring with a saved model. Nothing here fits anything.
 
-A request is taken at its word. Given ``lookups``, a job first fills in the sender's profile and the bank and
-category codes that the request leaves out, so that the model sees what it saw in training.
+A request is taken at its word. With ``enrich``, a job first fills in the sender's profile and the bank and
+category codes that the request leaves out, from the lookups saved with the model, so that the model sees what it saw
+in training. Newer ``profiles`` may stand in for the saved ones; the codes are always the model's own.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.functions.risk import label_counts
 from paysieve.functions.times import audit_stamp, period_start, utc_now, within_months
 from paysieve.ml.bundle import Bundle
-from paysieve.ml.features import Lookups
+from paysieve.ml.features import SenderLookup
 from paysieve.operators.frames import spread
 from paysieve.session import concurrently, materialize, stage_table
 from paysieve.sources import files
-from paysieve.sources.json_output import check_document_size, read_lines, write_document, write_lines
+from paysieve.sources.json_output import read_lines, write_document, write_lines
 from paysieve.sources.request_json import accepted, parse_documents, parse_messages, rejected
+from paysieve.sources.score_json import RESULTS, SUMMARY_FILE
 from paysieve.sources.store import Table, Versions, register
 
 logger = logging.getLogger(__name__)
@@ -39,50 +42,51 @@ class ScoringRun:
     keys: Sequence[str]
 
     def write_document(self, path: str) -> None:
-        """Also write a small run as one JSON document, the summary followed by the ``results`` in request order."""
-        check_document_size(self.summary["total"])
-        write_document(self.results, path, self.summary, "results", self.keys)
+        """Also write the run as a JSON document, in parts if it is large: the summary, then the ``results``."""
+        rows = self.results.select(*self.keys, F.struct("*").alias("record"))
+        write_document(rows, self.summary["total"], path, self.summary, RESULTS, self.keys)
 
 
-def score_documents(
-    documents: DataFrame, model_location: str, location: str, lookups: Lookups | None = None
-) -> ScoringRun:
-    """Score every request of JSON documents, given as ``file_id`` and ``json_text``."""
-    bundle = Bundle.load(documents.sparkSession, model_location)
-    return _run(parse_documents(spread(documents)), ["file_id", "request_no"], bundle, location, lookups)
+def load_scorer(
+    spark: SparkSession, model_location: str, enrich: bool = False, profiles: SenderLookup | None = None
+) -> Bundle:
+    """The newest model at a location, with lookups if it is to enrich requests."""
+    bundle = Bundle.load(spark, model_location, with_lookups=enrich or profiles is not None)
+    return replace(bundle, lookups=replace(bundle.lookups, senders=profiles)) if profiles else bundle
 
 
-def score_messages(
-    messages: DataFrame, model_location: str, location: str, lookups: Lookups | None = None
-) -> ScoringRun:
+def score_documents(documents: DataFrame, model: Bundle | str, location: str) -> ScoringRun:
+    """Score every request of JSON documents (``file_id, json_text``) with a model, or the newest at a location."""
+    return _run(parse_documents(spread(documents)), ["file_id", "request_no"], model, location)
+
+
+def score_messages(messages: DataFrame, model: Bundle | str, location: str) -> ScoringRun:
     """Score single requests, given as ``request_id`` and ``payload``, once each."""
-    bundle = Bundle.load(messages.sparkSession, model_location)
-    return _run(parse_messages(messages), ["request_id"], bundle, location, lookups)
+    return _run(parse_messages(messages), ["request_id"], model, location)
 
 
-def score_payload(
-    spark: SparkSession, payload: str, model_location: str, location: str, lookups: Lookups | None = None
-) -> ScoringRun:
+def score_payload(spark: SparkSession, payload: str, model: Bundle | str, location: str) -> ScoringRun:
     """Score one request given as a JSON string."""
     message = spark.sql("SELECT 1L AS request_id, :payload AS payload", {"payload": payload})
-    return score_messages(message, model_location, location, lookups)
+    return score_messages(message, model, location)
 
 
-def _run(parsed: DataFrame, keys: Sequence[str], bundle: Bundle, location: str, lookups: Lookups | None) -> ScoringRun:
-    spark, now = parsed.sparkSession, utc_now()
+def _run(parsed: DataFrame, keys: Sequence[str], model: Bundle | str, location: str) -> ScoringRun:
+    spark, now, counts = parsed.sparkSession, utc_now(), Observation()
+    bundle = load_scorer(spark, model) if isinstance(model, str) else model
     parsed = materialize(parsed)
-    requests = lookups.enrich(accepted(parsed)) if lookups else accepted(parsed)
-    scored, refused = bundle.score(requests, keys, now), rejected(parsed)
+    requests = bundle.lookups.enrich(accepted(parsed)) if bundle.lookups else accepted(parsed)
+    scored, refused = bundle.score(requests, keys, now).observe(counts, *label_counts()), rejected(parsed)
     with Versions(spark, location).new_version() as folder:
 
         def write(rows: DataFrame, name: str) -> DataFrame:
             write_lines(rows, f"{folder}/{name}")
             return read_lines(spark, f"{folder}/{name}", rows.schema)
 
-        writes = [lambda: write(scored, "results"), lambda: write(refused, "quarantine")]
+        writes = [lambda: write(scored, RESULTS), lambda: write(refused, "quarantine")]
         results, quarantine = concurrently(spark, writes)
-        summary = {"scored_at": audit_stamp(now), **results.agg(*label_counts()).first().asDict()}
-        files.write_json(spark, f"{folder}/summary.json", summary)
+        summary = {"scored_at": audit_stamp(now), **counts.get}
+        files.write_json(spark, f"{folder}/{SUMMARY_FILE}", summary)
     logger.info("Scored with %s: %s", bundle.name, summary)
     return ScoringRun(folder, results, quarantine, summary, keys)
 

@@ -1,4 +1,4 @@
-"""A classifier packed with its scaler, feature order and name: all that scoring needs."""
+"""A classifier packed with its scaler, feature order, name and lookups: all that scoring needs."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from paysieve.functions.risk import banded, explanation
 from paysieve.functions.signals import with_rule_features
 from paysieve.functions.times import moment, utc_now
 from paysieve.functions.vectors import VECTOR
+from paysieve.ml.features import Lookups
 from paysieve.ml.forest import ForestModel
 from paysieve.ml.kernel_svm import KernelSvmModel
 from paysieve.ml.logistic import LogisticModel
@@ -27,15 +28,16 @@ CLASSIFIERS: dict[str, type[Classifier]] = {kind.name: kind for kind in (Logisti
 
 @dataclass(frozen=True)
 class Bundle:
-    """A fitted classifier and the scaler of its training rows."""
+    """A fitted classifier, the scaler of its training rows and, if at hand, the lookups behind their features."""
 
     classifier: Classifier
     scaler: Scaler
+    lookups: Lookups | None = None
 
     @classmethod
     def fit(cls, name: str, train: TrainingSide) -> Bundle:
         """Fit the classifier of that name, with its standard settings, on a balanced training side."""
-        return cls(CLASSIFIERS[name].fit(train.balanced_examples()), train.scaler)
+        return cls(CLASSIFIERS[name].fit(train.balanced_examples()), train.scaler, train.lookups)
 
     @property
     def name(self) -> str:
@@ -64,13 +66,18 @@ class Bundle:
     def write(self, spark: SparkSession, folder: str) -> None:
         """Write the bundle's files into a new folder."""
         self.classifier.save(spark, folder)
+        if self.lookups:
+            self.lookups.write(f"{folder}/lookups")
         files.write_json(spark, f"{folder}/bundle.json", {"model_name": self.name, "scaler": asdict(self.scaler)})
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Bundle:
-        """Read the files that :meth:`write` wrote."""
+    def read(cls, spark: SparkSession, folder: str, with_lookups: bool = False) -> Bundle:
+        """Read the files that :meth:`write` wrote; the lookups, which grow with the ledger, only on request."""
+        if with_lookups and not files.exists(spark, f"{folder}/lookups"):
+            raise FileNotFoundError(f"The model in {folder} was saved without lookups.")
         saved = files.read_json(spark, f"{folder}/bundle.json")
-        return cls(CLASSIFIERS[saved["model_name"]].load(spark, folder), Scaler(**saved["scaler"]))
+        lookups = Lookups.read(spark, f"{folder}/lookups") if with_lookups else None
+        return cls(CLASSIFIERS[saved["model_name"]].load(spark, folder), Scaler(**saved["scaler"]), lookups)
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Publish the bundle as the newest version at a location; earlier ones stay usable."""
@@ -78,6 +85,22 @@ class Bundle:
             self.write(spark, folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> Bundle:
+    def load(cls, spark: SparkSession, location: str, with_lookups: bool = False) -> Bundle:
         """The newest bundle published at a location."""
-        return cls.read(spark, Versions(spark, location).latest().path)
+        return cls.read(spark, Versions(spark, location).latest().path, with_lookups)
+
+
+class NewestBundle:
+    """Follows a model location for a long-running job; a bundle is read again only when a new one is published."""
+
+    def __init__(self, spark: SparkSession, location: str, with_lookups: bool = False) -> None:
+        self._versions, self._with_lookups, self.version = Versions(spark, location), with_lookups, 0
+        self.get()
+
+    def get(self) -> Bundle:
+        """The newest bundle; ``version`` is then its number."""
+        newest = self._versions.latest()
+        if newest.number != self.version:
+            self._bundle = Bundle.read(self._versions.spark, newest.path, self._with_lookups)
+            self.version = newest.number
+        return self._bundle

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.analytics.evaluation import class_counts
@@ -20,10 +20,13 @@ MAX_ITERATIONS = 200
 RELATIVE_TOLERANCE = 1e-7
 
 
-def fit_sigmoid(scored: DataFrame, score: str, frauds: int, legits: int) -> tuple[float, float]:
+def fit_sigmoid(
+    scored: DataFrame, score: str, frauds: int, legits: int, weight: Column | float = 1.0
+) -> tuple[float, float]:
     """The slope and intercept of :func:`platt_scaling` for one scorer, whose classes have the given sizes."""
     target = F.when(F.col("is_fraud") == 1, (frauds + 1) / (frauds + 2)).otherwise(1 / (legits + 2))
-    as_both_classes = F.stack(F.lit(2), F.lit(1), target, F.lit(0), 1 - target).alias("label", "weight")
+    as_fraud, as_legit = weight * target, weight * (1 - target)
+    as_both_classes = F.stack(F.lit(2), F.lit(1), as_fraud, F.lit(0), as_legit).alias("label", "weight")
     examples = scored.select(array_to_vector(F.array(score)).alias("features"), as_both_classes)
     fitted = LogisticRegression(weightCol="weight", tol=RELATIVE_TOLERANCE).fit(examples)
     return float(fitted.coefficients[0]), fitted.intercept

@@ -111,17 +111,25 @@ class Lookups:
         return cls(*concurrently(payments.sparkSession, steps))
 
     def save(self, location: str) -> None:
-        """Publish the tables ``sender_profiles``, ``bank_codes`` and ``category_codes``, all or none."""
+        """Publish the tables of :meth:`write` as the newest version at a location, all or none."""
+        with Versions(self.senders.table.sparkSession, location).new_version() as folder:
+            self.write(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Lookups:
+        """The newest tables that :meth:`save` published."""
+        return cls.read(spark, Versions(spark, location).latest().path)
+
+    def write(self, folder: str) -> None:
+        """Write the tables ``sender_profiles``, ``bank_codes`` and ``category_codes`` into a folder."""
         spark = self.senders.table.sparkSession
         tables = {f"{field}_codes": self.codes.table.where(F.col("field") == field) for field in CODED_FIELDS}
         tables["sender_profiles"] = self.senders.table
-        with Versions(spark, location).new_version() as folder:
-            concurrently(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
+        concurrently(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str) -> Lookups:
-        """The newest tables that :meth:`save` published."""
-        folder = Versions(spark, location).latest().path
+    def read(cls, spark: SparkSession, folder: str) -> Lookups:
+        """Read the tables that :meth:`write` wrote."""
 
         def codes() -> CodeLookup:
             table = spark.read.parquet(*(f"{folder}/{field}_codes" for field in CODED_FIELDS))

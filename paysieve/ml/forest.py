@@ -27,7 +27,7 @@ from paysieve.ml.training_set import Examples
 from paysieve.operators.frames import union_all
 from paysieve.operators.sampling import SEED
 from paysieve.schemas import FEATURES, FOREST
-from paysieve.session import concurrently, scratch_folder
+from paysieve.session import Workspace, concurrently, materialize
 
 TREES_PER_GROVE = 25
 
@@ -62,9 +62,9 @@ class ForestModel:
         """Grow every tree on its own bootstrap of all the examples."""
         if trees * 2 ** (max_depth + 1) > MAX_NODES:
             raise ValueError(f"{trees} trees of depth {max_depth} could outgrow the {MAX_NODES} nodes a scorer holds.")
-        spark, rows = examples.rows.sparkSession, examples.for_mllib()
+        spark, rows = examples.rows.sparkSession, alike_together(examples).for_mllib()
 
-        def grow(first_tree: int) -> DataFrame:
+        def grow(first_tree: int, folder: str) -> DataFrame:
             estimator = RandomForestClassifier(
                 weightCol="weight",
                 numTrees=min(TREES_PER_GROVE, trees - first_tree),
@@ -74,12 +74,12 @@ class ForestModel:
                 cacheNodeIds=True,
                 seed=seed + first_tree * GROVE_SEED_STRIDE,
             )
-            folder = scratch_folder(spark, "grove")
             estimator.fit(rows).save(folder)
             return _node_table(spark.read.parquet(f"{folder}/data"), first_tree)
 
-        groves = concurrently(spark, [partial(grow, first) for first in range(0, trees, TREES_PER_GROVE)])
-        return cls(union_all(groves))
+        with Workspace(spark, "groves") as workspace:
+            steps = [partial(grow, first, workspace.new_path()) for first in range(0, trees, TREES_PER_GROVE)]
+            return cls(materialize(union_all(concurrently(spark, steps))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``fraud_probability``, the mean fraud share of a row's leaves, and ``predicted_fraud``."""
@@ -136,6 +136,12 @@ class ForestModel:
         return cls(spark.read.parquet(f"{folder}/forest"))
 
 
+def alike_together(examples: Examples) -> Examples:
+    """The examples in an order in which consecutive rows take the same branches, so trees grow markedly faster."""
+    ordered = examples.rows.sortWithinPartitions("is_fraud", F.col(VECTOR).try_cast("array<int>"), "row_id")
+    return Examples(materialize(ordered.select("is_fraud", "weight", VECTOR)), examples.counts)
+
+
 def _node_table(saved: DataFrame, first_tree: int) -> DataFrame:
     """The nodes of a saved MLlib forest in the layout of :class:`ForestModel`."""
     return saved.select("treeID", "nodeData.*").selectExpr(

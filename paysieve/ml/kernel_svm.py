@@ -1,38 +1,42 @@
 """A radial-kernel support vector classifier whose cost is linear in the rows.
 
 The kernel is approximated by the Nyström method (Williams and Seeger, 2001): a row is described by its
-kernel values against a fixed number of *landmarks* drawn from the examples, and MLlib fits a linear
-classifier to all rows in that space. The margin is then a weighted sum of kernel values.
+kernel values against a fixed number of *landmarks* drawn from the examples, and a linear classifier is
+fitted to all rows in that space. The margin is then a weighted sum of kernel values.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.arrow import as_matrix, as_vectors
+from paysieve.functions.arrow import as_matrix
 from paysieve.functions.numbers import flag
 from paysieve.functions.vectors import VECTOR, sigmoid
 from paysieve.ml.calibration import fit_sigmoid
-from paysieve.ml.smote import ClassCounts
+from paysieve.ml.hinge import Basis, fit_hinge
 from paysieve.ml.training_set import Examples
-from paysieve.operators.sampling import SEED, sample_of, stratified_split
+from paysieve.operators.sampling import SEED, sample_of
 from paysieve.schemas import SVM
 from paysieve.session import concurrently, materialize
 from paysieve.sources import files
 
-# The solver only creeps on the hinge's kink: as many iterations again gain under 0.5% of the objective.
-MAX_ITERATIONS = 50
+logger = logging.getLogger(__name__)
+
+LANDMARKS = 512
+MAX_PASSES = 200
+TOLERANCE = 1e-7
 
 # Directions of the landmarks' kernel matrix below this share of its largest eigenvalue are noise.
-MIN_EIGENVALUE_SHARE = 1e-9
+MIN_EIGENVALUE_SHARE = 1e-7
 
 # Keeps the probability rising with the margin even if held-out margins say nothing about the label.
 MIN_SLOPE = 1e-6
@@ -46,29 +50,27 @@ class KernelMargin:
     landmarks: list[list[float]]
     weights: list[float]
     bias: float
+    passes: int
+    converged: bool
 
     @classmethod
-    def fit(cls, examples: Examples, gamma: float, c: float, landmarks: int, seed: int) -> KernelMargin:
+    def fit(
+        cls, examples: Examples, gamma: float, c: float, landmarks: int, max_passes: int, seed: int
+    ) -> KernelMargin:
         """Minimise half the squared norm plus ``c`` times the weighted hinge loss."""
         drawn = sample_of(examples.rows, "row_id", landmarks, examples.counts.total, seed)
         points = [row[VECTOR] for row in drawn.collect()]
-        kernel = _kernel_against(points, gamma)
+        kernel = _kernel_against(points, gamma, np.matmul)
         eigenvalues, eigenvectors = np.linalg.eigh(kernel(np.array(points)))
         kept = eigenvalues > MIN_EIGENVALUE_SHARE * eigenvalues.max()
         whitening = eigenvectors[:, kept] / np.sqrt(eigenvalues[kept])
-
-        @F.arrow_udf("array<double>")
-        def embedded(vectors: pa.Array) -> pa.Array:
-            return as_vectors(kernel(as_matrix(vectors)) @ whitening)
-
-        penalty = 1 / (c * examples.counts.total)
-        estimator = LinearSVC(weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS)
-        fitted = estimator.fit(examples.for_mllib(embedded(VECTOR)))
-        return cls(gamma, points, (whitening @ fitted.coefficients.toArray()).tolist(), fitted.intercept)
+        weights, *outcome = fit_hinge(examples.rows, kernel, whitening, c, TOLERANCE, max_passes)
+        return cls(gamma, points, weights.tolist(), *outcome)
 
     def column(self) -> Column:
-        """The margin of each row's vector."""
-        kernel, weights, bias = _kernel_against(self.landmarks, self.gamma), np.array(self.weights), self.bias
+        """The margin of each row's vector. It avoids BLAS, whose last bits vary with a row's place."""
+        kernel = _kernel_against(self.landmarks, self.gamma, partial(np.einsum, "ij,jk->ik"))
+        weights, bias = np.array(self.weights), self.bias
 
         @F.arrow_udf("double")
         def margin(vectors: pa.Array) -> pa.Array:
@@ -88,16 +90,24 @@ class KernelSvmModel:
     intercept: float
 
     @classmethod
-    def fit(cls, examples: Examples, c: float = 1.5, landmarks: int = 128, seed: int = SEED) -> KernelSvmModel:
-        """Fit the margin on all examples, and the sigmoid on a fifth that a second classifier has not seen.
-
-        The kernel's gamma is 1 over the number of features times the variance of all feature values.
+    def fit(
+        cls,
+        examples: Examples,
+        c: float = 1.5,
+        landmarks: int = LANDMARKS,
+        max_passes: int = MAX_PASSES,
+        seed: int = SEED,
+    ) -> KernelSvmModel:
+        """Fit the margin on all examples, and the sigmoid on real payments that a second classifier knows nothing of.
+
+        The kernel's gamma is 1 over the number of features times the variance of all feature values. More
+        ``landmarks`` come closer to the exact kernel. A fit ends on its tolerance; ``max_passes`` is a safeguard.
         """
         values, variance = examples.rows.select(F.explode(VECTOR)).agg(F.count("col"), F.var_pop("col")).first()
         gamma = examples.counts.total / (values * variance) if variance else 1.0
 
         def fit_margin(on: Examples) -> KernelMargin:
-            return KernelMargin.fit(on, gamma, c, landmarks, seed)
+            return KernelMargin.fit(on, gamma, c, landmarks, max_passes, seed)
 
         steps = [lambda: fit_margin(examples), lambda: _held_out_sigmoid(examples, fit_margin, seed)]
         margin, (slope, intercept) = concurrently(examples.rows.sparkSession, steps)
@@ -121,14 +131,18 @@ class KernelSvmModel:
         return cls(KernelMargin(**saved["margin"]), saved["slope"], saved["intercept"])
 
 
-def _kernel_against(landmarks: list[list[float]], gamma: float) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from rows to their kernel values. It avoids BLAS, whose last bits vary with a row's place."""
-    by_feature = np.array(landmarks).T.copy()
-    norms = (by_feature**2).sum(axis=0)
+def _kernel_against(landmarks: list[list[float]], gamma: float, multiply: Callable[..., np.ndarray]) -> Basis:
+    """A function from rows to their kernel values."""
+    by_feature = 2 * gamma * np.array(landmarks).T.copy()
+    own_terms = gamma * np.square(landmarks).sum(axis=1)
 
     def kernel(rows: np.ndarray) -> np.ndarray:
-        squared = (rows**2).sum(axis=1)[:, None] + norms - 2 * np.einsum("ij,jk->ik", rows, by_feature)
-        return np.exp(-gamma * np.nan_to_num(squared, nan=np.inf, posinf=np.inf))
+        # Beyond this a row is infinitely far from every landmark anyway, and its square would overflow.
+        rows = rows.clip(-1e100, 1e100)
+        exponents = multiply(rows, by_feature)
+        exponents -= own_terms
+        exponents -= gamma * np.square(rows).sum(axis=1)[:, None]
+        return np.exp(exponents, out=exponents)
 
     return kernel
 
@@ -137,9 +151,10 @@ def _held_out_sigmoid(
     examples: Examples, fit_margin: Callable[[Examples], KernelMargin], seed: int
 ) -> tuple[float, float]:
     # Another seed than the one that made the training side, or the same rows would be drawn first again.
-    split = stratified_split(examples.rows, "row_id", "is_fraud", seed=seed + 1)
-    remaining = ClassCounts(examples.counts.legit - split.test_rows[0], examples.counts.fraud - split.test_rows[1])
-    margin = fit_margin(Examples(examples.rows.where(split.side == "train"), remaining))
-    held_out = examples.rows.where(split.side == "test").select("is_fraud", margin.column().alias("margin"))
-    slope, intercept = fit_sigmoid(materialize(held_out), "margin", split.test_rows[1], split.test_rows[0])
-    return (slope, intercept) if slope > MIN_SLOPE else (MIN_SLOPE, 0.0)
+    remaining, held_out = examples.hold_out(seed + 1)
+    scored = materialize(held_out.rows.select("is_fraud", "weight", fit_margin(remaining).column().alias("margin")))
+    slope, intercept = fit_sigmoid(scored, "margin", held_out.counts.fraud, held_out.counts.legit, F.col("weight"))
+    if slope > MIN_SLOPE:
+        return slope, intercept
+    logger.warning("Held-out margins do not rise with fraud, so the kernel classifier's probabilities stay near 0.5.")
+    return MIN_SLOPE, 0.0

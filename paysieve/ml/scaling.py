@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.vectors import array_of, double_literal
@@ -17,14 +17,23 @@ from paysieve.schemas import FEATURES
 from paysieve.sources import files
 
 
-def _moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``feature, mean, std`` for each feature, from one scan; both are null without rows."""
-    # A shared count keeps the aggregate within the 100 fields that Spark will compile.
-    moments = array_of(
-        f"struct('{name}' AS feature, try_divide(sum(double({name})), count(*)) AS mean, stddev_pop({name}) AS std)"
+def moments(features: Sequence[str] = FEATURES) -> Column:
+    """An aggregate with the ``feature, mean, std`` of each feature; both are null without rows.
+
+    Sums leave rounding residue, so a constant is known by its equal extremes, and gets exactly its value and 0.
+    """
+    raw = array_of(
+        f"struct('{name}' AS feature, double(min({name})) AS low, double(max({name})) AS high,"
+        f" try_divide(sum(double({name})), count(*)) AS mean, stddev_pop({name}) AS std)"
         for name in features
     )
-    return rows.agg(moments.alias("moments")).select(F.inline("moments"))
+
+    def settled(of: Column) -> Column:
+        is_constant = of["low"] == of["high"]
+        mean, std = F.when(is_constant, of["low"]).otherwise(of["mean"]), F.when(is_constant, 0.0).otherwise(of["std"])
+        return F.struct(of["feature"].alias("feature"), mean.alias("mean"), std.alias("std"))
+
+    return F.transform(raw, settled)
 
 
 @dataclass(frozen=True)
@@ -38,12 +47,13 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
         """Measure features that hold no null; a constant one is divided by 1."""
-        moments = _moments(rows, features).collect()
-        means = {row.feature: row.mean or 0.0 for row in moments}
-        if constants := [row.feature for row in moments if row.std == 0]:
-            # Their sums are rounded, so only the value itself scales to exactly 0.
-            means |= rows.select(constants).first().asDict()
-        return cls(list(features), list(means.values()), [row.std or 1.0 for row in moments])
+        return cls.of(rows.agg(moments(features)).first()[0])
+
+    @classmethod
+    def of(cls, measured: Sequence[Row]) -> Scaler:
+        """The scaler for the result of :func:`moments`."""
+        features, means, deviations = zip(*measured)
+        return cls(list(features), [mean or 0.0 for mean in means], [deviation or 1.0 for deviation in deviations])
 
     def write(self, spark: SparkSession, path: str) -> None:
         """Write the constants as a new JSON file, for scaling other rows later."""
@@ -64,7 +74,9 @@ class Scaler:
 
 def feature_skew(training: DataFrame, serving: DataFrame) -> DataFrame:
     """Each feature's moments on both sides, and how many training deviations its mean has moved."""
-    trained = _moments(training, FEATURES).toDF("feature", "train_mean", "train_std")
-    served = _moments(serving, FEATURES).toDF("feature", "serving_mean", "serving_std")
+    trained, served = (
+        rows.agg(moments().alias("all")).select(F.inline("all")).toDF("feature", f"{side}_mean", f"{side}_std")
+        for side, rows in (("train", training), ("serving", serving))
+    )
     both = trained.join(served, "feature")
     return both.withColumn("mean_shift", F.expr("(serving_mean - train_mean) / IF(train_std > 0, train_std, 1)"))

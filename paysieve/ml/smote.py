@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.vectors import VECTOR, array_of
-from paysieve.operators.lookup import join_lookup, row_bytes
+from paysieve.operators.lookup import fits_broadcast, row_bytes
 from paysieve.operators.neighbours import EXACT, nearest_neighbours
 from paysieve.operators.ordering import with_row_number
 from paysieve.operators.sampling import SEED, draw, uniform
@@ -31,7 +31,12 @@ class ClassCounts:
     @classmethod
     def of(cls, rows: DataFrame) -> ClassCounts:
         """Count the rows by ``is_fraud``."""
-        return cls(*rows.selectExpr("count_if(is_fraud = 0)", "count_if(is_fraud = 1)").first())
+        return cls(*rows.agg(*cls.aggregates()).first())
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        """The aggregates that give the two counts."""
+        return [F.count_if(F.col("is_fraud") == label) for label in (0, 1)]
 
     @property
     def total(self) -> int:
@@ -92,7 +97,9 @@ def synthetic_rows(rows: DataFrame, counts: ClassCounts, thoroughness: float = E
         uniform("id", seed, "gap").alias("gap"),
     )
     between = array_of(f"base[{at}] + gap * (neighbour[{at}] - base[{at}])" for at in range(dimensions))
-    return join_lookup(draws, segments, "segment_no", available * NEIGHBOURS * 2 * widest).select(
+    # The draws are uniform, so beyond the broadcast limit a plain join is even.
+    is_small = fits_broadcast(spark, available * NEIGHBOURS * 2 * widest)
+    return draws.join(F.broadcast(segments) if is_small else segments, "segment_no").select(
         "synthetic_no",
         F.lit(counts.minority_label).alias("is_fraud"),
         "base_id",

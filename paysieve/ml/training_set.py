@@ -15,46 +15,74 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.vectors import VECTOR
 from paysieve.ml.features import Lookups, feature_matrix
-from paysieve.ml.scaling import Scaler
+from paysieve.ml.scaling import Scaler, moments
 from paysieve.ml.smote import ClassCounts, synthetic_rows
 from paysieve.operators.frames import spread
 from paysieve.operators.sampling import SEED, stratified_split
-from paysieve.session import concurrently, materialize, stage_table
+from paysieve.session import Workspace, concurrently, materialize
 
-MAX_ROWS_PER_TASK = 1_000_000
+# A fit deals its examples to tasks by their bytes, never by the cluster's size, so that reruns agree anywhere.
+# Unless told otherwise it makes tasks of the least size until there are this many, and then lets them grow.
+BYTES_PER_EXAMPLE = 200
+TASK_BYTES_RANGE = (4 << 20, 128 << 20)
+WIDE_FIT_TASKS = 2048
+
+PARENTS = ("base_id", "neighbour_id")
 
 
 @dataclass(frozen=True)
 class Examples:
     """What a classifier is fitted on: ``row_id``, ``is_fraud``, ``weight`` and the scaled vector.
 
-    The weights add up to the number of rows.
+    A synthetic row also names its parents, ``base_id`` and ``neighbour_id``. The weights add up to the number of rows.
     """
 
     rows: DataFrame
     counts: ClassCounts
 
     @classmethod
-    def of(cls, rows: DataFrame, counts: ClassCounts, class_weights: bool = True) -> Examples:
-        """Weigh ``rows`` and fix their order, on which seeded fits depend.
+    def of(
+        cls, rows: DataFrame, counts: ClassCounts, class_weights: bool = True, task_bytes: int | None = None
+    ) -> Examples:
+        """Weigh ``rows`` and fix their order, on which seeded fits depend, in tasks of about ``task_bytes``.
 
         With ``class_weights`` both classes weigh the same in total; without, every row weighs 1.
         """
         if not (counts.legit and counts.fraud):
             raise ValueError(f"Fitting a classifier needs payments of both classes, but got {counts}.")
-        own_class = F.when(F.col("is_fraud") == 1, counts.fraud).otherwise(counts.legit)
-        weight = counts.total / 2 / own_class if class_weights else F.lit(1.0)
-        # Every iteration of a fit pays per task, so their number grows slowly until the tasks are full.
-        tasks = max(2, math.ceil(math.sqrt(counts.total) / 200), counts.total // MAX_ROWS_PER_TASK)
-        weighted = rows.select("row_id", "is_fraud", weight.alias("weight"), VECTOR)
-        # Trees grow markedly faster when consecutive rows take the same branches.
-        alike_together = ["is_fraud", F.col(VECTOR).try_cast("array<int>"), "row_id"]
-        return cls(materialize(weighted.repartition(tasks, "row_id").sortWithinPartitions(*alike_together)), counts)
+        weight = _balancing_weight(counts) if class_weights else F.lit(1.0)
+        parents = [name if name in rows.columns else F.lit(None).cast("string").alias(name) for name in PARENTS]
+        weighted = rows.select("row_id", *parents, "is_fraud", weight.alias("weight"), VECTOR)
+        dealt = weighted.repartition(fit_tasks(counts.total, task_bytes), "row_id")
+        return cls(materialize(dealt.sortWithinPartitions("row_id")), counts)
+
+    def hold_out(self, seed: int) -> tuple[Examples, Examples]:
+        """The rows that owe nothing to a fifth of the real payments, and that fifth; each with balanced classes."""
+        is_real = F.col("base_id").isNull()
+        split = stratified_split(self.rows.where(is_real), "row_id", "is_fraud", seed=seed)
+        base_side, neighbour_side = (split.side_of(F.coalesce(parent, "row_id")) for parent in PARENTS)
+        unrelated = self.rows.where((base_side == "train") & (neighbour_side == "train"))
+
+        def balanced(rows: DataFrame, counts: ClassCounts) -> Examples:
+            return Examples(rows.withColumn("weight", _balancing_weight(counts)), counts)
+
+        held_out = balanced(self.rows.where(is_real & (split.side == "test")), ClassCounts(*split.test_rows.values()))
+        return balanced(unrelated, ClassCounts.of(unrelated)), held_out
+
+    def for_mllib(self) -> DataFrame:
+        """``label``, ``weight`` and ``features`` as estimators take them."""
+        features = array_to_vector(F.col(VECTOR)).alias("features")
+        return self.rows.select(F.col("is_fraud").alias("label"), "weight", features)
+
 
-    def for_mllib(self, vector: Column | None = None) -> DataFrame:
-        """``label``, ``weight`` and ``features`` as estimators take them, optionally from another array."""
-        features = array_to_vector(F.col(VECTOR) if vector is None else vector)
-        return self.rows.select(F.col("is_fraud").alias("label"), "weight", features.alias("features"))
+def fit_tasks(examples: int, task_bytes: int | None = None) -> int:
+    """The number of tasks over which so many examples are fitted."""
+    size, (least, most) = examples * BYTES_PER_EXAMPLE, TASK_BYTES_RANGE
+    return max(2, math.ceil(size / (task_bytes or min(max(size / WIDE_FIT_TASKS, least), most))))
+
+
+def _balancing_weight(counts: ClassCounts) -> Column:
+    return counts.total / 2 / F.when(F.col("is_fraud") == 1, counts.fraud).otherwise(counts.legit)
 
 
 @dataclass(frozen=True)
@@ -65,22 +93,22 @@ class TrainingSide:
     real: DataFrame
     synthetic: DataFrame
     real_counts: ClassCounts
+    lookups: Lookups | None
 
     @classmethod
-    def of(cls, features: DataFrame, seed: int = SEED) -> TrainingSide:
-        """Scale and oversample rows of a staged feature matrix."""
-        scaler, counts = concurrently(
-            features.sparkSession, [lambda: Scaler.fit(features), lambda: ClassCounts.of(features)]
-        )
+    def of(cls, features: DataFrame, seed: int = SEED, lookups: Lookups | None = None) -> TrainingSide:
+        """Scale and oversample rows of a staged feature matrix; its ``lookups`` are handed on to the models."""
+        measured, *sizes = features.agg(moments(), *ClassCounts.aggregates()).first()
+        scaler, counts = Scaler.of(measured), ClassCounts(*sizes)
         real = scaled(features, scaler)
         synthetic = synthetic_rows(real, counts, seed=seed)
         named = synthetic.withColumn("row_id", F.concat(F.lit("SYN"), "synthetic_no")).drop("synthetic_no", "gap")
-        return cls(scaler, real.withColumnRenamed("transaction_id", "row_id"), named, counts)
+        return cls(scaler, real.withColumnRenamed("transaction_id", "row_id"), named, counts, lookups)
 
-    def balanced_examples(self) -> Examples:
+    def balanced_examples(self, task_bytes: int | None = None) -> Examples:
         """The real and the synthetic rows together."""
-        rows = self.real.unionByName(self.synthetic.select(*self.real.columns))
-        return Examples.of(rows, self.real_counts.balanced())
+        rows = self.real.unionByName(self.synthetic, allowMissingColumns=True)
+        return Examples.of(rows, self.real_counts.balanced(), task_bytes=task_bytes)
 
     def real_examples(self, class_weights: bool) -> Examples:
         """The real rows alone."""
@@ -95,10 +123,10 @@ class TrainingSet:
     train: TrainingSide
 
     @classmethod
-    def of(cls, payments: DataFrame, seed: int = SEED) -> TrainingSet:
+    def of(cls, payments: DataFrame, seed: int = SEED, workspace: Workspace | None = None) -> TrainingSet:
         """Derive the features, split 80/20, then scale and balance the training side."""
-        features = split_features(payments, seed)
-        return cls(features, TrainingSide.of(features.where(F.col("split") == "train"), seed))
+        features, lookups = split_features(payments, seed, workspace)
+        return cls(features, TrainingSide.of(features.where(F.col("split") == "train"), seed, lookups))
 
     @property
     def test(self) -> DataFrame:
@@ -120,9 +148,12 @@ def scaled(features: DataFrame, scaler: Scaler) -> DataFrame:
     return features.select("transaction_id", "is_fraud", scaler.vector().alias(VECTOR))
 
 
-def staged_features(payments: DataFrame, lookups: Lookups | None = None) -> DataFrame:
+def staged_features(
+    payments: DataFrame, lookups: Lookups | None = None, workspace: Workspace | None = None
+) -> DataFrame:
     """The feature matrix, written once for the many passes that training makes over it."""
-    return stage_table(feature_matrix(spread(payments), lookups or Lookups.fit(payments)), "features")
+    workspace = workspace or Workspace(payments.sparkSession, "features")
+    return workspace.stage(feature_matrix(spread(payments), lookups or Lookups.fit(payments)))
 
 
 def scaled_ledger(payments: DataFrame) -> tuple[DataFrame, Scaler]:
@@ -132,13 +163,15 @@ def scaled_ledger(payments: DataFrame) -> tuple[DataFrame, Scaler]:
     return scaled(features, scaler), scaler
 
 
-def split_features(payments: DataFrame, seed: int = SEED) -> DataFrame:
-    """The staged feature matrix with each payment's ``split``: ``train`` or ``test``."""
-    features, split = concurrently(
-        payments.sparkSession,
-        [
-            lambda: staged_features(payments),
-            lambda: stratified_split(payments, "transaction_id", "is_fraud", seed=seed),
-        ],
-    )
-    return features.withColumn("split", split.side)
+def split_features(
+    payments: DataFrame, seed: int = SEED, workspace: Workspace | None = None
+) -> tuple[DataFrame, Lookups]:
+    """The staged feature matrix with each payment's ``split``, ``train`` or ``test``, and the lookups behind it."""
+
+    def derive() -> tuple[DataFrame, Lookups]:
+        lookups = Lookups.fit(payments)
+        return staged_features(payments, lookups, workspace), lookups
+
+    steps = [derive, lambda: stratified_split(payments, "transaction_id", "is_fraud", seed=seed)]
+    (features, lookups), split = concurrently(payments.sparkSession, steps)
+    return features.withColumn("split", split.side), lookups

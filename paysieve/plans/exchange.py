@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.analytics.quality import acceptance_checks
+from paysieve.analytics.quality import acceptance_checks, delivery_checks
 from paysieve.jobs import exports
 from paysieve.jobs.ingest import Landing, Ledger
 from paysieve.jobs.upkeep import LatestPredictions, split_off_newest_month
 from paysieve.schemas import PAYMENTS
 from paysieve.session import scratch_folder
 from paysieve.sources.json_output import read_sample_document
-from paysieve.sources.payment_csv import read_dataset, well_shaped_lines
+from paysieve.sources.payment_dataset import read_dataset
 from paysieve.sources.tables import read_table, table_path
 
 
@@ -26,8 +26,8 @@ def validate_payment_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acceptance checks on the ledger and on the delivered lines that have all their fields."""
     # Read with the files' own schema, since the declared one would hide a missing column.
     payments = spark.read.parquet(table_path(data_dir, "payments"))
-    delivered = well_shaped_lines(read_table(spark, data_dir, "payment_lines"))
-    return acceptance_checks(payments, "payments").unionByName(acceptance_checks(delivered, "payment_lines"))
+    delivered = read_table(spark, data_dir, "payment_lines")
+    return acceptance_checks(payments, "payments").unionByName(delivery_checks(delivered, "payment_lines"))
 
 
 def merge_payment_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

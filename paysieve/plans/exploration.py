@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.analytics import exploration
+from paysieve.analytics.maturity import label_maturity
 from paysieve.analytics.senders import quartile_profiles, sender_activity, with_measures
 from paysieve.jobs import publish
 from paysieve.session import scratch_folder
@@ -69,3 +70,8 @@ def approx_bank_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eight chart tables, and list their sizes and control totals."""
     return publish.publish_exploration(read_table(spark, data_dir, "payments"), scratch_folder(spark, "exploration"))
+
+
+def fraud_label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's fraud was known after each number of days."""
+    return label_maturity(read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "label_arrivals"))

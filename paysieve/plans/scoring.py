@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.analytics.evaluation import review
 from paysieve.functions.risk import explanation
 from paysieve.functions.signals import FIELD_DEFAULTS, with_defaults, with_rule_features
-from paysieve.jobs import scoring
+from paysieve.jobs import publish, scoring
 from paysieve.ml.bundle import Bundle
 from paysieve.ml.features import Lookups, feature_columns, feature_matrix
 from paysieve.ml.scaling import feature_skew
 from paysieve.ml.training_set import TrainingSet
 from paysieve.operators.frames import spread
 from paysieve.schemas import FEATURES, LOGISTIC
-from paysieve.session import concurrently, scratch_folder
+from paysieve.session import scratch_folder, stage_table
+from paysieve.sources.locations import read_input
 from paysieve.sources.request_json import accepted, blank_unless_ok, parse_documents, parse_messages
 from paysieve.sources.tables import read_table
 
@@ -84,10 +84,31 @@ def score_single_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_enriched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the single requests with their senders' real profiles and their real codes in place of the defaults."""
-    steps = [partial(publish, spark, data_dir) for publish in (published_model, _published_lookups)]
-    model, lookups = concurrently(spark, steps)
+    model = scoring.load_scorer(spark, published_model(spark, data_dir), enrich=True)
     messages = read_table(spark, data_dir, "score_requests")
-    return scoring.score_messages(messages, model, scratch_folder(spark, "scores"), lookups).results.drop("scored_at")
+    return scoring.score_messages(messages, model, scratch_folder(spark, "scores")).results.drop("scored_at")
+
+
+def review_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the JSON files, load the written results, publish the fraud they missed, and return each with its label."""
+    payments, location = read_table(spark, data_dir, "payments"), scratch_folder(spark, "scores")
+    scoring.score_documents(read_table(spark, data_dir, "request_files"), published_model(spark, data_dir), location)
+    predictions = stage_table(read_input(spark, location), "predictions")
+    publish.publish_reports(payments, predictions, scratch_folder(spark, "reports"), only=["false_negatives"])
+    return review(predictions, payments).selectExpr(
+        "file_id",
+        "int(request_no) AS request_no",
+        "transaction_id",
+        "amount",
+        "sender_upi",
+        "hour_of_day",
+        "velocity_1hr",
+        "actual_label",
+        "predicted_label",
+        "fraud_probability",
+        "model_used",
+        "missed",
+    )
 
 
 def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

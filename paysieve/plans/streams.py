@@ -8,6 +8,7 @@ from paysieve.plans.scoring import published_model
 from paysieve.session import scratch_folder
 from paysieve.sources.tables import stream_table
 from paysieve.streaming.alerts import AnomalyAlerts, MissedFraudAlerts, VelocityAlerts
+from paysieve.streaming.attempts import AttemptScorer
 from paysieve.streaming.scoring import LiveScorer
 from paysieve.streaming.totals import FraudTrend, RiskLabelCounts, SenderTotals
 
@@ -60,3 +61,10 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     job = LiveScorer(spark, published_model(spark, data_dir), scratch_folder(spark, "live-scores"))
     job.start(stream_table(spark, data_dir, "score_requests")).awaitTermination()
     return job.results.read().drop("scored_at", "model_version")
+
+
+def stream_score_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of a gateway's attempts, scored on what was known of its sender when it arrived."""
+    job = AttemptScorer(spark, published_model(spark, data_dir), scratch_folder(spark, "attempt-scores"))
+    job.start(stream_table(spark, data_dir, "payment_attempts", whole_backlog=True)).awaitTermination()
+    return job.read().drop("scored_at")

@@ -56,6 +56,7 @@ REQUEST_FILES = _schema(file_id=LONG, received_at=TIME, json_text=TEXT)
 PREDICTIONS = _schema(
     transaction_id=TEXT, fraud_probability=DOUBLE, predicted_fraud=INT, model_used=TEXT, scored_at=TIME
 )
+LABEL_ARRIVALS = _schema(notice_id=LONG, transaction_id=TEXT, labelled_at=TIME)
 
 TABLES = {
     "payments": PAYMENTS,
@@ -64,8 +65,12 @@ TABLES = {
     "score_requests": SCORE_REQUESTS,
     "request_files": REQUEST_FILES,
     "predictions": PREDICTIONS,
+    "label_arrivals": LABEL_ARRIVALS,
 }
 
+# The columns without which payment data is of no use.
+REQUIRED_COLUMNS = ("transaction_id", "txn_ts", "sender_upi", "receiver_upi", "amount", "hour_of_day", "is_fraud")
+
 # What a bank reports with each payment.
 SIGNALS = (
     "is_weekend",

@@ -1,8 +1,9 @@
-"""Small files and listings on any file system that Spark can reach."""
+"""Small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -32,18 +33,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, which must hold no commas; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    # Joined in the JVM, since fetching a long listing entry by entry is slow.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    names = listing[1:-1].replace(f"{qualified(spark, folder)}/", "")
-    return sorted(names.split(",")) if names else []
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a UTF-8 file; an existing one is an error."""
     system, location = _locate(spark, path)
@@ -69,6 +58,17 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
 
 
+def publish_json(spark: SparkSession, path: str, document: Any, replace: bool = False) -> None:
+    """Like :func:`write_json`, but the file appears whole or not at all; with ``replace`` it may have a forerunner."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_json(spark, draft, document)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, target = (hadoop.Path(qualified(spark, name)) for name in (draft, path))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
+    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(source, target, options)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Parse a small JSON document."""
     return json.loads(read_text(spark, path))

@@ -1,57 +1,66 @@
-"""JSON for downstream systems: JSON Lines for any amount of rows, and single documents for few."""
+"""JSON for downstream systems: JSON Lines, and documents that wrap the rows in an envelope."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from paysieve.functions.times import audit_stamp
+from paysieve.operators.ordering import with_row_number
 from paysieve.schemas import INT, PAYMENT_DATASET, TEXT
+from paysieve.session import materialize
 from paysieve.sources import files
 from paysieve.sources.payment_csv import file_name_of
 
 SAMPLE_SCHEMA_VERSION = "1.0"
-MAX_DOCUMENT_ROWS = 100_000
+ROWS_PER_DOCUMENT = 100_000
 
 # Null fields are written too, and times, which are all in UTC here, end in Z.
-_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 
 def write_lines(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write one JSON object per row, in as many files as there are partitions."""
-    writer = rows.write.options(**_OPTIONS)
+    writer = rows.write.options(**JSON_OPTIONS)
     (writer.partitionBy(partition_by) if partition_by else writer).json(folder)
 
 
 def read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_lines` wrote."""
-    return spark.read.schema(schema).options(**_OPTIONS, mode="FAILFAST").json(folder).select(schema.names)
-
-
-def check_document_size(rows: int) -> None:
-    """Refuse more rows than one document, which is assembled in one place, should hold."""
-    if rows > MAX_DOCUMENT_ROWS:
-        raise ValueError(f"One JSON document holds at most {MAX_DOCUMENT_ROWS} rows, not {rows}.")
+    return spark.read.schema(schema).options(**JSON_OPTIONS, mode="FAILFAST").json(folder).select(schema.names)
 
 
 def write_document(
-    rows: DataFrame, path: str, header: Mapping[str, Column | str | int], array: str, order_by: Sequence[str]
+    rows: DataFrame, count: int, path: str, header: Mapping[str, str | int], array: str, order_by: Sequence[str]
 ) -> None:
-    """Write one JSON object: the ``header``, then as ``array`` the other columns of the rows, in order."""
-    record = F.struct(*rows.drop(*order_by).columns).alias("record")
-    records = F.sort_array(F.collect_list(F.struct(*order_by, record)))["record"].alias(array)
-    document = F.struct(*(F.lit(value).alias(name) for name, value in header.items()), records)
-    files.write_text(rows.sparkSession, path, rows.agg(F.to_json(document, _OPTIONS)).first()[0] + "\n")
+    """Write a JSON object: the ``header``, then as ``array`` the ``record`` of each of the ``count`` rows, in order.
+
+    A document cannot be written or read in pieces. So beyond :data:`ROWS_PER_DOCUMENT` rows, ``path`` becomes a
+    folder in which executors write one document per ``part=N``, each with the header, its ``part`` and ``parts``.
+    """
+    envelope = [F.lit(value).alias(name) for name, value in header.items()]
+    records = F.sort_array(F.collect_list(F.struct(*order_by, "record")))["record"].alias(array)
+    if count <= ROWS_PER_DOCUMENT:
+        text = rows.agg(F.to_json(F.struct(*envelope, records), JSON_OPTIONS)).first()[0]
+        files.write_text(rows.sparkSession, path, text + "\n")
+        return
+    numbered = with_row_number(materialize(rows), "_number", order_by=order_by)
+    by_part = numbered.groupBy(F.ceil(F.col("_number") / ROWS_PER_DOCUMENT).alias("part")).agg(records)
+    document = F.struct(*envelope, "part", F.lit(math.ceil(count / ROWS_PER_DOCUMENT)).alias("parts"), array)
+    by_part.select("part", F.to_json(document, JSON_OPTIONS)).write.partitionBy("part").text(path)
 
 
 def write_sample_document(sample: DataFrame, path: str) -> None:
-    """Write a sample of the data set as one JSON document, in the order of ``sample_no``."""
+    """Write a sample of the data set as a JSON document, in the order of ``sample_no``."""
     spelled = sample.withColumn("txn_ts", F.col("txn_ts").cast("string")).toDF(*map(file_name_of, sample.columns))
-    header = {"schema_version": SAMPLE_SCHEMA_VERSION, "generated_at": audit_stamp(), "record_count": F.count("*")}
-    write_document(spelled, path, header, "transactions", ["sample_no"])
+    rows = spelled.select("sample_no", F.struct(*spelled.drop("sample_no").columns).alias("record"))
+    count = sample.count()
+    header = {"schema_version": SAMPLE_SCHEMA_VERSION, "generated_at": audit_stamp(), "record_count": count}
+    write_document(rows, count, path, header, "transactions", ["sample_no"])
 
 
 def read_sample_document(spark: SparkSession, path: str) -> DataFrame:
@@ -62,10 +71,10 @@ def read_sample_document(spark: SparkSession, path: str) -> DataFrame:
             for field in PAYMENT_DATASET
         ]
     )
-    schema = StructType([StructField("record_count", INT), StructField("transactions", ArrayType(record))])
-    document = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
-    return document.select("record_count", F.posexplode("transactions").alias("position", "record")).select(
-        (F.col("position") + 1).alias("sample_no"),
+    schema = StructType().add("record_count", INT).add("part", INT).add("transactions", ArrayType(record))
+    document = spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    return document.select("record_count", "part", F.posexplode("transactions").alias("position", "record")).select(
+        (F.zeroifnull(F.col("part") - 1) * ROWS_PER_DOCUMENT + F.col("position") + 1).alias("sample_no"),
         "record_count",
         *(
             F.col("record")[file_name_of(field.name)].cast(field.dataType).alias(field.name)

@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.session import stage_table
 from paysieve.sources import files
-from paysieve.sources.payment_csv import read_dataset, read_delivered_files
+from paysieve.sources.payment_csv import read_delivered_files
+from paysieve.sources.payment_dataset import read_dataset
 from paysieve.sources.request_json import read_documents
+from paysieve.sources.score_json import SUMMARY_FILE, read_scores
 from paysieve.sources.store import Versions, open_table
 
-_FILE_READERS = {"csv": read_dataset, "lines": read_delivered_files, "json": read_documents}
+_FILE_READERS = {"csv": read_dataset, "lines": read_delivered_files, "json": read_documents, "scores": read_scores}
 
 
 def read_input(spark: SparkSession, source: str) -> DataFrame:
     """Read an input given as text.
 
-    * ``PATH``: Parquet files, or a table that a job of this library keeps at that location
+    * ``PATH``: Parquet files, or a table or scoring run that a job of this library keeps at that location
     * ``table:NAME``: a table or view in the catalog
     * ``csv:PATH``: the CSV data set
     * ``lines:PATH``: delivered CSV files, as a table of lines
     * ``json:PATH``: request files, as a table of documents
+    * ``scores:PATH``: scoring results as JSON Lines or as documents, as a predictions table
 
     The location of an export stands for its newest version.
     """
@@ -32,8 +35,11 @@ def read_input(spark: SparkSession, source: str) -> DataFrame:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no input at {path}.")
     versions = Versions(spark, path)
+    newest = versions.latest().path if versions.exists() else path
     if kind in _FILE_READERS:
-        return _FILE_READERS[kind](spark, versions.latest().path if versions.exists() else path)
+        return _FILE_READERS[kind](spark, newest)
+    if files.is_file(spark, f"{newest}/{SUMMARY_FILE}"):
+        return read_scores(spark, newest)
     return open_table(spark, path).read() if versions.exists() else spark.read.parquet(path)
 
 

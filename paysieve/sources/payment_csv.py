@@ -1,21 +1,19 @@
-"""Payments as CSV: untrusted deliveries judged line by line, and the data set that training reads."""
+"""Untrusted deliveries of payments as CSV, judged line by line."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
-from paysieve.functions.addresses import validity_flags
 from paysieve.functions.times import at_micros
 from paysieve.operators.frames import computed_once
 from paysieve.operators.ordering import with_row_number
-from paysieve.schemas import INT, PAYMENT_DATASET, PAYMENT_LINES, PAYMENTS, SIGNALS
+from paysieve.schemas import INT, PAYMENT_LINES, PAYMENTS, SIGNALS
 from paysieve.session import materialize
 
 OK = "ok"
 BAD_SHAPE = "bad_shape"
-ROWS_PER_FILE = 2_000_000
 
 
 def file_name_of(column: str) -> str:
@@ -25,17 +23,6 @@ def file_name_of(column: str) -> str:
 
 HEADER = ",".join(map(file_name_of, PAYMENTS.names))
 
-_DATASET_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    # Left unset, this makes the reader swallow NUL characters inside quotes.
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
-
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_SHAPED = rf"^{_FIELD}(?:,{_FIELD}){{{len(PAYMENTS) - 1}}}\z"
 _TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -110,22 +97,14 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(PAYMENT_LINES.names)
 
 
-def as_dataset(payments: DataFrame) -> DataFrame:
-    """The 17 data set columns: a payment's own 15 and the two address validity flags."""
-    return payments.select(PAYMENTS.names).withColumns(validity_flags())
-
-
-def write_dataset(payments: DataFrame, folder: str) -> None:
-    """Write the data set as CSV files with headers, to whole seconds.
+def columns_lacking(lines: DataFrame) -> list[str]:
+    """The payment columns that the header of any delivered file leaves out.
 
-    Values may hold line breaks, so a file cannot be split on reading; that is why their size is capped.
+    A file's first line is its header if it names at least two columns; a file without one has the declared layout.
     """
-    dataset = as_dataset(payments).toDF(*map(file_name_of, PAYMENT_DATASET.names))
-    dataset.write.options(**_DATASET_OPTIONS, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
-
-
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Read data set files; empty text comes back null, and a malformed record or header is an error."""
-    schema = StructType([StructField(file_name_of(field.name), field.dataType) for field in PAYMENT_DATASET])
-    options = {**_DATASET_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    return spark.read.schema(schema).options(**options).csv(path).toDF(*PAYMENT_DATASET.names)
+    known = F.lit([file_name_of(name) for name in PAYMENTS.names])
+    names = F.split(F.translate(F.min_by("raw_line", "line_id"), '"', ""), ",")
+    absent = lines.groupBy("file_name", "delivered_at").agg(F.array_except(known, names).alias("absent"))
+    headers = absent.where(F.array_size("absent") <= len(PAYMENTS) - 2)
+    lacking = {row[0] for row in headers.select(F.explode("absent")).distinct().collect()}
+    return [name for name in PAYMENTS.names if file_name_of(name) in lacking]

@@ -1,8 +1,9 @@
 """Output that a stopped job cannot leave half written.
 
-Each write goes to a new folder, and counts only once an empty marker of the same name appears in ``_commits``.
-Nothing is renamed, overwritten or deleted, so this is safe on object stores, and readers keep a consistent
-view while a job runs. A location takes one writer at a time.
+Each write goes to a new folder, and counts only once the next numbered marker appears in ``_commits``. A marker
+names all folders that make up the content at that point, so a read lists nothing. ``_current.json`` repeats the
+newest marker under a fixed name, for readers outside this library. No data is renamed, overwritten or deleted,
+so readers keep a consistent view while a job runs. A location takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,21 +14,29 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.functions.times import at_micros, micros
 from paysieve.sources import files
 
 FULL = "full"
+MERGED = "merged"
+CURRENT_FILE = "_current.json"
 KEYS_FILE = "_keys.json"
+MERGE_WIDTH = 8
+
+Span = tuple[int, int]
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write. Its ``tier`` counts the merges behind it, and ``span`` is its first and last time."""
 
     number: int
     label: str
     path: str
+    tier: int = 0
+    span: Span | None = None
 
     @property
     def is_full(self) -> bool:
@@ -39,56 +48,102 @@ class Versions:
     """The finished writes to one location, oldest first."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark, self.location = spark, location
+        self.spark, self.location, self._seen = spark, location, 0
 
     def commits(self) -> list[Commit]:
-        """All finished writes."""
-        names = files.list_names(self.spark, f"{self.location}/_commits")
-        parsed = (re.fullmatch(r"(\d+)-(.+)-[0-9a-f]+", name) for name in names)
-        return [Commit(int(name[1]), name[2], f"{self.location}/{name[0]}") for name in parsed if name]
+        """All finished writes, superseded ones included. Unlike the other methods, this reads the whole history."""
+        return [self._content_at(number)[-1] for number in range(1, self._newest() + 1)]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.commits())
+        return files.is_file(self.spark, self._marker(1))
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        return self.exists() and (self.latest().label == label or files.is_file(self.spark, self._label_file(label)))
 
     def latest(self) -> Commit:
         """The newest finished write."""
         return self.live()[-1]
 
     def live(self) -> list[Commit]:
-        """The writes that make up the present content: the last full one and all after it."""
-        commits = self.commits()
-        if not commits:
+        """The writes that make up the present content."""
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
-        return commits[max((at for at, commit in enumerate(commits) if commit.is_full), default=0) :]
+        return self._content_at(self._newest())
 
     @contextmanager
     def new_version(self, label: str = FULL) -> Iterator[str]:
         """Yield a new folder to write to, and commit it if the block ends without an error."""
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"A label may hold only letters, digits, dots, hyphens and underscores: {label!r}.")
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        name = f"{number:010d}-{label}-{uuid.uuid4().hex[:12]}"
-        yield f"{self.location}/{name}"
-        files.write_text(self.spark, f"{self.location}/_commits/{name}", "")
+        earlier, commit = self._begin(label)
+        yield commit.path
+        self._commit([*earlier, commit])
 
-    def mark(self, label: str) -> None:
-        """Commit a label alone, for a fact that must outlive a restart."""
-        with self.new_version(label):
-            pass
+    def _begin(self, label: str) -> tuple[list[Commit], Commit]:
+        """The writes that stay beside a new one, and that new one."""
+        if not re.fullmatch(r"\w[\w.-]*", label):
+            raise ValueError(f"A label may hold only letters, digits, dots, hyphens and underscores: {label!r}.")
+        live = self.live() if self.exists() else []
+        # Before a write stops being the newest, its label gets a file by which it can still be found at once.
+        if live and not files.is_file(self.spark, self._label_file(live[-1].label)):
+            files.write_text(self.spark, self._label_file(live[-1].label), "")
+        number = live[-1].number + 1 if live else 1
+        commit = Commit(number, label, f"{self.location}/{number:010d}-{label}-{uuid.uuid4().hex[:12]}")
+        return [] if commit.is_full else live, commit
+
+    def _commit(self, content: Sequence[Commit]) -> None:
+        folders = [commit._replace(path=commit.path.rsplit("/", 1)[1])._asdict() for commit in content]
+        manifest = {"version": content[-1].number, "folders": folders}
+        files.publish_json(self.spark, self._marker(content[-1].number), manifest)
+        files.publish_json(self.spark, f"{self.location}/{CURRENT_FILE}", manifest, replace=True)
+
+    def _newest(self) -> int:
+        """The highest marker. Markers have no gaps, so steps that double and then halve find it in a few looks."""
+        number, step = self._seen, 1
+        while step:
+            if files.is_file(self.spark, self._marker(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._seen = number
+        return number
+
+    def _content_at(self, number: int) -> list[Commit]:
+        folders = files.read_json(self.spark, self._marker(number))["folders"]
+        return [Commit(**folder | {"path": f"{self.location}/{folder['path']}"}) for folder in folders]
+
+    def _marker(self, number: int) -> str:
+        return f"{self.location}/_commits/{number:010d}"
+
+    def _label_file(self, label: str) -> str:
+        return f"{self.location}/_labels/{label}"
 
 
 class Table(Versions):
-    """A Parquet table that can be replaced or added to."""
+    """A Parquet table that can be replaced or added to.
+
+    Whenever the newest ``merge_width`` additions are of one tier, they are merged into one folder of the next. So
+    the folders of a read grow only with the logarithm of the writes, and the last full version is never rewritten.
+    Given a ``time`` column without nulls, each folder's span is recorded, and reads of a span skip other folders.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, time: str | None = None, merge_width: int = MERGE_WIDTH
+    ) -> None:
+        super().__init__(spark, location)
+        self.time, self.merge_width = time, max(2, merge_width)
 
     def read(self) -> DataFrame:
         """The present rows."""
         return self.scan(self.live())
 
+    def between(self, first: int, last: int) -> DataFrame:
+        """The rows whose time, in microseconds, is from ``first`` through ``last``."""
+        live = self.live()
+        overlapping = [commit for commit in live if commit.span[0] <= last and first <= commit.span[1]]
+        rows = self.scan(overlapping) if overlapping else self.scan(live[-1:]).limit(0)
+        return rows.where(F.col(self.time).between(at_micros(first), at_micros(last)))
+
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows written by some of the commits."""
         return self.spark.read.parquet(*(commit.path for commit in commits))
@@ -99,28 +154,47 @@ class Table(Versions):
 
     def append(self, rows: DataFrame, label: str = "added") -> None:
         """Add ``rows``; the label lets a restarted job recognise the write."""
-        with self.new_version(label) as folder:
-            rows.write.parquet(folder)
+        earlier, commit = self._begin(label)
+        while True:
+            content = [*earlier, self._write(rows, commit)]
+            self._commit(content)
+            peers = [peer for peer in content if peer.tier == commit.tier and not peer.is_full]
+            if len(peers) < self.merge_width:
+                return
+            earlier = [other for other in content if other not in peers]
+            commit, rows = self._begin(MERGED)[1]._replace(tier=commit.tier + 1), self._merged(self.scan(peers))
 
     def append_missing(self, rows: DataFrame, keys: list[str]) -> None:
         """Add the rows whose ``keys`` the table does not hold yet."""
         self.append(self.missing(rows, keys))
 
     def missing(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The rows whose ``keys`` the table does not hold yet."""
-        return rows.join(self.read().select(keys), keys, "left_anti").select(rows.columns) if self.exists() else rows
+        """The rows whose ``keys`` the table does not hold yet; if the time is a key, only their span is read."""
+        if not self.exists():
+            return rows
+        held = self.between(*span_of(rows, self.time)) if self.time in keys else self.read()
+        return rows.join(held.select(keys), keys, "left_anti").select(rows.columns)
 
     def compact(self) -> None:
         """Rewrite the present rows as one full version."""
         self.replace(self.read())
 
+    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
+        rows.write.parquet(commit.path)
+        if not self.time:
+            return commit
+        return commit._replace(span=span_of(self.spark.read.schema(rows.schema).parquet(commit.path), self.time))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
 
 class KeyedTable(Table):
     """A table with one row per key: of all rows ever offered, the greatest by ``precedence``.
 
     An upsert writes only its own rows and readers settle the winners, so it costs what the change costs,
     and neither the order nor the repetition of upserts matters. Null is an ordinary key and the lowest
-    value. After ``compact_after`` upserts the changes are folded into a new full version.
+    value. :meth:`append` takes rows whose keys are unique.
     """
 
     def __init__(
@@ -129,41 +203,53 @@ class KeyedTable(Table):
         location: str,
         keys: Sequence[str],
         precedence: Sequence[str],
-        compact_after: int = 64,
+        merge_width: int = MERGE_WIDTH,
     ) -> None:
-        super().__init__(spark, location)
-        self.keys, self.precedence, self.compact_after = keys, precedence, compact_after
+        super().__init__(spark, location, merge_width=merge_width)
+        self.keys, self.precedence = keys, precedence
 
     def upsert(self, rows: DataFrame) -> None:
         """Offer ``rows``, which may repeat keys."""
         self.append(self.winners(rows))
 
-    def append(self, rows: DataFrame, label: str = "changed") -> None:
-        """Offer ``rows`` whose keys are unique."""
-        with self.new_version(label) as folder:
-            rows.write.parquet(folder)
-            files.write_json(self.spark, f"{folder}/{KEYS_FILE}", {"keys": self.keys, "precedence": self.precedence})
-        if len(self.live()) > self.compact_after:
-            self.compact()
-
     def read(self) -> DataFrame:
-        """The winning row of every key; rows of the full version that no change names are not regrouped."""
-        first, *later = self.live()
+        """The winning row of every key. The oldest folder, the largest, is not regrouped; only its keys are reread."""
+        oldest, *later = self.live()
+        base = self.scan([oldest])
         if not later:
-            return self.scan([first])
-        if not first.is_full:
-            return self.winners(self.scan([first, *later]))
-        base, changes = self.scan([first]), self.scan(later)
-        changed_keys = changes.select(*self.keys).distinct()
-        same_key = [base[key].eqNullSafe(changed_keys[key]) for key in self.keys]
-        contested = base.join(changed_keys, same_key, "left_semi").unionByName(changes)
-        return base.join(changed_keys, same_key, "left_anti").unionByName(self.winners(contested))
+            return base
+        old = base.select(*self.keys, self._ranked(base).alias("_row")).alias("old")
+        new = self._best(self.scan(later)).alias("new")
+        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in self.keys]
+        old_keys = [f"old.{key}" for key in self.keys]
+        settled = old.join(new, same_key, "left").select(*old_keys, F.greatest("old._row", "new._row").alias("_row"))
+        added = new.join(old.join(new, same_key, "left_semi").select(*old_keys).alias("old"), same_key, "left_anti")
+        return settled.unionByName(added).select(*self.keys, "_row.*").select(*base.columns)
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The greatest of ``rows`` for each key, pre-aggregated so that a much-repeated key costs little."""
+        return self._best(rows).select(*self.keys, "_row.*").select(*rows.columns)
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.max(self._ranked(rows)).alias("_row"))
+
+    def _ranked(self, rows: DataFrame) -> Column:
         others = [name for name in rows.columns if name not in (*self.keys, *self.precedence)]
-        best = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.precedence, *others)).alias("_winner"))
-        return best.select(*self.keys, "_winner.*").select(*rows.columns)
+        return F.struct(*self.precedence, *others)
+
+    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
+        commit = super()._write(rows, commit)
+        files.write_json(self.spark, f"{commit.path}/{KEYS_FILE}", {"keys": self.keys, "precedence": self.precedence})
+        return commit
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.winners(rows)
+
+
+def span_of(rows: DataFrame, time: str) -> Span:
+    """The first and the last ``time`` in microseconds; both 0 without rows."""
+    first, last = rows.agg(*(F.zeroifnull(micros(end(time))) for end in (F.min, F.max))).first()
+    return first, last
 
 
 def open_table(spark: SparkSession, location: str) -> Table:

@@ -26,12 +26,17 @@ def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Follow a table as files are added to it, in micro-batches of bounded size."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None, whole_backlog: bool = False
+) -> DataFrame:
+    """Follow a table as files are added to it, in micro-batches of bounded size.
+
+    With ``whole_backlog`` a micro-batch takes all waiting files, for a job that must put their rows in order.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    else:
+    elif not whole_backlog:
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     path = table_path(data_dir, name)
     # The file source takes a folder or a pattern, so a lone file is named by a pattern that only it matches.

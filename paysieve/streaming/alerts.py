@@ -8,15 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.analytics.history import with_history
 from paysieve.analytics.reports import ALERT_VELOCITY, anomalies, cleared_predictions
-from paysieve.functions.times import DAY_MICROS, HOUR_MICROS, at_micros, micros
-from paysieve.operators.frames import salt
-from paysieve.operators.lookup import salted_join
+from paysieve.functions.times import DAY_MICROS, HOUR_MICROS, micros
+from paysieve.operators.lookup import join_lookup, salted_join
 from paysieve.session import concurrently, materialize
-from paysieve.sources.store import KeyedTable, Table, Versions
-from paysieve.streaming.runner import AppendingJob, batch_label, start_stream, write_once
+from paysieve.sources.store import KeyedTable, Table, span_of
+from paysieve.streaming.runner import AppendingJob, batch_label, before_batch, start_stream, store_batch, write_once
 
-JOIN_SALTS = 8
 MAX_LATENESS_MICROS = DAY_MICROS
+FRAUD_COLUMNS = ("transaction_id", "amount", "sender_upi")
+CLEARED_COLUMNS = ("transaction_id", "model_used", "scored_at", "fraud_probability")
 
 
 class AnomalyAlerts(AppendingJob):
@@ -27,30 +27,41 @@ class AnomalyAlerts(AppendingJob):
         return self._start(anomalies(payments), interval)
 
 
-class MissedFraudAlerts(AppendingJob):
+class MissedFraudAlerts:
     """One alert per fraud and prediction that cleared it, as soon as both have arrived.
 
-    Any time may pass between the two, so the join's state never expires; only frauds and cleared predictions
-    enter it. The frauds, which are few, are repeated per salt, so that one much-scored payment is spread out.
-    More ``salts`` spread it further and store the frauds more often. The state is laid out by their number, so
-    a location keeps the one that it was first given.
+    Any time may pass between the two, and most cleared predictions never find a fraud. So both sides wait in stored
+    tables rather than in streaming state, and each micro-batch is matched against them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, salts: int = JOIN_SALTS) -> None:
-        super().__init__(spark, location)
-        chosen = Versions(spark, f"{location}/_salts")
-        if not chosen.exists():
-            chosen.mark(str(salts))
-        self._salts = int(chosen.latest().label)
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._alerts = Table(spark, location)
+        self._frauds, self._cleared = (Table(spark, f"{location}/{side}") for side in ("frauds", "cleared"))
 
     def start(self, payments: DataFrame, predictions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of payments and one of predictions."""
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self._salts - 1))).alias("salt")
-        frauds = payments.where(F.col("is_fraud") == 1).select("transaction_id", "amount", "sender_upi", every_salt)
-        cleared = cleared_predictions(predictions).select(
-            "transaction_id", "model_used", "scored_at", "fraud_probability", salt(self._salts).alias("salt")
-        )
-        return self._start(frauds.join(cleared, ["transaction_id", "salt"]).drop("salt"), interval)
+        frauds = payments.where(F.col("is_fraud") == 1).select(*FRAUD_COLUMNS, "is_fraud")
+        both = frauds.unionByName(cleared_predictions(predictions).select(*CLEARED_COLUMNS), allowMissingColumns=True)
+        return start_stream(both, self._alerts.location, self._handle, interval)
+
+    def read(self) -> DataFrame:
+        """All alerts so far."""
+        return self._alerts.read()
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch)
+        frauds = arrived.where("is_fraud = 1").select(*FRAUD_COLUMNS, "is_fraud")
+        cleared = arrived.where("is_fraud IS NULL").select(*CLEARED_COLUMNS)
+        store_batch(self._frauds, frauds, batch_id)
+        store_batch(self._cleared, cleared, batch_id)
+
+        # The micro-batch is the lookup both times, so while it is small the stored rows are scanned but not shuffled.
+        asked = cleared.select("transaction_id", F.lit(True).alias("is_asked")).distinct()
+        known = join_lookup(self._frauds.read(), asked, "transaction_id").where("is_asked").select(frauds.columns)
+        waiting = before_batch(self._cleared.read(), batch_id)
+        of_new_frauds = join_lookup(waiting, frauds, "transaction_id").where("is_fraud = 1")
+        alerts = salted_join(cleared, known, "transaction_id").unionByName(of_new_frauds)
+        write_once(self._alerts, alerts.select(*FRAUD_COLUMNS, *CLEARED_COLUMNS[1:]), batch_label(batch_id))
 
 
 class VelocityAlerts:
@@ -63,7 +74,7 @@ class VelocityAlerts:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._location = location
-        self._history = Table(spark, f"{location}/attempts")
+        self._history = Table(spark, f"{location}/attempts", time="attempted_at")
         self._alerts = KeyedTable(spark, f"{location}/alerts", ["attempt_id"], ["velocity_1hr"])
         self.too_late = KeyedTable(spark, f"{location}/too_late", ["attempt_id"], ["received_at"])
 
@@ -89,12 +100,9 @@ class VelocityAlerts:
 
     def _recount(self, arrived: DataFrame, label: str) -> None:
         attempted = F.col("attempted_at")
-        first, last = arrived.agg(*(F.zeroifnull(micros(end(attempted))) for end in (F.min, F.max))).first()
-        since, until = first - HOUR_MICROS, last + HOUR_MICROS
-        # A stored batch's label ends in its latest time, so that older ones are skipped without being opened.
-        write_once(self._history, arrived, f"{label}_{last}")
-        recent = [commit for commit in self._history.commits() if int(commit.label.split("_")[1]) >= since]
-        around = self._history.scan(recent).where(attempted.between(at_micros(since), at_micros(until)))
+        first, last = span_of(arrived, "attempted_at")
+        write_once(self._history, arrived, label)
+        around = self._history.between(first - HOUR_MICROS, last + HOUR_MICROS)
 
         # A sender's counts can change from its first new attempt until an hour after its last.
         spans = arrived.groupBy("sender_upi").agg(F.min(attempted).alias("first"), F.max(attempted).alias("last"))

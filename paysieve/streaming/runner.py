@@ -7,6 +7,7 @@ Spark replays after a stop is recognised and not written again.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,16 @@ def write_once(table: Table, rows: DataFrame, label: str) -> None:
         table.append(rows, label)
 
 
+def store_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """:func:`write_once` with a column ``batch_id``."""
+    write_once(table, rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_label(batch_id))
+
+
+def before_batch(stored: DataFrame, batch_id: int) -> DataFrame:
+    """What :func:`store_batch` stored for earlier micro-batches, even if this one has been tried before."""
+    return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
 class AppendingJob:
     """A stream of rows that are only ever added to one table."""
 
@@ -85,9 +96,7 @@ class TotalsJob:
         self._table = KeyedTable(spark, location, keys, ["batch_id"])
 
     def _start(self, totals: DataFrame, interval: str | None) -> StreamingQuery:
-        def upsert(changed: DataFrame, batch_id: int) -> None:
-            write_once(self._table, changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_label(batch_id))
-
+        upsert = partial(store_batch, self._table)
         return start_stream(totals, self._table.location, upsert, interval, output_mode="update")
 
     def read(self) -> DataFrame:

@@ -47,6 +47,7 @@ def tables() -> dict[str, list[dict]]:
         "predictions": _with_copies(random, [_prediction(random, payments) for _ in range(5000)]),
         "score_requests": _with_copies(random, _messages(requests)),
         "request_files": _documents(requests),
+        "label_arrivals": _with_copies(random, [_notice(random, number, payments) for number in range(4000)]),
     }
 
 
@@ -115,6 +116,12 @@ def _prediction(random: Random, payments: list[dict]) -> dict:
     }
 
 
+def _notice(random: Random, number: int, payments: list[dict]) -> dict:
+    paid = _skewed(random, payments[0], [payment(-1), payment(-1, transaction_id=None)], random.choice(payments))
+    delay = timedelta(days=random.randrange(-2, 9), microseconds=random.choice([-1, 0]))
+    return {"notice_id": number, "transaction_id": paid["transaction_id"], "labelled_at": paid["txn_ts"] + delay}
+
+
 def csv_line(values: list, quoting: int = csv.QUOTE_MINIMAL) -> str:
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerow(values)

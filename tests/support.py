@@ -157,15 +157,15 @@ class Stopped(Exception):
 @contextmanager
 def stopping_before_commit(table: str, number: int | None = None) -> Iterator[None]:
     """Stop any job after it has written data to a location ending in ``table``, but before it commits."""
-    write_text = files.write_text
+    publish_json = files.publish_json
     marker = f"{table}/_commits/" + (f"{number:010d}" if number else "")
 
-    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+    def publish_or_stop(spark: SparkSession, path: str, document: Any, replace: bool = False) -> None:
         if marker in path:
             raise Stopped(path)
-        write_text(spark, path, text)
+        publish_json(spark, path, document, replace)
 
-    with mock.patch.object(files, "write_text", write_or_stop):
+    with mock.patch.object(files, "publish_json", publish_or_stop):
         yield
 
 

@@ -11,14 +11,15 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 
 from paysieve.ml.bundle import Bundle
-from paysieve.ml.forest import ForestModel
-from paysieve.ml.kernel_svm import KernelSvmModel
+from paysieve.ml.forest import ForestModel, alike_together
+from paysieve.ml.hinge import FINAL_SMOOTHING, fit_hinge
+from paysieve.ml.kernel_svm import MAX_PASSES, KernelSvmModel
 from paysieve.ml.logistic import LogisticModel
 from paysieve.ml.smote import ClassCounts
 from paysieve.ml.training_set import Examples
 from paysieve.plans import models
 from paysieve.schemas import FEATURES, FOREST, MODEL_NAMES, SVM
-from tests.support import as_pandas, auc, column, expected
+from tests.support import as_pandas, assert_same_rows, auc, column, expected
 
 
 @pytest.fixture(scope="module")
@@ -75,11 +76,50 @@ def test_the_kernel_separates_what_a_linear_model_cannot(rings):
     assert (kernel.fraud_probability - kernel.is_fraud).abs().mean() < 0.05
 
 
+def test_the_standard_kernel_fit_ends_on_its_tolerance(bundles):
+    margin = bundles[SVM].classifier.margin
+    assert margin.converged and margin.passes < MAX_PASSES / 2
+
+
+def test_the_hinge_fit_reaches_its_optimum_or_says_that_it_did_not(rings, caplog):
+    def fit(max_passes):
+        return fit_hinge(rings.rows, np.square, np.eye(2), 0.05, 1e-12, max_passes)
+
+    rows, best = as_pandas(rings.rows), fit(100)
+    features, signs = np.square(np.stack(rows.features)), 2 * rows.is_fraud.to_numpy() - 1
+    shortfalls = 1 + FINAL_SMOOTHING - signs * (features @ best.weights + best.bias)
+    pulls = 0.05 * signs * np.clip(shortfalls / (2 * FINAL_SMOOTHING), 0, 1)
+    assert best.converged and [*(pulls @ features), pulls.sum()] == pytest.approx([*best.weights, 0], abs=1e-4)
+    assert not caplog.text and not fit(2).converged and "limit of 2 passes" in caplog.text
+
+
+def test_forests_agree_between_runs_whatever_the_layout_of_their_input(rings):
+    one, other = (
+        ForestModel.fit(Examples.of(rings.rows.repartition(parts), rings.counts, task_bytes=50_000), 30, 4, 4, 1)
+        for parts in (1, 7)
+    )
+    assert_same_rows(one.nodes, other.nodes)
+    assert_same_rows(one.importances(["x", "y"]), other.importances(["x", "y"]))
+
+
+def test_a_constant_feature_has_no_importance(rings):
+    padded = Examples(rings.rows.selectExpr("* EXCEPT (features)", "features || array(0D) AS features"), rings.counts)
+    importances = ForestModel.fit(padded, 5, 4, 4, 2).importances(["x", "y", "constant"])
+    assert importances.collect()[-1] == ("constant", 0, 3)
+
+
+def test_the_most_correlated_features_far_outweigh_the_least(training_set, bundles):
+    ledger = as_pandas(training_set.features)
+    by_correlation = ledger[list(FEATURES)].corrwith(ledger.is_fraud).abs().sort_values().index
+    importance = as_pandas(bundles[FOREST].classifier.importances()).set_index("feature").importance[by_correlation]
+    assert importance[-5:].sum() >= 2 * importance[:5].sum()
+
+
 def test_the_node_table_scores_and_weighs_like_mllib(rings):
     ours = ForestModel.fit(rings, trees=5, max_depth=6, features_per_split=1, seed=1)
     theirs = RandomForestClassifier(
         weightCol="weight", numTrees=5, maxDepth=6, minInstancesPerNode=4, featureSubsetStrategy="1", seed=1
-    ).fit(rings.for_mllib())
+    ).fit(alike_together(rings).for_mllib())
     probabilities = theirs.transform(rings.for_mllib()).select(vector_to_array("probability")[1].alias("p"))
     np.testing.assert_allclose(column(ours.predict(rings.rows), "fraud_probability"), column(probabilities, "p"))
     importances = column(ours.importances(["x", "y"]), "importance", "feature")

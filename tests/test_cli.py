@@ -43,8 +43,12 @@ def test_from_the_csv_data_set_to_scores(spark, run, tmp_path):
     run("lookups --payments csv:{out}/dataset --output {out}/lookups")
     enriched = run("score --requests table:score_requests --lookups {out}/lookups --model {out}/model --output {out}/e")
     assert json.loads(enriched)["total"] == batch["total"]
-    run("score-stream --data {data} --model {out}/model --output {out}/live")
-    assert read_input(spark, f"{tmp_path}/live/results").count() == batch["total"]
+    run("score-stream --data {data} --enrich --model {out}/model --output {out}/live")
+    live, in_batch = (read_input(spark, f"{tmp_path}/{name}") for name in ("live/results", "e"))
+    assert live.count() == batch["total"]
+    assert_same_rows(live.select("request_id", "fraud_probability"), in_batch.select("request_id", "fraud_probability"))
+    run("reports --output {out}/review --only false_negatives --payments table:payments --predictions {out}/scores")
+    assert read_input(spark, f"{tmp_path}/review/false_negatives").count() > 0
     run("backfill --payments table:payments --model {out}/model --output {out}/predictions")
     inputs = "--payments table:payments --predictions {out}/predictions"
     report = run("reports --output {out}/reports --only false_negatives " + inputs)
@@ -93,9 +97,13 @@ def test_profiles_are_refreshed_period_by_period(spark, run, tiny_dir, tmp_path)
     assert_same_rows(stored.select(wanted.column_names), wanted)
 
 
+def test_a_sample_larger_than_the_ledger_is_the_whole_ledger(spark, run):
+    path = run("export-sample --payments table:payments --output {out}/sample --size 999999").strip()
+    assert json.loads(Path(path).read_text())["record_count"] == spark.table("payments").count()
+
+
 def test_bad_inputs_fail_clearly(run):
     assert "no input at" in run("score --requests json:{out}/nowhere --model {out}/m --output {out}/o", exit_code=2)
     assert "Nothing has been written" in run("score --json {} --model {out}/m --output {out}/o", exit_code=2)
-    assert "at most" in run("export-sample --payments table:payments --output {out}/o --size 999999", exit_code=2)
     with pytest.raises(SystemExit):
         run("score --model {out}/m --output {out}/o")

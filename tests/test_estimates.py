@@ -9,10 +9,8 @@ import pytest
 
 from paysieve.analytics.evaluation import approx_monthly_auc
 from paysieve.analytics.exploration import correlation_matrix
-from paysieve.analytics.senders import approx_rfm_segments
 from paysieve.ml.calibration import fit_sigmoid, platt_scaling
 from paysieve.plans import evaluation, exploration, senders
-from paysieve.sources.tables import read_table
 from tests.support import as_pandas, auc, expected
 
 both_ledgers = pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
@@ -25,10 +23,11 @@ def is_near_quantile(estimate, values, level, rank_error):
 
 
 @both_ledgers
-def test_sketched_edges_lie_beside_the_exact_quartiles(spark, request, tables):
+def test_sketched_edges_lie_beside_the_exact_quartiles(spark, request, tables, caplog):
+    caplog.set_level("INFO", "paysieve")
     data_dir = request.getfixturevalue(tables)
-    _, edges = approx_rfm_segments(read_table(spark, data_dir, "payments"))
     profiles = as_pandas(senders.approx_rfm_segments(spark, data_dir)).set_index("sender_upi").sort_index()
+    (edges,) = (record.args for record in caplog.records if record.msg.startswith("Quartile edges"))
     exact = expected(data_dir, "rfm_segments").to_pandas().set_index("sender_upi").sort_index()
     for measure, own in edges.items():
         values = exact[measure]

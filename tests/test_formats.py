@@ -12,13 +12,19 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.analytics.quality import delivery_checks
 from paysieve.jobs import exports
+from paysieve.jobs.ingest import load_by_header
 from paysieve.plans import exchange
 from paysieve.schemas import PAYMENTS
+from paysieve.sources import json_output
 from paysieve.sources.json_output import read_sample_document
-from paysieve.sources.payment_csv import HEADER, as_dataset, parse_lines, read_dataset, read_delivered_files
+from paysieve.sources.payment_csv import HEADER, parse_lines, read_delivered_files
+from paysieve.sources.payment_dataset import as_dataset, read_dataset
 from paysieve.sources.request_json import parse_documents, parse_payloads
+from paysieve.sources.store import Table
 from paysieve.sources.tables import read_table
+from paysieve.sources.unusual_json import restate_document
 from tests.awkward import csv_line
 from tests.support import assert_same_rows, column, frame, payment, settings
 
@@ -37,6 +43,19 @@ PAYLOADS = {
     '{"transaction_id": 1.0, "transaction_id": "1"}': ("ok", {"transaction_id": "1"}),
     '{"sender_upi": [true], "bank": 7}': ("ok", {"sender_upi": "[true]", "bank": None}),
     '{"sender_upi": "\\"sender_upi\\": 1.0"}': ("ok", {"sender_upi": '"sender_upi": 1.0'}),
+    '{"transaction_id":5,"transaction_id_as_spelt":"TXN0000000001"}': ("ok", {"transaction_id": "5"}),
+    '{"sender_upi":1,"sender_upi_as_spelt":"good@bank"}': ("ok", {"sender_upi": "1"}),
+    '{"transaction_id":7,"x\\"transaction_id":5.0}': ("ok", {"transaction_id": "7"}),
+    '{"transaction_id":{"sender_upi":5}}': ("ok", {"transaction_id": '{"sender_upi":5}'}),
+    '{"sender_upi": 1.50}': ("ok", {"sender_upi": "1.50", "profile_key": None}),
+    f'{{"amount": 1, "sender_upi": "a@bank", "note": {"7" * 1001}}}': ("ok", {"amount": 1.0, "profile_key": "a@bank"}),
+    f'{{"amount": 2, "note": {"[" * 100_000}{"]" * 100_000}}}': ("ok", {"amount": 2.0}),
+    f'{{"{"k" * 50_001}": 0, "amount": 3}}': ("ok", {"amount": 3.0}),
+    f'{{"amount": 4.{"0" * 1001}}}': ("ok", {"amount": 4.0}),
+    f'{{"transaction_id": {"7" * 1001}}}': ("ok", {"transaction_id": "7" * 1001}),
+    f'{{"amount": {"7" * 1001}}}': ("bad_number", {}),
+    f'{{"amount": {"[" * 1001}{"]" * 1001}}}': ("bad_number", {}),
+    f'{{"amount": {"7" * 1001},}}': ("not_object", {}),
     '{"amount": -1, "transaction_id": "T"}': ("bad_number", {"transaction_id": None}),
     '{"amount": "1e3"}': ("bad_number", {}),
     '{"amount": " 1"}': ("bad_number", {}),
@@ -73,6 +92,25 @@ def test_payload_statuses_and_conversions(spark):
         assert (row.status, {name: row[name] for name in fields}) == (status, fields), text
 
 
+def test_each_request_of_a_document_is_judged_alone(spark):
+    valid = {text: verdict for text, verdict in PAYLOADS.items() if verdict[0] != "not_object"}
+    arrays = [f'[{{"amount": 1}}, {text}, {{"amount": 3}}]' for text in valid]
+    texts = arrays + [f'{{"transactions": {array}}}' for array in arrays]
+    documents = frame(spark, "request_files", [{"file_id": at, "json_text": text} for at, text in enumerate(texts)])
+    rows = parse_documents(documents).orderBy("file_id", "request_no").collect()
+    assert {row.amount for row in rows[::3]} == {1} and {row.amount for row in rows[2::3]} == {3}
+    for row, (status, fields) in zip(rows[1::3], [*valid.values()] * 2, strict=True):
+        assert (row.status, {name: row[name] for name in fields}) == (status, fields)
+
+
+def test_a_stream_parses_payloads_as_a_batch_does(spark, tmp_path):
+    messages = frame(spark, "score_requests", [{"request_id": at, "payload": text} for at, text in enumerate(PAYLOADS)])
+    messages.write.parquet(f"{tmp_path}/in")
+    writer = parse_payloads(spark.readStream.schema(messages.schema).parquet(f"{tmp_path}/in")).writeStream
+    writer.trigger(availableNow=True).start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/done").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), parse_payloads(messages))
+
+
 def damaged(whole, count):
     """Copies of a JSON text with one or two random insertions or replacements."""
     random, texts = Random(2), []
@@ -138,6 +176,18 @@ def test_nothing_is_salvaged_from_randomly_damaged_documents(spark):
         assert requests == wanted, text
 
 
+def test_the_reader_without_limits_accepts_exactly_what_python_accepts():
+    whole = '{"n": [1, {}], "transactions": [{"amount": 1, "amount": -2.5e1, "x": [[]]}, "{\\n}", null, {}], "m": true}'
+    for text in damaged(whole, 30_000):
+        root, restated = strict_json(text), restate_document(text, ["amount"], [])
+        elements = root.get("transactions", [root]) if isinstance(root, dict) else root
+        if not isinstance(elements, list):
+            assert restated is None, text
+            continue
+        wanted = [{key: one[key] for key in {"amount"} & set(one)} if type(one) is dict else None for one in elements]
+        assert [strict_json(request.json) for request in restated] == wanted, text
+
+
 def test_a_long_document_is_read_to_its_end(spark):
     requests = [{"amount": at, "note": "x" * (500_000 if at == 7 else 10)} for at in range(20_000)]
     parsed = parse_documents(frame(spark, "request_files", [{"file_id": 1, "json_text": json.dumps(requests)}]))
@@ -183,6 +233,42 @@ def test_the_data_set_survives_being_written_and_read(spark, tmp_path):
         assert part.read_text().startswith(f"{HEADER},sender_upi_valid,receiver_upi_valid\n")
 
 
+def test_files_are_read_by_their_own_headers_and_a_rejected_one_stops_no_other(spark, tmp_path, caplog):
+    inbox, time = tmp_path / "in", "2025-01-15 12:00:00"
+    inbox.mkdir()
+    header = '\ufeffis_fraud,"note, long",hour_of_day,amount,receiver_upi,sender_upi,timestamp,amount,transaction_id'
+    (inbox / "odd name [1] 50%.csv").write_bytes(f'{header}\r\n1,"a,b",7,2.5,x,"y\n@bank",{time},9,T1\r\n'.encode())
+    (inbox / "rejected.csv").write_text(f"transaction_id,timestamp,Amount\nT2,{time},junk,too many\n")
+
+    records = load_by_header(spark, str(inbox), f"{tmp_path}/out").orderBy("transaction_id").collect()
+    assert [(row.transaction_id, row.status, row.amount, row.sender_upi, row.sender_upi_valid) for row in records] == [
+        ("T1", "ok", 2.5, "y\n@bank", 0),
+        ("T2", "missing_columns", None, None, None),
+    ]
+    (rejected,) = Table(spark, f"{tmp_path}/out/quarantine").read().collect()
+    assert rejected.file_name.endswith("rejected.csv") and rejected.absent_columns[:3] == PAYMENTS.names[2:5]
+    assert_same_rows(read_dataset(spark, str(inbox)), Table(spark, f"{tmp_path}/out/payments").read())
+    assert "rejected.csv" in caplog.text
+    with pytest.raises(ValueError, match="No file has all required columns"):
+        read_dataset(spark, f"{inbox}/rejected.csv")
+
+
+def test_a_delivered_header_without_required_columns_fails_the_check(spark):
+    first_lines = [HEADER, HEADER.replace("amount,", "").replace(",is_fraud", "").replace("bank,", ""), "TXN1,2025"]
+    lines = [{"line_id": at, "file_name": str(at), "raw_line": line} for at, line in enumerate(first_lines)]
+    checks = delivery_checks(frame(spark, "payment_lines", lines), "files").where("check_name = 'missing_columns'")
+    assert checks.first()[2:] == (2, False)
+
+
+def test_a_sample_too_large_for_one_document_comes_in_parts(spark, awkward_dir, tmp_path, monkeypatch):
+    payments = read_table(spark, awkward_dir, "payments")
+    whole = read_sample_document(spark, exports.export_sample(payments, f"{tmp_path}/whole"))
+    monkeypatch.setattr(json_output, "ROWS_PER_DOCUMENT", 300)
+    path = exports.export_sample(payments, f"{tmp_path}/parts")
+    assert sorted(part.name for part in Path(path).glob("part=*")) == ["part=1", "part=2", "part=3", "part=4"]
+    assert_same_rows(read_sample_document(spark, path), whole)
+
+
 def test_the_sample_document_holds_whole_unchanged_records(spark, awkward_dir, tmp_path):
     payments = read_table(spark, awkward_dir, "payments")
     path = exports.export_sample(payments, str(tmp_path))

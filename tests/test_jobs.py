@@ -15,10 +15,12 @@ from paysieve.jobs.ingest import Landing, Ledger
 from paysieve.jobs.preparation import PreparedSet, publish_training_set
 from paysieve.jobs.upkeep import LatestPredictions, SenderProfiles
 from paysieve.ml.bundle import Bundle
+from paysieve.ml.features import feature_matrix
 from paysieve.ml.forest import ForestModel
 from paysieve.ml.logistic import LogisticModel
 from paysieve.ml.smote import ClassCounts
 from paysieve.schemas import FEATURES, FOREST, LOGISTIC, PAYMENT_DATASET
+from paysieve.sources.score_json import read_scores
 from paysieve.sources.store import Table, Versions
 from paysieve.sources.tables import read_table
 from tests.support import Stopped, as_pandas, assert_same_rows, expected, stopping_before_commit
@@ -108,6 +110,9 @@ def test_training_publishes_the_best_model_with_its_report(spark, tiny_dir, tmp_
     assert len(report["top_features"]) == 10
     best = max(report["models"], key=lambda entry: entry["f1_score"])
     assert report["best_model"] == best["model"] == Bundle.load(spark, location).name
+    assert [line["report_row"] for line in best["class_report"]][:2] == ["Legit", "Fraud"]
+    saved = Bundle.load(spark, location, with_lookups=True).lookups
+    assert_same_rows(feature_matrix(payments, saved), expected(tiny_dir, "feature_matrix"))
 
 
 def test_batch_scoring_writes_results_quarantine_and_summary(spark, awkward_dir, model_location, tmp_path):
@@ -126,6 +131,21 @@ def test_batch_scoring_writes_results_quarantine_and_summary(spark, awkward_dir,
     assert summary["high_risk_count"] == sum(result["predicted_fraud"] for result in written) > 0
 
 
+def test_a_large_run_is_written_as_part_documents_and_read_back_in_any_form(spark, model_location, tmp_path):
+    messages = spark.range(100_001).selectExpr("id AS request_id", "to_json(struct(id AS transaction_id)) AS payload")
+    run = scoring.score_messages(messages, model_location, f"{tmp_path}/run")
+    run.write_document(f"{tmp_path}/predictions.json")
+    first, second = (json.loads(part.read_text()) for part in sorted(tmp_path.glob("predictions.json/part=*/part-*")))
+    assert [result["request_id"] for part in (first, second) for result in part["results"]] == list(range(100_001))
+    assert second == run.summary | {"part": 2, "parts": 2, "results": second["results"]}
+
+    wanted = read_scores(spark, run.folder)
+    assert wanted.exceptAll(run.results.select(wanted.columns)).isEmpty() and wanted.count() == 100_001
+    assert wanted.exceptAll(read_scores(spark, f"{tmp_path}/predictions.json")).isEmpty()
+    (tmp_path / "indented.json").write_text(json.dumps(second, indent=2))
+    assert_same_rows(read_scores(spark, f"{tmp_path}/indented.json"), wanted.where("request_id = 100000"))
+
+
 def test_one_json_string_is_scored_on_defaults(spark, model_location, tmp_path):
     risky = '{"amount": 91000, "hour_of_day": 1, "velocity_1hr": 20, "new_device": 1, "sender_upi": "tmp77@bank"}'
     result = scoring.score_payload(spark, risky, model_location, str(tmp_path)).results.first()

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from paysieve.session import byte_size, scratch_folder, scratch_root
-from paysieve.sources.store import KeyedTable, Table, open_table
+from paysieve.functions.times import DAY_MICROS
+from paysieve.session import Workspace, byte_size, scratch_folder, scratch_root
+from paysieve.sources.store import CURRENT_FILE, KeyedTable, Table, open_table
 
 
 def rows(spark, *values):
@@ -37,9 +40,9 @@ def test_reading_before_any_write_fails_clearly(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
-@pytest.mark.parametrize("compact_after", [1, 2, 64])
-def test_upserts_settle_alike_with_and_without_compaction(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], compact_after)
+@pytest.mark.parametrize("merge_width", [2, 3, 64])
+def test_upserts_settle_alike_with_and_without_compaction(spark, tmp_path, merge_width):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"], merge_width)
     table.upsert(rows(spark, ("a", 5, "newest"), ("a", 1, "older"), (None, 1, "old"), ("b", None, "lowest")))
     table.upsert(rows(spark, ("c", 1, "untouched")))
     table.upsert(rows(spark, (None, 2, None)))
@@ -47,7 +50,39 @@ def test_upserts_settle_alike_with_and_without_compaction(spark, tmp_path, compa
     settled = {("a", 5, "newest"), ("b", 0, "above null"), ("c", 1, "untouched"), (None, 2, None)}
     found = open_table(spark, str(tmp_path)).read().collect()
     assert (len(found), set(found)) == (4, settled)
-    assert len(table.live()) <= compact_after
+    assert len(table.live()) < merge_width
+
+
+def test_many_additions_leave_few_folders_to_open_and_never_rewrite_the_base(spark, tmp_path):
+    table = Table(spark, str(tmp_path), time="at", merge_width=3)
+
+    def day(number):
+        return spark.sql(f"SELECT {number} AS day, TIMESTAMP_NTZ '1970-01-01' + INTERVAL {number} DAYS AS at")
+
+    table.replace(day(0))
+    (base,), folders = table.live(), []
+    for number in range(1, 29):
+        table.append(day(number), f"day{number}")
+        folders.append(len(table.live()))
+    assert max(folders) == 7 and folders[-1] == 3 and table.live()[0] == base
+    assert sorted(row.day for row in table.read().collect()) == list(range(29))
+    assert table.holds("day2") and table.holds("day28") and not table.holds("day29")
+    newest = table.between(28 * DAY_MICROS, 40 * DAY_MICROS)
+    assert [row.day for row in newest.collect()] == [28] and len(newest.inputFiles()) == 1
+
+
+def test_a_fixed_name_tells_outside_readers_the_current_folder(spark, tmp_path):
+    for text in ("old", "new"):
+        Table(spark, str(tmp_path)).replace(rows(spark, ("a", 1, text)))
+    (folder,) = json.loads((tmp_path / CURRENT_FILE).read_text())["folders"]
+    assert spark.read.parquet(str(tmp_path / folder["path"])).collect() == [("a", 1, "new")]
+
+
+def test_a_workspace_takes_its_tables_with_it(spark):
+    with Workspace(spark, "test") as workspace:
+        staged = Path(workspace.stage(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+        assert staged.exists()
+    assert not staged.parents[1].exists() and staged.parents[2].exists()
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

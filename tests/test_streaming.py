@@ -16,6 +16,7 @@ from paysieve.schemas import LOGISTIC, SVM
 from paysieve.sources.store import Versions
 from paysieve.sources.tables import read_table, stream_table
 from paysieve.streaming.alerts import AnomalyAlerts, MissedFraudAlerts, VelocityAlerts
+from paysieve.streaming.attempts import AttemptScorer
 from paysieve.streaming.retraining import Retrainer
 from paysieve.streaming.scoring import LiveScorer
 from paysieve.streaming.totals import FraudTrend, RiskLabelCounts, SenderTotals
@@ -76,14 +77,15 @@ def test_restarts_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, job, tab
     assert_same_rows(finished.trend() if job is FraudTrend else finished.read(), expected(awkward_dir, result))
 
 
-def test_a_restart_with_other_salts_still_finds_the_stored_partners(spark, tiny_dir, tmp_path):
+def test_partners_that_come_in_opposite_orders_meet_without_streaming_state(spark, tiny_dir, tmp_path):
     inbox, tables = Inbox(spark, tiny_dir, tmp_path), ["payments", "predictions"]
-    for piece, salts in enumerate([3, 16, 1]):
+    for piece in range(PIECES):
         inbox.deliver("payments", piece)
         inbox.deliver("predictions", PIECES - 1 - piece)
-        job = MissedFraudAlerts(spark, f"{tmp_path}/out", salts)
+        job = MissedFraudAlerts(spark, f"{tmp_path}/out")
         job.start(*map(inbox.stream, tables)).awaitTermination()
     assert_same_rows(job.read(), expected(tiny_dir, "stream_missed_fraud"))
+    assert not (tmp_path / "out/_checkpoint/state").exists()
 
 
 @pytest.mark.parametrize(
@@ -105,6 +107,15 @@ def test_the_live_scorer_equals_the_batch_scorer(spark, awkward_dir, model_locat
     batch = score_messages(read_table(spark, awkward_dir, "score_requests"), model_location, f"{tmp_path}/batch")
     assert_same_rows(live.results.read().drop("scored_at", "model_version"), batch.results.drop("scored_at"))
     assert_same_rows(live.quarantine.read().select(batch.quarantine.columns), batch.quarantine)
+    assert [operator.name for operator in (tmp_path / "out/_checkpoint/state").iterdir()] == ["0"]
+
+
+def test_cuts_and_restarts_change_no_scored_attempt(spark, awkward_dir, model_location, tmp_path):
+    inbox = Inbox(spark, awkward_dir, tmp_path, [("received_at", "ascending"), ("attempt_id", "ascending")])
+    new_job = partial(AttemptScorer, spark, model_location, f"{tmp_path}/out")
+    job = run_in_pieces(inbox, new_job, ["payment_attempts"], "frauds")
+    wanted = expected(awkward_dir, "signals_on_arrival")
+    assert_same_rows(job.read().select(wanted.column_names), wanted)
 
 
 def test_a_running_scorer_picks_up_a_newly_published_model(spark, tiny_dir, bundles, tmp_path):

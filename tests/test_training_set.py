@@ -3,9 +3,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from paysieve.ml.scaling import Scaler
+from paysieve.ml.scaling import Scaler, feature_skew
 from paysieve.ml.smote import ClassCounts, synthetic_rows
-from paysieve.ml.training_set import Examples
+from paysieve.ml.training_set import Examples, fit_tasks
 from paysieve.plans import features
 from paysieve.schemas import FEATURES
 from tests.support import all_distances, as_pandas, assert_same_rows, column, expected
@@ -25,12 +25,45 @@ def test_scaler_uses_the_population_deviation_and_divides_a_constant_by_one(spar
     assert column(other.select(scaler.vector().alias("v")), "v") == [[-1.0, 0.0], [1.0, 1.0]]
 
 
-def test_synthetic_rows_lie_between_a_payment_and_one_of_its_five_nearest(spark, small_dir):
+@pytest.mark.parametrize(("rows", "partitions"), [(196, 4), (9992, 3), (9992, 7)])
+def test_a_constant_is_recognised_however_the_rows_are_partitioned(spark, rows, partitions):
+    constants = spark.range(rows, numPartitions=partitions).selectExpr("1D AS a", "6D AS b", "499.99D AS c")
+    assert Scaler.fit(constants, ["a", "b", "c"]) == Scaler(["a", "b", "c"], [1, 6, 499.99], [1, 1, 1])
+
+
+def test_the_shift_of_a_constant_feature_is_measured_in_its_own_units(spark):
+    training, serving = (
+        spark.range(9992, numPartitions=4).selectExpr(*(f"{value} AS {name}" for name in FEATURES))
+        for value in ("499.99D", "499.99D + id % 2")
+    )
+    skew = as_pandas(feature_skew(training, serving))
+    assert set(skew.train_std) == {0} and skew.mean_shift.tolist() == pytest.approx([0.5] * len(FEATURES))
+
+
+def test_the_tasks_of_a_fit_grow_with_its_bytes():
+    assert [fit_tasks(examples) for examples in (10, 154_240, 15_424_000, 10**9)] == [2, 8, 736, 2048]
+    assert fit_tasks(10**12) > 10**6
+    assert fit_tasks(154_240, task_bytes=1 << 20) == 30
+
+
+def test_no_row_that_is_fitted_descends_from_a_payment_held_out_for_calibration(training_set):
+    remaining, held_out = (as_pandas(side.rows) for side in training_set.train.balanced_examples().hold_out(seed=1))
+    assert held_out.base_id.isna().all() and len(held_out) == training_set.train.real_counts.total // 5
+    assert remaining.base_id.notna().any()
+    assert set(held_out.row_id).isdisjoint({*remaining.row_id, *remaining.base_id, *remaining.neighbour_id})
+    for side in (remaining, held_out):
+        assert side.groupby("is_fraud").weight.sum().tolist() == pytest.approx([len(side) / 2] * 2)
+
+
+def test_synthetic_rows_lie_between_a_payment_and_one_of_its_five_nearest(spark, small_dir, caplog):
+    caplog.set_level("INFO", "paysieve")
     ledger = expected(small_dir, "standard_scale").to_pandas()
     frauds = ledger.query("is_fraud == 1").set_index("transaction_id")[COLUMNS]
     made = as_pandas(features.smote_oversample(spark, small_dir))
     assert sorted(made.synthetic_no) == list(range(1, len(ledger) - 2 * len(frauds) + 1))
     assert set(made.is_fraud) == {1}
+    counts = ClassCounts(len(ledger) - len(frauds), len(frauds))
+    assert f"before balancing: {counts}; after: {counts.balanced()}" in caplog.text
 
     points = frauds.to_numpy()
     base, other = frauds.index.get_indexer(made.base_id), frauds.index.get_indexer(made.neighbour_id)
