@@ -21,17 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.numbers import quotient
 from paysieve.llm.batches import run_indices, scramble
 from paysieve.llm.corpus import WORD, spare_name, whole_text
 from paysieve.operators.ordering import running_sum, with_running
-from paysieve.session import stage_table
+from paysieve.session import Workspace, stage_table
 
 # Weights are set per source, so sources are few; this bounds what is collected and broadcast about them.
 MAX_SOURCES = 100_000
 # NumPy draws from fewer than a billion items, and each source may add a last, short block.
 MAX_BLOCKS = 10**9 - MAX_SOURCES - 1
 FEISTEL_ROUNDS = 6
+# A seeded hash of id and text orders the documents; the row number only tells repeated rows apart.
+ORDER = ("lot", "row")
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
@@ -71,8 +72,8 @@ def mix_sources(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) ->
     """Mix whole documents so that each ``source`` has its weight's share of the words.
 
     ``weights`` maps sources to weights, or makes that map from the sources in order, null last. A source left out
-    weighs 0. Each source's words miss its target by half a document at most, and its documents are taken equally
-    often, give or take one. The result depends on the seed and the rows, not on their order or partitioning.
+    weighs 0. Each source's words miss its target by half a short document at most, and its documents are taken
+    equally often, give or take one. The result depends on the seed and the rows, not on their order or partitioning.
 
     Null is a source like any other. A null or blank text has no words and is never taken. Repeated rows and rows
     without an id are documents of their own, and a long text is never cut. An empty table gives an empty mix.
@@ -105,7 +106,9 @@ def mix_sources(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) ->
     block_words = max(recipe.block_words, math.ceil(words / MAX_BLOCKS))
     quotas = np.array([math.ceil(targets[source] / block_words) for source in sizes], np.int64)
     blocks = deal_blocks(spark, quotas, max(1, math.ceil(words / recipe.shard_words)), recipe.seed)
-    picks = stage_table(_streams(sized, block_words).join(blocks, ["stream", "block"]).drop("stream", "block"), "picks")
+    with Workspace(spark, "streams") as workspace:
+        dealt = _streams(sized, block_words, workspace).join(blocks, ["stream", "block"])
+        picks = stage_table(dealt.drop("stream", "block"), "picks")
 
     taken = (F.col("size") * F.zeroifnull("count")).alias("taken")
     counted = sized.join(picks.groupBy("row").count(), "row", "left")
@@ -182,14 +185,27 @@ def _source_sizes(rows: DataFrame) -> dict[Source, int]:
     return dict(sizes)
 
 
-def _streams(sized: DataFrame, block_words: int) -> DataFrame:
-    """``row, lot, epoch, stream, block`` for each time that a document's middle lies within its source's target."""
+def _streams(sized: DataFrame, block_words: int, workspace: Workspace) -> DataFrame:
+    """``row, lot, epoch, stream, block`` for each time that a document is taken.
+
+    The last, partial epoch takes the documents that fit in whole. The next one may be very long, so the gap that is
+    left is filled with the shortest of the others, for as long as their middle lies within the target.
+    """
     filled = sized.where("size > 0").select("row", "lot", "size", "stream", "source_size", "target")
-    placed = with_running(filled, {"end": running_sum("size")}, order_by=["lot", "row"], group_by=["stream"])
-    epochs = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.expr("int(target / source_size)"))))
-    twice_middle = F.expr("2 * (epoch * source_size + `end`) - size")
-    block = quotient(twice_middle, F.lit(2 * block_words)).alias("block")
-    return epochs.where(twice_middle < 2 * F.col("target")).select("row", "lot", "epoch", "stream", block)
+    placed = workspace.stage(with_running(filled, {"stop": running_sum("size")}, order_by=ORDER, group_by=["stream"]))
+    placed = placed.selectExpr("*", "int(target / source_size) AS last", "last * source_size + stop <= target AS fits")
+    epochs = placed.withColumn("epoch", F.expr("explode(sequence(0, last))")).where("epoch < last OR fits")
+    in_turn = epochs.withColumn("start", F.expr("epoch * source_size + stop - size"))
+
+    left_over = placed.where("NOT fits")
+    gaps = left_over.groupBy("stream").agg(F.expr("min(last * source_size + stop - size) AS gap_start"))
+    short = left_over.join(F.broadcast(gaps), "stream").where("gap_start + size / 2 < target")
+    piled = with_running(short, {"piled": running_sum("size")}, order_by=["size", *ORDER], group_by=["stream"])
+    fillers = piled.withColumns({"epoch": F.col("last"), "start": F.expr("gap_start + piled - size")})
+
+    middle = F.expr("start + size / 2")
+    taken = in_turn.union(fillers.select(in_turn.columns)).where(middle < F.col("target"))
+    return taken.select("row", "lot", "epoch", "stream", F.floor(middle / block_words).alias("block"))
 
 
 def _shuffled(docs: DataFrame, rows: DataFrame, picks: DataFrame) -> DataFrame:

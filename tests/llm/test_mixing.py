@@ -67,6 +67,8 @@ def test_the_query_meets_its_targets(spark, small_dir):
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in ledger))
     assert [target / min(targets.values()) for target in targets.values()][:4] == pytest.approx([1, 2, 3, 1])
     assert_near_targets(ledger)
+    for source, target in targets.items():
+        assert sum(row.taken for row in ledger if row.source == source) == pytest.approx(target, rel=0.02)
 
 
 def test_the_mix_of_odd_rows_matches_its_ledger_however_they_are_partitioned(spark):
