@@ -6,6 +6,8 @@ stage before it kept. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from paysieve.llm.jaccard_join import drop_near_duplicates
 from paysieve.llm.line_dedup import drop_repeated_lines
 from paysieve.llm.mixing import mix_sources
 from paysieve.operators.frames import spread
-from paysieve.session import stage_table
+from paysieve.session import build_session, stage_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line and write its result as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame, *read: str) -> DataFrame:
     """The columns that an operator reads, and all others in one struct, where its outputs cannot replace them."""
     others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name not in read]
@@ -72,3 +83,7 @@ def _wrapped(docs: DataFrame, *read: str) -> DataFrame:
 
 def _unwrapped(result: DataFrame, docs: DataFrame, *read: str) -> DataFrame:
     return result.select(*(name if name in read else F.col("others")[name].alias(name) for name in docs.columns))
+
+
+if __name__ == "__main__":
+    main()
