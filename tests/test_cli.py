@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from paysieve.analytics.reports import false_negatives
 from paysieve.cli import main
 from paysieve.sources.locations import read_input
 from paysieve.sources.payment_csv import HEADER
@@ -48,7 +49,8 @@ def test_from_the_csv_data_set_to_scores(spark, run, tmp_path):
     assert live.count() == batch["total"]
     assert_same_rows(live.select("request_id", "fraud_probability"), in_batch.select("request_id", "fraud_probability"))
     run("reports --output {out}/review --only false_negatives --payments table:payments --predictions {out}/scores")
-    assert read_input(spark, f"{tmp_path}/review/false_negatives").count() > 0
+    missed = false_negatives(spark.table("payments"), spark.read.json(f"{batch['folder']}/results"))
+    assert_same_rows(read_input(spark, f"{tmp_path}/review/false_negatives"), missed)
     run("backfill --payments table:payments --model {out}/model --output {out}/predictions")
     inputs = "--payments table:payments --predictions {out}/predictions"
     report = run("reports --output {out}/reports --only false_negatives " + inputs)

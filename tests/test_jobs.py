@@ -140,7 +140,8 @@ def test_a_large_run_is_written_as_part_documents_and_read_back_in_any_form(spar
     assert second == run.summary | {"part": 2, "parts": 2, "results": second["results"]}
 
     wanted = read_scores(spark, run.folder)
-    assert wanted.exceptAll(run.results.select(wanted.columns)).isEmpty() and wanted.count() == 100_001
+    written = wanted.drop("file_id", "request_no")
+    assert written.exceptAll(run.results.select(written.columns)).isEmpty() and written.count() == 100_001
     assert wanted.exceptAll(read_scores(spark, f"{tmp_path}/predictions.json")).isEmpty()
     (tmp_path / "indented.json").write_text(json.dumps(second, indent=2))
     assert_same_rows(read_scores(spark, f"{tmp_path}/indented.json"), wanted.where("request_id = 100000"))

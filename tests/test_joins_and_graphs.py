@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, largest_partition_share, physical_pl
 @pytest.fixture
 def facts(spark):
     key = "CASE id % 3 WHEN 0 THEN 'k1' WHEN 1 THEN concat('k', id % 5000) END AS key"
-    return spark.range(60_000).selectExpr(key, "id")
+    return spark.range(60_000, numPartitions=8).selectExpr(key, "id")
 
 
 @pytest.fixture
