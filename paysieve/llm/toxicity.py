@@ -1,20 +1,20 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel and Nyström landmarks.
 
 The machine learns from labelled sentences as bags of words (Andrews et al., 2002): a sentence stands or falls with
-its worst word, and a text with its worst sentence. Words are compared by :mod:`~paysieve.llm.string_kernel`, which
-still knows an insult when characters are inserted, and a few hundred landmark words turn that kernel into explicit
-features (Williams and Seeger, 2001).
+its worst word. Words are compared by :mod:`~paysieve.llm.string_kernel`, which still knows an insult when characters
+are inserted, and a few hundred landmark words turn that kernel into explicit features (Williams and Seeger, 2001).
 
 Where a label belongs to a longer text, all sentences of a clean text are clean. Of a toxic text, the worst sentence
 is toxic, and so is any other that the model already rejects. Each round, executors pick the worst word of every
-labelled sentence under the model so far, and the machine is fitted to those words again.
+labelled sentence under the model so far, and the machine is fitted to those words again. Last, the labels decide
+whether one bad word makes a text toxic, or whether its second-worst word must bear that out.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
@@ -43,6 +43,7 @@ DISGUISED_WEIGHT = 0.1
 # The slope of the score at margin 0; it gives about 0.95 to a word on the toxic margin.
 SLOPE = 3.0
 MAX_NEWTON_STEPS = 200
+CORROBORATIONS = (0.0, 0.2, 0.4, 0.5, 0.6)
 
 WeightedWords = dict[str, float]
 
@@ -65,16 +66,31 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is ``bias`` plus its kernel with each landmark times that one's coefficient."""
+    """A word's margin is ``bias`` plus its kernel with each landmark times that one's coefficient.
+
+    A text's margin is that of its worst word, moved the share ``corroboration`` of the way to its second-worst.
+    """
 
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
+    corroboration: float = 0.0
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """The margin of each normalised word; toxic ones lie above 0."""
         return self.landmarks.expansion(words, self.coefficients) + self.bias
 
+    def worst_two(self, sentences: Sentences) -> np.ndarray:
+        """Per text, the margins of its worst and second-worst word; one word counts twice, and none as the bias."""
+        margins = self.margins(sentences.vocabulary)[sentences.codes]
+        counts = run_sums(sentences.lengths, sentences.per_text)
+        found, filled = np.full((len(counts), 2), self.bias), counts > 0
+        for rank in range(2):
+            places = _first_maxima(margins, counts[filled])
+            found[filled, rank], margins[places] = margins[places], -np.inf
+        found[counts == 1, 1] = found[counts == 1, 0]
+        return found
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``toxicity``, from 0 to 1; a text is toxic from 0.5.
 
@@ -84,11 +100,8 @@ class ToxicityModel:
 
         def convert(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in pieces:
-                words, codes, lengths, per_text = split_sentences(texts)
-                margins, counts = self.margins(words)[codes], run_sums(lengths, per_text)
-                highest = np.full(len(texts), self.bias)
-                highest[counts > 0] = np.maximum.reduceat(margins, starts_of(counts)[counts > 0])
-                yield pa.array((1 + np.tanh(SLOPE * highest / 2)) / 2)
+                margins = self.worst_two(split_sentences(texts)) * [1 - self.corroboration, self.corroboration]
+                yield pa.array((1 + np.tanh(SLOPE * margins.sum(axis=1) / 2)) / 2)
 
         return docs.withColumn("toxicity", map_column(whole_text(), convert, "double", BYTES_PER_BATCH))
 
@@ -118,11 +131,11 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         for _ in range(training.rounds):
             toxic, hardest = _worst_words(sample, words, margins)
             if not toxic:
-                break
+                return model
             clean = hardest | clean if clean else _look_alikes(words, toxic)
             model = _fit(toxic, clean, training)
             margins = model.margins
-    return model
+        return replace(model, corroboration=_best_corroboration(sample, model))
 
 
 def fit_linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -162,6 +175,19 @@ def _fit(toxic: WeightedWords, clean: WeightedWords, training: Training) -> Toxi
     return ToxicityModel(landmarks, whitening @ weights[:-1], float(weights[-1]))
 
 
+def _best_corroboration(sample: DataFrame, model: ToxicityModel) -> float:
+    """The least of the settings that misjudge the fewest labelled texts."""
+    shares = np.array(CORROBORATIONS)
+
+    def count_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for is_toxic, sentences in _labelled_sentences(batches):
+            rejected = model.worst_two(sentences) @ [1 - shares, shares] >= 0
+            yield pa.record_batch({"share": shares, "errors": (rejected != is_toxic[:, None]).sum(axis=0)})
+
+    errors = sample.mapInArrow(count_errors, "share double, errors long").groupBy("share").sum("errors").collect()
+    return min((count, share) for share, count in errors)[1]
+
+
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     toxic = F.col("toxic").cast("int")
     usable = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg((F.max(toxic) == 1).alias("toxic"))

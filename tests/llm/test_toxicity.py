@@ -78,6 +78,17 @@ def test_disguised_insults_are_caught_anywhere_in_a_long_text(spark, model):
     assert [score >= 0.5 for score in scores] == [True] * len(insults) + [False, False]
 
 
+def test_a_lone_bad_word_is_forgiven_only_if_the_labels_forgive_it(spark, model):
+    def text(number, insults):
+        return " scoundrel ".join(prose(3 * number + part, 24 // (insults + 1)) for part in range(insults + 1))
+
+    texts = [text(number, 2 if number < 80 else int(number < 86)) for number in range(600)]
+    marks = labels(spark, [(number, int(number < 80)) for number in range(600)])
+    lenient = toxicity.train(numbered(spark, texts), marks, toxicity.Training(rounds=1))
+    once, twice = column(lenient.score(numbered(spark, [text(700, 1), text(701, 2)])), "toxicity", "doc_id")
+    assert model.corroboration == 0 < lenient.corroboration and once < 0.5 < twice
+
+
 def test_odd_rows_get_low_scores(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()), "toxicity")
     scores = column(model.score(docs), "toxicity")
