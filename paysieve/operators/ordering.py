@@ -76,16 +76,17 @@ def with_running(
     order_by: Order,
     group_by: Sequence[str] = (),
     strictly_earlier: bool = False,
+    always_slice: bool = False,
 ) -> DataFrame:
     """Add ``totals`` over the rows of the same group that sort up to each row, its ties included.
 
     With ``strictly_earlier`` the row and its ties are left out, and ``order_by`` must be one integer column
-    without nulls.
+    without nulls. With ``always_slice`` a small table takes the same path as a large one.
     """
     last = -1 if strictly_earlier else Window.currentRow
     so_far = Window.orderBy(*order_by).rangeBetween(Window.unboundedPreceding, last)
     rows = frame.count()
-    if rows <= MAX_UNSLICED_ROWS:
+    if rows <= (0 if always_slice else MAX_UNSLICED_ROWS):
         whole_group = so_far.partitionBy(*group_by)
         return frame.withColumns(
             {name: total.combine(F.lit(None), total.over(whole_group)) for name, total in totals.items()}
