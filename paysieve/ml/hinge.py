@@ -2,7 +2,7 @@
 
 MLlib's ``LinearSVC`` stores every row's features and creeps along the hinge's kink for hundreds of passes. Following
 Chapelle (2007), the kink is rounded off here, at first widely and in the end within :data:`FINAL_SMOOTHING` of the
-margin, and a few dozen passes reach the optimum. In each, Spark adds up every task's loss, gradient and curvature.
+margin, and about twenty passes reach the optimum. In each, Spark adds up every task's loss, gradient and curvature.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from paysieve.functions.vectors import VECTOR
 
 logger = logging.getLogger(__name__)
 
+# So wide that at first every row lies on the rounded part.
 FIRST_SMOOTHING = 2.0
 FINAL_SMOOTHING = 0.125
-ROWS_AT_ONCE = 2048
+FIRST_DAMPING = 0.25
+ROWS_AT_ONCE = 512
 
 Basis = Callable[[np.ndarray], np.ndarray]
 
@@ -57,18 +59,21 @@ def fit_hinge(
     mapping = np.pad(whitening, ((0, 1), (0, 1)))
     mapping[-1, -1] = 1
     point = trial = np.zeros(mapping.shape[1])
-    smoothing, loss = FIRST_SMOOTHING, np.inf
+    smoothing, loss, damping = FIRST_SMOOTHING, np.inf, 0.0
     for passes in range(1, max_passes + 1):
         surface = _surface(rows, basis, mapping, trial, c, smoothing)
         if surface.loss > loss:
-            trial = point + (trial - point) / 4
+            trial, damping = point + (trial - point) / 4, 4 * damping
             continue
-        step = -np.linalg.solve(surface.curvature, surface.gradient)
-        point, trial, loss = trial, trial + step, surface.loss
-        gain = -surface.gradient @ step / 2 / loss
-        if smoothing == FINAL_SMOOTHING and gain < tolerance:
+        point, loss = trial, surface.loss
+        gain = surface.gradient @ np.linalg.solve(surface.curvature, surface.gradient) / 2
+        if smoothing == FINAL_SMOOTHING and gain < tolerance * loss:
             return HingeFit(whitening @ point[:-1], float(point[-1]), passes, True)
-        if smoothing > FINAL_SMOOTHING and gain < 0.05:
+        # Only rows near the margin give curvature, so a plain step overshoots where there are few. A fading share
+        # of the first pass's curvature, which all rows gave, holds it back.
+        trial = point - np.linalg.solve(surface.curvature + damping, surface.gradient)
+        damping = FIRST_DAMPING * surface.curvature if passes == 1 else damping / 2
+        if smoothing > FINAL_SMOOTHING:
             smoothing, loss = smoothing / 2, np.inf
     logger.warning("The support vector classifier reached its limit of %d passes before it converged.", max_passes)
     return HingeFit(whitening @ point[:-1], float(point[-1]), max_passes, False)
