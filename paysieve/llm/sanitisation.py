@@ -8,7 +8,7 @@ entity, and 1 if it is never seen without it. Probabilities are shares of all do
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from paysieve.llm.corpus import let, row_key, spare_name, whole_text, with_findi
 from paysieve.llm.identifiers import KINDS, Kind, mentions
 from paysieve.llm.spans import locate, rewrite, with_excerpts
 from paysieve.operators.frames import computed_once
-from paysieve.operators.lookup import join_lookup
+from paysieve.operators.lookup import join_lookup, salted_join
 from paysieve.session import Workspace, stage_table
 
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
@@ -62,11 +62,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     blanked = rewrite(whole_text(), F.col(found), lambda span, length: F.repeat(F.lit(" "), length))
 
     with Workspace(docs.sparkSession, "disclosure") as workspace:
-        contexts = workspace.stage(
-            exposed.select(row_key().alias("row_key"), F.col(found).alias("mentions"), blanked.alias("text"))
-        )
-        frequencies = workspace.stage(document_frequencies(docs))
-        revealing = workspace.stage(revealing_terms(contexts, frequencies, docs.count(), policy))
+        contexts = exposed.select(row_key().alias("row_key"), F.col(found).alias("mentions"), blanked.alias("text"))
+        contexts = workspace.stage(contexts.withColumn("document", F.monotonically_increasing_id()))
+        revealing = workspace.stage(_revealing_terms(docs, contexts, policy, workspace))
         findings = stage_table(_replacements(contexts, revealing, policy), "replacements")
 
     masked = (
@@ -84,61 +82,56 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.count("*").alias("term_documents"))
 
 
-def revealing_terms(contexts: DataFrame, frequencies: DataFrame, documents: int, policy: Policy) -> DataFrame:
+def _revealing_terms(docs: DataFrame, contexts: DataFrame, policy: Policy, workspace: Workspace) -> DataFrame:
     """``term, disclosure, stem_is_safe`` of the terms over the limit.
 
-    ``contexts`` has the ``mentions`` of each document that has any, and its ``text`` with them blanked out.
+    ``contexts`` has the ``mentions`` of each ``document`` that has any, and its ``text`` with them blanked out.
     """
+    documents, frequencies = docs.count(), workspace.stage(document_frequencies(docs))
     entities = contexts.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
     entity_counts = entities.groupBy("entity").agg(F.count("*").alias("entity_documents"))
-    neighbours = contexts.select(F.xxhash64("text").alias("wording"), _neighbours(policy.window).alias("pairs"))
-    together = (
-        neighbours.select("wording", F.inline_outer("pairs"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), (F.min("wording") != F.max("wording")).alias("varied"))
-        .where(F.col("varied") & (F.col("together") >= policy.min_documents))
-    )
-    # A stem is at least as common as its commonest term, and discloses no more than the information it carries.
-    stem = F.substring("term", 1, policy.stem_length).alias("stem")
-    stems = frequencies.groupBy(stem).agg(F.max("term_documents").alias("stem_documents"))
+    pairs = workspace.stage(salted_join(workspace.stage(_co_occurrences(contexts, policy)), entity_counts, "entity"))
 
     def information(count: str) -> Column:
         return F.log(F.lit(float(documents)) / F.col(count))
 
     secret = information("entity_documents")
     disclosure = F.try_divide(secret + F.log(F.col("together") / F.col("term_documents")), secret)
-    scored = together.join(entity_counts, "entity").join(frequencies, "term").where(disclosure > policy.max_disclosure)
-    worst = scored.groupBy("term").agg(F.max(disclosure).alias("disclosure"), F.min(secret).alias("secret"))
-    stem_is_safe = information("stem_documents") <= policy.max_disclosure * F.col("secret")
-    return worst.select("*", stem).join(stems, "stem").select("term", "disclosure", stem_is_safe.alias("stem_is_safe"))
+    over_limit = salted_join(pairs, frequencies, "term").where(disclosure > policy.max_disclosure)
+    worst = over_limit.groupBy("term").agg(F.max(disclosure).alias("disclosure"), F.min(secret).alias("secret"))
+
+    # A stem is at least as common as its commonest term, and discloses no more than the information it carries.
+    stem = F.substring("term", 1, policy.stem_length).alias("stem")
+    stems = frequencies.groupBy(stem).agg(F.max("term_documents").alias("stem_documents"))
+    stem_is_safe = (information("stem_documents") <= policy.max_disclosure * F.col("secret")).alias("stem_is_safe")
+    with_stems = salted_join(workspace.stage(worst.select("*", stem)), stems, "stem")
+    return with_stems.select("term", "disclosure", stem_is_safe)
 
 
 def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0))
 
 
-def _neighbours(window: int) -> Column:
-    """A document's distinct pairs of an entity and a term that lies wholly in the window around a mention of it."""
-    margin = F.lit(" " * (window + 1))
+def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
+    """``entity, term, together``: the documents in which the term lies wholly in the window around a mention."""
+    margin = " " * (policy.window + 1)
 
-    def pairs(mention: Column, surroundings: Column) -> Column:
-        # The first and the last piece reach beyond the window, or are empty.
-        pieces = F.split(F.lower(surroundings), f"[^{TERM_CHARACTERS}]+")
-        inner = let(pieces, lambda bound: F.slice(bound, 2, F.array_size(bound) - 2))
-        return F.transform(inner, lambda term: F.concat(term, F.lit(" "), mention["entity"]))
+    def surroundings(excerpt: Callable[[Column, Column], Column]) -> Column:
+        return F.transform("mentions", lambda at: excerpt(at["start"], at["end"] + 2 * len(margin)))
 
-    around_mentions = with_excerpts(
-        F.concat(margin, "text", margin),
-        lambda excerpt: F.transform("mentions", lambda at: pairs(at, excerpt(at["start"], at["end"] + 2 * window + 2))),
+    around = with_excerpts(F.concat(F.lit(margin), "text", F.lit(margin)), surroundings).alias("around")
+    windows = contexts.select("document", F.xxhash64("text").alias("wording"), "mentions.entity", around)
+    by_mention = windows.select("document", "wording", F.inline(F.arrays_zip("entity", "around")))
+    # The first and the last piece reach beyond the window, or are empty.
+    pieces = F.split(F.lower("around"), f"[^{TERM_CHARACTERS}]+")
+    terms = let(pieces, lambda bound: F.slice(bound, 2, F.array_size(bound) - 2))
+    return (
+        by_mention.withColumn("term", F.explode(terms))
+        .groupBy("entity", "term")
+        .agg(F.count_distinct("document").alias("together"), (F.min("wording") != F.max("wording")).alias("varied"))
+        .where(F.col("varied") & (F.col("together") >= policy.min_documents))
     )
 
-    # Pairs are made distinct as texts, which Spark hashes; structs it would compare each with each.
-    def as_struct(pair: Column) -> Column:
-        space = F.instr(pair, " ")
-        return F.struct(F.substr(pair, space + 1).alias("entity"), F.left(pair, space - 1).alias("term"))
-
-    return F.transform(F.array_distinct(F.flatten(around_mentions)), as_struct)
-
 
 def _replacements(contexts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """``row_key, replacements``: a map from each revealing term of a document, as spelt there, to its stand-in."""

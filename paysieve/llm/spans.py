@@ -12,6 +12,32 @@ from paysieve.llm.corpus import let
 MATCHES = "array<struct<start: int, end: int, value: string>>"
 BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 BYTES_PER_CHARACTER = 4
+SCAN_CHUNK = 128
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running result of ``combine`` over a non-empty array of non-negative numbers, which is read many times.
+
+    Appending to an array copies it, so the numbers are scanned in short chunks, each from what the earlier carry over.
+    """
+
+    def scan(items: Column, carry: Column) -> Column:
+        def step(so_far: Column, item: Column) -> Column:
+            return F.concat(so_far, F.array(combine(F.element_at(so_far, -1), item)))
+
+        return F.aggregate(items, F.array(carry), step)
+
+    def chunk_from(first: Column) -> Column:
+        places = F.sequence(first, F.least(first + SCAN_CHUNK, F.array_size(numbers)) - 1)
+        return F.transform(places, lambda place: numbers[place])
+
+    def scanned(chunks: Column) -> Column:
+        carries = scan(F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), combine)), F.lit(0))
+        own_carries = F.slice(carries, 1, F.array_size(chunks))
+        return F.zip_with(chunks, own_carries, lambda chunk, carry: F.slice(scan(chunk, carry), 2, SCAN_CHUNK))
+
+    firsts = F.sequence(F.lit(0), F.array_size(numbers) - 1, F.lit(SCAN_CHUNK))
+    return F.flatten(let(F.transform(firsts, chunk_from), scanned))
 
 
 def locate(text: Column, pattern: Column, accept: Callable[[Column], Column] | None = None) -> Column:
@@ -19,26 +45,20 @@ def locate(text: Column, pattern: Column, accept: Callable[[Column], Column] | N
 
     Spark does not report where matches lie, but the lengths of the matches and of the gaps between them do.
     """
-    nothing = F.array().cast(MATCHES)
     accepted = accept or (lambda value: F.lit(True))
 
-    def step(state: Column, match: Column) -> Column:
-        start = state["end"] + match["gap"]
-        end = start + F.length(match["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"))
-        found = F.when(accepted(match["value"]), F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("end"), found.alias("found"))
+    def span(value: Column, end: Column) -> Column:
+        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
 
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.array_size(values))
-        matches = F.zip_with(
-            values, gaps, lambda value, gap: F.struct(value.alias("value"), F.length(gap).alias("gap"))
-        )
-        return F.aggregate(matches, F.struct(F.lit(0).alias("end"), nothing.alias("found")), step)["found"]
+        steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
+        ends = let(steps, lambda bound: running(bound, lambda total, step: total + step))
+        return F.filter(F.zip_with(values, ends, span), lambda match: accepted(match["value"]))
 
     return let(
         F.regexp_extract_all(text, pattern, 0),
-        lambda values: F.when(F.exists(values, accepted), placed(values)).otherwise(nothing),
+        lambda values: F.when(F.array_size(values) > 0, placed(values)).otherwise(F.array().cast(MATCHES)),
     )
 
 
@@ -59,23 +79,21 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
 
 
 def rewrite(text: Column, spans: Column, replacement: Callable[[Column, Column], Column]) -> Column:
-    """``text`` with each of ``spans``, which are sorted by start, replaced.
+    """``text`` with each of one or more ``spans``, which are sorted by start, replaced.
 
     ``replacement`` gets a span and the number of its characters that no earlier span covers. A span that lies
     wholly inside earlier ones is skipped.
     """
 
-    def joined(excerpt: Callable[[Column, Column], Column]) -> Column:
-        def step(state: Column, span: Column) -> Column:
-            start = F.greatest(span["start"], state["end"])
-            piece = F.concat(excerpt(state["end"], start), replacement(span, span["end"] - start))
-            longer = F.struct(span["end"].alias("end"), F.concat(state["pieces"], F.array(piece)).alias("pieces"))
-            return F.when(span["end"] > state["end"], longer).otherwise(state)
-
-        def finish(state: Column) -> Column:
-            return F.concat(F.array_join(state["pieces"], ""), excerpt(state["end"], F.length(text)))
+    def joined(excerpt: Callable[[Column, Column], Column], covered: Column) -> Column:
+        def piece(span: Column, number: Column) -> Column:
+            before = F.zeroifnull(F.get(covered, number - 1))
+            start = F.greatest(span["start"], before)
+            replaced = F.concat(excerpt(before, start), replacement(span, span["end"] - start))
+            return F.when(span["end"] > before, replaced)
 
-        nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("pieces"))
-        return F.aggregate(spans, nothing, step, finish)
+        rest = excerpt(F.element_at(covered, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    return with_excerpts(text, joined)
+    furthest_ends = let(spans["end"], lambda ends: running(ends, lambda furthest, end: F.greatest(furthest, end)))
+    return with_excerpts(text, lambda excerpt: let(furthest_ends, lambda covered: joined(excerpt, covered)))

@@ -75,6 +75,12 @@ def test_tangled_and_odd_texts_give_the_spans_of_plain_patterns(spark):
     assert_columns_survive(result, docs, "spans")
 
 
+def test_a_directory_of_very_many_addresses_is_rewritten_whole(spark):
+    (row,) = sanitise(numbered(spark, ["".join(f"é {number}@example.com, " for number in range(50_000))])).collect()
+    assert row.sanitised == "é [EMAIL], " * 50_000
+    assert row.text[row.spans[-1].start : row.spans[-1].end] == "49999@example.com"
+
+
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     far = " and so on" * 30
     texts = [
