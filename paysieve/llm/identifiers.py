@@ -13,12 +13,19 @@ from paysieve.llm.spans import locate
 
 
 class Kind(NamedTuple):
-    """A kind of protected entity: its Java pattern, the form in which mentions are compared, and a test of a match."""
+    """A kind of protected entity.
+
+    :param pattern: A Java regular expression for its mentions.
+    :param canonical: The form in which two mentions of one entity are equal.
+    :param accept: A further test of a match.
+    :param clue: A text that every match contains; documents without it are not searched.
+    """
 
     name: str
     pattern: str
     canonical: Callable[[Column], Column] = F.lower
     accept: Callable[[Column], Column] | None = None
+    clue: str = ""
 
 
 def _digits(value: Column) -> Column:
@@ -46,10 +53,10 @@ def _is_phone(value: Column) -> Column:
 # The look-behinds and possessive repeats change no match. They keep the search linear, and off the call stack,
 # on very long runs of letters or digits.
 KINDS = (
-    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", clue="@"),
     Kind("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", accept=_is_ip),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _digits, _is_card),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _digits, _is_phone),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _digits, _is_phone, clue="+"),
 )
 
 
@@ -61,8 +68,9 @@ def mentions(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
     """
 
     def of_kind(bound_text: Column, order: int, kind: Kind) -> Column:
+        searched = F.when(bound_text.contains(kind.clue), bound_text).otherwise("")
         return F.transform(
-            locate(bound_text, F.lit(kind.pattern), kind.accept),
+            locate(searched, F.lit(kind.pattern), kind.accept),
             lambda match: F.struct(
                 match["start"].alias("start"),
                 F.lit(order).alias("order"),
