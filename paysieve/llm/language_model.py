@@ -24,7 +24,7 @@ from paysieve.session import Workspace, releasing_shuffles, stage_table
 
 BUCKETS = 65
 # All that a deleted token says about a weight is the ratio of two probabilities. Tokens are counted by its
-# logarithm in these steps, so the counts that reach the driver are bounded however large the corpus is.
+# logarithm in these steps, so the counts that are gathered are bounded however large the corpus is.
 STEPS_PER_OCTAVE = 32
 MAX_OCTAVES = 64
 TOLERANCE = 1e-7

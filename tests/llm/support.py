@@ -45,7 +45,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (907, prose(908, 30)),
         (None, prose(909, 30)),
         (None, None),
-        (910, "﻿ÄÖ ß İ \U0001f600 漢字   a\x00b"),
+        (910, "\ufeffÄÖ ß İ \U0001f600 漢字\u00a0\u2028 a\x00b"),
     ]
 
 

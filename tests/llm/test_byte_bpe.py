@@ -19,7 +19,7 @@ from paysieve.llm import byte_bpe, queries
 from paysieve.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, Codec, Vocabulary
 from tests.llm.support import assert_columns_survive, documents, in_any_order, odd_rows, with_clashing_columns
 
-PIECES = [*"ab é漢😀1'.\n\t\r\x00\x1c\x85  　᠎﻿", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+PIECES = [*"ab é漢😀1'.\n\t\r\x00\x1c\x85\u00a0\u2003\u3000\u180e\ufeff", "  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +82,8 @@ def test_decoding_marks_cut_characters_and_unknown_ids(spark, vocabulary, by_ran
     assert len(smiley) > 1
     lists = [smiley, smiley[:-1], [*by_ranks("a"), 10**6, None, -1], [], None]
     rows = spark.createDataFrame(enumerate(lists), "number int, token_ids array<int>").coalesce(1)
-    assert [row.decoded for row in byte_bpe.decode(rows, vocabulary).collect()] == ["😀", "�", "a���", "", ""]
+    decoded = [row.decoded for row in byte_bpe.decode(rows, vocabulary).collect()]
+    assert decoded == ["😀", "\ufffd", "a\ufffd\ufffd\ufffd", "", ""]
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):

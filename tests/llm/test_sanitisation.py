@@ -61,7 +61,7 @@ def test_the_query_finds_what_plain_patterns_find_and_runs_no_python(spark, smal
 
 
 def test_tangled_and_odd_texts_give_the_spans_of_plain_patterns(spark):
-    pieces = [*"a.@+- (é😀_7", "a@b.c", "1.2.3.4", "256", "0001", "4111111111111111", "+1 202 555 0100", "﻿"]
+    pieces = [*"a.@+- (é😀_7", "a@b.c", "1.2.3.4", "256", "0001", "4111111111111111", "+1 202 555 0100", "\ufeff"]
     draw = random.Random(0)
     rows = [(number, "".join(draw.choices(pieces, k=12))) for number in range(400)] + odd_rows()
     rows += [(None, "a@b.c"), (950, "x@y.zz"), (950, "x@y.zz"), (951, "1 " * 30_000), (952, "to u@v.ww, " * 3000)]
