@@ -22,7 +22,7 @@ def _bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def load_by_header(spark: SparkSession, path: str, location: str) -> DataFrame:
-    """Load CSV files of any column order as ``payments``, and return every record with its file's verdict.
+    """Load CSV files of any column order as ``payments``, and return every record with its file's status.
 
     Files that lack a required column stop no other; ``quarantine`` lists them with the columns that they lack.
     A second run replaces both tables.

@@ -93,7 +93,7 @@ def test_payload_statuses_and_conversions(spark):
 
 
 def test_each_request_of_a_document_is_judged_alone(spark):
-    valid = {text: verdict for text, verdict in PAYLOADS.items() if verdict[0] != "not_object"}
+    valid = {text: outcome for text, outcome in PAYLOADS.items() if outcome[0] != "not_object"}
     arrays = [f'[{{"amount": 1}}, {text}, {{"amount": 3}}]' for text in valid]
     texts = arrays + [f'{{"transactions": {array}}}' for array in arrays]
     documents = frame(spark, "request_files", [{"file_id": at, "json_text": text} for at, text in enumerate(texts)])
