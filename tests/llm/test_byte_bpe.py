@@ -19,7 +19,8 @@ from paysieve.llm import byte_bpe, queries
 from paysieve.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, Codec, Vocabulary
 from tests.llm.support import assert_columns_survive, documents, in_any_order, odd_rows, with_clashing_columns
 
-PIECES = [*"ab é漢😀1'.\n\t\r\x00\x1c\x85\u00a0\u2003\u3000\u180e\ufeff", "  ", "'s", "'ll", " the", "<|endoftext|>"]
+PIECES = [*"ab é漢😀1'.\n\t\r\x00\x1c\x85\u00a0\u2003\u3000\u180e\ufeff"]
+PIECES += ["  ", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
