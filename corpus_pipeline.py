@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic texts, boilerplate and near copies, mix the sources, tokenise.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder and ``docs`` is all that the
-stage before it kept. All but the last return the columns that they were given.
+stage before it kept. All but the last return the columns that they were given, whatever their names. Every
+stage reads texts whole, accepts nulls in any column, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -20,13 +21,20 @@ from paysieve.session import build_session, stage_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier, trained on the data folder's labels, does not find toxic."""
+    """The documents that a classifier, trained on the data folder's labels, does not find toxic.
+
+    Each row is judged on its text alone, so repeated rows stay or go together. Null and empty texts stay.
+    """
     scored = queries.toxicity_model(spark, sf_dir).score(_wrapped(spread(docs), "text"))
     return _unwrapped(scored.where(F.col("toxicity") < queries.TOXIC_FROM), docs, "text")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document without the lines that five or more share, and with ``n_chars`` brought up to date."""
+    """Every document without the lines that five or more share, and with ``n_chars`` brought up to date.
+
+    The largest id keeps such a line, and repeated rows count as one document. No row goes: a null text, and one
+    that loses every line, comes back empty.
+    """
     shortened = _unwrapped(drop_repeated_lines(_wrapped(docs, "doc_id", "text")), docs, "doc_id", "text")
     if "n_chars" not in docs.columns:
         return shortened
@@ -34,18 +42,24 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of copies and near copies."""
+    """The document with the smallest id of each group of copies and near copies.
+
+    Repeated rows leave one. Null, empty and blank texts are one group, and rows without an id come last.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A shuffled mix of as many words, in which a document appears up to three times or not at all."""
+    """A shuffled mix of as many words, in which a document appears up to three times or not at all.
+
+    Null is the last source, repeated rows are documents of their own, and a text without words is never taken.
+    """
     read = ("doc_id", "text", "source")
     return _unwrapped(mix_sources(_wrapped(docs, *read), queries.rotating_weights).documents, docs, *read)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids`` of every row."""
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, token_ids`` of every row; a null or empty text has no tokens."""
     return queries.tokenised(docs)
 
 
