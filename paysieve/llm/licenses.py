@@ -49,7 +49,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     Words are runs of letters and digits, in any case. Coverage is the share of a template's words that are aligned.
     Of matches that overlap, the strongest stays, and on a tie the earlier template. A null or empty text has no
-    match. Each row is scanned on its own, whatever its id or length, and an empty table stays empty.
+    match. Each row is scanned on its own, whatever its id or length, and an empty table stays empty. Other
+    columns pass through, unless they are named ``licenses``.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("The coverage must be above 0 and at most 1.")

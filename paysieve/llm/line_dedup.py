@@ -23,7 +23,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
 
     A null or empty text is one empty line and comes back empty, as does a text that loses every line. Rows that
     share an id count as one document, but each is rewritten and returned. Rows without an id are not counted and
-    keep no repeated line. Texts of any length are read whole, and an empty table stays empty.
+    keep no repeated line. Texts of any length are read whole, and an empty table stays empty. Other columns pass
+    through, unless an output has their name.
     """
     with Workspace(docs.sparkSession, "lines") as workspace:
         lines = workspace.stage(_hashed_lines(docs, min_length))

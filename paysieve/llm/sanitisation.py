@@ -54,7 +54,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     start, then by kind. Documents without a mention have no spans, keep their text and are never shuffled.
 
     A null text counts as empty, and texts of any length are read whole. Ids play no part in the result: repeated
-    rows and rows without an id are all counted and returned. An empty table stays empty.
+    rows and rows without an id are all counted and returned. An empty table stays empty. Other columns pass
+    through, unless an output has their name.
     """
     found, terms = spare_name(docs, "mentions"), spare_name(docs, "terms")
     marked = computed_once(docs, {found: mentions(whole_text(), policy.kinds)})
