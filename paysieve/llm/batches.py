@@ -42,7 +42,10 @@ def map_column(
     """Stream a column of texts or lists through ``convert`` in pieces of bounded size; no value is ever cut."""
 
     def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return convert(batch[run] for batch in batches for run in runs_within(sizes_of(batch), limit))
+        for result in convert(batch[run] for batch in batches for run in runs_within(sizes_of(batch), limit)):
+            yield result
+            # Workers are reused, and Arrow's allocator would keep each operator's peak for the next.
+            pa.default_memory_pool().release_unused()
 
     # Unless it is marked so, the optimizer copies the call into every filter on its result.
     return F.arrow_udf(in_pieces, result_type).asNondeterministic()(column)

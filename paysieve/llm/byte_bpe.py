@@ -8,7 +8,6 @@ reads them as UTF-8, because a token may hold only part of a character. Nothing
 from __future__ import annotations
 
 import base64
-import json
 import os
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -32,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITESPACE_LEADS = b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
 # Bytes of text whose distinct chunks are encoded together, that make one output batch, and per library call.
-BYTES_PER_DICTIONARY = 16 << 20
+BYTES_PER_DICTIONARY = 4 << 20
 BYTES_PER_BATCH = 1 << 20
 BYTES_PER_CALL = 1 << 12
 
@@ -138,7 +137,7 @@ class Codec:
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        ids = json.loads(definition)["model"]["vocab"]
+        ids = self._tokenizer.get_vocab()
         bytes_of = {ord(character): byte for byte, character in byte_characters().items()}
         tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ids.values()) + 2)
         for spelling, number in ids.items():
