@@ -192,7 +192,7 @@ def _streams(sized: DataFrame, block_words: int, workspace: Workspace) -> DataFr
     left is filled with the shortest of the others, for as long as their middle lies within the target.
     """
     filled = sized.where("size > 0").select("row", "lot", "size", "stream", "source_size", "target")
-    placed = workspace.stage(with_running(filled, {"stop": running_sum("size")}, order_by=ORDER, group_by=["stream"]))
+    placed = workspace.stage(_with_words_so_far(filled, "stop", ORDER))
     placed = placed.selectExpr("*", "int(target / source_size) AS last", "last * source_size + stop <= target AS fits")
     epochs = placed.withColumn("epoch", F.expr("explode(sequence(0, last))")).where("epoch < last OR fits")
     in_turn = epochs.withColumn("start", F.expr("epoch * source_size + stop - size"))
@@ -200,7 +200,7 @@ def _streams(sized: DataFrame, block_words: int, workspace: Workspace) -> DataFr
     left_over = placed.where("NOT fits")
     gaps = left_over.groupBy("stream").agg(F.expr("min(last * source_size + stop - size) AS gap_start"))
     short = left_over.join(F.broadcast(gaps), "stream").where("gap_start + size / 2 < target")
-    piled = with_running(short, {"piled": running_sum("size")}, order_by=["size", *ORDER], group_by=["stream"])
+    piled = _with_words_so_far(workspace.stage(short), "piled", ["size", *ORDER])
     fillers = piled.withColumns({"epoch": F.col("last"), "start": F.expr("gap_start + piled - size")})
 
     middle = F.expr("start + size / 2")
@@ -208,6 +208,10 @@ def _streams(sized: DataFrame, block_words: int, workspace: Workspace) -> DataFr
     return taken.select("row", "lot", "epoch", "stream", F.floor(middle / block_words).alias("block"))
 
 
+def _with_words_so_far(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    return with_running(rows, {name: running_sum("size")}, order_by=order, group_by=["stream"], always_slice=True)
+
+
 def _shuffled(docs: DataFrame, rows: DataFrame, picks: DataFrame) -> DataFrame:
     dealt = picks.join(rows.select("row", "document"), "row").repartition("shard")
     shuffled = dealt.sortWithinPartitions("shard", F.xxhash64("lot", "epoch"))
