@@ -28,6 +28,8 @@ MAX_UNSLICED_ROWS = 50_000
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
+# However wide the shuffle, more than this many slices are made only if each still gets this many rows.
+MIN_SLICES, MIN_SLICE_ROWS = 64, 500
 SAMPLES_PER_SLICE = 16
 
 # Where a row lies relative to the splitters around it; with the splitter's index this names its slice.
@@ -149,7 +151,8 @@ def _tuple_of(columns: Order) -> Column:
 
 def _with_slice(frame: DataFrame, rows: int, group_by: Sequence[str], order_by: Order) -> DataFrame:
     """Add ``_slice``: rising within a split group, shared with no other group, null in whole groups."""
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession))
+    worthwhile = max(MIN_SLICES, rows // MIN_SLICE_ROWS)
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), worthwhile)
     key = F.struct(_tuple_of(group_by or [F.lit(0)]).alias("group"), _tuple_of(order_by).alias("order"))
     keyed = frame.withColumn("_key", key)
     splitters, group_hashes = _splitters(keyed.select("_key").sample(min(1.0, slices * SAMPLES_PER_SLICE / rows), 0))
