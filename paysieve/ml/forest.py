@@ -8,6 +8,7 @@ whatever the data: 200 full trees of depth 15 take 370 MB.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.arrow import as_matrix
 from paysieve.functions.numbers import flag, share
 from paysieve.functions.vectors import VECTOR
-from paysieve.ml.training_set import Examples
+from paysieve.ml.training_set import TASK_BYTES_RANGE, Examples, fit_tasks
 from paysieve.operators.frames import union_all
 from paysieve.operators.sampling import SEED
 from paysieve.schemas import FEATURES, FOREST
@@ -62,7 +63,9 @@ class ForestModel:
         """Grow every tree on its own bootstrap of all the examples."""
         if trees * 2 ** (max_depth + 1) > MAX_NODES:
             raise ValueError(f"{trees} trees of depth {max_depth} could outgrow the {MAX_NODES} nodes a scorer holds.")
-        spark, rows = examples.rows.sparkSession, alike_together(examples).for_mllib()
+        first_trees = range(0, trees, TREES_PER_GROVE)
+        tasks = grove_tasks(examples.counts.total, examples.rows.rdd.getNumPartitions(), len(first_trees))
+        spark, rows = examples.rows.sparkSession, alike_together(examples, tasks).for_mllib()
 
         def grow(first_tree: int, folder: str) -> DataFrame:
             estimator = RandomForestClassifier(
@@ -78,7 +81,7 @@ class ForestModel:
             return _node_table(spark.read.parquet(f"{folder}/data"), first_tree)
 
         with Workspace(spark, "groves") as workspace:
-            steps = [partial(grow, first, workspace.new_path()) for first in range(0, trees, TREES_PER_GROVE)]
+            steps = [partial(grow, first, workspace.new_path()) for first in first_trees]
             return cls(materialize(union_all(concurrently(spark, steps))))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -136,9 +139,18 @@ class ForestModel:
         return cls(spark.read.parquet(f"{folder}/forest"))
 
 
-def alike_together(examples: Examples) -> Examples:
+def grove_tasks(examples: int, tasks: int, groves: int) -> int:
+    """Each grove's share of a fit's ``tasks``, or more if its tasks would outgrow the largest standard size.
+
+    At every level a task sends statistics for all open nodes, however few rows it holds, so small tasks are costly.
+    """
+    return min(tasks, max(math.ceil(tasks / groves), fit_tasks(examples, max(TASK_BYTES_RANGE))))
+
+
+def alike_together(examples: Examples, tasks: int) -> Examples:
     """The examples in an order in which consecutive rows take the same branches, so trees grow markedly faster."""
-    ordered = examples.rows.sortWithinPartitions("is_fraud", F.col(VECTOR).try_cast("array<int>"), "row_id")
+    dealt = examples.rows.repartition(tasks, "row_id")
+    ordered = dealt.sortWithinPartitions("is_fraud", F.col(VECTOR).try_cast("array<int>"), "row_id")
     return Examples(materialize(ordered.select("is_fraud", "weight", VECTOR)), examples.counts)
 
 

@@ -11,12 +11,12 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 
 from paysieve.ml.bundle import Bundle
-from paysieve.ml.forest import ForestModel, alike_together
+from paysieve.ml.forest import ForestModel, alike_together, grove_tasks
 from paysieve.ml.hinge import FINAL_SMOOTHING, fit_hinge
 from paysieve.ml.kernel_svm import MAX_PASSES, KernelSvmModel
 from paysieve.ml.logistic import LogisticModel
 from paysieve.ml.smote import ClassCounts
-from paysieve.ml.training_set import Examples
+from paysieve.ml.training_set import Examples, fit_tasks
 from paysieve.plans import models
 from paysieve.schemas import FEATURES, FOREST, MODEL_NAMES, SVM
 from tests.support import as_pandas, assert_same_rows, auc, column, expected
@@ -119,7 +119,7 @@ def test_the_node_table_scores_and_weighs_like_mllib(rings):
     ours = ForestModel.fit(rings, trees=5, max_depth=6, features_per_split=1, seed=1)
     theirs = RandomForestClassifier(
         weightCol="weight", numTrees=5, maxDepth=6, minInstancesPerNode=4, featureSubsetStrategy="1", seed=1
-    ).fit(alike_together(rings).for_mllib())
+    ).fit(alike_together(rings, rings.rows.rdd.getNumPartitions()).for_mllib())
     probabilities = theirs.transform(rings.for_mllib()).select(vector_to_array("probability")[1].alias("p"))
     np.testing.assert_allclose(column(ours.predict(rings.rows), "fraud_probability"), column(probabilities, "p"))
     importances = column(ours.importances(["x", "y"]), "importance", "feature")
@@ -131,6 +131,21 @@ def test_a_forest_that_could_outgrow_a_broadcast_is_refused_before_it_is_fitted(
         ForestModel.fit(rings, max_depth=25)
 
 
+@pytest.mark.parametrize(
+    ("examples", "task_bytes", "groves", "tasks"),
+    [
+        (1_000, None, 8, 2),
+        (1_542_400, None, 8, 10),
+        (1_542_400, None, 1, 74),
+        (1_542_400, 1 << 20, 8, 37),
+        (10**10, None, 8, 14_902),
+        (10**10, 1 << 30, 8, 1_863),
+    ],
+)
+def test_groves_share_the_tasks_of_a_fit_until_these_would_grow_too_large(examples, task_bytes, groves, tasks):
+    assert grove_tasks(examples, fit_tasks(examples, task_bytes), groves) == tasks
+
+
 def test_the_standard_forest_has_200_different_trees(bundles):
     trees = as_pandas(bundles[FOREST].classifier.nodes).groupby("tree").gain.sum()
     assert trees.index.tolist() == list(range(200))
