@@ -40,7 +40,7 @@ def with_history(attempts: DataFrame, *signals: str, keep: tuple[str, ...] = ())
         "prior_fraud_flag": flag(F.col("prior_fraud_flag") > 0),
     }
     inputs = [column for signal in signals for column in HISTORY_INPUTS[signal]]
-    distinct = materialize(attempts.select("attempt_id", "sender_upi", "attempted_at", *inputs, *keep).distinct())
+    distinct = attempts.select("attempt_id", "sender_upi", "attempted_at", *inputs, *keep).distinct()
     counted = with_lookback_counts(distinct, "sender_upi", "attempted_at", {name: lookbacks[name] for name in signals})
     return counted.withColumns({name: finished[name] for name in signals if name in finished})
 
@@ -67,7 +67,7 @@ def with_history_on_arrival(arrived: DataFrame, past: DataFrame) -> DataFrame:
     )
     is_earlier = ~F.col("is_later")
     lookbacks = {name: back._replace(counted=back.counted & is_earlier) for name, back in _lookbacks().items()}
-    counted = with_lookback_counts(materialize(grouped.drop("sender_upi")), "peers", "attempted_at", lookbacks)
+    counted = with_lookback_counts(grouped.drop("sender_upi"), "peers", "attempted_at", lookbacks)
     sums = counted.where("is_later").groupBy("attempt_id").agg(*(F.sum(name).alias(name) for name in lookbacks))
     return arrived.join(sums, "attempt_id", "left").withColumns(
         {

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.numbers import flag
 from paysieve.functions.times import micros
 from paysieve.operators.ordering import running_sum, with_running
+from paysieve.session import materialize_with_sum
 
 
 class Lookback(NamedTuple):
@@ -29,7 +30,7 @@ class Lookback(NamedTuple):
 def with_lookback_counts(events: DataFrame, key: str, time: str, lookbacks: Mapping[str, Lookback]) -> DataFrame:
     """Add one count per lookback; an event exactly ``span`` old still counts, and a null key has no history.
 
-    ``events`` is scanned several times, so pass a table scan or a materialized frame.
+    ``events`` is computed once, into shared storage.
     """
     weights = {name: flag(F.col(key).isNotNull() & lookback.counted) for name, lookback in lookbacks.items()}
 
@@ -37,19 +38,19 @@ def with_lookback_counts(events: DataFrame, key: str, time: str, lookbacks: Mapp
         columns = (changes.get(name, F.lit(0)).alias(f"_change_{name}") for name in lookbacks)
         return F.struct(F.lit(delay).cast("long").alias("_delay"), *columns)
 
-    steps = [step(0, {name: weights[name] for name, lookback in lookbacks.items() if lookback.includes_present})]
-    for name, lookback in lookbacks.items():
-        if not lookback.includes_present:
-            steps.append(step(1, {name: weights[name]}))
-        if lookback.span is not None:
-            steps.append(step(lookback.span + 1, {name: -weights[name]}))
+    at_once = {name: weights[name] for name, lookback in lookbacks.items() if lookback.includes_present}
+    later = [(1, name, weights[name]) for name in lookbacks if name not in at_once]
+    later += [(span + 1, name, -weights[name]) for name, (_, span, _) in lookbacks.items() if span is not None]
+    steps = [step(0, at_once), *(step(delay, {name: change}) for delay, name, change in later)]
 
+    stored, moments = materialize_with_sum(events, sum((weights[name] for _, name, _ in later), F.lit(1)))
     matters = " OR ".join(["_delay = 0", *(f"_change_{name} != 0" for name in lookbacks)])
-    timeline = events.select("*", F.inline(F.array(*steps))).where(matters)
+    timeline = stored.select("*", F.inline(F.array(*steps))).where(matters)
     counted = with_running(
         timeline.withColumn("_at", micros(time) + F.col("_delay")),
         {name: running_sum(f"_change_{name}") for name in lookbacks},
         group_by=[key],
         order_by=["_at"],
+        known_rows=moments,
     )
     return counted.where("_delay = 0").select(*events.columns, *lookbacks)

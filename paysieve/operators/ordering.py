@@ -79,15 +79,17 @@ def with_running(
     group_by: Sequence[str] = (),
     strictly_earlier: bool = False,
     always_slice: bool = False,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add ``totals`` over the rows of the same group that sort up to each row, its ties included.
 
     With ``strictly_earlier`` the row and its ties are left out, and ``order_by`` must be one integer column
-    without nulls. With ``always_slice`` a small table takes the same path as a large one.
+    without nulls. With ``always_slice`` a small table takes the same path as a large one. ``known_rows`` saves
+    the scan that counts the rows; it only sizes the slices.
     """
     last = -1 if strictly_earlier else Window.currentRow
     so_far = Window.orderBy(*order_by).rangeBetween(Window.unboundedPreceding, last)
-    rows = frame.count()
+    rows = frame.count() if known_rows is None else known_rows
     if rows <= (0 if always_slice else MAX_UNSLICED_ROWS):
         whole_group = so_far.partitionBy(*group_by)
         return frame.withColumns(

@@ -13,7 +13,8 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -73,6 +74,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_with_sum(frame: DataFrame, value: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the sum of ``value`` over the rows, taken while they are written."""
+    measured = Observation()
+    stored = materialize(frame.observe(measured, F.sum(value).alias("sum")))
+    return stored, measured.get["sum"] or 0
+
+
 class Workspace:
     """A new folder in the shared scratch space for the intermediate tables of one piece of work.
 

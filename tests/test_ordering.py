@@ -50,6 +50,14 @@ def test_running_totals_equal_a_plain_window(spark, count, group_by, strictly_ea
     assert_same_rows(sliced, plain)
 
 
+@pytest.mark.parametrize("known_rows", [0, 3000, 60_000])
+def test_a_wrong_row_count_changes_no_running_total(spark, known_rows):
+    rows = skewed_rows(spark, 6000)
+    plain = rows.withColumn("max", F.max("id").over(Window.partitionBy("key").orderBy("at")))
+    sliced = with_running(rows, {"max": running_max("id")}, group_by=["key"], order_by=["at"], known_rows=known_rows)
+    assert_same_rows(sliced, plain)
+
+
 def test_row_numbers_follow_a_mixed_order(spark):
     rows = skewed_rows(spark, 6000)
     plain = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("at"), F.asc_nulls_last("name"), "id"))
