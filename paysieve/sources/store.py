@@ -25,6 +25,8 @@ MERGED = "merged"
 CURRENT_FILE = "_current.json"
 KEYS_FILE = "_keys.json"
 MERGE_WIDTH = 8
+# Up to this many keys are handed to the Parquet reader as a filter.
+MAX_SOUGHT_KEYS = 2000
 
 Span = tuple[int, int]
 
@@ -189,6 +191,26 @@ class Table(Versions):
         return rows
 
 
+class SortedTable(Table):
+    """A table whose files are sorted by ``key``, so that Parquet's page statistics find a few keys without a scan."""
+
+    def __init__(self, spark: SparkSession, location: str, key: str, merge_width: int = MERGE_WIDTH) -> None:
+        super().__init__(spark, location, merge_width=merge_width)
+        self.key = key
+
+    def candidates_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows to join with ``rows`` on the key: just the matching ones, or all if the keys are many."""
+        keys = [key for (key,) in rows.select(self.key).dropna().distinct().limit(MAX_SOUGHT_KEYS + 1).collect()]
+        return self.read() if len(keys) > MAX_SOUGHT_KEYS else self.read().where(F.col(self.key).isin(keys))
+
+    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
+        return super()._write(rows.sortWithinPartitions(self.key), commit)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """Give each file a range of keys; the hash lets a much-repeated key span several."""
+        return rows.repartitionByRange(self.key, F.xxhash64(*rows.columns))
+
+
 class KeyedTable(Table):
     """A table with one row per key: of all rows ever offered, the greatest by ``precedence``.
 

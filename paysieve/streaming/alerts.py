@@ -11,7 +11,7 @@ from paysieve.analytics.reports import ALERT_VELOCITY, anomalies, cleared_predic
 from paysieve.functions.times import DAY_MICROS, HOUR_MICROS, micros
 from paysieve.operators.lookup import join_lookup, salted_join
 from paysieve.session import concurrently, materialize
-from paysieve.sources.store import KeyedTable, Table, span_of
+from paysieve.sources.store import KeyedTable, SortedTable, Table, span_of
 from paysieve.streaming.runner import AppendingJob, batch_label, before_batch, start_stream, store_batch, write_once
 
 MAX_LATENESS_MICROS = DAY_MICROS
@@ -31,12 +31,13 @@ class MissedFraudAlerts:
     """One alert per fraud and prediction that cleared it, as soon as both have arrived.
 
     Any time may pass between the two, and most cleared predictions never find a fraud. So both sides wait in stored
-    tables rather than in streaming state, and each micro-batch is matched against them.
+    tables rather than in streaming state, sorted by id, and each micro-batch looks its ids up there.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._alerts = Table(spark, location)
-        self._frauds, self._cleared = (Table(spark, f"{location}/{side}") for side in ("frauds", "cleared"))
+        self._frauds = SortedTable(spark, f"{location}/frauds", "transaction_id")
+        self._cleared = SortedTable(spark, f"{location}/cleared", "transaction_id")
 
     def start(self, payments: DataFrame, predictions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of payments and one of predictions."""
@@ -55,10 +56,11 @@ class MissedFraudAlerts:
         store_batch(self._frauds, frauds, batch_id)
         store_batch(self._cleared, cleared, batch_id)
 
-        # The micro-batch is the lookup both times, so while it is small the stored rows are scanned but not shuffled.
+        # The micro-batch is the lookup both times, so while it is small the stored rows are not shuffled.
         asked = cleared.select("transaction_id", F.lit(True).alias("is_asked")).distinct()
-        known = join_lookup(self._frauds.read(), asked, "transaction_id").where("is_asked").select(frauds.columns)
-        waiting = before_batch(self._cleared.read(), batch_id)
+        stored = join_lookup(self._frauds.candidates_for(cleared), asked, "transaction_id")
+        known = stored.where("is_asked").select(frauds.columns)
+        waiting = before_batch(self._cleared.candidates_for(frauds), batch_id)
         of_new_frauds = join_lookup(waiting, frauds, "transaction_id").where("is_fraud = 1")
         alerts = salted_join(cleared, known, "transaction_id").unionByName(of_new_frauds)
         write_once(self._alerts, alerts.select(*FRAUD_COLUMNS, *CLEARED_COLUMNS[1:]), batch_label(batch_id))

@@ -8,7 +8,7 @@ import pytest
 
 from paysieve.functions.times import DAY_MICROS
 from paysieve.session import Workspace, byte_size, scratch_folder, scratch_root
-from paysieve.sources.store import CURRENT_FILE, KeyedTable, Table, open_table
+from paysieve.sources.store import CURRENT_FILE, MAX_SOUGHT_KEYS, KeyedTable, SortedTable, Table, open_table
 
 
 def rows(spark, *values):
@@ -78,6 +78,23 @@ def test_a_fixed_name_tells_outside_readers_the_current_folder(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / folder["path"])).collect() == [("a", 1, "new")]
 
 
+def test_a_sorted_table_finds_a_few_keys_without_reading_most_rows(spark, tmp_path):
+    def keys(first, stop):
+        return spark.range(first, stop).selectExpr("md5(string(id)) AS key", "id")
+
+    table = SortedTable(spark, str(tmp_path), "key", merge_width=2)
+    table.append(keys(0, 300_000))
+    table.append(keys(300_000, 600_000))
+    found = table.candidates_for(keys(299_999, 300_001))
+    assert sorted(row.id for row in found.collect()) == [299_999, 300_000]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000
+
+    assert table.candidates_for(rows(spark, (None, 1, "no key"))).count() == 0
+    assert table.candidates_for(keys(0, MAX_SOUGHT_KEYS)).count() == MAX_SOUGHT_KEYS
+    assert table.candidates_for(keys(0, MAX_SOUGHT_KEYS + 1)).count() == 600_000
+
+
 def test_a_workspace_takes_its_tables_with_it(spark):
     with Workspace(spark, "test") as workspace:
         staged = Path(workspace.stage(spark.range(1)).inputFiles()[0].removeprefix("file://"))
