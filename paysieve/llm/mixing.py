@@ -77,6 +77,7 @@ def mix_sources(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) ->
 
     Null is a source like any other. A null or blank text has no words and is never taken. Repeated rows and rows
     without an id are documents of their own, and a long text is never cut. An empty table gives an empty mix.
+    Other columns pass through to ``documents``, unless they are named ``shard`` or ``epoch``.
     """
     spark = docs.sparkSession
     rows = stage_table(

@@ -95,7 +95,8 @@ class ToxicityModel:
         """Add ``toxicity``, from 0 to 1; a text is toxic from 0.5.
 
         Every word of a text of any length is read, and nothing but the text. A null or blank text gets the score
-        of the bias alone. Nothing is shuffled, equal texts score alike, and an empty table stays empty.
+        of the bias alone. Nothing is shuffled, equal texts score alike, and an empty table stays empty. Other
+        columns pass through, unless they are named ``toxicity``.
         """
 
         def convert(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
