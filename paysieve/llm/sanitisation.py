@@ -34,14 +34,12 @@ class Policy:
     :param kinds: The protected entities.
     :param max_disclosure: A term that discloses more than this share of any entity is generalised or removed.
     :param window: A term occurs with an entity if it lies within this many characters of a mention.
-    :param min_documents: They must do so in this many documents, not all copies of one text, to count at all.
     :param stem_length: A term is generalised to this many of its first characters.
     """
 
     kinds: Sequence[Kind] = KINDS
     max_disclosure: float = 0.9
     window: int = 100
-    min_documents: int = 2
     stem_length: int = 2
 
 
@@ -121,16 +119,15 @@ def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
         return F.transform("mentions", lambda at: excerpt(at["start"], at["end"] + 2 * len(margin)))
 
     around = with_excerpts(F.concat(F.lit(margin), "text", F.lit(margin)), surroundings).alias("around")
-    windows = contexts.select("document", F.xxhash64("text").alias("wording"), "mentions.entity", around)
-    by_mention = windows.select("document", "wording", F.inline(F.arrays_zip("entity", "around")))
+    windows = contexts.select("document", "mentions.entity", around)
+    by_mention = windows.select("document", F.inline(F.arrays_zip("entity", "around")))
     # The first and the last piece reach beyond the window, or are empty.
     pieces = F.split(F.lower("around"), f"[^{TERM_CHARACTERS}]+")
     terms = let(pieces, lambda bound: F.slice(bound, 2, F.array_size(bound) - 2))
     return (
         by_mention.withColumn("term", F.explode(terms))
         .groupBy("entity", "term")
-        .agg(F.count_distinct("document").alias("together"), (F.min("wording") != F.max("wording")).alias("varied"))
-        .where(F.col("varied") & (F.col("together") >= policy.min_documents))
+        .agg(F.count_distinct("document").alias("together"))
     )
 
 

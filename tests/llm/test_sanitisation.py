@@ -60,6 +60,13 @@ def test_the_query_finds_what_plain_patterns_find_and_runs_no_python(spark, smal
     assert "Python" not in physical_plan(result) and "Arrow" not in physical_plan(result)
 
 
+def test_the_query_masks_terms_in_documents_with_an_entity_and_in_no_others(spark, small_dir):
+    with_terms = [row for row in queries.personal_data_spans(spark, small_dir).collect() if row.n_term]
+    assert with_terms
+    for row in with_terms:
+        assert row.spans.count("term:") == row.n_term and any(row[f"n_{kind}"] for kind in PLAIN_RULES)
+
+
 def test_tangled_and_odd_texts_give_the_spans_of_plain_patterns(spark):
     pieces = [*"a.@+- (é😀_7", "a@b.c", "1.2.3.4", "256", "0001", "4111111111111111", "+1 202 555 0100", "\ufeff"]
     draw = random.Random(0)
@@ -93,17 +100,23 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     ]
     rows = sanitise(numbered(spark, texts)).orderBy("doc_id").collect()
     assert [row.sanitised for row in rows[:7]] == [
-        f"😀 Ask Ko* of [REMOVED] at [EMAIL] today{far} says ko*",
+        f"😀 Ask Ko* of [REMOVED] at [EMAIL] today{' and [REMOVED] [REMOVED]' * 30} says ko*",
         "Write to Ko*, [REMOVED]: [EMAIL]",
-        "Only once is Quux beside [EMAIL]",
-        *["Copies of Corge prove nothing about [EMAIL]"] * 3,
-        "Overlapping [EMAIL] and [PHONE].",
+        "[REMOVED] [REMOVED] [REMOVED] [REMOVED] [REMOVED] [EMAIL]",
+        *["Co* of Co* [REMOVED] no* [REMOVED] [EMAIL]"] * 3,
+        "[REMOVED] [EMAIL] and [PHONE].",
     ]
     covered = [texts[0][span.start : span.end] for span in rows[0].spans]
-    assert covered == ["Kowalski", "Zyxton", "JK@example.com", "kowalski"]
+    assert covered == ["Kowalski", "Zyxton", "JK@example.com", *["so", "on"] * 30, "kowalski"]
     assert all(row.sanitised == row.text and row.spans == [] for row in rows[7:])
 
 
+def test_one_document_or_its_copies_are_enough_to_give_an_entity_away(spark):
+    texts = ["Ask Quux at q@example.com", *["Ask Zyxton at z@example.com"] * 3, *["Ask at noon"] * 50]
+    rows = sanitise(numbered(spark, texts)).orderBy("doc_id").collect()
+    assert [row.sanitised for row in rows] == ["Ask [REMOVED] at [EMAIL]"] * 4 + texts[4:]
+
+
 def test_an_entity_in_every_document_has_nothing_to_give_away(spark):
     result = sanitise(numbered(spark, ["one word a@b.cc", "another word a@b.cc"])).orderBy("doc_id")
     assert [row.sanitised for row in result.collect()] == ["one word [EMAIL]", "another word [EMAIL]"]
