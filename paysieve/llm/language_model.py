@@ -81,6 +81,10 @@ def fit_weights(buckets: np.ndarray, ratios: np.ndarray, tokens: np.ndarray) ->
     So many ``tokens`` had a context in that bucket and that ratio of their estimate to their probability under the
     model below. Half a token is added on either side, which keeps every weight strictly between 0 and 1. Contexts
     that were never seen, in bucket 0, have no estimate and get no weight.
+
+    Any other bucket without tokens takes the weight of the nearest one that has some, the lower of two equally near:
+    the final model also counts the deleted documents, which can move a context there. Unigrams have one context, and
+    so get one weight whatever their total.
     """
     weights, totals, change = np.full(BUCKETS, 0.5), np.bincount(buckets, tokens, BUCKETS), 1.0
     while change > TOLERANCE:
@@ -88,6 +92,9 @@ def fit_weights(buckets: np.ndarray, ratios: np.ndarray, tokens: np.ndarray) ->
         explained = np.bincount(buckets, tokens * upper / (upper + 1 - weights[buckets]), BUCKETS)
         updated = (explained + 0.5) / (totals + 1)
         weights, change = updated, np.abs(updated - weights).max()
+    learnt = np.flatnonzero(totals[1:]) + 1
+    if len(learnt):
+        weights = weights[learnt[np.abs(np.arange(BUCKETS)[:, None] - learnt).argmin(axis=1)]]
     weights[0] = 0
     return weights
 

@@ -80,7 +80,27 @@ def test_scores_and_weights_agree_with_a_plain_model(spark, monkeypatch):
 
 def test_expectation_maximisation_finds_the_share_of_each_bucket():
     weights = fit_weights(np.array([1, 1, 2, 2]), np.array([1e12, 0, 1e12, 0]), np.array([3e5, 7e5, 9e5, 1e5]))
-    assert weights[:4] == pytest.approx([0, 0.3, 0.9, 0.5], abs=1e-5)
+    assert weights[:4] == pytest.approx([0, 0.3, 0.9, 0.9], abs=1e-5)
+
+
+def test_a_bucket_without_deleted_tokens_takes_the_nearest_learnt_weight():
+    buckets, ratios = np.array([0, 3, 3, 7, 7]), np.array([0, 1e12, 0, 1e12, 0])
+    weights = fit_weights(buckets, ratios, np.array([1e6, 3e5, 7e5, 9e5, 1e5]))
+    assert weights == pytest.approx([0] + [0.3] * 5 + [0.9] * 59, abs=1e-5)
+
+
+def test_the_learnt_unigram_weight_is_used_when_the_deleted_tokens_cross_a_power_of_two(spark):
+    texts = [f"{'the ' * 37}w{number % 7} w{number % 11} w{number % 13}" for number in range(100)]
+    docs = numbered(spark, texts)
+    is_kept = F.pmod(F.xxhash64("text"), F.lit(2**20)) >= 0.1 * 2**20
+    kept, model = PlainModel(row.text for row in docs.where(is_kept).collect()), PlainModel(texts)
+    assert kept.tokens < 4096 <= model.tokens
+
+    scores, (weights,) = score_corpus(docs, F.lit(True), order=1)
+    learnt = weights[kept.tokens.bit_length()]
+    wanted = [model.row(text, [np.full_like(weights, learnt)])[-1] for text in texts]
+    assert learnt > 0.9
+    assert [row.score for row in scores.orderBy("doc_id").collect()] == pytest.approx(wanted, rel=1e-9)
 
 
 def test_the_model_beats_its_base_on_held_out_documents(spark, small_dir):
