@@ -3,12 +3,13 @@
 Masking an address protects nobody if the rare surname beside it stays. The corpus shows such terms: an entity
 ``e`` carries ``-log p(e)`` of information, and a term ``t`` gives away ``log p(e | t) / p(e)`` of it, their
 pointwise mutual information. The ratio of the two is the term's *disclosure*: 0 if it says nothing about the
-entity, and 1 if it is never seen without it. Probabilities are shares of all documents.
+entity, and 1 if it is never seen without it. Probabilities are shares of all documents, and a term is seen with
+an entity if both are anywhere in one document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.corpus import let, row_key, spare_name, whole_text, with_findings
 from paysieve.llm.identifiers import KINDS, Kind, mentions
-from paysieve.llm.spans import locate, rewrite, with_excerpts
+from paysieve.llm.spans import locate, rewrite
 from paysieve.operators.frames import computed_once
 from paysieve.operators.lookup import join_lookup, salted_join
 from paysieve.session import Workspace, stage_table
@@ -33,13 +34,11 @@ class Policy:
 
     :param kinds: The protected entities.
     :param max_disclosure: A term that discloses more than this share of any entity is generalised or removed.
-    :param window: A term occurs with an entity if it lies within this many characters of a mention.
     :param stem_length: A term is generalised to this many of its first characters.
     """
 
     kinds: Sequence[Kind] = KINDS
     max_disclosure: float = 0.9
-    window: int = 100
     stem_length: int = 2
 
 
@@ -61,7 +60,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     blanked = rewrite(whole_text(), F.col(found), lambda span, length: F.repeat(F.lit(" "), length))
 
     with Workspace(docs.sparkSession, "disclosure") as workspace:
-        contexts = exposed.select(row_key().alias("row_key"), F.col(found).alias("mentions"), blanked.alias("text"))
+        contexts = exposed.select(
+            row_key().alias("row_key"),
+            F.array_distinct(F.col(found)["entity"]).alias("entities"),
+            _distinct_terms(F.lower(whole_text())).alias("terms"),
+            blanked.alias("text"),
+        )
         contexts = workspace.stage(contexts.withColumn("document", F.monotonically_increasing_id()))
         revealing = workspace.stage(_revealing_terms(docs, contexts, policy, workspace))
         findings = stage_table(_replacements(contexts, revealing, policy), "replacements")
@@ -84,19 +88,33 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
 def _revealing_terms(docs: DataFrame, contexts: DataFrame, policy: Policy, workspace: Workspace) -> DataFrame:
     """``term, disclosure, stem_is_safe`` of the terms over the limit.
 
-    ``contexts`` has the ``mentions`` of each ``document`` that has any, and its ``text`` with them blanked out.
+    ``contexts`` has the ``entities`` and ``terms`` of each ``document`` with a mention, and its ``text`` with the
+    mentions blanked out.
     """
-    documents, frequencies = docs.count(), workspace.stage(document_frequencies(docs))
-    entities = contexts.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    entity_counts = entities.groupBy("entity").agg(F.count("*").alias("entity_documents"))
-    pairs = workspace.stage(salted_join(workspace.stage(_co_occurrences(contexts, policy)), entity_counts, "entity"))
+    # A mention can begin or end inside a run of letters and digits. What it leaves is a term of that document too.
+    remnants = F.array_except(_distinct_terms(F.lower("text")), "terms")
+    texts = docs.select("text").union(contexts.select(F.array_join(remnants, " ")))
+    documents, frequencies = docs.count(), workspace.stage(document_frequencies(texts))
+    terms = contexts.select("document", F.explode(F.concat("terms", remnants)).alias("term"))
 
     def information(count: str) -> Column:
         return F.log(F.lit(float(documents)) / F.col(count))
 
     secret = information("entity_documents")
-    disclosure = F.try_divide(secret + F.log(F.col("together") / F.col("term_documents")), secret)
-    over_limit = salted_join(pairs, frequencies, "term").where(disclosure > policy.max_disclosure)
+
+    def disclosure_at(together: Column) -> Column:
+        return F.try_divide(secret + F.log(together / F.col("term_documents")), secret)
+
+    # Two share at most the documents of the rarer, so a pair that is within the limit even then needs no counting.
+    pairs = (
+        salted_join(terms, frequencies, "term")
+        .join(_distinguishable_entities(contexts), "document")
+        .where(disclosure_at(F.least("entity_documents", "term_documents")) > policy.max_disclosure)
+        .groupBy("entity", "entity_documents", "term", "term_documents")
+        .agg(F.count("*").alias("together"))
+    )
+    disclosure = disclosure_at(F.col("together"))
+    over_limit = pairs.where(disclosure > policy.max_disclosure)
     worst = over_limit.groupBy("term").agg(F.max(disclosure).alias("disclosure"), F.min(secret).alias("secret"))
 
     # A stem is at least as common as its commonest term, and discloses no more than the information it carries.
@@ -111,24 +129,17 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), 0))
 
 
-def _co_occurrences(contexts: DataFrame, policy: Policy) -> DataFrame:
-    """``entity, term, together``: the documents in which the term lies wholly in the window around a mention."""
-    margin = " " * (policy.window + 1)
+def _distinguishable_entities(contexts: DataFrame) -> DataFrame:
+    """``entity, document, entity_documents``, where one entity stands for all that are in just the same documents.
 
-    def surroundings(excerpt: Callable[[Column, Column], Column]) -> Column:
-        return F.transform("mentions", lambda at: excerpt(at["start"], at["end"] + 2 * len(margin)))
-
-    around = with_excerpts(F.concat(F.lit(margin), "text", F.lit(margin)), surroundings).alias("around")
-    windows = contexts.select("document", "mentions.entity", around)
-    by_mention = windows.select("document", F.inline(F.arrays_zip("entity", "around")))
-    # The first and the last piece reach beyond the window, or are empty.
-    pieces = F.split(F.lower("around"), f"[^{TERM_CHARACTERS}]+")
-    terms = let(pieces, lambda bound: F.slice(bound, 2, F.array_size(bound) - 2))
-    return (
-        by_mention.withColumn("term", F.explode(terms))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("document").alias("together"))
-    )
+    A term discloses all of those alike, so a directory need not pair each of its names with each of its addresses.
+    A set of documents is known by its size and 128 bits of hash.
+    """
+    places = contexts.select("document", F.explode("entities").alias("entity"))
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "document")) for seed in range(2)]
+    sets = places.groupBy("entity").agg(F.count("*").alias("entity_documents"), F.array(*hashes).alias("hashes"))
+    chosen = sets.groupBy("entity_documents", "hashes").agg(F.min("entity").alias("entity"))
+    return salted_join(places, chosen.drop("hashes"), "entity")
 
 
 def _replacements(contexts: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:

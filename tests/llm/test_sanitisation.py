@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+import unicodedata
+from collections import Counter
+from itertools import product
 
 from paysieve.llm import queries
 from paysieve.llm.sanitisation import sanitise
@@ -46,6 +50,33 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_terms(text):
+    gaps = {ord(character): " " for character in set(text) if unicodedata.category(character)[0] not in "LMN"}
+    return {match.span(): match[0].lower() for match in re.finditer("[^ ]+", text.translate(gaps))}
+
+
+def plain_term_spans(texts):
+    """The places of each text's revealing terms, from counting every entity with every term of its documents."""
+    of_entity, of_term, together, maskable = Counter(), Counter(), Counter(), []
+    for text in texts:
+        blanked, entities = text, set()
+        for kind, start, end in plain_spans(text):
+            value = text[start:end]
+            entities.add((kind, tuple(digits(value)) if kind in ("card", "phone") else value.lower()))
+            blanked = blanked[:start] + " " * (end - start) + blanked[end:]
+        maskable.append(plain_terms(blanked) if entities else {})
+        terms = {*plain_terms(text).values(), *maskable[-1].values()}
+        of_entity.update(entities)
+        of_term.update(terms)
+        together.update(product(entities, terms))
+    revealing = set()
+    for (entity, term), count in together.items():
+        prior = of_entity[entity] / len(texts)
+        if math.log(count / of_term[term] / prior) > 0.9 * -math.log(prior):
+            revealing.add(term)
+    return [[place for place, term in terms.items() if term in revealing] for terms in maskable]
+
+
 def test_the_query_finds_what_plain_patterns_find_and_runs_no_python(spark, small_dir):
     texts = dict(queries.read(spark, small_dir, "documents").select("doc_id", "text").collect())
     result = queries.personal_data_spans(spark, small_dir)
@@ -61,10 +92,14 @@ def test_the_query_finds_what_plain_patterns_find_and_runs_no_python(spark, smal
 
 
 def test_the_query_masks_terms_in_documents_with_an_entity_and_in_no_others(spark, small_dir):
-    with_terms = [row for row in queries.personal_data_spans(spark, small_dir).collect() if row.n_term]
+    rows = queries.personal_data_spans(spark, small_dir).collect()
+    with_terms = [row for row in rows if row.n_term]
     assert with_terms
     for row in with_terms:
         assert row.spans.count("term:") == row.n_term and any(row[f"n_{kind}"] for kind in PLAIN_RULES)
+    texts = dict(queries.read(spark, small_dir, "documents").select("doc_id", "text").collect())
+    for row, places in zip(rows, plain_term_spans([texts[row.doc_id] or "" for row in rows])):
+        assert re.findall("term:[0-9:]+", row.spans) == [f"term:{start}:{end}" for start, end in places]
 
 
 def test_tangled_and_odd_texts_give_the_spans_of_plain_patterns(spark):
@@ -100,14 +135,14 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     ]
     rows = sanitise(numbered(spark, texts)).orderBy("doc_id").collect()
     assert [row.sanitised for row in rows[:7]] == [
-        f"😀 Ask Ko* of [REMOVED] at [EMAIL] today{' and [REMOVED] [REMOVED]' * 30} says ko*",
+        f"😀 Ask Ko* of [REMOVED] at [EMAIL] today{' and [REMOVED] [REMOVED]' * 30} [REMOVED] ko*",
         "Write to Ko*, [REMOVED]: [EMAIL]",
         "[REMOVED] [REMOVED] [REMOVED] [REMOVED] [REMOVED] [EMAIL]",
         *["Co* of Co* [REMOVED] no* [REMOVED] [EMAIL]"] * 3,
         "[REMOVED] [EMAIL] and [PHONE].",
     ]
     covered = [texts[0][span.start : span.end] for span in rows[0].spans]
-    assert covered == ["Kowalski", "Zyxton", "JK@example.com", *["so", "on"] * 30, "kowalski"]
+    assert covered == ["Kowalski", "Zyxton", "JK@example.com", *["so", "on"] * 30, "says", "kowalski"]
     assert all(row.sanitised == row.text and row.spans == [] for row in rows[7:])
 
 
@@ -117,6 +152,17 @@ def test_one_document_or_its_copies_are_enough_to_give_an_entity_away(spark):
     assert [row.sanitised for row in rows] == ["Ask [REMOVED] at [EMAIL]"] * 4 + texts[4:]
 
 
+def test_a_term_is_judged_wherever_in_the_document_it_stands(spark):
+    body = " ask at noon" * 50
+    masked = {
+        f"Quux{body} q@example.com": f"[REMOVED]{body} [EMAIL]",
+        "ask Zyxton4111111111111111": "ask [REMOVED][CARD]",
+        "".join(f"Xy{number} {number}@example.com, " for number in range(5000)): "[REMOVED] [EMAIL], " * 5000,
+    }
+    rows = sanitise(numbered(spark, [*masked, *[body] * 50])).orderBy("doc_id").collect()
+    assert [row.sanitised for row in rows] == [*masked.values(), *[body] * 50]
+
+
 def test_an_entity_in_every_document_has_nothing_to_give_away(spark):
     result = sanitise(numbered(spark, ["one word a@b.cc", "another word a@b.cc"])).orderBy("doc_id")
     assert [row.sanitised for row in result.collect()] == ["one word [EMAIL]", "another word [EMAIL]"]
