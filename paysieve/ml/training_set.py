@@ -69,6 +69,12 @@ class Examples:
         held_out = balanced(self.rows.where(is_real & (split.side == "test")), ClassCounts(*split.test_rows.values()))
         return balanced(unrelated, ClassCounts.of(unrelated)), held_out
 
+    def in_few_tasks(self) -> Examples:
+        """The examples in full waves of large tasks, for passes that only add rows up and pay a price per task."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(fit_tasks(self.counts.total, max(TASK_BYTES_RANGE)) / cores)
+        return Examples(self.rows.coalesce(waves * cores), self.counts)
+
     def for_mllib(self) -> DataFrame:
         """``label``, ``weight`` and ``features`` as estimators take them."""
         features = array_to_vector(F.col(VECTOR)).alias("features")
