@@ -3,12 +3,18 @@
 MLlib's ``LinearSVC`` stores every row's features and creeps along the hinge's kink for hundreds of passes. Following
 Chapelle (2007), the kink is rounded off here, at first widely and in the end within :data:`FINAL_SMOOTHING` of the
 margin, and about twenty passes reach the optimum. In each, Spark adds up every task's loss, gradient and curvature.
+
+More rows take more passes, so a large fit starts from rehearsals on ever larger shares of its rows. The loss is
+quadratic on either side of the two places where the rounding ends. Rows well clear of both are therefore added up
+once, and Newton's steps read only the *doubtful* rest. The tolerance is always judged on all rows.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +26,9 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.arrow import as_matrix, as_vectors
 from paysieve.functions.vectors import VECTOR
+from paysieve.ml.training_set import Examples
+from paysieve.operators.sampling import uniform
+from paysieve.session import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +38,14 @@ FINAL_SMOOTHING = 0.125
 FIRST_DAMPING = 0.25
 ROWS_AT_ONCE = 512
 
+# These decide how soon a large fit reaches its optimum, not where that lies.
+MAX_UNREHEARSED_ROWS = 250_000
+REHEARSAL_RATIO = 8
+DAMPING_ROWS = 4096
+# A row is doubtful within this many deviations of its margin, as estimated along so many random directions.
+DOUBT_DEVIATIONS = 3
+DOUBT_DIRECTIONS = 12
+
 Basis = Callable[[np.ndarray], np.ndarray]
 
 
@@ -47,6 +64,14 @@ class _Surface(NamedTuple):
     curvature: np.ndarray
 
 
+class _Descent(NamedTuple):
+    point: np.ndarray
+    first: _Surface
+    last: _Surface
+    passes: int
+    converged: bool
+
+
 def fit_hinge(
     rows: DataFrame, basis: Basis, whitening: np.ndarray, c: float, tolerance: float, max_passes: int
 ) -> HingeFit:
@@ -55,58 +80,183 @@ def fit_hinge(
     The fit stops once a further step would gain less than ``tolerance`` of the objective. If ``max_passes`` come
     first, it logs a warning and says so in its result.
     """
-    # The bias is one more weight, of a constant feature.
-    mapping = np.pad(whitening, ((0, 1), (0, 1)))
-    mapping[-1, -1] = 1
-    point = trial = np.zeros(mapping.shape[1])
-    smoothing, loss, damping = FIRST_SMOOTHING, np.inf, 0.0
-    for passes in range(1, max_passes + 1):
-        surface = _surface(rows, basis, mapping, trial, c, smoothing)
-        if surface.loss > loss:
-            trial, damping = point + (trial - point) / 4, 4 * damping
-            continue
-        point, loss = trial, surface.loss
-        gain = surface.gradient @ np.linalg.solve(surface.curvature, surface.gradient) / 2
-        if smoothing == FINAL_SMOOTHING and gain < tolerance * loss:
-            return HingeFit(whitening @ point[:-1], float(point[-1]), passes, True)
-        # Only rows near the margin give curvature, so a plain step overshoots where there are few. A fading share
-        # of the first pass's curvature, which all rows gave, holds it back.
-        trial = point - np.linalg.solve(surface.curvature + damping, surface.gradient)
-        damping = FIRST_DAMPING * surface.curvature if passes == 1 else damping / 2
-        if smoothing > FINAL_SMOOTHING:
-            smoothing, loss = smoothing / 2, np.inf
-    logger.warning("The support vector classifier reached its limit of %d passes before it converged.", max_passes)
-    return HingeFit(whitening @ point[:-1], float(point[-1]), max_passes, False)
-
-
-def _surface(
-    rows: DataFrame, basis: Basis, mapping: np.ndarray, point: np.ndarray, c: float, smoothing: float
-) -> _Surface:
-    """One pass. Tasks work in the basis, so that they need only the weights, and the sums are whitened once."""
-    weights, size = mapping @ point, len(mapping)
+    problem = _Problem.of(basis, whitening, c, tolerance)
+    return problem.outcome(problem.solve(rows, max_passes))
+
+
+def fit_rehearsed_hinge(
+    examples: Examples, basis: Basis, whitening: np.ndarray, c: float, tolerance: float, max_passes: int, seed: int
+) -> HingeFit:
+    """The optimum of :func:`fit_hinge`, to the same tolerance, in few passes over all of many examples."""
+    rows, total = examples.in_few_tasks().rows, examples.counts.total
+    if total <= MAX_UNREHEARSED_ROWS:
+        return fit_hinge(rows, basis, whitening, c, tolerance, max_passes)
+    problem = _Problem.of(basis, whitening, c, tolerance)
+    with Workspace(rows.sparkSession, "rehearsals") as workspace:
+        share, drawn, rehearsals = 1.0, rows.select("row_id", "is_fraud", "weight", VECTOR), []
+        while share * total > MAX_UNREHEARSED_ROWS:
+            share /= REHEARSAL_RATIO
+            drawn = workspace.stage(drawn.where(uniform("row_id", seed, "rehearsal") < share))
+            # A drawn row weighs somewhat less than all that it stands for, or the rare ones would be overfitted.
+            rough = problem._replace(c=c / share ** (2 / 3), tolerance=whitening.shape[1] / (share * total))
+            rehearsals.append((drawn, rough))
+        drawn, earlier = rehearsals.pop()
+        near = earlier.solve(drawn, max_passes)
+        damping = near.first.curvature / earlier.c * min(FIRST_DAMPING, DAMPING_ROWS / (share * total))
+        for drawn, rough in reversed(rehearsals):
+            near, earlier = rough.improve(drawn, near, earlier.reach, rough.c * damping, max_passes), rough
+    return problem.outcome(problem.refine(rows, near, earlier.reach, c * damping, max_passes))
+
+
+class _Problem(NamedTuple):
+    """Tasks work in the basis, so that they need only the weights; ``mapping`` whitens their sums."""
+
+    basis: Basis
+    mapping: np.ndarray
+    c: float
+    tolerance: float
+
+    @classmethod
+    def of(cls, basis: Basis, whitening: np.ndarray, c: float, tolerance: float) -> _Problem:
+        # The bias is one more weight, of a constant feature.
+        mapping = np.pad(whitening, ((0, 1), (0, 1)))
+        mapping[-1, -1] = 1
+        return cls(basis, mapping, c, tolerance)
+
+    @property
+    def reach(self) -> float:
+        """How far chance may have put this problem's optimum off, measured by its own curvature."""
+        return DOUBT_DEVIATIONS * math.sqrt(self.c)
+
+    def outcome(self, descent: _Descent) -> HingeFit:
+        point, _, _, passes, converged = descent
+        if not converged:
+            logger.warning("The support vector classifier reached its limit of %d passes before it converged.", passes)
+        return HingeFit(self.mapping[:-1, :-1] @ point[:-1], float(point[-1]), passes, converged)
+
+    def solve(self, rows: DataFrame, max_passes: int) -> _Descent:
+        """Descend from zero, reading every row in every pass."""
+        start = np.zeros(self.mapping.shape[1])
+        return self._descend(partial(self._objective, rows), start, FIRST_SMOOTHING, 0.0, max_passes)
+
+    def refine(self, rows: DataFrame, near: _Descent, reach: float, damping: np.ndarray, max_passes: int) -> _Descent:
+        """Repeat :meth:`improve` until it finds nothing to gain at its start, where it is exact for all rows."""
+        passes, best_loss = 0, np.inf
+        while True:
+            near = self.improve(rows, near, reach, damping, max_passes - passes)
+            passes += near.passes
+            converged = near.converged and near.passes == 1
+            if converged or passes >= max_passes:
+                return near._replace(passes=passes, converged=converged)
+            # A loss that fails to fall shows that too few rows were doubted.
+            reach *= 1 if near.first.loss < best_loss else 4
+            best_loss, damping = min(best_loss, near.first.loss), damping / 2**near.passes
+
+    def improve(self, rows: DataFrame, near: _Descent, reach: float, damping: np.ndarray, max_passes: int) -> _Descent:
+        """Read all rows once, and descend as if only the doubtful ones could cross an end of the rounding."""
+        spark, start = rows.sparkSession, near.point
+        noise = np.random.default_rng(0).normal(size=(len(start), DOUBT_DIRECTIONS)) / math.sqrt(DOUBT_DIRECTIONS)
+        moves = reach * self.mapping @ np.linalg.solve(np.linalg.cholesky(near.last.curvature).T, noise)
+        with Workspace(spark, "doubtful") as workspace:
+            lines = workspace.stage(_lines(rows, self.basis, self.mapping @ start, self.c, FINAL_SMOOTHING, moves))
+            settled = self._total(lines.where("line >= 0"))
+            own_columns = ["sums[0] AS is_fraud", "sums[1] AS weight", f"slice(sums, 3, size(sums)) AS {VECTOR}"]
+            doubtful = lines.where("line < 0").selectExpr(*own_columns)
+
+            def objective(point: np.ndarray, smoothing: float) -> _Surface:
+                own, step = self._objective(doubtful, point, smoothing), point - start
+                turn = settled.curvature @ step
+                return _Surface(
+                    own.loss + settled.loss + (settled.gradient + turn / 2) @ step,
+                    own.gradient + settled.gradient + turn,
+                    own.curvature + settled.curvature,
+                )
+
+            return self._descend(objective, start, FINAL_SMOOTHING, damping, max_passes)
+
+    def _descend(
+        self,
+        objective: Callable[[np.ndarray, float], _Surface],
+        point: np.ndarray,
+        smoothing: float,
+        damping: np.ndarray | float,
+        max_passes: int,
+    ) -> _Descent:
+        trial, loss = point, np.inf
+        first = last = objective(point, smoothing)
+        for passes in range(1, max_passes + 1):
+            surface = first if passes == 1 else objective(trial, smoothing)
+            if surface.loss > loss:
+                trial, damping = point + (trial - point) / 4, 4 * damping
+                continue
+            point, loss, last = trial, surface.loss, surface
+            gain = surface.gradient @ np.linalg.solve(surface.curvature, surface.gradient) / 2
+            if smoothing == FINAL_SMOOTHING and gain < self.tolerance * abs(loss):
+                return _Descent(point, first, last, passes, True)
+            # Only rows near the margin give curvature, so a plain step overshoots where there are few. A fading share
+            # of the first pass's curvature, which all rows gave, holds it back.
+            trial = point - np.linalg.solve(surface.curvature + damping, surface.gradient)
+            damping = FIRST_DAMPING * surface.curvature if smoothing == FIRST_SMOOTHING else damping / 2
+            if smoothing > FINAL_SMOOTHING:
+                smoothing, loss = smoothing / 2, np.inf
+        return _Descent(point, first, last, max_passes, False)
+
+    def _objective(self, rows: DataFrame, point: np.ndarray, smoothing: float) -> _Surface:
+        """One pass, with the penalty added."""
+        loss, gradient, curvature = self._total(_lines(rows, self.basis, self.mapping @ point, self.c, smoothing))
+        return _Surface(
+            loss + point[:-1] @ point[:-1] / 2,
+            gradient + np.append(point[:-1], 0),
+            # The bias has no penalty; a 1 in its place only keeps the matrix invertible.
+            curvature + np.eye(len(point)),
+        )
+
+    def _total(self, lines: DataFrame) -> _Surface:
+        added = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
+        sums = as_matrix(lines.groupBy("line").agg(added).toArrow().sort_by("line")["sums"])
+        return _Surface(sums[-1, 0], sums[-2] @ self.mapping, self.mapping.T @ sums[:-2] @ self.mapping)
+
+
+def _lines(
+    rows: DataFrame, basis: Basis, weights: np.ndarray, c: float, smoothing: float, moves: np.ndarray | None = None
+) -> DataFrame:
+    """Each task's sums as numbered lines: those of the curvature, then the gradient, then the loss.
+
+    A row that ``moves`` of the weights could take across an end of the rounding is not added. It becomes a line -1
+    that holds its class, its weight and its vector.
+    """
+    size = len(weights)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size + 2, size))
-        for part in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE)):
-            values = basis(as_matrix(part[VECTOR]))
-            signs, costs = 2.0 * part["is_fraud"].to_numpy() - 1, c * part["weight"].to_numpy()
-            shortfalls = 1 + smoothing - signs * (values @ weights[:-1] + weights[-1])
-            slopes = np.clip(shortfalls / (2 * smoothing), 0, 1)
-            bent = (slopes > 0) & (slopes < 1)
-            roots = np.sqrt(costs[bent, None] / (2 * smoothing))
-            scaled = np.hstack([values[bent] * roots, roots])
-            pulls = -costs * slopes * signs
-            sums[:size] += scaled.T @ scaled
-            sums[size] += np.append(pulls @ values, pulls.sum())
-            sums[size + 1, 0] += (costs * slopes) @ (shortfalls - slopes * smoothing)
+        sums, scaled = np.zeros((size + 2, size)), []
+
+        def add_curvature() -> None:
+            together = np.vstack([np.empty((0, size)), *scaled])
+            sums[:size] += together.T @ together
+            scaled.clear()
+
+        for batch in batches:
+            table = np.column_stack([batch["is_fraud"], batch["weight"], as_matrix(batch[VECTOR])])
+            doubted = np.zeros(len(table), bool)
+            for part in (slice(at, at + ROWS_AT_ONCE) for at in range(0, len(table), ROWS_AT_ONCE)):
+                values, signs, costs = basis(table[part, 2:]), 2 * table[part, 0] - 1, c * table[part, 1]
+                shortfalls = 1 + smoothing - signs * (values @ weights[:-1] + weights[-1])
+                slopes = np.clip(shortfalls / (2 * smoothing), 0, 1)
+                if moves is not None:
+                    clearances = np.abs(np.abs(shortfalls - smoothing) - smoothing)
+                    doubted[part] = clearances < np.linalg.norm(values @ moves[:-1] + moves[-1], axis=1)
+                    slopes[doubted[part]] = 0
+                bent = (slopes > 0) & (slopes < 1)
+                roots = np.sqrt(costs[bent, None] / (2 * smoothing))
+                scaled.append(np.hstack([values[bent] * roots, roots]))
+                if sum(map(len, scaled)) >= ROWS_AT_ONCE or len(scaled) == ROWS_AT_ONCE:
+                    add_curvature()
+                pulls = -costs * slopes * signs
+                sums[size] += np.append(pulls @ values, pulls.sum())
+                sums[size + 1, 0] += (costs * slopes) @ (shortfalls - slopes * smoothing)
+            if doubted.any():
+                yield pa.record_batch({"line": np.full(doubted.sum(), -1), "sums": as_vectors(table[doubted])})
+        add_curvature()
         yield pa.record_batch({"line": np.arange(size + 2), "sums": as_vectors(sums)})
 
-    partial = rows.select("is_fraud", "weight", VECTOR).mapInArrow(add_up, "line long, sums array<double>")
-    lines = partial.groupBy("line").agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
-    sums = as_matrix(lines.toArrow().sort_by("line")["sums"])
-    return _Surface(
-        sums[size + 1, 0] + point[:-1] @ point[:-1] / 2,
-        sums[size] @ mapping + np.append(point[:-1], 0),
-        # The bias has no penalty; a 1 in its place only keeps the matrix invertible.
-        mapping.T @ sums[:size] @ mapping + np.eye(len(point)),
-    )
+    return rows.select("is_fraud", "weight", VECTOR).mapInArrow(add_up, "line long, sums array<double>")

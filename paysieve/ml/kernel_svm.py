@@ -22,7 +22,7 @@ from paysieve.functions.arrow import as_matrix
 from paysieve.functions.numbers import flag
 from paysieve.functions.vectors import VECTOR, sigmoid
 from paysieve.ml.calibration import fit_sigmoid
-from paysieve.ml.hinge import Basis, fit_hinge
+from paysieve.ml.hinge import Basis, fit_rehearsed_hinge
 from paysieve.ml.training_set import Examples
 from paysieve.operators.sampling import SEED, sample_of
 from paysieve.schemas import SVM
@@ -64,7 +64,7 @@ class KernelMargin:
         eigenvalues, eigenvectors = np.linalg.eigh(kernel(np.array(points)))
         kept = eigenvalues > MIN_EIGENVALUE_SHARE * eigenvalues.max()
         whitening = eigenvectors[:, kept] / np.sqrt(eigenvalues[kept])
-        weights, *outcome = fit_hinge(examples.rows, kernel, whitening, c, TOLERANCE, max_passes)
+        weights, *outcome = fit_rehearsed_hinge(examples, kernel, whitening, c, TOLERANCE, max_passes, seed)
         return cls(gamma, points, weights.tolist(), *outcome)
 
     def column(self) -> Column:
