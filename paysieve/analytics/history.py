@@ -50,32 +50,60 @@ def with_history_on_arrival(arrived: DataFrame, past: DataFrame) -> DataFrame:
 
     ``arrived`` is materialized and has no copies; ``past`` has the :data:`PAST_COLUMNS` of all that came before it.
 
-    An attempt counts for another only if it is earlier in two orders, time and arrival. Each sender's arrivals
-    are numbered, and two numbers first differ in exactly one bit. So for each bit, the attempts whose numbers agree
-    above it form a group in which those with a 0 count for those with a 1, and only the order in time is left.
+    An attempt counts for another only if it is earlier in two orders, time and arrival. It is *late* if its sender
+    had one at least as new before it. Whatever is newer still must have come after it, so once a late attempt has
+    waited out that lead, time alone decides. One sorted pass thus settles all but some pairs of late attempts.
     """
-    named = arrived.where(F.col("sender_upi").isNotNull())
-    order = with_row_number(named, "number", group_by=["sender_upi"], order_by=["received_at", "attempt_id"])
-    bits = materialize(named.groupBy("sender_upi").agg(F.length(F.bin(F.count("*"))).alias("bits")))
-    # All of the past has the number 0.
-    numbered = materialize(order.select(*PAST_COLUMNS, "number").unionByName(past.withColumn("number", F.lit(0))))
+    arrival = [micros("received_at"), F.col("attempt_id")]
+    # Of equally new attempts, the first to arrive has the greatest standing.
+    standing = F.struct(micros("attempted_at").alias("at"), *map(F.bitwise_not, arrival))
+    named = arrived.where(F.col("sender_upi").isNotNull()).select(*PAST_COLUMNS, "received_at")
+    leader = {"leader": running_max(standing)}
+    led = with_running(named, leader, group_by=["sender_upi"], order_by=["received_at", "attempt_id"])
+    wait = F.when(F.col("leader") > standing, F.col("leader.at") - micros("attempted_at") + 1)
+    timed = materialize(led.select(*named.columns, wait.alias("wait")))
+
+    lookbacks = {name: back._replace(wait=F.col("wait")) for name, back in _lookbacks().items()}
+    known = timed.select(*PAST_COLUMNS, "wait", F.lit(True).alias("is_new")).unionByName(past, allowMissingColumns=True)
+    by_time = with_lookback_counts(known, "sender_upi", "attempted_at", lookbacks).where("is_new")
+    is_late = F.col("wait").isNotNull()
+    # A late attempt is still waiting at its own instant, yet counts for its own velocity.
+    by_time = by_time.withColumn("velocity_1hr", F.col("velocity_1hr") + flag(is_late))
+    parts = by_time.select("attempt_id", *lookbacks).unionByName(_counts_while_waiting(timed.where(is_late)))
+    sums = parts.groupBy("attempt_id").agg(*(F.sum(name).alias(name) for name in lookbacks))
+    return arrived.join(sums, "attempt_id", "left").withColumns(
+        {
+            "velocity_1hr": F.coalesce("velocity_1hr", F.lit(1)),
+            "prior_fraud_flag": flag(F.col("prior_fraud_flag") > 0),
+            "failure_count_24hr": F.zeroifnull("failure_count_24hr"),
+        }
+    )
+
+
+def _counts_while_waiting(late: DataFrame) -> DataFrame:
+    """What late attempts add to the signals of other late ones during their ``wait``, in several rows per attempt.
+
+    Each sender's arrivals are numbered, and two numbers first differ in exactly one bit. So for each bit, the attempts
+    whose numbers agree above it form a group in which those with a 0 count for those with a 1, and only the order in
+    time is left.
+    """
+    late = materialize(late)
+    order = with_row_number(late, "number", group_by=["sender_upi"], order_by=["received_at", "attempt_id"])
+    numbered = materialize(order.selectExpr(*PAST_COLUMNS, "wait", "number - 1 AS number"))
+    last = late.groupBy("sender_upi").agg((F.count("*") - 1).alias("last")).where("last > 0")
+    bits = materialize(last.selectExpr("sender_upi", "length(bin(last)) AS bits"))
     by_bit = salted_join(numbered, bits, "sender_upi").withColumn("bit", F.expr("explode(sequence(0, bits - 1))"))
     grouped = by_bit.selectExpr(
         *PAST_COLUMNS,
+        "wait",
         "concat_ws(':', bit, shiftright(number, bit + 1), sender_upi) AS peers",
         "getbit(number, bit) = 1 AS is_later",
     )
     is_earlier = ~F.col("is_later")
-    lookbacks = {name: back._replace(counted=back.counted & is_earlier) for name, back in _lookbacks().items()}
-    counted = with_lookback_counts(grouped.drop("sender_upi"), "peers", "attempted_at", lookbacks)
-    sums = counted.where("is_later").groupBy("attempt_id").agg(*(F.sum(name).alias(name) for name in lookbacks))
-    return arrived.join(sums, "attempt_id", "left").withColumns(
-        {
-            "velocity_1hr": F.zeroifnull("velocity_1hr") + 1,
-            "prior_fraud_flag": flag(F.col("prior_fraud_flag") > 0),
-            "failure_count_24hr": F.zeroifnull("failure_count_24hr"),
-        }
-    )
+    whole = {name: back._replace(counted=back.counted & is_earlier) for name, back in _lookbacks().items()}
+    waited = {f"waited_{name}": back._replace(wait=F.col("wait")) for name, back in whole.items()}
+    counted = with_lookback_counts(grouped.drop("sender_upi"), "peers", "attempted_at", whole | waited)
+    return counted.where("is_later").selectExpr("attempt_id", *(f"{name} - waited_{name} AS {name}" for name in whole))
 
 
 def history_signal(attempts: DataFrame, signal: str) -> DataFrame:

@@ -35,7 +35,7 @@ class LogisticModel:
             maxIter=1000,
             tol=tolerance,
         )
-        fitted = estimator.fit(examples.for_mllib())
+        fitted = estimator.fit(examples.in_few_tasks().for_mllib())
         return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def predict(self, rows: DataFrame) -> DataFrame:

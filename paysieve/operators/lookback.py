@@ -20,11 +20,15 @@ from paysieve.session import materialize_with_sum
 
 
 class Lookback(NamedTuple):
-    """Which events count, for how many microseconds (None: for ever), and whether at their own instant."""
+    """Which events count, for how many microseconds (None: for ever), and whether at their own instant.
+
+    An event with a ``wait`` does not count until it is that many microseconds old; it stops no later for that.
+    """
 
     counted: Column
     span: int | None
     includes_present: bool = False
+    wait: Column | None = None
 
 
 def with_lookback_counts(events: DataFrame, key: str, time: str, lookbacks: Mapping[str, Lookback]) -> DataFrame:
@@ -32,18 +36,26 @@ def with_lookback_counts(events: DataFrame, key: str, time: str, lookbacks: Mapp
 
     ``events`` is computed once, into shared storage.
     """
-    weights = {name: flag(F.col(key).isNotNull() & lookback.counted) for name, lookback in lookbacks.items()}
 
-    def step(delay: int, changes: Mapping[str, Column]) -> Column:
+    def step(delay: Column, changes: Mapping[str, Column]) -> Column:
         columns = (changes.get(name, F.lit(0)).alias(f"_change_{name}") for name in lookbacks)
-        return F.struct(F.lit(delay).cast("long").alias("_delay"), *columns)
+        return F.struct(delay.cast("long").alias("_delay"), *columns)
 
-    at_once = {name: weights[name] for name, lookback in lookbacks.items() if lookback.includes_present}
-    later = [(1, name, weights[name]) for name in lookbacks if name not in at_once]
-    later += [(span + 1, name, -weights[name]) for name, (_, span, _) in lookbacks.items() if span is not None]
-    steps = [step(0, at_once), *(step(delay, {name: change}) for delay, name, change in later)]
+    at_once, later = {}, []
+    for name, (condition, span, includes_present, wait) in lookbacks.items():
+        counts, start = F.col(key).isNotNull() & condition, F.lit(0 if includes_present else 1)
+        if wait is not None:
+            start = F.greatest(start, wait)
+        if span is not None:
+            counts &= start <= span
+            later.append((F.lit(span + 1), name, -flag(counts)))
+        if includes_present:
+            at_once[name] = flag(counts & (start == 0))
+        if wait is not None or not includes_present:
+            later.append((F.greatest(start, F.lit(1)), name, flag(counts & (start > 0))))
+    steps = [step(F.lit(0), at_once), *(step(delay, {name: change}) for delay, name, change in later)]
 
-    stored, moments = materialize_with_sum(events, sum((weights[name] for _, name, _ in later), F.lit(1)))
+    stored, moments = materialize_with_sum(events, sum((F.abs(change) for _, _, change in later), F.lit(1)))
     matters = " OR ".join(["_delay = 0", *(f"_change_{name} != 0" for name in lookbacks)])
     timeline = stored.select("*", F.inline(F.array(*steps))).where(matters)
     counted = with_running(
