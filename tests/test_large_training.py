@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 from threading import Lock
 
 import pytest
 
-from paysieve.ml import experiments
+from paysieve.jobs import training
+from paysieve.ml import experiments, forest
 from paysieve.ml.logistic import LogisticModel
-from paysieve.schemas import FEATURES
+from paysieve.schemas import FEATURES, FOREST
 from tests.support import column, frame, payment
 
 
@@ -30,3 +32,25 @@ def test_large_folds_and_candidates_are_fitted_one_at_a_time(spark, ledger_rows,
 
     tuned = experiments.tune_classifiers(frame(spark, "payments", ledger_rows), {"a": recipe, "b": recipe}, folds=2)
     assert column(tuned, "validated_rows") == [160, 160]
+
+
+@pytest.fixture(scope="module")
+def recipes():
+    """A small forest that counts as large, with MLlib's caching one out of reach."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forest, "MAX_CACHED_EXAMPLES", 0)
+        patch.delattr(forest, "RandomForestClassifier")
+        yield {FOREST: partial(forest.ForestModel.fit, trees=2, max_depth=2, features_per_split=20)}
+
+
+@pytest.fixture(scope="module")
+def trained(spark, ledger_rows, recipes, tmp_path_factory):
+    location = str(tmp_path_factory.mktemp("large"))
+    training.train_and_select(frame(spark, "payments", ledger_rows), location, recipes)
+    return location
+
+
+def test_the_training_run_publishes_a_large_forest(spark, trained):
+    report = training.read_report(spark, trained).first()
+    assert (report.best_model, report.dataset_size, report.models[0].f1_score) == (FOREST, 200, 1)
+    assert sum(entry.importance for entry in report.top_features) == pytest.approx(1)
