@@ -10,6 +10,7 @@ import pytest
 
 from paysieve.jobs import training
 from paysieve.ml import experiments, forest
+from paysieve.ml.bundle import Bundle
 from paysieve.ml.logistic import LogisticModel
 from paysieve.schemas import FEATURES, FOREST
 from tests.support import column, frame, payment
@@ -54,3 +55,8 @@ def test_the_training_run_publishes_a_large_forest(spark, trained):
     report = training.read_report(spark, trained).first()
     assert (report.best_model, report.dataset_size, report.models[0].f1_score) == (FOREST, 200, 1)
     assert sum(entry.importance for entry in report.top_features) == pytest.approx(1)
+
+
+def test_a_large_forest_scores_once_it_is_loaded_again(spark, trained):
+    requests = spark.createDataFrame([(50.0,), (9100.0,)], "amount double")
+    assert column(Bundle.load(spark, trained).score(requests, ["amount"]), "fraud_probability", "amount") == [0, 1]
