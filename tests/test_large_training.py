@@ -60,3 +60,8 @@ def test_the_training_run_publishes_a_large_forest(spark, trained):
 def test_a_large_forest_scores_once_it_is_loaded_again(spark, trained):
     requests = spark.createDataFrame([(50.0,), (9100.0,)], "amount double")
     assert column(Bundle.load(spark, trained).score(requests, ["amount"]), "fraud_probability", "amount") == [0, 1]
+
+
+def test_a_large_forest_is_reported_by_class(spark, trained):
+    lines = training.report_by_class(training.read_report(spark, trained)).where("report_row IN ('Fraud', 'Legit')")
+    assert column(lines, "support", "report_row") == [8, 32] and column(lines, "recall") == [1, 1]
