@@ -8,7 +8,7 @@ from threading import Lock
 
 import pytest
 
-from paysieve.jobs import training
+from paysieve.jobs import chain, training
 from paysieve.ml import experiments, forest
 from paysieve.ml.bundle import Bundle
 from paysieve.ml.logistic import LogisticModel
@@ -65,3 +65,8 @@ def test_a_large_forest_scores_once_it_is_loaded_again(spark, trained):
 def test_a_large_forest_is_reported_by_class(spark, trained):
     lines = training.report_by_class(training.read_report(spark, trained)).where("report_row IN ('Fraud', 'Legit')")
     assert column(lines, "support", "report_row") == [8, 32] and column(lines, "recall") == [1, 1]
+
+
+def test_the_chain_reviews_a_large_forest(spark, ledger_rows, recipes, tmp_path):
+    outcome = chain.train_score_review(frame(spark, "payments", ledger_rows), str(tmp_path), recipes)
+    assert outcome.where("is_fraud = 1").select("model_used", "missed").collect() == [(FOREST, False)] * 40
