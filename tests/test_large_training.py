@@ -13,7 +13,9 @@ from paysieve.ml import experiments, forest
 from paysieve.ml.bundle import Bundle
 from paysieve.ml.logistic import LogisticModel
 from paysieve.schemas import FEATURES, FOREST
-from tests.support import column, frame, payment
+from paysieve.sources.tables import stream_table
+from paysieve.streaming.retraining import Retrainer
+from tests.support import column, frame, payment, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +72,9 @@ def test_a_large_forest_is_reported_by_class(spark, trained):
 def test_the_chain_reviews_a_large_forest(spark, ledger_rows, recipes, tmp_path):
     outcome = chain.train_score_review(frame(spark, "payments", ledger_rows), str(tmp_path), recipes)
     assert outcome.where("is_fraud = 1").select("model_used", "missed").collect() == [(FOREST, False)] * 40
+
+
+def test_a_large_forest_is_grown_inside_a_stream(spark, ledger_rows, recipes, tmp_path):
+    payments = stream_table(spark, write_tables(tmp_path / "data", payments=ledger_rows), "payments")
+    Retrainer(spark, f"{tmp_path}/models", f"{tmp_path}/out", recipes=recipes).start(payments).awaitTermination()
+    assert training.read_report(spark, f"{tmp_path}/models").first().models[0].f1_score == 1
