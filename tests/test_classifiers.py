@@ -7,7 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 
 from paysieve.ml.bundle import Bundle
@@ -115,11 +115,14 @@ def test_the_most_correlated_features_far_outweigh_the_least(training_set, bundl
     assert importance[-5:].sum() >= 2 * importance[:5].sum()
 
 
-def test_the_node_table_scores_and_weighs_like_mllib(rings):
+def test_the_node_table_scores_and_weighs_like_mllib(rings, tmp_path):
     ours = ForestModel.fit(rings, trees=5, max_depth=6, features_per_split=1, seed=1)
     theirs = RandomForestClassifier(
         weightCol="weight", numTrees=5, maxDepth=6, minInstancesPerNode=4, featureSubsetStrategy="1", seed=1
     ).fit(alike_together(rings, rings.rows.rdd.getNumPartitions()).for_mllib())
+    # A new model's training summary holds the session, which tasks cannot carry once it has observed a metric.
+    theirs.save(str(tmp_path / "forest"))
+    theirs = RandomForestClassificationModel.load(str(tmp_path / "forest"))
     probabilities = theirs.transform(rings.for_mllib()).select(vector_to_array("probability")[1].alias("p"))
     np.testing.assert_allclose(column(ours.predict(rings.rows), "fraud_probability"), column(probabilities, "p"))
     importances = column(ours.importances(["x", "y"]), "importance", "feature")
