@@ -37,7 +37,8 @@ class Bundle:
     @classmethod
     def fit(cls, name: str, train: TrainingSide) -> Bundle:
         """Fit the classifier of that name, with its standard settings, on a balanced training side."""
-        return cls(CLASSIFIERS[name].fit(train.balanced_examples()), train.scaler, train.lookups)
+        with train.staged_examples() as examples:
+            return cls(CLASSIFIERS[name].fit(examples), train.scaler, train.lookups)
 
     @property
     def name(self) -> str:

@@ -13,7 +13,7 @@ from paysieve.operators.lookup import fits_broadcast, row_bytes
 from paysieve.operators.neighbours import EXACT, nearest_neighbours
 from paysieve.operators.ordering import with_row_number
 from paysieve.operators.sampling import SEED, draw, uniform
-from paysieve.session import concurrently, materialize
+from paysieve.session import concurrently, materialize, releasing_shuffles
 
 logger = logging.getLogger(__name__)
 
@@ -79,15 +79,16 @@ def synthetic_rows(rows: DataFrame, counts: ClassCounts, thoroughness: float = E
     minority = minority_rows(rows, counts)
     # The last bits of scaled values depend on the order of summation; without them, reruns break ties alike.
     steady = minority.withColumn(VECTOR, F.col(VECTOR).cast("array<float>").cast("array<double>"))
-    neighbours, numbered, (widest, dimensions) = concurrently(
-        spark,
-        [
-            lambda: nearest_neighbours(steady, "transaction_id", NEIGHBOURS, thoroughness, seed),
-            lambda: with_row_number(minority, "base_no", order_by=["transaction_id"]),
-            lambda: minority.agg(F.max(row_bytes(minority)), F.max(F.size(VECTOR))).first(),
-        ],
-    )
-    segments = materialize(_segments(numbered, neighbours, minority))
+    with releasing_shuffles(spark):
+        neighbours, numbered, (widest, dimensions) = concurrently(
+            spark,
+            [
+                lambda: nearest_neighbours(steady, "transaction_id", NEIGHBOURS, thoroughness, seed),
+                lambda: with_row_number(minority, "base_no", order_by=["transaction_id"]),
+                lambda: minority.agg(F.max(row_bytes(minority)), F.max(F.size(VECTOR))).first(),
+            ],
+        )
+        segments = materialize(_segments(numbered, neighbours, minority))
 
     missing = counts.total - 2 * available
     tasks = max(spark.sparkContext.defaultParallelism, missing // DRAWS_PER_TASK)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from functools import cache
 from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,6 +35,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_earlier_cleanup: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_cleanup_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that the jobs run best under; no result depends on them.
@@ -119,13 +123,19 @@ def stage_table(frame: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files when it ends, so that successive passes reuse the disk."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    """Have Spark drop each action's shuffle files when it ends, so that successive passes reuse the disk.
+
+    Blocks may overlap across threads; the last one to end restores the session's setting.
+    """
+    with _cleanup_lock:
+        earlier = _earlier_cleanup.setdefault(spark, [])
+        earlier.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _cleanup_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier.pop())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
