@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from paysieve.ml import forest, training_set
+from paysieve.ml.experiments import fit_all
 from paysieve.ml.logistic import LogisticModel
 from paysieve.schemas import FEATURES
 from paysieve.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles, scratch_root
@@ -68,3 +69,15 @@ def test_shuffles_are_released_until_the_last_of_overlapping_blocks_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_the_examples_go_once_all_classifiers_are_fitted(spark, train):
+    stored, fitted_on = scratch_files(spark), []
+
+    def recipe(examples):
+        assert examples.rows.count() == 256
+        fitted_on.append(examples)
+        return FIXED_MODEL
+
+    fit_all(train, {"a": recipe, "b": recipe})
+    assert fitted_on[0] is fitted_on[1] and scratch_files(spark) <= stored
