@@ -8,10 +8,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from paysieve.jobs import training
 from paysieve.ml import forest, training_set
 from paysieve.ml.experiments import fit_all
 from paysieve.ml.logistic import LogisticModel
-from paysieve.schemas import FEATURES
+from paysieve.schemas import FEATURES, LOGISTIC
 from paysieve.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles, scratch_root
 from tests.support import assert_same_rows, frame, payment
 
@@ -81,3 +82,10 @@ def test_the_examples_go_once_all_classifiers_are_fitted(spark, train):
 
     fit_all(train, {"a": recipe, "b": recipe})
     assert fitted_on[0] is fitted_on[1] and scratch_files(spark) <= stored
+
+
+def test_judging_the_classifiers_leaves_no_shuffle_files(spark, ledger, tmp_path):
+    shuffled = shuffle_files(spark)
+    training.train_and_select(ledger, str(tmp_path), {LOGISTIC: lambda _: FIXED_MODEL})
+    assert not shuffle_files_left(spark, shuffled)
+    assert training.report_by_class(training.read_report(spark, str(tmp_path))).count() == 5
