@@ -13,7 +13,7 @@ from paysieve.jobs.exports import SAMPLE_FILE, export_dataset, export_sample
 from paysieve.jobs.scoring import score_documents
 from paysieve.jobs.training import STANDARD_RECIPES, train_and_select
 from paysieve.ml.experiments import Recipe
-from paysieve.session import stage_table
+from paysieve.session import Workspace
 from paysieve.sources.json_output import read_sample_document
 from paysieve.sources.payment_dataset import read_dataset
 from paysieve.sources.request_json import read_documents
@@ -28,6 +28,7 @@ def train_score_review(
     """Run the stages that have not finished at ``location``, and return the outcome per sampled payment.
 
     Stages hand over only through what they commit, so a second call resumes where the first one stopped.
+    The data set's CSV files are gzipped, since as plain text they take several times the ledger's size.
     """
     spark = payments.sparkSession
     dataset, sample, model, predictions, missed = (
@@ -38,14 +39,15 @@ def train_score_review(
         return f"{sample.latest().path}/{SAMPLE_FILE}"
 
     def train() -> None:
-        train_and_select(stage_table(read_dataset(spark, dataset.latest().path), "dataset"), model.location, recipes)
+        with Workspace(spark, "dataset") as workspace:
+            train_and_select(workspace.stage(read_dataset(spark, dataset.latest().path)), model.location, recipes)
 
     def score() -> None:
         run = score_documents(read_documents(spark, sample_path()), model.location, f"{location}/scoring")
         predictions.replace(run.results)
 
     stages = [
-        (dataset, lambda: export_dataset(payments, dataset.location)),
+        (dataset, lambda: export_dataset(payments, dataset.location, compression="gzip")),
         (sample, lambda: export_sample(payments, sample.location)),
         (model, train),
         (predictions, score),

@@ -19,10 +19,10 @@ from paysieve.sources.store import Versions
 SAMPLE_FILE = "sample.json"
 
 
-def export_dataset(payments: DataFrame, location: str) -> str:
+def export_dataset(payments: DataFrame, location: str, compression: str | None = None) -> str:
     """Publish the ledger as the CSV data set, and return the folder of its files."""
     with Versions(payments.sparkSession, location).new_version() as folder:
-        write_dataset(payments, folder)
+        write_dataset(payments, folder, compression)
     return folder
 
 

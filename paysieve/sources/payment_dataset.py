@@ -40,13 +40,14 @@ def as_dataset(payments: DataFrame) -> DataFrame:
     return payments.select(PAYMENTS.names).withColumns(validity_flags())
 
 
-def write_dataset(payments: DataFrame, folder: str) -> None:
-    """Write the data set as CSV files with headers, to whole seconds.
+def write_dataset(payments: DataFrame, folder: str, compression: str | None = None) -> None:
+    """Write the data set as CSV files with headers, to whole seconds; ``compression`` names a codec of Spark's.
 
     Values may hold line breaks, so a file cannot be split on reading; that is why their size is capped.
     """
     dataset = as_dataset(payments).toDF(*map(file_name_of, PAYMENT_DATASET.names))
-    dataset.write.options(**CSV_OPTIONS, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    writer = dataset.write.options(**CSV_OPTIONS, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(folder, compression=compression)
 
 
 def read_by_header(spark: SparkSession, path: str) -> DataFrame:

@@ -8,12 +8,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from paysieve.jobs import training
+from paysieve.jobs import chain, training
 from paysieve.ml import forest, training_set
 from paysieve.ml.experiments import fit_all
 from paysieve.ml.logistic import LogisticModel
 from paysieve.schemas import FEATURES, LOGISTIC
 from paysieve.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles, scratch_root
+from paysieve.sources.payment_dataset import as_dataset, read_dataset
+from paysieve.sources.store import Versions
 from tests.support import assert_same_rows, frame, payment
 
 FIXED_MODEL = LogisticModel([1.0] * len(FEATURES), 0.0)
@@ -89,3 +91,11 @@ def test_judging_the_classifiers_leaves_no_shuffle_files(spark, ledger, tmp_path
     training.train_and_select(ledger, str(tmp_path), {LOGISTIC: lambda _: FIXED_MODEL})
     assert not shuffle_files_left(spark, shuffled)
     assert training.report_by_class(training.read_report(spark, str(tmp_path))).count() == 5
+
+
+def test_the_chain_keeps_one_compressed_copy_of_the_ledger(spark, ledger, tmp_path):
+    stored = scratch_files(spark)
+    chain.train_score_review(ledger, str(tmp_path), {LOGISTIC: lambda _: FIXED_MODEL})
+    assert {path.suffix for path in (tmp_path / "dataset").rglob("part-*")} == {".gz"}
+    assert not [path for path in scratch_files(spark) - stored if path.parents[1].name.startswith("dataset")]
+    assert_same_rows(read_dataset(spark, Versions(spark, f"{tmp_path}/dataset").latest().path), as_dataset(ledger))
