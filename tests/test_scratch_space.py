@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import time
+from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,13 +12,16 @@ import pytest
 
 from paysieve.jobs import chain, training
 from paysieve.ml import forest, training_set
+from paysieve.ml.bundle import Bundle
 from paysieve.ml.experiments import fit_all
 from paysieve.ml.logistic import LogisticModel
 from paysieve.schemas import FEATURES, LOGISTIC
 from paysieve.session import SHUFFLE_CLEANUP_SETTING, releasing_shuffles, scratch_root
 from paysieve.sources.payment_dataset import as_dataset, read_dataset
 from paysieve.sources.store import Versions
-from tests.support import assert_same_rows, frame, payment
+from paysieve.sources.tables import stream_table
+from paysieve.streaming.scoring import LiveScorer
+from tests.support import assert_same_rows, column, frame, payment, write_tables
 
 FIXED_MODEL = LogisticModel([1.0] * len(FEATURES), 0.0)
 
@@ -99,3 +104,15 @@ def test_the_chain_keeps_one_compressed_copy_of_the_ledger(spark, ledger, tmp_pa
     assert {path.suffix for path in (tmp_path / "dataset").rglob("part-*")} == {".gz"}
     assert not [path for path in scratch_files(spark) - stored if path.parents[1].name.startswith("dataset")]
     assert_same_rows(read_dataset(spark, Versions(spark, f"{tmp_path}/dataset").latest().path), as_dataset(ledger))
+
+
+def test_the_live_scorer_keeps_no_copy_of_scored_requests(spark, train, tmp_path):
+    Bundle(FIXED_MODEL, train.scaler).save(spark, f"{tmp_path}/model")
+    # Both requests, the corrupt one too, are made up for the test.
+    payloads = enumerate([json.dumps({"amount": 50}), "{broken"])
+    requests = [{"request_id": n, "received_at": datetime(2025, 1, 1), "payload": text} for n, text in payloads]
+    messages = stream_table(spark, write_tables(tmp_path / "data", score_requests=requests), "score_requests")
+    scorer, stored = LiveScorer(spark, f"{tmp_path}/model", f"{tmp_path}/scores"), scratch_files(spark)
+    scorer.start(messages).awaitTermination()
+    assert scratch_files(spark) <= stored
+    assert [column(table.read(), "request_id") for table in (scorer.results, scorer.quarantine)] == [[0], [1]]
