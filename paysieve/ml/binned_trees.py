@@ -131,7 +131,7 @@ def _leaves(first: int, counts: np.ndarray) -> np.ndarray:
 def _edges(examples: Examples, seed: int) -> np.ndarray:
     """Each feature's thresholds, padded with infinity: between all its values if they are few, else at quantiles."""
     drawn = sample_of(examples.rows, "row_id", EDGE_EXAMPLES, examples.counts.total, seed)
-    features = as_matrix(drawn.select(VECTOR).toArrow()[VECTOR]).T
+    features = np.array([row[VECTOR] for row in drawn.collect()]).T
     edges = np.full((len(features), BINS + 1), np.inf)
     for own, feature in zip(edges, features):
         values, counts = np.unique(feature, return_counts=True)
